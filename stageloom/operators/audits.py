@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageloom.functions.names import standard_key_name
-from stageloom.operators.constraints import REFERENCED, index_targets
+from stageloom.operators.constraints import foreign_constraints
+from stageloom.operators.foreign_keys import collapsible
 from stageloom.operators.frames import (
     CHILD_TABLE,
     COLUMN,
     CONSTRAINT,
     CONSTRAINT_PART,
     PARENT_TABLE,
-    SOURCE_COLUMN,
     SOURCE_TABLE,
     STAGED_NAME,
     TABLE,
@@ -72,11 +72,12 @@ def multiply_linked_tables(foreign_keys: DataFrame) -> DataFrame:
     )
 
 
-def key_gaps(table_map: DataFrame, key_parts: DataFrame, column_map: DataFrame) -> DataFrame:
+def key_gaps(table_map: DataFrame, declared_columns: DataFrame, primary_columns: DataFrame) -> DataFrame:
     """The tables whose primary key is undeclared, unmapped, partial, or too wide for a surrogate."""
     missing = "collect_list(if(column_name IS NULL, struct(ordinal_position, ms_column_name), NULL))"
     counts = (
-        key_parts.join(column_map.select(*SOURCE_COLUMN, "column_name"), SOURCE_COLUMN, "left")
+        declared_columns.where("is_primary")
+        .join(primary_columns.select(*CONSTRAINT_PART, "column_name"), CONSTRAINT_PART, "left")
         .groupBy(*SOURCE_TABLE)
         .agg(
             F.count("*").alias("declared_columns"),
@@ -105,15 +106,15 @@ def key_gaps(table_map: DataFrame, key_parts: DataFrame, column_map: DataFrame)
 
 
 def resolution_status(
-    declared: DataFrame,
-    parts: DataFrame,
-    references: DataFrame,
-    unique_indexes: DataFrame,
+    constraints: DataFrame,
+    declared_columns: DataFrame,
+    indexed_references: DataFrame,
     table_map: DataFrame,
     foreign_keys: DataFrame,
     direct_keys: DataFrame,
 ) -> DataFrame:
-    """What became of each ``declared`` foreign key: resolved directly, redirected, or lost and why."""
+    """What became of each declared foreign key: resolved directly, redirected, or lost and why."""
+    parts = foreign_constraints(declared_columns)
     counted = {"declared_columns": parts, "resolved_columns": foreign_keys, "direct_columns": direct_keys}
     counts = (
         union_all(rows.selectExpr(*CONSTRAINT_PART, f"'{name}' AS counter") for name, rows in counted.items())
@@ -132,12 +133,12 @@ def resolution_status(
         ELSE 'direct'
     END"""
     return (
-        declared.select(*CONSTRAINT, *prefixed("ms_", TABLE))
+        foreign_constraints(constraints)
+        .select(*CONSTRAINT, *prefixed("ms_", TABLE))
         .distinct()
         .join(table_map, SOURCE_TABLE, "left")
-        .join(references, CONSTRAINT, "left")
+        .join(indexed_references, CONSTRAINT, "left")
         .join(counts, CONSTRAINT, "left")
-        .join(index_targets(unique_indexes), REFERENCED, "left")
         .fillna(0, list(counted))
         .selectExpr(*CONSTRAINT, f"{status} AS status", *counted)
     )
@@ -166,10 +167,10 @@ def link_naming(foreign_keys: DataFrame, table_map: DataFrame) -> DataFrame:
     )
 
 
-def id_like_columns(classified: DataFrame, key_summary: DataFrame, primary_keys: DataFrame) -> DataFrame:
+def id_like_columns(classified: DataFrame, table_keys: DataFrame, primary_columns: DataFrame) -> DataFrame:
     """For each column that ends in ``ID``: how many tables have it as key, and whether no key covers it."""
-    key_names = key_summary.groupBy(F.expr("new_primary_key_name AS new_column_name")).count()
-    key_parts = primary_keys.selectExpr(*COLUMN, "true AS is_key_part").distinct()
+    key_names = table_keys.groupBy(F.expr("new_primary_key_name AS new_column_name")).count()
+    key_parts = primary_columns.selectExpr(*COLUMN, "true AS is_key_part").distinct()
     return (
         classified.where("new_column_name LIKE '%_ID' AND NOT startswith(new_column_name, '_')")
         .join(key_parts, COLUMN, "left")
@@ -204,6 +205,57 @@ def bitmask_links(foreign_keys: DataFrame, column_plan: DataFrame) -> DataFrame:
     )
 
 
+def date_casts(column_plan: DataFrame, profile: DataFrame) -> DataFrame:
+    """The timestamp columns that are staged as dates only: why, and how many times of day that drops."""
+    return (
+        column_plan.where("origin = 'source' AND new_column_type = 'DATE' AND data_type <> 'DATE'")
+        .join(profile, COLUMN, "left")
+        .selectExpr(
+            *COLUMN,
+            "new_column_name",
+            "if(is_date_only, 'profile', 'name') AS decided_by",
+            "total_rows",
+            "has_time_count",
+        )
+    )
+
+
+def collapsed_with_parts(foreign_keys: DataFrame) -> DataFrame:
+    """Each collapsed link with the child and parent columns that it stands for.
+
+    Swapped parts deserve a look: the surrogates are only equal if the declaration really means that.
+    """
+    verdict = """CASE
+        WHEN fk_key_part_1 = pk_key_part_1 AND fk_key_part_2 = pk_key_part_2 THEN 'same'
+        WHEN fk_key_part_1 = pk_key_part_2 AND fk_key_part_2 = pk_key_part_1 THEN 'swapped'
+        ELSE 'renamed'
+    END"""
+    return collapsible(foreign_keys).selectExpr(
+        *CONSTRAINT,
+        *CHILD_TABLE,
+        "fk_key_part_1",
+        "fk_key_part_2",
+        *PARENT_TABLE,
+        "pk_key_part_1",
+        "pk_key_part_2",
+        "pk_new_primary_key_name AS surrogate_name",
+        f"{verdict} AS part_names",
+    )
+
+
+def resolution_differences(by_position: DataFrame, by_rank: DataFrame) -> DataFrame:
+    """The foreign key columns that resolving by position and by rank lead to different parents, or to none."""
+    column = [*CONSTRAINT, *CHILD_TABLE, "fk_column_name"]
+    parent = "concat_ws('.', pk_table_schema, pk_table_name, pk_column_name)"
+    methods = {"parent_by_position": by_position, "parent_by_rank": by_rank}
+    return (
+        union_all(links.selectExpr(*column, f"{parent} AS {name}") for name, links in methods.items())
+        .groupBy(*column)
+        .agg(*(F.min(name).alias(name) for name in methods))
+        .where("NOT parent_by_position <=> parent_by_rank")
+    )
+
+
 def distinct_renames(column_plan: DataFrame) -> DataFrame:
     """Each rename of a source column, with the number of tables and schemas that have it."""
     return (
@@ -213,14 +265,13 @@ def distinct_renames(column_plan: DataFrame) -> DataFrame:
     )
 
 
-def unhandled_affixes(primary_keys: DataFrame, table_map: DataFrame) -> DataFrame:
+def unhandled_affixes(primary_columns: DataFrame) -> DataFrame:
     """What table names have before and after the stem of their key, and how often the rules remove that."""
     handled = F.col("new_column_name") == standard_key_name()
     return (
-        primary_keys.where("pk_columns = 1 AND endswith(column_name, '_ID')")
+        primary_columns.where("pk_columns = 1 AND endswith(column_name, '_ID')")
         .withColumn("stem", F.expr("left(column_name, length(column_name) - length('_ID'))"))
         .where("stem <> '' AND stem <> table_name AND contains(table_name, stem)")
-        .join(table_map, TABLE)
         .groupBy(
             F.expr("left(table_name, instr(table_name, stem) - 1) AS prefix"),
             F.expr("substr(table_name, instr(table_name, stem) + length(stem)) AS suffix"),
@@ -233,10 +284,10 @@ def unhandled_affixes(primary_keys: DataFrame, table_map: DataFrame) -> DataFram
     )
 
 
-def count_keys(primary_keys: DataFrame, foreign_keys: DataFrame, collapsed_links: DataFrame) -> DataFrame:
+def count_keys(primary_columns: DataFrame, foreign_keys: DataFrame, collapsed_links: DataFrame) -> DataFrame:
     """One row of totals whose sums must agree: tables by key width, key columns, and link rows."""
     entries = [
-        primary_keys.groupBy(*TABLE, "pk_columns").agg(F.count("*").alias("key_rows")),
+        primary_columns.groupBy(*TABLE, "pk_columns").agg(F.count("*").alias("key_rows")),
         foreign_keys.select("fk_columns"),
         collapsed_links.select("fk_expression"),
     ]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stageloom.operators.frames import CHILD_TABLE, TABLE, renamed
 
+VIEW_ORDER = ["column_category", "new_column_name", "column_name", "origin"]
 CLASSIFICATION_COLUMNS = [
     *TABLE,
     "column_order",
@@ -35,16 +36,15 @@ class Category(IntEnum):
     OTHER = 9
 
 
-def category_name() -> Column:
-    """The label of ``column_category``, such as ``1_PRIMARY_KEY``."""
-    labels = ", ".join(f"'{category}_{category.name}'" for category in Category)
-    return F.expr(f"elt(column_category, {labels})")
+def category_name(number: Column | str = "column_category") -> Column:
+    """The label of a category, such as ``1_PRIMARY_KEY``."""
+    return F.elt(number, *(F.lit(f"{category}_{category.name}") for category in Category))
 
 
 def classify_columns(
-    column_plan: DataFrame, key_summary: DataFrame, foreign_keys: DataFrame, collapsed_links: DataFrame
+    column_plan: DataFrame, table_keys: DataFrame, foreign_keys: DataFrame, collapsed_links: DataFrame
 ) -> DataFrame:
-    """The planned columns with their table's standard name, key flags, category and position."""
+    """The planned columns with their key flags, category and position."""
     link = [*CHILD_TABLE, "fk_new_column_name"]
     # One set per table, no larger than the table is wide, so both joins use the plan's partitioning.
     link_names = (
@@ -59,7 +59,7 @@ def classify_columns(
         WHEN is_fk = 1 THEN {Category.FOREIGN_KEY}
         WHEN new_primary_key_name IS NOT NULL AND endswith(new_column_name, '_ID')
             AND (data_type IS NULL OR data_type IN ('NUMBER', 'NUMERIC', 'INTEGER')) THEN {Category.OTHER_ID}
-        WHEN arrays_overlap(array(data_type, new_column_type), array('DATE', 'TIMESTAMP_NTZ'))
+        WHEN data_type IN ('DATE', 'TIMESTAMP_NTZ') OR new_column_type IN ('DATE', 'TIMESTAMP_NTZ')
             THEN {Category.DATE_TIMESTAMP}
         WHEN data_type = 'BOOLEAN' THEN {Category.BOOLEAN}
         WHEN data_type IN ('TEXT', 'VARCHAR') THEN {Category.TEXT}
@@ -70,9 +70,9 @@ def classify_columns(
         "is_pk": F.expr("if(new_column_name = new_primary_key_name, 1, 0)"),
         "is_fk": F.expr("if(array_contains(link_names, new_column_name), 1, 0)"),
     }
-    in_view = Window.partitionBy(*TABLE).orderBy("column_category", "new_column_name", "column_name", "origin")
+    in_view = Window.partitionBy(*TABLE).orderBy(*VIEW_ORDER)
     return (
-        column_plan.join(key_summary.select(*TABLE, "new_table_name", "new_primary_key_name"), TABLE, "left")
+        column_plan.join(table_keys.select(*TABLE, "new_primary_key_name"), TABLE, "left")
         .join(link_names, TABLE, "left")
         .withColumns(flags)
         .withColumn("column_category", F.expr(category))

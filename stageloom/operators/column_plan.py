@@ -7,14 +7,16 @@ and ``link``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageloom.conventions import Rules
 from stageloom.functions.names import replace_all
 from stageloom.functions.script_text import LOAD_NUMBER_TYPE, LOAD_TIME_TYPE, version_number_text
-from stageloom.operators.frames import CHILD_TABLE, COLUMN, CONSTRAINT, STAGED_NAME, TABLE, renamed, union_all
-from stageloom.operators.primary_keys import name_unless_key
+from stageloom.operators.frames import CHILD_TABLE, COLUMN, CONSTRAINT, STAGED_NAME, TABLE, union_all
 
 PLAN_KEY = [*COLUMN, "origin", "new_column_name"]
 PLAN_COLUMNS = [*PLAN_KEY, "data_type", "new_column_type", "new_column_expression"]
@@ -31,8 +33,43 @@ _TEMPORAL_WORDS: Rules = (
 
 _HAS_TEMPORAL_TYPE = "data_type IN ('DATE', 'TIMESTAMP_TZ')"
 _IS_TEMPORAL = f"({_HAS_TEMPORAL_TYPE} OR contains(column_name, 'BIRTH'))"
-_IS_ROW_VERSION = "(data_type = 'BINARY' AND (column_name = 'TIME_STAMP' OR endswith(column_name, 'ROW_ITERATION')))"
-_ROW_VERSION_NAME = "if(column_name = 'TIME_STAMP', '_ROW_ITERATION', '_' || column_name)"
+_NO_TEXT = "string(NULL)"
+
+
+class _Form(NamedTuple):
+    """A staged column that a source column gives if ``condition`` holds. All but ``origin`` are SQL."""
+
+    origin: str
+    condition: str
+    name: str
+    data_type: str = "data_type"
+    new_type: str = _NO_TEXT
+    expression: str = _NO_TEXT
+
+
+_TEMPORAL = _Form("source", _IS_TEMPORAL, "temporal_name", new_type="temporal_type")
+_COMPANION_DATE = _Form("date", "temporal_type = 'TIMESTAMP_NTZ'", "base_column_name || '_DATE'", new_type="'DATE'")
+_ROW_VERSION = _Form("source", "version_name IS NOT NULL", "version_name")
+_VERSION_NUMBER = _Form(
+    "version", _ROW_VERSION.condition, "version_name || '_NUM'", "'NUMBER'", expression="version_expression"
+)
+_BITMASK_ALIAS = _Form(
+    "alias", "endswith(column_name, '_BW') AND NOT pk_columns <=> 2", "replace(column_name, '_BW', '_ID')"
+)
+_LOAD_ID_FORMS = (
+    _Form("load", "true", "column_name", new_type="data_type"),
+    _Form("load", "true", "column_name || '_NUM'", "'TEXT'", f"'{LOAD_NUMBER_TYPE}'"),
+    _Form("load", "true", "column_name || '_AT'", "'TEXT'", f"'{LOAD_TIME_TYPE}'"),
+)
+_SOURCE = _Form(
+    "source",
+    "true",
+    f"""CASE
+        WHEN column_name = primary_key_name THEN new_primary_key_name
+        ELSE coalesce(version_name, temporal_name, if({_IS_TEMPORAL}, column_name, new_column_name))
+    END""",
+    new_type="if(coalesce(version_name, temporal_name) IS NULL, NULL, temporal_type)",
+)
 
 
 def plan_temporal_columns(column_map: DataFrame, profile: DataFrame) -> DataFrame:
@@ -40,28 +77,16 @@ def plan_temporal_columns(column_map: DataFrame, profile: DataFrame) -> DataFram
 
     A column that merely has ``BIRTH`` in its name, such as a birthplace, gets no name here.
     """
-    temporal = _with_temporal_choice(column_map.where(_IS_TEMPORAL), profile)
-    own = temporal.selectExpr(
-        *COLUMN,
-        "'source' AS origin",
-        "base_column_name",
-        "temporal_type AS new_column_type",
-        "temporal_name AS new_column_name",
-    )
-    return own.unionByName(_companion_dates(temporal).drop("data_type"))
+    columns = _with_temporal_choice(column_map.where(_IS_TEMPORAL), profile)
+    planned = _in_forms(columns, [_TEMPORAL, _COMPANION_DATE], "base_column_name")
+    return planned.select(*COLUMN, "origin", "base_column_name", "new_column_type", "new_column_name")
 
 
 def plan_load_id_columns(table_map: DataFrame, warehouse_columns: DataFrame, column_map: DataFrame) -> DataFrame:
     """The loader's load id of each table as text, number and time, unless a source column has that name."""
-    forms = f"""stack(3,
-        column_name, data_type, data_type,
-        column_name || '_NUM', 'TEXT', '{LOAD_NUMBER_TYPE}',
-        column_name || '_AT', 'TEXT', '{LOAD_TIME_TYPE}'
-    ) AS (new_column_name, data_type, new_column_type)"""
+    load_ids = warehouse_columns.where("column_name = '_DLT_LOAD_ID'").join(table_map, TABLE, "left_semi")
     return (
-        warehouse_columns.where("column_name = '_DLT_LOAD_ID'")
-        .join(table_map, TABLE, "left_semi")
-        .selectExpr(*COLUMN, forms)
+        _in_forms(load_ids, _LOAD_ID_FORMS)
         .join(column_map.where("startswith(new_column_name, '_DLT_LOAD_ID')"), STAGED_NAME, "left_anti")
         .select(*COLUMN, "new_column_name", "data_type", "new_column_type")
     )
@@ -69,32 +94,21 @@ def plan_load_id_columns(table_map: DataFrame, warehouse_columns: DataFrame, col
 
 def plan_row_version_columns(column_map: DataFrame) -> DataFrame:
     """Each binary row version under its technical name, and its numeric twin."""
-    own = column_map.where(_IS_ROW_VERSION).selectExpr(
-        *COLUMN, "'source' AS origin", f"{_ROW_VERSION_NAME} AS new_column_name", "data_type"
-    )
-    return union_all([own, _version_numbers(column_map)])
+    return _in_forms(_with_version_choice(column_map), [_ROW_VERSION, _VERSION_NUMBER]).drop("new_column_type")
 
 
-def plan_bitmask_aliases(column_map: DataFrame, primary_keys: DataFrame) -> DataFrame:
-    """An alias ending in ``_ID`` for each bit mask, except in tables that get a surrogate key."""
-    return (
-        column_map.where("endswith(column_name, '_BW')")
-        .join(primary_keys.where("pk_columns = 2"), TABLE, "left_anti")
-        .selectExpr(
-            *COLUMN,
-            "replace(column_name, '_BW', '') AS base_column_name",
-            "replace(column_name, '_BW', '_ID') AS new_column_name",
-            "data_type",
-        )
-    )
+def plan_bitmask_aliases(column_map: DataFrame, table_keys: DataFrame) -> DataFrame:
+    """An alias ending in ``_ID`` for each bit mask, except in tables with a two-column key."""
+    aliases = _in_forms(column_map.join(table_keys, TABLE, "left"), [_BITMASK_ALIAS])
+    base_name = "replace(column_name, '_BW') AS base_column_name"
+    return aliases.selectExpr(*COLUMN, base_name, "new_column_name", "data_type")
 
 
 def plan_columns(
     column_map: DataFrame,
     profile: DataFrame,
-    key_summary: DataFrame,
+    table_keys: DataFrame,
     load_id_columns: DataFrame,
-    aliases: DataFrame,
     collapsed_links: DataFrame,
 ) -> DataFrame:
     """Every staged column.
@@ -102,22 +116,18 @@ def plan_columns(
     Aliases, surrogate keys and surrogate links are conveniences: in this order, each is added only if
     its name is still free. Clashes among the other columns stay, so that the audits can show them.
     """
-    columns = _with_temporal_choice(column_map, profile)
-    candidates = union_all(
-        [
-            _source_columns(columns, key_summary),
-            _companion_dates(columns),
-            _version_numbers(column_map),
-            load_id_columns.withColumn("origin", F.lit("load")),
-            aliases.withColumn("origin", F.lit("alias")),
-            _surrogate_keys(key_summary),
-            _surrogate_links(collapsed_links),
-        ]
-    )
+    columns = _with_version_choice(_with_temporal_choice(column_map, profile)).join(table_keys, TABLE, "left")
+    candidates = [
+        _in_forms(columns, [_SOURCE, _COMPANION_DATE, _VERSION_NUMBER, _BITMASK_ALIAS]),
+        load_id_columns.withColumn("origin", F.lit("load")),
+        _surrogates(table_keys, TABLE, "key", "new_primary_key_name", "new_primary_key_expression"),
+        _surrogates(collapsed_links, CHILD_TABLE, "link", "fk_new_column_name", "fk_expression", *CONSTRAINT),
+    ]
     claims = Window.partitionBy(*STAGED_NAME).orderBy("yields", "column_name", *CONSTRAINT)
     # Partitioned by table, the rows need no further shuffle to be classified and turned into scripts.
     return (
-        candidates.withColumn("yields", F.expr("array_position(array('alias', 'key', 'link'), origin)"))
+        union_all(candidates)
+        .withColumn("yields", F.expr("array_position(array('alias', 'key', 'link'), origin)"))
         .repartition(*TABLE)
         .withColumn("claim", F.row_number().over(claims))
         .where("yields = 0 OR claim = 1")
@@ -125,6 +135,14 @@ def plan_columns(
     )
 
 
+def _in_forms(columns: DataFrame, forms: Sequence[_Form], *carried: str) -> DataFrame:
+    """The plan rows of all ``forms``, from one pass over the columns."""
+    cells = ", ".join(f"'{form.origin}', {', '.join(form[1:])}" for form in forms)
+    names = "origin, applies, new_column_name, data_type, new_column_type, new_column_expression"
+    stacked = columns.selectExpr(*COLUMN, *carried, f"stack({len(forms)}, {cells}) AS ({names})")
+    return stacked.where("applies").drop("applies")
+
+
 def _with_temporal_choice(columns: DataFrame, profile: DataFrame) -> DataFrame:
     """Add ``base_column_name``, ``temporal_type`` and ``temporal_name``, which are null for other columns."""
     base_name = replace_all(F.expr("'^_' || new_column_name || '_$'"), _TEMPORAL_WORDS)
@@ -145,59 +163,19 @@ def _with_temporal_choice(columns: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-def _source_columns(columns: DataFrame, key_summary: DataFrame) -> DataFrame:
-    name = f"""CASE
-        WHEN {_IS_ROW_VERSION} THEN {_ROW_VERSION_NAME}
-        WHEN {_IS_TEMPORAL} THEN coalesce(temporal_name, column_name)
-        ELSE new_column_name
-    END"""
-    return (
-        columns.selectExpr(
-            *COLUMN,
-            "'source' AS origin",
-            f"{name} AS new_column_name",
-            "data_type",
-            f"if(temporal_name IS NOT NULL OR {_IS_ROW_VERSION}, temporal_type, NULL) AS new_column_type",
-        )
-        .join(key_summary, TABLE, "left")
-        .select(*COLUMN, "origin", name_unless_key().alias("new_column_name"), "data_type", "new_column_type")
-    )
-
-
-def _companion_dates(columns: DataFrame) -> DataFrame:
-    return columns.where("data_type = 'TIMESTAMP_TZ' AND temporal_type = 'TIMESTAMP_NTZ'").selectExpr(
-        *COLUMN,
-        "'date' AS origin",
-        "base_column_name",
-        "base_column_name || '_DATE' AS new_column_name",
-        "data_type",
-        "'DATE' AS new_column_type",
+def _with_version_choice(columns: DataFrame) -> DataFrame:
+    """Add ``version_name`` and ``version_expression``, which are null unless the column is a row version."""
+    has_version_name = F.expr("column_name = 'TIME_STAMP' OR endswith(column_name, 'ROW_ITERATION')")
+    is_version = has_version_name & F.expr("data_type = 'BINARY'")
+    name = F.expr("if(column_name = 'TIME_STAMP', '_ROW_ITERATION', '_' || column_name)")
+    expression = version_number_text("column_name")
+    return columns.withColumns(
+        {"version_name": F.when(is_version, name), "version_expression": F.when(is_version, expression)}
     )
 
 
-def _version_numbers(column_map: DataFrame) -> DataFrame:
-    twins = column_map.where(_IS_ROW_VERSION).selectExpr(
-        *COLUMN, "'version' AS origin", f"{_ROW_VERSION_NAME} || '_NUM' AS new_column_name", "'NUMBER' AS data_type"
-    )
-    return twins.withColumn("new_column_expression", version_number_text("column_name"))
-
-
-def _surrogate_keys(key_summary: DataFrame) -> DataFrame:
-    return key_summary.where("pk_columns = 2").selectExpr(
-        *TABLE,
-        "new_primary_key_name AS column_name",
-        "'key' AS origin",
-        "new_primary_key_name AS new_column_name",
-        "new_primary_key_expression AS new_column_expression",
-    )
-
-
-def _surrogate_links(collapsed_links: DataFrame) -> DataFrame:
-    return collapsed_links.select(
-        *renamed(CHILD_TABLE, TABLE),
-        F.expr("fk_new_column_name AS column_name"),
-        F.expr("'link' AS origin"),
-        F.expr("fk_new_column_name AS new_column_name"),
-        F.expr("fk_expression AS new_column_expression"),
-        *CONSTRAINT,
-    )
+def _surrogates(
+    keys: DataFrame, table: Sequence[str], origin: str, name: str, expression: str, *carried: str
+) -> DataFrame:
+    rows = keys.dropna(subset=expression).selectExpr(*table, name, f"'{origin}'", name, expression, *carried)
+    return rows.toDF(*PLAN_KEY, "new_column_expression", *carried)

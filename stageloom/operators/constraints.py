@@ -12,27 +12,24 @@ from stageloom.operators.frames import COLUMN, CONSTRAINT, CONSTRAINT_PART, SOUR
 REFERENCED = ["unique_constraint_schema", "unique_constraint_name"]
 
 
-def primary_constraints(constraints: DataFrame) -> DataFrame:
-    """Each source table's primary key constraint; of several, the smallest by schema and name."""
-    return (
-        constraints.where("constraint_type = 'PRIMARY KEY'")
-        .groupBy(*TABLE, "constraint_type")
-        .agg(F.min(F.struct(*CONSTRAINT)).alias("chosen"))
-        .select(*TABLE, "constraint_type", "chosen.*")
-    )
-
-
 def foreign_constraints(constraints: DataFrame) -> DataFrame:
-    """The foreign keys among ``constraints``."""
+    """The rows that belong to foreign keys."""
     return constraints.where("constraint_type = 'FOREIGN KEY'")
 
 
 def declared_parts(constraints: DataFrame, key_columns: DataFrame) -> DataFrame:
-    """One row per column of each of ``constraints``, under its source names."""
+    """One row per column of each constraint, under its source names.
+
+    ``is_primary`` marks each table's primary key; of several, that is the smallest by schema and name.
+    """
+    identity = F.struct(*CONSTRAINT)
+    primary = F.min(F.when(F.expr("constraint_type = 'PRIMARY KEY'"), identity))
     return (
-        key_columns.join(constraints, [*CONSTRAINT, *TABLE])
-        .select(*CONSTRAINT_PART, "constraint_type", *prefixed("ms_", COLUMN))
+        constraints.select(*CONSTRAINT, *TABLE, "constraint_type")
         .distinct()
+        .withColumn("is_primary", identity.eqNullSafe(primary.over(Window.partitionBy(*TABLE))))
+        .join(key_columns.select(*CONSTRAINT_PART, *COLUMN).distinct(), [*CONSTRAINT, *TABLE])
+        .select(*CONSTRAINT_PART, "constraint_type", "is_primary", *prefixed("ms_", COLUMN))
     )
 
 
@@ -62,14 +59,15 @@ def filter_indexes(indexes: DataFrame, table_map: DataFrame, scrap_prefixes: Seq
     )
 
 
-def index_targets(unique_indexes: DataFrame) -> DataFrame:
-    """What each name that a foreign key can refer to stands for.
+def with_target_index(references: DataFrame, unique_indexes: DataFrame) -> DataFrame:
+    """Add to each reference the unique index that it names.
 
     Index names are unique only within a table, so ``index_table`` and ``pk_name`` mean something only
-    where ``index_count`` is 1.
+    where ``index_count`` is 1. All three are null if there is no such index.
     """
-    return unique_indexes.groupBy(*renamed(["table_schema", "index_name"], REFERENCED)).agg(
+    targets = unique_indexes.groupBy(*renamed(["table_schema", "index_name"], REFERENCED)).agg(
         F.count("*").alias("index_count"),
         F.min("table_name").alias("index_table"),
         F.min("pk_name").alias("pk_name"),
     )
+    return references.join(targets, REFERENCED, "left")

@@ -1,8 +1,7 @@
 """Foreign keys: three ways of finding the parent columns, and single links for two-column keys.
 
-All three take the declared ``parts`` of constraints and their ``references`` as the ``constraints``
-module prepares them. They agree on ordinary keys and differ where a foreign key names a unique index
-or where key columns were not replicated.
+All three start from the mapped ``key_columns`` and the declared ``references``. They agree on ordinary
+keys, and differ where a foreign key names a unique index or where key columns were not replicated.
 """
 
 from __future__ import annotations
@@ -11,26 +10,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageloom.functions.script_text import surrogate_text
-from stageloom.operators.constraints import REFERENCED, foreign_constraints, index_targets
+from stageloom.operators.constraints import REFERENCED, foreign_constraints
 from stageloom.operators.frames import (
     CHILD_TABLE,
     COLUMN,
     CONSTRAINT,
     CONSTRAINT_PART,
     PARENT_TABLE,
-    SOURCE_COLUMN,
     SOURCE_TABLE,
     TABLE,
     prefixed,
     renamed,
     union_all,
 )
-from stageloom.operators.primary_keys import name_unless_key
+from stageloom.operators.primary_keys import name_unless_key, primary_key_columns
 
 _NAMED_COLUMN = [*COLUMN, "new_column_name"]
 _CHILD = [f"fk_{name}" for name in _NAMED_COLUMN]
 _PARENT = [f"pk_{name}" for name in _NAMED_COLUMN]
 
+WHOLE_KEY_COLUMNS = ["fk_key_part_1", "fk_key_part_2", "pk_key_part_1", "pk_key_part_2", "pk_new_primary_key_name"]
 LINK_COLUMNS = [
     "constraint_name",
     *CHILD_TABLE,
@@ -43,113 +42,97 @@ LINK_COLUMNS = [
 ]
 
 
-def map_parts(parts: DataFrame, column_map: DataFrame, key_summary: DataFrame) -> DataFrame:
-    """The declared key columns that were replicated, under their warehouse and standard names."""
-    return (
-        parts.join(column_map.drop("ordinal_position"), SOURCE_COLUMN)
-        .join(key_summary, TABLE)
-        .select(*CONSTRAINT_PART, "constraint_type", *COLUMN, name_unless_key().alias("new_column_name"))
-    )
-
-
-def resolve_through_index(
-    mapped_parts: DataFrame,
-    references: DataFrame,
-    unique_indexes: DataFrame,
-    table_map: DataFrame,
-    primary_keys: DataFrame,
-) -> DataFrame:
+def resolve_through_index(key_columns: DataFrame, indexed_references: DataFrame) -> DataFrame:
     """Pair each foreign key column with the primary key column at its position in the index's table.
 
     A foreign key on any unique index thus lands on the primary key. A bit mask that is a whole foreign
-    key takes the name of the key that it refers to.
+    key takes the name of the key that it refers to. The ``WHOLE_KEY_COLUMNS`` describe both keys as a whole.
     """
     index_table = ["unique_constraint_schema", "index_table"]
-    parents = primary_keys.join(table_map, TABLE).select(
-        *renamed(SOURCE_TABLE, index_table), "ordinal_position", *prefixed("pk_", _NAMED_COLUMN), "pk_columns"
+    parents = primary_key_columns(key_columns).select(
+        *renamed(SOURCE_TABLE, index_table),
+        "ordinal_position",
+        *prefixed("pk_", [*_NAMED_COLUMN, "key_part_1", "key_part_2", "new_primary_key_name"]),
+        "pk_columns",
     )
+    constraint = Window.partitionBy(*CONSTRAINT)
+    whole_key = {
+        "fk_columns": F.count("*").over(constraint),
+        "fk_key_part_1": F.min_by("fk_column_name", "ordinal_position").over(constraint),
+        "fk_key_part_2": F.max_by("fk_column_name", "ordinal_position").over(constraint),
+    }
     link_name = "if(fk_columns = 1 AND endswith(fk_column_name, '_BW'), pk_new_column_name, fk_new_column_name)"
     return (
-        _children(mapped_parts)
-        .join(_with_sole_index(references, unique_indexes), CONSTRAINT)
+        _children(key_columns)
+        .join(indexed_references.where("index_count = 1"), CONSTRAINT)
         .join(parents, [*index_table, "ordinal_position"])
-        .withColumn("fk_columns", F.count("*").over(Window.partitionBy(*CONSTRAINT)))
+        .withColumns(whole_key)
         .withColumn("fk_new_column_name", F.expr(link_name))
-        .select(*CONSTRAINT_PART, *_CHILD, "fk_columns", *_PARENT, "pk_columns")
+        .select(*CONSTRAINT_PART, *_CHILD, "fk_columns", *_PARENT, "pk_columns", *WHOLE_KEY_COLUMNS)
     )
 
 
-def resolve_directly(
-    mapped_parts: DataFrame, references: DataFrame, table_map: DataFrame, primary_keys: DataFrame
-) -> DataFrame:
+def resolve_directly(key_columns: DataFrame, references: DataFrame) -> DataFrame:
     """Pair foreign key columns with the primary key that they name, which needs no index export."""
-    parents = primary_keys.join(table_map, TABLE).select(
+    parents = primary_key_columns(key_columns).select(
         *renamed(["ms_table_schema", "constraint_name"], REFERENCED),
         "ordinal_position",
         *prefixed("pk_", _NAMED_COLUMN),
         "pk_columns",
     )
     return (
-        _children(mapped_parts)
+        _children(key_columns)
         .join(references, CONSTRAINT)
         .join(parents, [*REFERENCED, "ordinal_position"])
         .select(*CONSTRAINT_PART, *_CHILD, *_PARENT, "pk_columns")
     )
 
 
-def rank_parts(mapped_parts: DataFrame) -> DataFrame:
-    """Renumber each constraint's replicated columns without gaps, and count them."""
-    constraint = Window.partitionBy(*CONSTRAINT)
-    return mapped_parts.withColumns(
-        {
-            "ordinal_position": F.row_number().over(constraint.orderBy("ordinal_position")),
-            "total_columns": F.count("*").over(constraint),
-        }
-    )
-
-
-def resolve_by_rank(ranked_parts: DataFrame, references: DataFrame, unique_indexes: DataFrame) -> DataFrame:
-    """Pair child and parent columns of equal rank; the parent is the constraint in the index's ``pk_name``."""
+def resolve_by_rank(key_columns: DataFrame, indexed_references: DataFrame) -> DataFrame:
+    """Pair the replicated columns of child and parent by rank; the index's ``pk_name`` names the parent."""
+    constraint = Window.partitionBy(*CONSTRAINT, "constraint_type")
+    rank = F.row_number().over(constraint.orderBy("ordinal_position"))
+    ranked = key_columns.withColumns({"ordinal_position": rank, "total_columns": F.count("*").over(constraint)})
     parent_constraint = ["unique_constraint_schema", "pk_name"]
-    parents = ranked_parts.where("constraint_type IN ('PRIMARY KEY', 'UNIQUE')").select(
-        *renamed(CONSTRAINT, parent_constraint),
-        "ordinal_position",
-        *prefixed("pk_", ["ordinal_position", "constraint_name", *_NAMED_COLUMN, "total_columns"]),
+    parents = (
+        ranked.where("constraint_type IN ('PRIMARY KEY', 'UNIQUE')")
+        .withColumn("new_column_name", name_unless_key())
+        .select(
+            *renamed(CONSTRAINT, parent_constraint),
+            "ordinal_position",
+            *prefixed("pk_", ["ordinal_position", "constraint_name", *_NAMED_COLUMN, "total_columns"]),
+        )
     )
     return (
-        _children(ranked_parts)
-        .join(_with_sole_index(references, unique_indexes), CONSTRAINT)
+        _children(ranked)
+        .join(indexed_references.where("index_count = 1"), CONSTRAINT)
         .join(parents, [*parent_constraint, "ordinal_position"])
         .select(*CONSTRAINT, "pk_ordinal_position", *_CHILD, "pk_constraint_name", *_PARENT, "pk_total_columns")
     )
 
 
-def collapse_pairs(foreign_keys: DataFrame, key_summary: DataFrame) -> DataFrame:
+def collapsible(foreign_keys: DataFrame) -> DataFrame:
+    """The first row of each foreign key that has two columns on both sides."""
+    return foreign_keys.where("fk_columns = 2 AND pk_columns = 2 AND ordinal_position = 1")
+
+
+def collapse_pairs(foreign_keys: DataFrame) -> DataFrame:
     """One link on the parent's surrogate per two-column foreign key.
 
-    The child's surrogate is built from the child's own columns, so it is right even where ``parts_agree``
-    shows that they are named otherwise than the parent's.
+    The child's surrogate is built from the child's own columns, in key order. ``parts_agree`` is false
+    where those are named otherwise than the parent's, which may mean that they were declared swapped.
     """
-    parents = key_summary.select(*prefixed("pk_", TABLE), "new_primary_key_name", "new_primary_key_unique_columns")
     return (
-        foreign_keys.where("fk_columns = 2 AND pk_columns = 2")
-        .groupBy(*CONSTRAINT, *CHILD_TABLE, *PARENT_TABLE)
-        .agg(
-            F.expr("bool_or(ordinal_position = 1) AS has_first_part"),
-            F.expr("min_by(fk_column_name, ordinal_position) AS first_part"),
-            F.expr("max_by(fk_column_name, ordinal_position) AS second_part"),
-        )
-        .where("has_first_part")
-        .join(parents, PARENT_TABLE)
-        .withColumn("fk_expression", surrogate_text("first_part", "second_part"))
+        collapsible(foreign_keys)
+        .withColumn("fk_expression", surrogate_text("fk_key_part_1", "fk_key_part_2"))
         .selectExpr(
             "constraint_schema",
             "constraint_name || '--NEW' AS constraint_name",
             *CHILD_TABLE,
-            "new_primary_key_name AS fk_new_column_name",
+            "pk_new_primary_key_name AS fk_new_column_name",
             "fk_expression",
             *PARENT_TABLE,
-            "second_part || ',' || first_part = new_primary_key_unique_columns AS parts_agree",
+            "fk_key_part_2 || ',' || fk_key_part_1 = pk_key_part_2 || ',' || pk_key_part_1 AS parts_agree",
         )
     )
 
@@ -168,13 +151,13 @@ def two_key_links(links: DataFrame) -> DataFrame:
     return links.where("pk_total_columns = 2")
 
 
-def replace_two_key_links(links: DataFrame, key_summary: DataFrame) -> DataFrame:
+def replace_two_key_links(links: DataFrame, table_keys: DataFrame) -> DataFrame:
     """Drop the two-column links, and link their tables by the parent's surrogate instead.
 
     A pair of tables gets the new link only if at least one part is named alike on both sides.
     """
-    children = key_summary.select(*prefixed("fk_", [*TABLE, "new_table_name"]))
-    parents = key_summary.where("pk_columns = 2").select(
+    children = table_keys.select(*prefixed("fk_", [*TABLE, "new_table_name"]))
+    parents = table_keys.dropna(subset="new_primary_key_expression").select(
         *prefixed("pk_", [*TABLE, "new_table_name"]), "new_primary_key_name"
     )
     linked_columns = ["fk_column_name", "fk_new_column_name", "pk_column_name", "pk_new_column_name"]
@@ -198,9 +181,6 @@ def replace_two_key_links(links: DataFrame, key_summary: DataFrame) -> DataFrame
     return union_all([links.where("pk_total_columns <> 2"), added])
 
 
-def _children(mapped_parts: DataFrame) -> DataFrame:
-    return foreign_constraints(mapped_parts).select(*CONSTRAINT_PART, *prefixed("fk_", _NAMED_COLUMN))
-
-
-def _with_sole_index(references: DataFrame, unique_indexes: DataFrame) -> DataFrame:
-    return references.join(index_targets(unique_indexes).where("index_count = 1"), REFERENCED)
+def _children(key_columns: DataFrame) -> DataFrame:
+    named = foreign_constraints(key_columns).withColumn("new_column_name", name_unless_key())
+    return named.select(*CONSTRAINT_PART, *prefixed("fk_", _NAMED_COLUMN))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageloom.operators.dependencies import node_of
-from stageloom.operators.frames import CHILD_TABLE, COLUMN, PARENT_TABLE, TABLE, renamed, union_all
+from stageloom.operators.frames import CHILD_TABLE, COLUMN, TABLE, renamed, union_all
 from stageloom.operators.graph import connected_components
 from stageloom.runtime import materialize
 
@@ -40,7 +40,11 @@ def make_unique(rows: DataFrame, scope: Sequence[str], precedence: Sequence[str]
 
 
 def resolve_names(
-    classified: DataFrame, key_summary: DataFrame, foreign_keys: DataFrame, collapsed_links: DataFrame
+    classified: DataFrame,
+    table_map: DataFrame,
+    table_keys: DataFrame,
+    foreign_keys: DataFrame,
+    collapsed_links: DataFrame,
 ) -> DataFrame:
     """Each staged column with the final names of its view and of itself, and the reason for a change.
 
@@ -53,11 +57,12 @@ def resolve_names(
     4. Any other column that clashes falls back to its raw name and origin. Keys never give way.
     """
     views = make_unique(
-        key_summary.selectExpr("*", "new_table_name AS name", "table_name AS stem", "'' AS tail"),
+        table_map.selectExpr(*TABLE, "new_table_name", "new_table_name AS name", "table_name AS stem", "'' AS tail"),
         ["table_schema"],
         ["table_name <> new_table_name", "table_name"],
     ).withColumnRenamed("name", "resolved_table_name")
-    columns = materialize(_with_parents(classified, views, foreign_keys, collapsed_links))
+    tables = views.join(table_keys.dropna(subset="primary_key_name").drop("new_table_name"), TABLE, "left")
+    columns = materialize(_with_parents(classified, tables, foreign_keys, collapsed_links))
     key_names = materialize(_key_names(columns))
 
     has_role = "endswith(new_column_name, '_' || parent_key)"
@@ -106,14 +111,13 @@ def resolve_names(
 
 
 def _with_parents(
-    classified: DataFrame, views: DataFrame, foreign_keys: DataFrame, collapsed_links: DataFrame
+    classified: DataFrame, tables: DataFrame, foreign_keys: DataFrame, collapsed_links: DataFrame
 ) -> DataFrame:
     """Mark each table's key column, and give each column that links to a whole key its ``parent`` table."""
-    keyed = views.where("pk_columns <= 2").select(*renamed(TABLE, PARENT_TABLE))
-    single = foreign_keys.where("pk_columns = 1").withColumnRenamed("fk_column_name", "made_from")
+    to_named_key = foreign_keys.where("pk_columns = 1 AND pk_new_primary_key_name IS NOT NULL")
+    single = to_named_key.withColumnRenamed("fk_column_name", "made_from")
     parents = (
         union_all([single, collapsed_links.withColumnRenamed("fk_expression", "made_from")])
-        .join(keyed, PARENT_TABLE, "left_semi")
         .groupBy(*renamed(CHILD_TABLE, TABLE), "made_from")
         .agg(F.min(node_of("pk_", TABLE)).alias("parent"))
     )
@@ -123,7 +127,7 @@ def _with_parents(
     # A bit mask keeps its name and leaves the linking to its alias; a companion date never links.
     links = F.expr("is_key OR origin IN ('alias', 'link') OR (origin = 'source' AND NOT has_alias)")
     return (
-        classified.join(views.select(*TABLE, "resolved_table_name", "primary_key_name", "pk_columns"), TABLE)
+        classified.join(tables, TABLE)
         .withColumns(
             {
                 "is_key": first_key.over(Window.partitionBy(*TABLE))["column_order"].eqNullSafe(F.col("column_order")),

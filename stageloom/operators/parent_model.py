@@ -33,9 +33,9 @@ def id_examples(foreign_keys: DataFrame, column_map: DataFrame, primary_keys: Da
     )
 
 
-def suggest_parents(training: DataFrame, asked: DataFrame, key_summary: DataFrame, shared_schema: str) -> DataFrame:
+def suggest_parents(training: DataFrame, asked: DataFrame, table_keys: DataFrame, shared_schema: str) -> DataFrame:
     """For each ``asked`` column that has candidates, the best ``parent`` and its hit rate as ``score``."""
-    lookups = _build_lookups(training, key_summary)
+    lookups = _build_lookups(training, table_keys)
     candidates = materialize(_find_candidates(union_all([training, asked]), materialize(lookups), shared_schema))
     rates = candidates.groupBy(*_EVIDENCE).agg(F.expr("(count_if(is_hit) + 1) / (count(is_hit) + 2) AS score"))
     best = F.expr("min(struct(-score, words_dropped, reach, parent)).parent AS parent")
@@ -47,9 +47,9 @@ def suggest_parents(training: DataFrame, asked: DataFrame, key_summary: DataFram
     )
 
 
-def with_rule_parent(examples: DataFrame, key_summary: DataFrame, shared_schema: str) -> DataFrame:
+def with_rule_parent(examples: DataFrame, table_keys: DataFrame, shared_schema: str) -> DataFrame:
     """Add the yardstick: the smallest table with the column's name as key, in its own or the shared schema."""
-    owners = key_summary.groupBy("table_schema", F.expr("new_primary_key_name AS new_column_name")).agg(
+    owners = table_keys.groupBy("table_schema", F.expr("new_primary_key_name AS new_column_name")).agg(
         F.min(F.struct(*TABLE)).alias("own")
     )
     shared = owners.where(F.col("table_schema") == shared_schema).selectExpr("new_column_name", "own AS shared")
@@ -60,13 +60,13 @@ def with_rule_parent(examples: DataFrame, key_summary: DataFrame, shared_schema:
     )
 
 
-def _build_lookups(training: DataFrame, key_summary: DataFrame) -> DataFrame:
+def _build_lookups(training: DataFrame, table_keys: DataFrame) -> DataFrame:
     """The best ``parent`` for each kind of lookup, scope and name ending.
 
     Kind ``key`` prefers the table that the key is named after, ``short_key`` does the same for key names
     without their first word, and ``precedent`` takes the parent that most training links lead to.
     """
-    keys = key_summary.dropna(subset="new_primary_key_name").selectExpr(
+    keys = table_keys.dropna(subset="new_primary_key_name").selectExpr(
         "table_schema",
         "struct(table_schema, table_name) AS parent",
         "new_primary_key_name AS new_column_name",

@@ -7,101 +7,133 @@ from pyspark.sql import functions as F
 
 from stageloom.functions.names import standard_key_name
 from stageloom.functions.script_text import surrogate_text
-from stageloom.operators.frames import COLUMN, SOURCE_COLUMN, TABLE
+from stageloom.operators.frames import COLUMN, CONSTRAINT, SOURCE_COLUMN, TABLE
 from stageloom.runtime import materialize
 
+_KEY_NAMES = ["primary_key_name", "new_primary_key_name"]
+_KEY_PARTS = ["key_part_1", "key_part_2"]
 
-def resolve_primary_keys(parts: DataFrame, table_map: DataFrame, column_map: DataFrame) -> DataFrame:
-    """One row per declared key column that was replicated, with facts about its whole key.
 
-    A bare ``ID``, and a bit mask that is the whole key, are named after their table. ``pk_tables`` tells
-    how many tables of the schema have a key column of the same raw name.
+def map_key_columns(parts: DataFrame, column_map: DataFrame) -> DataFrame:
+    """The declared columns of all constraints that were replicated, each with facts on its table's primary key.
+
+    Everything else about keys is a filter of these rows or a join between them. In a primary key, a bare
+    ``ID`` and a bit mask that is the whole key are named after their table: that is their ``key_name``.
+    The key as a whole goes by its column at position 1, or by its surrogate if it has two columns.
     """
-    whole_key = (
-        Window.partitionBy(*TABLE)
-        .orderBy("ordinal_position")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_position = Window.partitionBy(*TABLE).orderBy("ordinal_position", *CONSTRAINT)
+    whole_table = by_position.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    takes_table_name = F.expr("column_name = 'ID' OR (endswith(column_name, '_BW') AND size(names) = 1)")
+    key_facts = {
+        "key_name": F.when(takes_table_name, standard_key_name()).otherwise(F.col("new_column_name")),
+        "key_part_1": F.expr("try_element_at(names, 1)"),
+        "key_part_2": F.expr("try_element_at(names, -1)"),
+        "pk_column_names": F.expr("array_join(names, ',')"),
+        "pk_columns": F.expr("bigint(size(names))"),
+    }
+    surrogate_name = F.when(F.expr("pk_columns = 2"), standard_key_name())
+    leads_key = F.expr("is_primary AND ordinal_position = 1")
+    whole_key_names = {
+        name: F.max(F.when(leads_key, F.coalesce(surrogate_name, source))).over(whole_table)
+        for name, source in zip(_KEY_NAMES, ("column_name", "key_name"), strict=True)
+    }
+    columns = column_map.selectExpr(
+        *SOURCE_COLUMN,
+        *COLUMN,
+        "new_table_name",
+        "new_column_name",
+        "data_type = 'NUMBER' AND numeric_scale <=> 0 AS is_whole_number",
     )
-    keys = (
-        parts.join(column_map.drop("ordinal_position"), SOURCE_COLUMN)
-        .select(*COLUMN, "ordinal_position", "constraint_name", "new_column_name")
-        .withColumn("names", F.collect_list("column_name").over(whole_key))
+    return (
+        parts.join(columns, SOURCE_COLUMN)
+        .withColumn("names", F.expr("collect_list(if(is_primary, column_name, NULL))").over(whole_table))
+        .withColumns(key_facts)
+        .withColumns(whole_key_names)
+        .withColumn("speaks_for_table", F.row_number().over(by_position) == 1)
+        .drop("names")
     )
+
+
+def primary_key_columns(key_columns: DataFrame) -> DataFrame:
+    """The columns of each table's primary key, with their name as part of that key as ``new_column_name``."""
+    return key_columns.where("is_primary").withColumn("new_column_name", F.col("key_name"))
+
+
+def resolve_primary_keys(primary_columns: DataFrame) -> DataFrame:
+    """The primary key columns, with the number of tables in the schema whose key has the same raw name."""
     # Most tables of a schema can share one key name, so this is an aggregate and not a window.
-    sharing = keys.groupBy("table_schema", "column_name").agg(F.count_distinct("table_name").alias("pk_tables"))
-    takes_table_name = F.expr("column_name = 'ID' OR (endswith(column_name, '_BW') AND size(names) = 1)")
-    return (
-        keys.join(table_map, TABLE)
-        .join(sharing, ["table_schema", "column_name"])
-        .withColumn("new_column_name", F.when(takes_table_name, standard_key_name()).otherwise(keys.new_column_name))
-        .selectExpr(
-            *TABLE,
-            "ordinal_position",
-            "constraint_name",
-            "column_name",
-            "new_column_name",
-            "element_at(names, 1) AS key_part_1",
-            "element_at(names, -1) AS key_part_2",
-            "array_join(names, ',') AS pk_column_names",
-            "bigint(size(names)) AS pk_columns",
-            "pk_tables",
-        )
+    same_name = ["table_schema", "column_name"]
+    sharing = primary_columns.groupBy(*same_name).agg(F.count_distinct("table_name").alias("pk_tables"))
+    return primary_columns.join(sharing, same_name).select(
+        *TABLE,
+        "ordinal_position",
+        "constraint_name",
+        "column_name",
+        "new_column_name",
+        *_KEY_PARTS,
+        "pk_column_names",
+        "pk_columns",
+        "pk_tables",
     )
 
 
-def summarise_keys(table_map: DataFrame, primary_keys: DataFrame) -> DataFrame:
-    """Each table with the name and width of its key; a two-column key stands under its surrogate's name."""
-    is_pair = F.expr("pk_columns = 2")
-    surrogate_name = F.when(is_pair, standard_key_name())
-    return table_map.join(primary_keys.where("ordinal_position = 1"), TABLE, "left").select(
+def table_keys(key_columns: DataFrame) -> DataFrame:
+    """One row per table that has any key column, with its primary key's width, names and surrogate formula."""
+    has_surrogate = F.expr("pk_columns = 2 AND primary_key_name IS NOT NULL")
+    return key_columns.where("speaks_for_table").select(
+        *TABLE,
+        "new_table_name",
+        "pk_columns",
+        *_KEY_NAMES,
+        F.when(has_surrogate, surrogate_text(*_KEY_PARTS)).alias("new_primary_key_expression"),
+        F.when(has_surrogate, F.concat_ws(",", "key_part_2", "key_part_1")).alias("new_primary_key_unique_columns"),
+    )
+
+
+def summarise_keys(table_map: DataFrame, keys: DataFrame, primary_keys: DataFrame) -> DataFrame:
+    """Every table with its row of :func:`table_keys`; all null if the key's first column was not replicated."""
+    first_columns = primary_keys.where("ordinal_position = 1").select(*TABLE, "pk_tables")
+    return table_map.join(keys.drop("new_table_name").join(first_columns, TABLE), TABLE, "left").select(
         *TABLE,
         "new_table_name",
         "pk_columns",
         "pk_tables",
-        F.coalesce(surrogate_name, "column_name").alias("primary_key_name"),
-        F.coalesce(surrogate_name, "new_column_name").alias("new_primary_key_name"),
-        F.when(is_pair, surrogate_text("key_part_1", "key_part_2")).alias("new_primary_key_expression"),
-        F.when(is_pair, F.concat_ws(",", "key_part_2", "key_part_1")).alias("new_primary_key_unique_columns"),
+        *_KEY_NAMES,
+        "new_primary_key_expression",
+        "new_primary_key_unique_columns",
     )
 
 
 def name_unless_key() -> Column:
-    """For a column joined to its table's key summary: the key's name if it is the key, else its own."""
+    """For a column beside its table's key names: the key's new name if it is the key, else its own."""
     return F.expr("if(column_name = primary_key_name, new_primary_key_name, new_column_name)")
 
 
-def surrogate_entries(primary_keys: DataFrame, table_map: DataFrame, column_map: DataFrame) -> DataFrame:
+def surrogate_entries(primary_columns: DataFrame) -> DataFrame:
     """One entry at position 0 per two-column key; it can be computed only if ``numeric_parts`` is true."""
     return (
-        primary_keys.where("pk_columns = 2")
-        .join(column_map.select(*COLUMN, "data_type", "numeric_scale"), COLUMN)
-        .groupBy(*TABLE, "key_part_1", "key_part_2")
-        .agg(
-            F.expr("bool_or(ordinal_position = 1) AS has_first_part"),
-            F.expr("bool_and(data_type = 'NUMBER' AND numeric_scale <=> 0) AS numeric_parts"),
-        )
-        .where("has_first_part")
-        .join(table_map, TABLE)
-        .select(
+        primary_columns.where("pk_columns = 2 AND primary_key_name IS NOT NULL")
+        .groupBy(*TABLE, "primary_key_name", *_KEY_PARTS)
+        .agg(F.bool_and("is_whole_number").alias("numeric_parts"))
+        .selectExpr(
             *TABLE,
-            F.expr("'PK-' || table_name AS constraint_name"),
-            standard_key_name().alias("column_name"),
-            F.lit(0).alias("ordinal_position"),
-            "key_part_1",
-            "key_part_2",
+            "'PK-' || table_name AS constraint_name",
+            "primary_key_name AS column_name",
+            "0 AS ordinal_position",
+            *_KEY_PARTS,
             "numeric_parts",
         )
     )
 
 
-def link_master_keys(primary_keys: DataFrame, table_map: DataFrame) -> DataFrame:
+def link_master_keys(primary_columns: DataFrame) -> DataFrame:
     """For each key column, the differently named tables that own its name.
 
     A table owns a name if that is its one-column key and its own name plus ``_ID``. A popular name has
     many owners and many borrowers, so they are never paired: the owners are counted, and the two
     smallest with different table names are kept, since at most one of those is the borrower's namesake.
     """
-    keys = primary_keys.join(table_map, TABLE).select(
+    keys = primary_columns.select(
         *TABLE,
         "ordinal_position",
         "new_column_name",

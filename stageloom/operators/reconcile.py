@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stageloom.conventions import Conventions, Rules
 from stageloom.functions.names import apply_rules, source_match_key, standard_column_name, warehouse_match_key
-from stageloom.operators.frames import COLUMN, SOURCE_TABLE, TABLE, prefixed, union_all
+from stageloom.operators.frames import COLUMN, SOURCE_TABLE, TABLE, prefixed
 
 _COLUMN_DETAILS = [
     "data_type",
@@ -23,6 +23,7 @@ _COLUMN_DETAILS = [
     "datetime_precision",
     "ordinal_position",
 ]
+_SIDES = ["warehouse", "source"]
 _NAMES_PER_BLOCK = 256
 
 
@@ -35,30 +36,30 @@ def standardise_table_names(tables: DataFrame, rules: Rules) -> DataFrame:
 def match_tables(warehouse: DataFrame, source: DataFrame, conventions: Conventions) -> DataFrame:
     """One row per replicated table, with its warehouse, source and standard names."""
     return (
-        _tables_of_both_sides(warehouse.where(_in_scope(conventions)), source, conventions)
+        _tables_of_both_sides(warehouse, source, conventions)
         .groupBy("match_key")
-        .agg(_smallest("warehouse", TABLE), _smallest("source", TABLE))
-        .dropna(subset=["warehouse", "source"])
+        .agg(*(F.min(side).alias(side) for side in _SIDES))
+        .dropna(subset=_SIDES)
         .selectExpr("warehouse.*", "source.table_schema AS ms_table_schema", "source.table_name AS ms_table_name")
         .withColumn("new_table_name", apply_rules("table_name", conventions.table_rules))
     )
 
 
-def match_columns(
-    table_map: DataFrame, warehouse: DataFrame, source: DataFrame, conventions: Conventions
-) -> DataFrame:
+def match_columns(table_map: DataFrame, warehouse: DataFrame, source: DataFrame, conventions: Conventions) -> DataFrame:
     """One row per column that both sides of a paired table have, with its type and standard name."""
     return (
         _columns_of_both_sides(table_map, warehouse, source, conventions)
-        .groupBy(*TABLE, *SOURCE_TABLE, "match_key")
-        .agg(_smallest("warehouse", ["column_name", *_COLUMN_DETAILS]), _smallest("source", ["column_name"]))
-        .dropna(subset=["warehouse", "source"])
+        .groupBy(*TABLE, "match_key")
+        .agg(*(F.min(side).alias(side) for side in _SIDES))
+        .dropna(subset=_SIDES)
+        .join(table_map, TABLE)
         .selectExpr(
             *TABLE,
             "warehouse.column_name",
             *SOURCE_TABLE,
-            "source.column_name AS ms_column_name",
+            "source AS ms_column_name",
             *(f"warehouse.{detail}" for detail in _COLUMN_DETAILS),
+            "new_table_name",
         )
         .withColumn("new_column_name", standard_column_name("column_name", conventions))
     )
@@ -66,26 +67,20 @@ def match_columns(
 
 def unmatched_tables(warehouse: DataFrame, source: DataFrame, conventions: Conventions) -> DataFrame:
     """The tables of either side that :func:`match_tables` drops, with the reason."""
-    in_scope = _in_scope(conventions)
-    candidates = _tables_of_both_sides(warehouse.where(in_scope), source, conventions).distinct()
-    winners = candidates.groupBy("match_key").agg(_smallest("warehouse", TABLE), _smallest("source", TABLE))
-    dropped = candidates.join(winners, "match_key").select("side", *TABLE, _drop_reason(TABLE))
-    outside = warehouse.where(~in_scope).selectExpr("'warehouse' AS side", *TABLE, "'out_of_scope' AS reason")
-    return dropped.dropna(subset="reason").unionByName(outside)
+    dropped = _dropped(_tables_of_both_sides(warehouse, source, conventions), ["match_key"])
+    outside = warehouse.where(~_in_scope(conventions)).selectExpr("'warehouse'", *TABLE, "'out_of_scope'")
+    return dropped.select("side", "name.*", "reason").union(outside)
 
 
 def unmatched_columns(
     table_map: DataFrame, warehouse: DataFrame, source: DataFrame, conventions: Conventions
 ) -> DataFrame:
     """The columns that :func:`match_columns` drops, with match key and reason, except the loader's own."""
-    same_key = Window.partitionBy(*TABLE, "match_key")
+    columns = _columns_of_both_sides(table_map, warehouse.join(table_map, TABLE, "left_semi"), source, conventions)
     return (
-        _columns_of_both_sides(table_map, warehouse, source, conventions)
-        .select(*COLUMN, "side", "match_key")
-        .distinct()
-        .withColumns({side: _smallest_of(side, ["column_name"]).over(same_key) for side in ("warehouse", "source")})
-        .select(*TABLE, "side", "column_name", _drop_reason(["column_name"]), "match_key")
-        .where("reason IS NOT NULL AND NOT (side = 'warehouse' AND startswith(column_name, '_DLT_'))")
+        _dropped(columns.withColumn("warehouse", F.col("warehouse.column_name")), [*TABLE, "match_key"])
+        .selectExpr(*TABLE, "side", "name AS column_name", "reason", "match_key")
+        .where("NOT (side = 'warehouse' AND startswith(column_name, '_DLT_'))")
     )
 
 
@@ -155,38 +150,43 @@ def _is_listed(key: Sequence[str], listed: Sequence[Sequence[str]]) -> Column:
 
 
 def _tables_of_both_sides(warehouse: DataFrame, source: DataFrame, conventions: Conventions) -> DataFrame:
-    full_name = F.concat_ws(".", *TABLE)
+    """Each candidate's ``match_key``, with its names in the column of its side and null in the other."""
+    full_name, names = F.concat_ws(".", *TABLE), F.struct(*TABLE)
     warehouse_key = F.replace(warehouse_match_key(full_name), F.lit(conventions.database_prefix.replace("_", "")))
-    copies = warehouse.select(*TABLE, F.lit("warehouse").alias("side"), warehouse_key.alias("match_key"))
-    return copies.union(source.select(*TABLE, F.lit("source"), source_match_key(full_name)))
+    copies = warehouse.where(_in_scope(conventions)).select(warehouse_key, names, F.lit(None))
+    return copies.union(source.select(source_match_key(full_name), F.lit(None), names)).toDF("match_key", *_SIDES)
 
 
 def _columns_of_both_sides(
     table_map: DataFrame, warehouse: DataFrame, source: DataFrame, conventions: Conventions
 ) -> DataFrame:
-    copies = (
-        warehouse.where(~_is_listed(COLUMN, conventions.excluded_columns))
-        .join(table_map, TABLE)
-        .withColumns({"side": F.lit("warehouse"), "match_key": warehouse_match_key("column_name")})
+    """The same for columns, under the warehouse's table names; a warehouse column brings its type along."""
+    copies = warehouse.where(~_is_listed(COLUMN, conventions.excluded_columns)).select(
+        *TABLE, warehouse_match_key("column_name"), F.struct("column_name", *_COLUMN_DETAILS), F.lit(None)
     )
     originals = (
         source.select(*prefixed("ms_", TABLE), "column_name")
         .join(table_map, SOURCE_TABLE)
-        .withColumns({"side": F.lit("source"), "match_key": source_match_key("column_name")})
+        .select(*TABLE, source_match_key("column_name"), F.lit(None), "column_name")
     )
-    return union_all([copies, originals])
-
-
-def _smallest_of(side: str, columns: Sequence[str]) -> Column:
-    return F.expr(f"min(if(side = '{side}', struct({', '.join(columns)}), NULL))")
+    return copies.union(originals).toDF(*TABLE, "match_key", *_SIDES)
 
 
-def _smallest(side: str, columns: Sequence[str]) -> Column:
-    return _smallest_of(side, columns).alias(side)
-
-
-def _drop_reason(name: Sequence[str]) -> Column:
-    return F.expr(f"""CASE
-        WHEN warehouse IS NULL OR source IS NULL THEN 'no_partner'
-        WHEN struct({", ".join(name)}) <> if(side = 'source', source, warehouse) THEN 'ambiguous'
-    END AS reason""")
+def _dropped(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The candidates that are not paired. Without repeats, a key has only the spellings of one name."""
+    same_key = Window.partitionBy(*key)
+    reason = """CASE
+        WHEN smallest_warehouse IS NULL OR smallest_source IS NULL THEN 'no_partner'
+        WHEN warehouse <> smallest_warehouse OR source <> smallest_source THEN 'ambiguous'
+    END"""
+    return (
+        candidates.distinct()
+        .withColumns({f"smallest_{side}": F.min(side).over(same_key) for side in _SIDES})
+        .selectExpr(
+            *key,
+            "if(source IS NULL, 'warehouse', 'source') AS side",
+            "coalesce(warehouse, source) AS name",
+            f"{reason} AS reason",
+        )
+        .dropna(subset="reason")
+    )

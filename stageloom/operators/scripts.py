@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.operators.classification import category_name
+from stageloom.operators.classification import VIEW_ORDER, category_name
 from stageloom.operators.frames import TABLE, literal_frame
 from stageloom.operators.ordering import with_running_totals
 
@@ -46,16 +46,20 @@ def with_select_items(classified: DataFrame) -> DataFrame:
     return classified.withColumns({"category_name": category_name(), "select_item": item})
 
 
-def build_view_scripts(select_items: DataFrame) -> DataFrame:
+def build_view_scripts(select_items: DataFrame, table_map: DataFrame) -> DataFrame:
     """One script per table, with a heading before the first column of each category."""
-    previous = F.lag("category_name").over(Window.partitionBy(*TABLE).orderBy("column_order"))
-    heading = r"if(category_name <=> previous_category, '', '    -- Category: ' || category_name || '\n')"
-    lines = F.expr(f"sort_array(collect_list(struct(column_order, {heading} || '    ' || select_item AS text)))")
-    script = F.format_string(_VIEW_SCRIPT, _full_view_name(), F.concat_ws(".", *TABLE), "column_lines")
+
+    def column_lines(item: Column, place: Column) -> Column:
+        continues = F.get("items", place - 1)["column_category"].eqNullSafe(item["column_category"])
+        heading = F.concat(F.lit("    -- Category: "), category_name(item["column_category"]), F.lit("\n"))
+        return F.concat(F.when(continues, "").otherwise(heading), F.lit("    "), item["select_item"])
+
+    body = F.array_join(F.transform("items", column_lines), ",\n")
+    script = F.format_string(_VIEW_SCRIPT, _full_view_name(), F.concat_ws(".", *TABLE), body)
     return (
-        select_items.withColumn("previous_category", previous)
-        .groupBy(*TABLE, "new_table_name")
-        .agg(F.array_join(lines["text"], ",\n").alias("column_lines"))
+        select_items.groupBy(*TABLE)
+        .agg(F.sort_array(F.collect_list(F.struct(*VIEW_ORDER, "select_item"))).alias("items"))
+        .join(table_map, TABLE)
         .select(
             *TABLE,
             "new_table_name",

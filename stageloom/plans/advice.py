@@ -27,16 +27,13 @@ _IS_HELD_OUT = "length(table_name) % 5 = 0"
 def resolve_name_clashes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Adjust names until no view or column clashes and links follow their parents' keys, and store them."""
     metadata = StagingMetadata(spark, data_dir, **options)
-    resolved = resolve_names(
-        metadata.classified_columns, metadata.table_key_summary, metadata.foreign_keys, metadata.collapsed_foreign_keys
-    )
-    return metadata.store.replace(RESOLVED_NAMES, resolved)
+    names = "classified_columns", "table_map", "table_keys", "foreign_keys", "collapsed_foreign_keys"
+    return metadata.store.replace(RESOLVED_NAMES, resolve_names(*metadata.tables(*names)))
 
 
 def rename_rule_mining(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Propose table rename rules from the prefixes and suffixes that set table names apart from their keys."""
-    metadata = StagingMetadata(spark, data_dir, **options)
-    return unhandled_affixes(metadata.primary_keys, metadata.table_map)
+    return unhandled_affixes(StagingMetadata(spark, data_dir, **options).primary_key_columns)
 
 
 def suggest_foreign_key_parents(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -46,13 +43,15 @@ def suggest_foreign_key_parents(spark: SparkSession, data_dir: str, **options: U
     """
     metadata = StagingMetadata(spark, data_dir, **options)
     shared_schema = metadata.conventions.shared_schema
-    examples = materialize(parent_model.id_examples(metadata.foreign_keys, metadata.column_map, metadata.primary_keys))
+    examples = materialize(
+        parent_model.id_examples(metadata.foreign_keys, metadata.column_map, metadata.primary_key_columns)
+    )
     is_training = f"labels IS NOT NULL AND NOT {_IS_HELD_OUT}"
     asked = examples.where(f"NOT ({is_training})")
     suggestions = parent_model.suggest_parents(
-        examples.where(is_training), asked.drop("labels"), metadata.table_key_summary, shared_schema
+        examples.where(is_training), asked.drop("labels"), metadata.table_keys, shared_schema
     )
-    compared = parent_model.with_rule_parent(asked, metadata.table_key_summary, shared_schema)
+    compared = parent_model.with_rule_parent(asked, metadata.table_keys, shared_schema)
     answered = materialize(compared.join(suggestions, COLUMN, "left"))
     outcomes = answered.dropna(subset="labels").selectExpr(
         "array_contains(labels, parent) AS model_hit", "array_contains(labels, rule_parent) AS rule_hit"

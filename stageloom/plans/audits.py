@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stageloom.errors import CheckFailedError
 from stageloom.operators import audits
-from stageloom.operators.constraints import foreign_constraints
 from stageloom.plans.metadata import Options, StagingMetadata
 
 logger = logging.getLogger(__name__)
@@ -83,15 +82,8 @@ def primary_key_gaps(spark: SparkSession, data_dir: str, **options: Unpack[Optio
 def foreign_key_resolution_audit(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Account for every declared foreign key: resolved directly, redirected through an index, or lost."""
     metadata = StagingMetadata(spark, data_dir, **options)
-    return audits.resolution_status(
-        foreign_keys=metadata.foreign_keys,
-        direct_keys=metadata.direct_foreign_keys,
-        declared=foreign_constraints(metadata.inputs.read("src_constraints")),
-        parts=metadata.foreign_key_parts,
-        references=metadata.references,
-        unique_indexes=metadata.unique_indexes,
-        table_map=metadata.table_map,
-    )
+    evidence = "declared_key_columns", "indexed_references", "table_map", "foreign_keys", "direct_foreign_keys"
+    return audits.resolution_status(metadata.inputs.read("src_constraints"), *metadata.tables(*evidence))
 
 
 def foreign_key_naming_audit(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -103,13 +95,29 @@ def foreign_key_naming_audit(spark: SparkSession, data_dir: str, **options: Unpa
 def id_column_audit(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Tell which id-like columns are known as some table's key, and which no declared key covers."""
     metadata = StagingMetadata(spark, data_dir, **options)
-    return audits.id_like_columns(metadata.classified_columns, metadata.table_key_summary, metadata.primary_keys)
+    return audits.id_like_columns(metadata.classified_columns, metadata.table_keys, metadata.primary_key_columns)
 
 
 def bitmask_link_review(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """List the links of tables that have a bit-mask link, and whether each has its staged column."""
     metadata = StagingMetadata(spark, data_dir, **options)
-    return audits.bitmask_links(column_plan=metadata.column_plan, foreign_keys=metadata.foreign_keys)
+    return audits.bitmask_links(*metadata.tables("foreign_keys", "column_plan"))
+
+
+def collapsed_link_review(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """List each link on a surrogate with the columns behind it, and tell renamed parts from swapped ones."""
+    return audits.collapsed_with_parts(StagingMetadata(spark, data_dir, **options).foreign_keys)
+
+
+def link_resolution_differences(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """Show the foreign key columns on whose parent ``foreign_keys`` and ``secondary_keys`` disagree."""
+    metadata = StagingMetadata(spark, data_dir, **options)
+    return audits.resolution_differences(*metadata.tables("foreign_keys", "secondary_keys"))
+
+
+def date_cast_review(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """List the timestamp columns that are staged as dates, with what the profile says about them."""
+    return audits.date_casts(*StagingMetadata(spark, data_dir, **options).tables("column_plan", "timestamp_profile"))
 
 
 def column_rename_review(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -120,8 +128,8 @@ def column_rename_review(spark: SparkSession, data_dir: str, **options: Unpack[O
 def key_totals(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Cross-check the resolved keys: tables by key width, key columns and foreign key rows."""
     metadata = StagingMetadata(spark, data_dir, **options)
-    return audits.count_keys(metadata.primary_keys, metadata.foreign_keys, metadata.collapsed_foreign_keys)
+    return audits.count_keys(*metadata.tables("primary_key_columns", "foreign_keys", "collapsed_foreign_keys"))
 
 
 def _key_gaps(metadata: StagingMetadata) -> DataFrame:
-    return audits.key_gaps(metadata.table_map, metadata.primary_key_parts, metadata.column_map)
+    return audits.key_gaps(*metadata.tables("table_map", "declared_key_columns", "primary_key_columns"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stageloom.errors import CheckFailedError
 from stageloom.functions.names import quoted
-from stageloom.operators.frames import aggregate_to_rows, literal_frame, union_all
+from stageloom.operators.frames import TABLE, aggregate_to_rows, literal_frame, union_all
 from stageloom.operators.staging import Layout, layout_problem, planned_column, stage
 from stageloom.plans.metadata import LINK_INPUTS, METADATA_FOLDER, Options, StagingMetadata
 from stageloom.runtime import concurrently
@@ -61,7 +61,8 @@ def staging_metadata_build(
 
     def publish(name: str) -> DataFrame:
         (folder,) = metadata.store.locations(f"{METADATA_FOLDER}/{name}")
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace)}.{name} AS SELECT * FROM parquet.{quoted(folder)}")
+        query = f"SELECT {', '.join(tables[name].columns)} FROM parquet.{quoted(folder)}"
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace)}.{name} AS {query}")
         return tables[name].selectExpr(f"'{name}' AS working_table", "count(*) AS row_count")
 
     return union_all(concurrently(spark, publish, WORKING_TABLES))
@@ -97,7 +98,8 @@ def _targets(metadata: StagingMetadata) -> list[_Target]:
     """The layouts of the tables that have raw rows. Only their plans are collected: a row per column."""
     input_names = {warehouse_name(name): name for name in metadata.inputs.raw_names}
     has_rows = (F.col("table_schema") == metadata.conventions.raw_schema) & F.col("table_name").isin(*input_names)
-    plan = sorted(metadata.classified_columns.where(has_rows).collect(), key=lambda row: (row.table_name, row.column_order))
+    plan = metadata.classified_columns.join(metadata.table_map, TABLE).where(has_rows).collect()
+    plan.sort(key=lambda row: (row.table_name, row.column_order))
     return [
         _Target(input_names[table_name], f"stg_{new_name.lower()}", [planned_column(row) for row in rows])
         for (table_name, new_name), rows in groupby(plan, lambda row: (row.table_name, row.new_table_name))

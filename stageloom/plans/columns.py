@@ -67,6 +67,24 @@ def view_select_items(spark: SparkSession, data_dir: str, **options: Unpack[Opti
     return items.select(*TABLE, "column_order", "new_column_name", "category_name", "select_item")
 
 
+def view_column_details(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """A data dictionary: each view's columns in order, with the raw column, types and text behind them."""
+    classified, table_map = StagingMetadata(spark, data_dir, **options).tables("classified_columns", "table_map")
+    details = with_select_items(classified).join(table_map, TABLE)
+    return details.selectExpr(
+        *TABLE,
+        "'STG_' || new_table_name AS view_name",
+        "column_order",
+        "category_name",
+        "new_column_name",
+        "origin",
+        "column_name",
+        "data_type",
+        "new_column_type",
+        "select_item",
+    )
+
+
 def _add_absent(metadata: StagingMetadata, rows: DataFrame, key: Sequence[str] = (*COLUMN, "origin")) -> None:
     shaped = rows.selectExpr(*(name if name in rows.columns else f"string(NULL) AS {name}" for name in PLAN_COLUMNS))
     metadata.store.append_absent(PLANNED_COLUMNS, shaped, key)

@@ -42,7 +42,7 @@ def primary_key_tests(spark: SparkSession, data_dir: str, **options: Unpack[Opti
     metadata = StagingMetadata(spark, data_dir, **options)
     tables = metadata.inputs.raw_tables()
     resolved = (
-        metadata.primary_keys.where(_has_rows(metadata, tables))
+        metadata.primary_key_columns.where(_has_rows(metadata, tables))
         .groupBy("table_name", "pk_column_names")
         .agg(F.collect_list("column_name"))
     )
@@ -110,7 +110,8 @@ def declared_key_tests(
         return report(key, "primary", key_tests.key_statistics(tables[key.table], key.columns), "repeated_rows")
 
     def test_reference(child: Key, parent: Key) -> DataFrame:
-        figures = key_tests.reference_statistics(tables[child.table], child.columns, tables[parent.table], parent.columns)
+        child_rows, parent_rows = tables[child.table], tables[parent.table]
+        figures = key_tests.reference_statistics(child_rows, child.columns, parent_rows, parent.columns)
         return report(child, "foreign", figures, "orphan_rows")
 
     return union_all([*map(test_key, keys), *(test_reference(ref.child, ref.parent) for ref in references)])

@@ -31,8 +31,7 @@ def primary_keys(spark: SparkSession, data_dir: str, **options: Unpack[Options])
 
 def master_key_links(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Find the table that owns each key name, and flag the key columns that borrow it."""
-    metadata = StagingMetadata(spark, data_dir, **options)
-    return link_master_keys(metadata.primary_keys, metadata.table_map)
+    return link_master_keys(StagingMetadata(spark, data_dir, **options).primary_key_columns)
 
 
 def table_key_summary(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -48,7 +47,9 @@ def surrogate_key_rows(spark: SparkSession, data_dir: str, **options: Unpack[Opt
     """
     metadata = StagingMetadata(spark, data_dir, **options)
     surrogates = metadata.stored("surrogate_key_rows")
-    declared = metadata.primary_keys.join(metadata.column_map.select(*COLUMN, *SOURCE_COLUMN), COLUMN)
+    declared = metadata.primary_key_columns.select(
+        *COLUMN, "ordinal_position", "constraint_name", "new_column_name", "key_part_1", "key_part_2", *SOURCE_COLUMN
+    )
     entries = union_all([declared, surrogates.withColumn("new_column_name", F.col("column_name"))])
     metadata.store.append_absent(PRIMARY_KEY_ENTRIES, entries, [*TABLE, "ordinal_position"])
     return surrogates
@@ -88,7 +89,7 @@ def collapsed_foreign_keys(spark: SparkSession, data_dir: str, **options: Unpack
     """
     metadata = StagingMetadata(spark, data_dir, **options)
     collapsed = metadata.stored("collapsed_foreign_keys")
-    entries = metadata.foreign_keys.unionByName(collapsed_as_entries(collapsed))
+    entries = metadata.stored("foreign_keys").unionByName(collapsed_as_entries(collapsed))
     metadata.store.append_absent(FOREIGN_KEY_ENTRIES, entries, CONSTRAINT_PART)
     return collapsed
 
@@ -102,10 +103,10 @@ def two_key_link_merge(spark: SparkSession, data_dir: str, **options: Unpack[Opt
     """Move two-column links into a table for relationship tests, and link by the surrogate instead."""
     metadata = StagingMetadata(spark, data_dir, **options)
     _store_links(metadata)
-    return merge_two_key_links(metadata.store, metadata.table_key_summary).select(*LINK_COLUMNS)
+    return merge_two_key_links(metadata.store, metadata.table_keys).select(*LINK_COLUMNS)
 
 
-def merge_two_key_links(store: TableStore, key_summary: DataFrame) -> DataFrame:
+def merge_two_key_links(store: TableStore, table_keys: DataFrame) -> DataFrame:
     """Merge the stored ``links``; doing so again changes nothing.
 
     The two-column links are copied before they are removed, and removal and insertion are one commit, so
@@ -113,7 +114,7 @@ def merge_two_key_links(store: TableStore, key_summary: DataFrame) -> DataFrame:
     """
     links = store.read(LINKS)
     store.append_absent(TWO_KEY_TESTS, two_key_links(links), [*CONSTRAINT, "pk_ordinal_position"])
-    return store.replace(LINKS, replace_two_key_links(links, key_summary))
+    return store.replace(LINKS, replace_two_key_links(links, table_keys))
 
 
 def _store_links(metadata: StagingMetadata) -> DataFrame:

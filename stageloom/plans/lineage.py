@@ -13,7 +13,7 @@ from stageloom.plans.metadata import Options, StagingMetadata
 def table_load_order(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Order the tables into waves, so that every parent is staged and tested before its children."""
     metadata = StagingMetadata(spark, data_dir, **options)
-    return dependencies.load_waves(metadata.table_map, metadata.foreign_keys)
+    return dependencies.load_waves(*metadata.tables("table_map", "foreign_keys"))
 
 
 def table_impact_closure(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -29,7 +29,7 @@ def foreign_key_cycles(spark: SparkSession, data_dir: str, **options: Unpack[Opt
 def subject_areas(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Split the catalog into groups that can be migrated separately once the shared schema is in place."""
     metadata = StagingMetadata(spark, data_dir, **options)
-    return dependencies.areas(metadata.table_map, metadata.foreign_keys, metadata.conventions.shared_schema)
+    return dependencies.areas(*metadata.tables("table_map", "foreign_keys"), metadata.conventions.shared_schema)
 
 
 def key_root_lineage(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:

@@ -72,8 +72,8 @@ def upsert_staged_users(
     state = CurrentState(TableStore(spark, out_dir), CURRENT_USERS, USERS.key, USERS.precedence, max_pending=0)
     delivery = "-".join(map(str, inputs.signature(USERS.input_name)))
     is_backfill = _loaded_before(backfill_before)
-    state.merge(staged.where(is_backfill), f"{delivery} before {backfill_before}")
-    state.merge(staged.where(~is_backfill), f"{delivery} from {backfill_before}")
+    state.merge_once(staged.where(is_backfill), f"{delivery} before {backfill_before}")
+    state.merge_once(staged.where(~is_backfill), f"{delivery} from {backfill_before}")
     return state.read()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stageloom.conventions import DEFAULTS, Conventions
 from stageloom.operators import classification, column_plan, constraints, foreign_keys, primary_keys, reconcile, scripts
 from stageloom.operators.profiling import for_each_table, profile_timestamps
-from stageloom.runtime import concurrently, materialize
+from stageloom.runtime import concurrently
 from stageloom.sources.index_export import parse_index_lines
 from stageloom.sources.inputs import Inputs
 from stageloom.sources.store import TableStore
@@ -24,6 +24,13 @@ COLUMN_INPUTS = (*TABLE_INPUTS, "wh_columns", "src_columns")
 KEY_INPUTS = (*COLUMN_INPUTS, "src_constraints", "src_key_columns")
 LINK_INPUTS = (*KEY_INPUTS, "src_references", "src_index_lines")
 
+# Stored for later steps or for the record, but not part of what a job returns.
+_CARRIED_COLUMNS = {
+    "column_map": ["new_table_name"],
+    "timestamp_profile": ["analyzed_at"],
+    "foreign_keys": foreign_keys.WHOLE_KEY_COLUMNS,
+}
+
 _Build = Callable[["StagingMetadata"], DataFrame]
 
 
@@ -73,9 +80,14 @@ class StagingMetadata:
         return self.store_all([name])[name]
 
     def store_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
-        """:meth:`stored` for several tables; those that do not depend on each other are built side by side."""
+        """:meth:`stored` for several tables, by name."""
         self._wanted.update(names)
-        return dict(zip(names, self._side_by_side(*names), strict=True))
+        tables = zip(names, self.tables(*names), strict=True)
+        return {name: rows.drop(*_CARRIED_COLUMNS.get(name, ())) for name, rows in tables}
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several working tables; those that do not depend on each other are built side by side."""
+        return concurrently(self.spark, lambda name: getattr(self, name), names)
 
     @working_table(TABLE_INPUTS, always_stored=True)
     def table_map(self) -> DataFrame:
@@ -95,26 +107,40 @@ class StagingMetadata:
         schema = F.lit(self.conventions.raw_schema).alias("table_schema")
         return profile.select(schema, "*", F.current_timestamp().alias("analyzed_at"))
 
-    @working_table(KEY_INPUTS)
-    def primary_key_parts(self) -> DataFrame:
-        """The declared columns of each source table's primary key."""
-        chosen = constraints.primary_constraints(self.inputs.read("src_constraints"))
-        return constraints.declared_parts(chosen, self.inputs.read("src_key_columns"))
+    @working_table(("src_constraints", "src_key_columns"), always_stored=True)
+    def declared_key_columns(self) -> DataFrame:
+        """The columns of each constraint, as the source declares them."""
+        return constraints.declared_parts(self.inputs.read("src_constraints"), self.inputs.read("src_key_columns"))
 
     @working_table(KEY_INPUTS, always_stored=True)
+    def key_columns(self) -> DataFrame:
+        """The replicated columns of each constraint, with facts about their table's primary key."""
+        return primary_keys.map_key_columns(*self.tables("declared_key_columns", "column_map"))
+
+    @working_table(KEY_INPUTS)
+    def primary_key_columns(self) -> DataFrame:
+        """The key columns that belong to primary keys."""
+        return primary_keys.primary_key_columns(self.key_columns)
+
+    @working_table(KEY_INPUTS)
+    def table_keys(self) -> DataFrame:
+        """The primary key of each table that has key columns."""
+        return primary_keys.table_keys(self.key_columns)
+
+    @working_table(KEY_INPUTS)
     def primary_keys(self) -> DataFrame:
-        """Primary keys resolved to warehouse columns."""
-        return primary_keys.resolve_primary_keys(self.primary_key_parts, self.table_map, self.column_map)
+        """The primary key columns, with how many tables share each."""
+        return primary_keys.resolve_primary_keys(self.primary_key_columns)
 
     @working_table(KEY_INPUTS)
     def table_key_summary(self) -> DataFrame:
-        """Each table with its key."""
-        return primary_keys.summarise_keys(self.table_map, self.primary_keys)
+        """Every table with its key."""
+        return primary_keys.summarise_keys(*self.tables("table_map", "table_keys", "primary_keys"))
 
     @working_table(KEY_INPUTS)
     def surrogate_key_rows(self) -> DataFrame:
         """The surrogate entry of each two-column primary key."""
-        return primary_keys.surrogate_entries(self.primary_keys, self.table_map, self.column_map)
+        return primary_keys.surrogate_entries(self.primary_key_columns)
 
     @working_table(("src_index_lines",))
     def index_lines(self) -> DataFrame:
@@ -127,52 +153,40 @@ class StagingMetadata:
         indexes = self.index_lines.where("status = 'ok'")
         return constraints.filter_indexes(indexes, self.table_map, self.conventions.scrap_prefixes)
 
-    @working_table(KEY_INPUTS)
-    def foreign_key_parts(self) -> DataFrame:
-        """The declared columns of each foreign key."""
-        declared = constraints.foreign_constraints(self.inputs.read("src_constraints"))
-        return constraints.declared_parts(declared, self.inputs.read("src_key_columns"))
-
-    @working_table(KEY_INPUTS)
-    def mapped_foreign_key_parts(self) -> DataFrame:
-        """The foreign key columns that were replicated."""
-        return foreign_keys.map_parts(self.foreign_key_parts, self.column_map, self.table_key_summary)
-
     @working_table(("src_references",))
     def references(self) -> DataFrame:
         """The key or index that each foreign key names."""
         return constraints.declared_references(self.inputs.read("src_references"))
 
+    @working_table((*TABLE_INPUTS, "src_index_lines", "src_references"), always_stored=True)
+    def indexed_references(self) -> DataFrame:
+        """The references, each with the unique index that it names."""
+        return constraints.with_target_index(self.references, self.unique_indexes)
+
     @working_table(LINK_INPUTS, always_stored=True)
     def foreign_keys(self) -> DataFrame:
         """Foreign keys resolved through unique indexes; these are the ones that staging uses."""
-        return foreign_keys.resolve_through_index(
-            self.mapped_foreign_key_parts, self.references, self.unique_indexes, self.table_map, self.primary_keys
-        )
+        return foreign_keys.resolve_through_index(*self.tables("key_columns", "indexed_references"))
 
     @working_table((*KEY_INPUTS, "src_references"))
     def direct_foreign_keys(self) -> DataFrame:
         """Foreign keys resolved without the index export."""
-        return foreign_keys.resolve_directly(
-            self.mapped_foreign_key_parts, self.references, self.table_map, self.primary_keys
-        )
+        return foreign_keys.resolve_directly(self.key_columns, self.references)
 
     @working_table(LINK_INPUTS)
     def secondary_keys(self) -> DataFrame:
         """Foreign keys resolved by the rank of their replicated columns."""
-        parts = constraints.declared_parts(self.inputs.read("src_constraints"), self.inputs.read("src_key_columns"))
-        ranked = foreign_keys.rank_parts(foreign_keys.map_parts(parts, self.column_map, self.table_key_summary))
-        return foreign_keys.resolve_by_rank(materialize(ranked), self.references, self.unique_indexes)
+        return foreign_keys.resolve_by_rank(*self.tables("key_columns", "indexed_references"))
 
     @working_table(LINK_INPUTS)
     def collapsed_foreign_keys(self) -> DataFrame:
         """Two-column foreign keys as links on surrogates."""
-        return foreign_keys.collapse_pairs(self.foreign_keys, self.table_key_summary)
+        return foreign_keys.collapse_pairs(self.foreign_keys)
 
     @working_table(COLUMN_INPUTS, reads_rows=True)
     def temporal_columns(self) -> DataFrame:
         """Types and names of temporal columns, and companion dates."""
-        return column_plan.plan_temporal_columns(*self._side_by_side("column_map", "timestamp_profile"))
+        return column_plan.plan_temporal_columns(*self.tables("column_map", "timestamp_profile"))
 
     @working_table(COLUMN_INPUTS)
     def load_id_columns(self) -> DataFrame:
@@ -182,28 +196,19 @@ class StagingMetadata:
     @working_table(KEY_INPUTS)
     def bitmask_aliases(self) -> DataFrame:
         """The aliases of bit-mask columns."""
-        return column_plan.plan_bitmask_aliases(self.column_map, self.primary_keys)
+        return column_plan.plan_bitmask_aliases(*self.tables("column_map", "table_keys"))
 
     @working_table(LINK_INPUTS, reads_rows=True)
     def column_plan(self) -> DataFrame:
         """Every staged column."""
-        return column_plan.plan_columns(
-            *self._side_by_side(
-                "column_map",
-                "timestamp_profile",
-                "table_key_summary",
-                "load_id_columns",
-                "bitmask_aliases",
-                "collapsed_foreign_keys",
-            )
-        )
+        parts = "column_map", "timestamp_profile", "table_keys", "load_id_columns", "collapsed_foreign_keys"
+        return column_plan.plan_columns(*self.tables(*parts))
 
     @working_table(LINK_INPUTS, reads_rows=True)
     def classified_columns(self) -> DataFrame:
         """The column plan together with each column's category and position."""
-        return classification.classify_columns(
-            self.column_plan, self.table_key_summary, self.foreign_keys, self.collapsed_foreign_keys
-        )
+        plan = self.column_plan
+        return classification.classify_columns(plan, self.table_keys, self.foreign_keys, self.collapsed_foreign_keys)
 
     @working_table(LINK_INPUTS, reads_rows=True)
     def column_classification(self) -> DataFrame:
@@ -213,10 +218,7 @@ class StagingMetadata:
     @working_table(LINK_INPUTS, reads_rows=True)
     def view_scripts(self) -> DataFrame:
         """The warehouse script of each staged view."""
-        return scripts.build_view_scripts(scripts.with_select_items(self.classified_columns))
-
-    def _side_by_side(self, *names: str) -> list[DataFrame]:
-        return concurrently(self.spark, lambda name: getattr(self, name), names)
+        return scripts.build_view_scripts(scripts.with_select_items(self.classified_columns), self.table_map)
 
     def _get(self, build: _Build, inputs: Sequence[str], reads_rows: bool, always_stored: bool) -> DataFrame:
         name = build.__name__

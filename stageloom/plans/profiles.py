@@ -22,7 +22,7 @@ _JOIN_COLUMNS = ((APPLICATIONS, ("job_id", "user_id")), (EVENTS, ("job_id", "use
 
 def timestamp_profile(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Find the timestamp columns that only ever hold dates, and store that with the time of analysis."""
-    return StagingMetadata(spark, data_dir, **options).stored("timestamp_profile").drop("analyzed_at")
+    return StagingMetadata(spark, data_dir, **options).stored("timestamp_profile")
 
 
 def date_only_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,14 +36,17 @@ class CurrentState:
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Insert new keys and update outdated ones. Rows and batch name are committed together or not at all."""
         merged = self.merged_batches()
-        if batch in merged:
-            return
         notes = {"batches": [*merged, batch][-_REMEMBERED_BATCHES:]}
         if merged and len(self.store.locations(self.name)) > self.max_pending:
             self.store.replace(self.name, self._current(self.store.read(self.name).unionByName(rows)), notes)
         else:
             self.store.append(self.name, self._current(rows), notes)
 
+    def merge_once(self, rows: DataFrame, batch: str) -> None:
+        """:meth:`merge`, unless a batch of this name is recorded already."""
+        if batch not in self.merged_batches():
+            self.merge(rows, batch)
+
     def read(self) -> DataFrame:
         """One row per key."""
         rows = self.store.read(self.name)

@@ -18,9 +18,21 @@ INDEX_FIELDS = {
 
 # Spark's CSV parser repairs stray quotes silently, so the strict grammar is stated here.
 # Its quantifiers never backtrack, which keeps overlong lines cheap.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:(?:{_FIELD}),){{{len(INDEX_FIELDS)}}}\z"
-_FLAG = r"(?i)\A(?:1|0|true|false)\z"
+_FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
+_SPLIT = rf"""CASE
+    WHEN NOT contains(line, '"') THEN split(line, ',')
+    WHEN line || ',' RLIKE r'\A(?:(?:{_FIELD}),)++\z' THEN transform(
+        regexp_extract_all(line || ',', r'({_FIELD}),'),
+        field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
+END"""
+_FLAG = r"r'(?i)\A(1|0|true|false)\z'"
+_STATUS = f"""CASE
+    WHEN NOT is_well_formed THEN 'malformed'
+    WHEN table_schema = 'table_schema' THEN 'header'
+    WHEN table_schema IS NULL OR table_name IS NULL OR index_name IS NULL THEN 'missing_name'
+    WHEN is_unique NOT RLIKE {_FLAG} OR is_primary_key NOT RLIKE {_FLAG} THEN 'bad_flag'
+    ELSE 'ok'
+END"""
 
 
 def parse_index_lines(lines: DataFrame) -> DataFrame:
@@ -29,26 +41,20 @@ def parse_index_lines(lines: DataFrame) -> DataFrame:
     Blank lines and headers are skipped. The other statuses are ``malformed``, ``missing_name`` and
     ``bad_flag``; such lines keep their text, so that they can be set aside and repaired.
     """
-    terminated = F.concat("line", F.lit(","))
-    values = F.transform(F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")), _field_value)
-    # As a generator the split runs once per line; a projection would be inlined into every use.
-    split = F.explode(F.array(F.when(terminated.rlike(_RECORD), values)))
-    fields = F.col("fields")
-    field = {name: fields[place] for place, name in enumerate(INDEX_FIELDS)}
-    status = (
-        F.when(fields.isNull(), "malformed")
-        .when(F.concat(field["table_schema"], field["table_name"], field["index_name"]).isNull(), "missing_name")
-        .when(~field["is_unique"].rlike(_FLAG) | ~field["is_primary_key"].rlike(_FLAG), "bad_flag")
-        .otherwise("ok")
+    values = (
+        f"if(get(fields, {place}) IN ('', 'NULL'), NULL, get(fields, {place})) AS {name}"
+        for place, name in enumerate(INDEX_FIELDS)
     )
-    ok = F.col("status") == "ok"
+    typed = (f"try_cast(if(status = 'ok', {name}, NULL) AS {kind}) AS {name}" for name, kind in INDEX_FIELDS.items())
+    record = f"struct(size(fields) <=> {len(INDEX_FIELDS)} AS is_well_formed, {', '.join(values)})"
+    # A generator over one value computes it once per line; a projection would be copied into every use.
     return (
         lines.where("line <> ''")
-        .withColumn("fields", split)
-        .where(~field["table_schema"].eqNullSafe("table_schema"))
-        .withColumn("status", status)
-        .withColumns({name: F.when(ok, field[name]).try_cast(kind) for name, kind in INDEX_FIELDS.items()})
-        .drop("fields")
+        .selectExpr("*", f"explode(array({_SPLIT})) AS fields")
+        .selectExpr("*", f"inline(array({record}))")
+        .selectExpr("*", f"{_STATUS} AS status")
+        .where("status <> 'header'")
+        .selectExpr(*lines.columns, "status", *typed)
     )
 
 
@@ -56,9 +62,3 @@ def index_line() -> Column:
     """The line that :func:`parse_index_lines` reads back as the current row's index fields."""
     escaped = (F.replace(F.col(name).cast("string"), F.lit('"'), F.lit('""')) for name in INDEX_FIELDS)
     return F.concat_ws(",", *(F.coalesce(F.concat(F.lit('"'), text, F.lit('"')), F.lit("")) for text in escaped))
-
-
-def _field_value(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), inner).otherwise(field)
-    return F.when(~text.isin("", "NULL"), text)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stageloom.errors import MissingInputError
 from stageloom.runtime import concurrently
-from stageloom.sources.folder import Folder, Signature
+from stageloom.sources.folder import Signature
 from stageloom.sources.schemas import DECLARED_SCHEMAS
+from stageloom.sources.store import TableStore
 
 _RAW_PREFIX = "raw_"
 _SUFFIX = ".parquet"
@@ -22,24 +23,27 @@ def warehouse_name(input_name: str) -> str:
 
 
 class Inputs:
-    """Tables that lie in one folder, each as a Parquet file or folder called ``<name>.parquet``."""
+    """Tables that lie in one folder, each as a Parquet file or folder called ``<name>.parquet``.
+
+    A table that a job has stored in the same folder, as the catalog extract does, takes precedence.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
-        self._folder = Folder(spark, data_dir)
+        self._store = TableStore(spark, data_dir)
+        self._folder = self._store.folder
+        self._entries: dict[str, str] = {}
         self._stored: dict[str, DataFrame] = {}
         self._declared: dict[str, DataFrame] = {}
         self._signatures: dict[str, Signature] = {}
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return self._folder.path(name + _SUFFIX)
+        return self._folder.path(self._entry(name))
 
     def as_stored(self, name: str) -> DataFrame:
         """A table under the schema that its files have."""
         if name not in self._stored:
-            if not self._folder.exists(name + _SUFFIX):
-                raise MissingInputError(f"input table {name} is missing from {self._folder.uri}")
             self._stored[name] = self.spark.read.parquet(self.path(name))
         return self._stored[name]
 
@@ -79,10 +83,21 @@ class Inputs:
 
     def is_single_file(self, name: str) -> bool:
         """Whether a table is one file instead of a folder that further files can be added to."""
-        return self._folder.is_file(name + _SUFFIX)
+        return self._folder.is_file(self._entry(name))
 
     def signature(self, name: str) -> Signature:
         """A value that differs between two runs if the table's files do."""
         if name not in self._signatures:
-            self._signatures[name] = self._folder.signature(name + _SUFFIX)
+            self._signatures[name] = self._folder.signature(self._entry(name))
         return self._signatures[name]
+
+    def _entry(self, name: str) -> str:
+        if name not in self._entries:
+            if self._store.exists(name):
+                (location,) = self._store.locations(name)
+                self._entries[name] = location.removeprefix(self._folder.path(""))
+            elif self._folder.exists(name + _SUFFIX):
+                self._entries[name] = name + _SUFFIX
+            else:
+                raise MissingInputError(f"input table {name} is missing from {self._folder.uri}")
+        return self._entries[name]

@@ -12,6 +12,8 @@ from stageloom.operators.versions import LOAD_ID, LOAD_TIME
 from stageloom.runtime import materialize
 from stageloom.sources.store import TableStore
 
+_ROWS_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class LoadArchive:
@@ -30,19 +32,22 @@ class LoadArchive:
         """Store the rows of the loads that are not stored yet, and return the number of those loads."""
         self._complete_ledger()
         run_number = self.run_count() + 1
-        new_loads = staged.select(LOAD_ID).distinct()
+        new_loads = staged.groupBy(LOAD_ID).agg(F.ceil(F.count("*") / _ROWS_PER_FILE).alias("file_count"))
         if run_number > 1:
             new_loads = new_loads.join(self.ledger(), LOAD_ID, "left_anti")
         new_loads = materialize(new_loads)
-        load_count, first, last = new_loads.agg(F.count("*"), F.min(LOAD_ID), F.max(LOAD_ID)).first()
+        extent = new_loads.agg(F.count("*"), F.sum("file_count"), F.min(LOAD_ID), F.max(LOAD_ID))
+        load_count, total_files, first, last = extent.first()
         dated = staged.withColumn("load_date", F.col(LOAD_TIME).cast("date"))
         if load_count == 0:
             self._record(dated.where("false"), run_number)
             return 0
         # The range reaches the scan, so files that hold only finished loads are skipped unread.
-        rows = dated.where(F.col(LOAD_ID).between(first, last)).join(new_loads, LOAD_ID, "left_semi")
-        # Rebalancing gives a date few files, yet splits one that holds a large part of the rows.
-        by_date = rows.select(*dated.columns).hint("rebalance", "load_date")
+        rows = dated.where(F.col(LOAD_ID).between(first, last)).join(new_loads, LOAD_ID)
+        # A small load becomes one file, while a large one is spread over as many tasks as it needs.
+        file_number = F.pmod(F.xxhash64(*staged.columns), "file_count")
+        tasks = max(min(total_files, self.store.spark.sparkContext.defaultParallelism), total_files - load_count)
+        by_date = rows.repartition(tasks, "load_date", file_number).select(*dated.columns)
         self.store.append(self.name, by_date, {"run_number": run_number}, partition_by=["load_date"])
         self._complete_ledger()
         return load_count

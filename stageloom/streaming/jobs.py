@@ -91,5 +91,8 @@ def stream_pending_references(spark: SparkSession, data_dir: str, **options: Unp
         state.merge(changed.withColumn("revision", F.lit(number).cast("bigint")), f"batch {number}")
 
     runner.for_each_batch(first_loads.dropna(subset="first_event_load"), "update", revise)
-    status = "CASE WHEN first_parent_load IS NULL THEN 'missing' WHEN first_parent_load > first_event_load THEN 'late_parent' END"
+    status = """CASE
+        WHEN first_parent_load IS NULL THEN 'missing'
+        WHEN first_parent_load > first_event_load THEN 'late_parent'
+    END"""
     return state.read().selectExpr(*pair, f"{status} AS status", *sides).dropna(subset="status")
