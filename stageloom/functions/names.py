@@ -41,12 +41,12 @@ def rewrite(name: str, rules: Rules) -> str:
 
 
 def standard_column_name(name: Column | str, conventions: Conventions) -> Column:
-    """A column's name after the rewrite rules and then the whole-name renames."""
-    rewritten = apply_rules(name, conventions.column_rules)
-    if not conventions.column_renames:
-        return rewritten
-    renames = F.create_map(*(F.lit(text) for pair in conventions.column_renames for text in pair))
-    return F.coalesce(F.try_element_at(renames, rewritten), rewritten)
+    """A column's name after the rewrite rules and the whole-name renames, without ``^`` and ``$``."""
+    rewritten = replace_all(name, conventions.column_rules)
+    if conventions.column_renames:
+        renames = F.create_map(*(F.lit(text) for pair in conventions.column_renames for text in pair))
+        rewritten = F.coalesce(F.try_element_at(renames, rewritten), rewritten)
+    return replace_all(rewritten, _DROP_MARKS)
 
 
 def warehouse_match_key(name: Column | str) -> Column:

@@ -40,6 +40,7 @@ def measure_containment(tables: Mapping[str, DataFrame], children: Sequence[Key]
     bit = f"shiftleft(1L, column_id % {_BITS_PER_WORD})"
     word = f"int(column_id DIV {_BITS_PER_WORD})"
     members = f"filter(sequence(0, {len(columns) - 1}), column_id -> (array({', '.join(words)})[{word}] & {bit}) <> 0)"
+    # From a plain explode the optimizer would infer a filter, and evaluate it for every value.
     shared = materialize(
         _stacked_values(tables, columns, columns)
         .groupBy("value")
@@ -47,7 +48,7 @@ def measure_containment(tables: Mapping[str, DataFrame], children: Sequence[Key]
         .groupBy(*words)
         .count()
         .selectExpr(f"{members} AS members", "count")
-        .withColumn("child_id", F.explode("members"))
+        .withColumn("child_id", F.explode_outer("members"))
         .withColumn("parent_id", F.expr(f"explode(filter(members, id -> id < {len(parents)} OR id = child_id))"))
         .groupBy("child_id", "parent_id")
         .agg(F.sum("count").alias("shared_values"))

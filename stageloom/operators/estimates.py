@@ -53,10 +53,10 @@ def estimate_hot_keys(rows: DataFrame, columns: Sequence[str], share: float) ->
 
 def estimate_lag(rows: DataFrame, happened_at: str, loaded_at: str) -> DataFrame:
     """Per load date, quantiles of the seconds between two timestamps without zone."""
+    # timestampdiff would read both as local times, and be an hour off across a clock change.
+    lag = f"(({loaded_at} - {happened_at}) DIV INTERVAL '0.000001' SECOND) / 1e6"
     return (
-        rows.selectExpr(
-            f"date({loaded_at}) AS load_date", f"timestampdiff(MICROSECOND, {happened_at}, {loaded_at}) / 1e6 AS lag"
-        )
+        rows.selectExpr(f"date({loaded_at}) AS load_date", f"{lag} AS lag")
         .groupBy("load_date")
         .agg(
             F.count("lag").alias("row_count"),

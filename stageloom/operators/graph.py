@@ -7,18 +7,24 @@ is then written to shared scratch space to cut the lineage.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stageloom.operators.frames import union_all
 from stageloom.operators.skew import find_hot_keys, salted_join
 from stageloom.runtime import materialize
 
 _STEPS_PER_PASS = 5
+# Shortcuts cost about as much as a pass, and most graphs are settled before they would pay off.
+_PASSES_BEFORE_SHORTCUTS = 3
+_LINKS_PER_TASK = 100_000
 # No shortest path is this long; only shortcuts that wind around a cycle grow beyond it.
 _LONGEST_SHORTCUT = 2**48
 
@@ -49,13 +55,31 @@ class _Links:
             )
         return materialize(values)
 
+    def with_shortcuts(self, kept_nodes: DataFrame | None = None) -> _Links:
+        """Lead each link past its parent if that has only one way on and is not among ``kept_nodes``.
+
+        This halves every chain without adding links; the column ``length`` counts the links replaced.
+        """
+        ways_on = (
+            self.rows.groupBy(F.expr("child AS node"))
+            .agg(F.count("*").alias("ways"), F.min(F.struct("parent", "length")).alias("way"))
+            .where("ways = 1")
+        )
+        if kept_nodes is not None:
+            ways_on = ways_on.join(kept_nodes, "node", "left_anti")
+        links = self.rows.withColumnRenamed("parent", "node")
+        joined = salted_join(links, ways_on, ["node"], self.hot_parents, ["child"])
+        shortcuts = joined.groupBy("child", F.expr("coalesce(way.parent, node) AS parent")).agg(
+            F.expr(f"least(min(length + coalesce(way.length, 0)), {_LONGEST_SHORTCUT}) AS length")
+        )
+        return _Links.of(shortcuts)
+
 
 def shortest_distances(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every node from which links lead to a seed, with the least sum of their number and its ``distance``.
 
     ``seeds`` has one row per ``node``. Its further columns are passed on from the nearest seed, ties going
-    to the smallest. If a pass does not settle everything, runs of nodes with a single parent are halved
-    before the next, so a chain takes a number of passes that is logarithmic in its length.
+    to the smallest. Thanks to shortcuts, a chain takes a number of passes that is logarithmic in its length.
     """
     carried = [name for name in seeds.columns if name not in ("node", "distance")]
 
@@ -65,13 +89,14 @@ def shortest_distances(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     graph = _Links.of(links.withColumn("length", F.expr("1L")))
     reached = seeds
-    while True:
+    for passes in count(1):
         start = reached.selectExpr("node", f"{value('distance', '', '0')} AS value")
         values = graph.propagate(start, value("value.distance + length", "value.", "value.steps + 1"), F.min)
         reached = values.select("node", "value.*").select(*seeds.columns)
         if _is_settled(values):
             return reached
-        graph = _Links.of(_with_shortcuts(graph, reached))
+        if passes >= _PASSES_BEFORE_SHORTCUTS:
+            graph = graph.with_shortcuts(kept_nodes=reached)
 
 
 def longest_chains(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -121,36 +146,83 @@ def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return members
 
 
-def strong_components(links: DataFrame) -> DataFrame:
+def strong_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` on a cycle with a ``component`` shared by the nodes that reach each other.
 
     Every node learns the best-ranked node above it and below it. Where the two are the same, that names
-    its component. Other components can only consist of nodes that agree on both, so all links between
-    nodes that differ are dropped before the next pass. A node on no cycle may appear alone, or not at all.
+    its component. Other components can only consist of nodes that agree on both, which cuts the graph into
+    regions. A region of at most ``links_per_task`` links is finished in one task; larger ones are cut again.
+    A node on no cycle may appear alone, or not at all.
     """
-    both_ways = """stack(2,
-        struct(true AS down, child AS id), struct(true AS down, parent AS id),
-        struct(false AS down, parent AS id), struct(false AS down, child AS id)
-    ) AS (child, parent)"""
     found = []
     while True:
-        graph = _Links.of(links.selectExpr(both_ways))
-        nodes = graph.rows.selectExpr("explode(array(child, parent)) AS node").distinct()
-        values = _spread_labels(graph, nodes.selectExpr("node", "node.id AS label"))
-        while not _is_settled(values):
-            values = _spread_labels(graph, values.selectExpr("node", "value.label"))
-        ends = materialize(
-            values.groupBy(F.expr("node.id AS node")).agg(
-                F.expr("min(if(node.down, value.label, NULL)) AS above"),
-                F.expr("min(if(node.down, NULL, value.label)) AS below"),
-            )
-        )
+        ends = _best_ranked_ends(links)
         found.append(ends.where("above = below").selectExpr("node", "above AS component"))
         undecided = ends.where("above <> below").selectExpr("node", "struct(above, below) AS label")
-        one_way = graph.rows.where("child.down").selectExpr("child.id AS child", "parent.id AS parent")
-        links = materialize(_labelled(one_way, undecided).where("child_label = parent_label").select("child", "parent"))
+        inner = _labelled(links, undecided).where("child_label = parent_label")
+        inner = inner.selectExpr("child", "parent", "child_label AS region")
+        regions = materialize(inner.join(inner.groupBy("region").count(), "region"))
+        is_small = F.col("count") <= links_per_task
+        batches = links.sparkSession.sparkContext.defaultParallelism + regions.count() // links_per_task
+        found.append(_components_within_regions(regions.where(is_small), batches))
+        links = regions.where(~is_small).select("child", "parent")
         if links.isEmpty():
-            return union_all(found)
+            return materialize(union_all(found))
+
+
+def _best_ranked_ends(links: DataFrame) -> DataFrame:
+    """For each ``node``, the best-ranked node that it reaches, ``above``, and that reaches it, ``below``."""
+    both_ways = """stack(2,
+        struct(true AS down, child AS id), struct(true AS down, parent AS id),
+        struct(false AS down, parent AS id), struct(false AS down, child AS id)
+    ) AS (child, parent)"""
+    graph = _Links.of(links.selectExpr(both_ways, "1L AS length"))
+    nodes = graph.rows.selectExpr("explode(array(child, parent)) AS node").distinct()
+    labels = nodes.selectExpr("node", "node.id AS label")
+    for passes in count(1):
+        values = _spread_labels(graph, labels)
+        labels = values.select("node", "value.label")
+        if _is_settled(values):
+            return labels.groupBy(F.expr("node.id AS node")).agg(
+                F.expr("min(if(node.down, label, NULL)) AS above"), F.expr("min(if(node.down, NULL, label)) AS below")
+            )
+        if passes >= _PASSES_BEFORE_SHORTCUTS:
+            graph = graph.with_shortcuts()
+
+
+def _components_within_regions(links: DataFrame, batches: int) -> DataFrame:
+    """The strong components of small regions, batch by batch, by Kosaraju's two depth-first searches."""
+    node_type = links.schema["child"].dataType
+    members = StructType().add("node", node_type).add("component", node_type)
+
+    # This function is sent to the executors whole, so they need not have this package installed.
+    def search(batch: pa.Table) -> pa.Table:
+        children, parents = batch["child_key"].to_pylist(), batch["parent_key"].to_pylist()
+        up, down = defaultdict(list), defaultdict(list)
+        for child, parent in zip(children, parents, strict=True):
+            up[child].append(parent)
+            down[parent].append(child)
+
+        def finishing_order(start: str, neighbours: dict[str, list[str]], seen: set[str]) -> Iterator[str]:
+            path = [] if start in seen else [start]
+            seen.add(start)
+            while path:
+                if not neighbours[path[-1]]:
+                    yield path.pop()
+                elif (following := neighbours[path[-1]].pop()) not in seen:
+                    seen.add(following)
+                    path.append(following)
+
+        visited, assigned = set(), set()
+        order = [node for start in children for node in finishing_order(start, up, visited)]
+        head_of = {node: head for head in reversed(order) for node in finishing_order(head, down, assigned)}
+        row_of = {child: row for row, child in enumerate(children)}
+        rows, head_rows = list(row_of.values()), [row_of[head_of[node]] for node in row_of]
+        return pa.table({"node": batch["child"].take(rows), "component": batch["child"].take(head_rows)})
+
+    keys = (f"to_json(array({end})) AS {end}_key" for end in ("child", "parent"))
+    keyed = links.selectExpr(f"pmod(xxhash64(region), {batches}) AS batch", "child", *keys)
+    return keyed.groupBy("batch").applyInArrow(search, members)
 
 
 def _spread_labels(graph: _Links, labels: DataFrame) -> DataFrame:
@@ -168,19 +240,3 @@ def _labelled(links: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("child", "parent"):
         links = links.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
     return links
-
-
-def _with_shortcuts(graph: _Links, reached: DataFrame) -> DataFrame:
-    """Lead each link past its parent if that is not reached yet and has only one way on."""
-    ways_on = (
-        graph.rows.groupBy(F.expr("child AS node"))
-        .agg(F.count("*").alias("ways"), F.min(F.struct("parent", "length")).alias("way"))
-        .where("ways = 1")
-        .join(reached, "node", "left_anti")
-        .selectExpr("node AS parent", "way")
-    )
-    return (
-        salted_join(graph.rows, ways_on, ["parent"], graph.hot_parents, ["child"])
-        .selectExpr("child", "coalesce(way.parent, parent) AS parent", "length + coalesce(way.length, 0) AS length")
-        .where(f"length < {_LONGEST_SHORTCUT}")
-    )

@@ -74,7 +74,7 @@ def resolve_names(
         WHEN links_to_key = 1 AND NOT {has_role} THEN parent_key
         ELSE stem || tail
     END"""
-    plain_stem = "if(origin = 'source', column_name, new_column_name || '_' || upper(origin))"
+    plain_stem = "if(origin = 'source', column_name, column_name || '_' || upper(origin))"
     proposed = (
         columns.join(key_names.selectExpr("node AS parent", "key_name AS parent_key"), "parent", "left")
         .join(key_names.selectExpr("node.*", "key_name AS own_key"), TABLE, "left")

@@ -45,7 +45,7 @@ class LoadArchive:
         # The range reaches the scan, so files that hold only finished loads are skipped unread.
         rows = dated.where(F.col(LOAD_ID).between(first, last)).join(new_loads, LOAD_ID)
         # A small load becomes one file, while a large one is spread over as many tasks as it needs.
-        file_number = F.pmod(F.xxhash64(*staged.columns), "file_count")
+        file_number = F.when(F.col("file_count") > 1, F.pmod(F.xxhash64(*staged.columns), "file_count"))
         tasks = max(min(total_files, self.store.spark.sparkContext.defaultParallelism), total_files - load_count)
         by_date = rows.repartition(tasks, "load_date", file_number).select(*dated.columns)
         self.store.append(self.name, by_date, {"run_number": run_number}, partition_by=["load_date"])

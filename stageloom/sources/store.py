@@ -18,10 +18,10 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,17 +72,21 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table as of now; later commits do not change the returned rows."""
-        commit = self._latest(name)
-        return self._scan(name, commit, commit.folders)
+        return self._scan(name, self._latest(name))
 
     def read_last_write(self, name: str) -> DataFrame:
         """Only the rows that the last commit wrote."""
         commit = self._latest(name)
-        return self._scan(name, commit, commit.folders[-1:])
+        return self._scan(name, replace(commit, folders=commit.folders[-1:]))
 
     def replace(self, name: str, rows: DataFrame, notes: Notes | None = None, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return it as read back."""
-        return self._write(name, rows, [], (), notes, check)
+        commit = _Commit([self._write(name, rows.write)], rows.schema.jsonValue(), notes=notes or {})
+        written = self._scan(name, commit)
+        if check:
+            check(written)
+        self._commit(name, commit)
+        return written
 
     def refresh(
         self, name: str, build: Callable[[], DataFrame], made_from: object, check: Check | None = None
@@ -101,57 +105,49 @@ class TableStore:
         self, accepted: str, rejected: str, rows: DataFrame, reason: str, check: Callable[[DataFrame, DataFrame], None]
     ) -> None:
         """Replace two tables in one pass: rows with a ``reason`` are rejected, the others accepted without it."""
-        folder = self._new_folder(accepted)
         outcome = F.when(F.col(reason).isNull(), "accepted").otherwise("rejected")
-        rows.withColumn("outcome", outcome).write.parquet(self.folder.path(folder), partitionBy="outcome")
+        folder = self._write(accepted, rows.withColumn("outcome", outcome).write.partitionBy("outcome"))
         commits = {}
         for name, side, shape in ((rejected, "rejected", rows), (accepted, "accepted", rows.drop(reason))):
             part = f"{folder}/outcome={side}"
             commits[name] = _Commit([part] if self.folder.exists(part) else [], shape.schema.jsonValue())
-        check(*(self._scan(name, commits[name], commits[name].folders) for name in (accepted, rejected)))
+        check(*(self._scan(name, commits[name]) for name in (accepted, rejected)))
         for name, commit in commits.items():
             self._commit(name, commit)
 
     def append(
-        self, name: str, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Add ``rows``, creating the table if need be, and return the added rows as read back."""
-        kept = self._latest(name).folders if self.exists(name) else []
-        return self._write(name, rows, kept, partition_by, notes, None)
-
-    def append_absent(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Like :meth:`append`, but only for the rows whose key the table still lacks."""
-        return self.append(name, absent_from(rows, self.read(name), key) if self.exists(name) else rows)
-
-    def _write(
         self,
         name: str,
         rows: DataFrame,
-        kept: list[str],
-        partition_by: Sequence[str],
-        notes: Notes | None,
-        check: Check | None,
-    ) -> DataFrame:
-        folder = self._new_folder(name)
-        rows.write.parquet(self.folder.path(folder), partitionBy=list(partition_by) or None)
-        commit = _Commit([*kept, folder], rows.schema.jsonValue(), partition_by, notes or {})
-        written = self._scan(name, commit, [folder])
-        if check:
-            check(written)
-        self._commit(name, commit)
-        return written
+        notes: Notes | None = None,
+        partition_by: Sequence[str] = (),
+        rows_per_file: int | None = None,
+    ) -> None:
+        """Add ``rows``, creating the table if need be."""
+        writer = rows.write.partitionBy(*partition_by)
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        kept = self._latest(name).folders if self.exists(name) else []
+        folders = [*kept, self._write(name, writer)]
+        self._commit(name, _Commit(folders, rows.schema.jsonValue(), partition_by, notes or {}))
+
+    def append_absent(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Like :meth:`append`, but only for the rows whose key the table still lacks."""
+        self.append(name, absent_from(rows, self.read(name), key) if self.exists(name) else rows)
 
-    def _new_folder(self, name: str) -> str:
-        return f"{name}/commit={self._commit_count(name) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    def _write(self, name: str, writer: DataFrameWriter) -> str:
+        folder = f"{name}/commit={self._commit_count(name) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        writer.parquet(self.folder.path(folder))
+        return folder
 
     def _commit(self, name: str, commit: _Commit) -> None:
         self.folder.create_text(_commit_file(name, self._commit_count(name) + 1), json.dumps(asdict(commit)))
         logger.info("stored %s", self.folder.path(name))
 
-    def _scan(self, name: str, commit: _Commit, folders: list[str]) -> DataFrame:
+    def _scan(self, name: str, commit: _Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         reader = self.spark.read.schema(schema)
-        paths = map(self.folder.path, folders)
+        paths = map(self.folder.path, commit.folders)
         if not commit.partition_by:
             return reader.parquet(*paths)
         return reader.option("basePath", self.folder.path(name)).parquet(*paths).select(*map(quoted, schema.names))

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from stageloom.operators.versions import LOAD_ID
 from stageloom.sources.inputs import Inputs
 from stageloom.sources.store import TableStore
 
 # A backlog is worked off in several batches, so that a failure does not undo all of it.
 _BACKLOG_BATCHES = 3
 _MOST_FILES_PER_BATCH = 2000
+_LEAST_ROWS_PER_FILE = 20_000
 
 
 class StreamOptions(TypedDict, total=False):
@@ -48,25 +49,22 @@ class StreamRunner:
         self.name = name
         self.store = TableStore(spark, out_dir)
         self._spark = spark
-        self._inputs = Inputs(spark, data_dir)
+        self.inputs = Inputs(spark, data_dir)
         self._files_per_batch = files_per_batch
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def read(self, input_name: str) -> DataFrame:
-        """A raw table as a stream under its declared schema.
+    def read(self, input_name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Columns of a raw table as a stream under its declared schema.
 
-        A folder is followed in place. A table that is a single file is replayed: it is split by load into
-        a few files, once, because Spark streams only from folders.
+        A folder is followed in place. A table that is a single file is replayed from a copy in smaller
+        files, because a batch cannot be less than a file.
         """
-        table = self._inputs.read(input_name)
-        if self._inputs.is_single_file(input_name):
-            replay = f"replay/{input_name}"
-            if not self.store.exists(replay):
-                self.store.replace(replay, table.repartition(_BACKLOG_BATCHES, LOAD_ID))
-            (folder,), file_count = self.store.locations(replay), _BACKLOG_BATCHES
-        else:
-            folder, file_count = self._inputs.path(input_name), len(table.inputFiles())
-        share = min(max(file_count // _BACKLOG_BATCHES, 1), _MOST_FILES_PER_BATCH)
+        table = self.inputs.read(input_name).select(*columns)
+        folder = self.inputs.path(input_name)
+        if self.inputs.is_single_file(input_name):
+            folder = self._replay_folder(input_name, table)
+        present = self._spark.read.schema(table.schema).parquet(folder).inputFiles()
+        share = min(math.ceil(len(present) / _BACKLOG_BATCHES), _MOST_FILES_PER_BATCH)
         reader = self._spark.readStream.schema(table.schema)
         return reader.option("maxFilesPerTrigger", self._files_per_batch or share).parquet(folder)
 
@@ -80,6 +78,16 @@ class StreamRunner:
         """Pass each batch and its number to ``write``, which may see the last one again after a restart."""
         self._run(rows.writeStream.outputMode(mode).foreachBatch(write))
 
+    def _replay_folder(self, input_name: str, table: DataFrame) -> str:
+        """Copy the table once, into enough files to keep the cluster busy in every batch."""
+        replay = f"replay/{self.name}/{input_name}"
+        if not self.store.exists(replay):
+            batch_rows = math.ceil(table.count() / _BACKLOG_BATCHES)
+            files = min(batch_rows // _LEAST_ROWS_PER_FILE + 1, self._spark.sparkContext.defaultParallelism)
+            self.store.append(replay, table, rows_per_file=math.ceil(batch_rows / files))
+        (folder,) = self.store.locations(replay)
+        return folder
+
     def _run(self, writer: DataStreamWriter) -> None:
         progress = self.store.folder.path(f"progress/{self.name}")
         query = writer.option("checkpointLocation", progress).trigger(**self._trigger).start()

@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -52,3 +54,11 @@ def tangled(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Da
 def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dataset:
     """All replicated tables, without rows."""
     return Dataset(spark, write_empty(tmp_path_factory.mktemp("empty")), tmp_path_factory.mktemp("out"))
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keeps small results in several partitions, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
