@@ -15,7 +15,8 @@ from stageloom.functions.names import quoted
 SURROGATE_BASE = 10**12
 """Each part of a two-column key gets twelve decimal digits of the surrogate."""
 
-_MICROS_PER_DAY = 86_400_000_000
+_SECONDS_PER_DAY = 86_400
+_MICROS_PER_DAY = _SECONDS_PER_DAY * 1_000_000
 _LOAD_ID_PATTERN = r"\A[0-9]{1,11}(\.[0-9]{1,7})?\z"
 _DIGEST_LENGTH = 64
 
@@ -27,7 +28,7 @@ def utc_wall_clock(instant: Column) -> Column:
 
 def utc_date(instant: Column) -> Column:
     """The calendar date of an instant in UTC."""
-    return utc_wall_clock(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def has_time_of_day(instant: Column | str) -> Column:

@@ -110,6 +110,14 @@ def resolve_names(
     )
 
 
+def under_resolved_names(classified: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The classified columns and their tables, with the results of :func:`resolve_names` as new names."""
+    place = [*TABLE, "column_order"]
+    names = resolved.selectExpr(*place, "resolved_column_name AS new_column_name")
+    tables = resolved.where("column_order = 1").selectExpr(*TABLE, "resolved_table_name AS new_table_name")
+    return classified.drop("new_column_name").join(names, place), tables
+
+
 def _with_parents(
     classified: DataFrame, tables: DataFrame, foreign_keys: DataFrame, collapsed_links: DataFrame
 ) -> DataFrame:

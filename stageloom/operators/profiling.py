@@ -26,16 +26,20 @@ def for_each_table(tables: Tables, profile: Callable[[DataFrame], DataFrame]) ->
     return union_by_table(dict(zip(tables, concurrently(spark, profile, tables.values()), strict=True)))
 
 
+def timestamp_columns(rows: DataFrame) -> list[str]:
+    """The columns that hold timestamps, with or without zone."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType))]
+
+
 def time_of_day_flags(rows: DataFrame) -> dict[str, Column]:
     """For each timestamp column, by upper-case name: whether its value is anything but midnight."""
-    flags = {}
-    for field in rows.schema:
-        name = quoted(field.name)
-        if isinstance(field.dataType, T.TimestampType):
-            flags[field.name.upper()] = has_time_of_day(name)
-        elif isinstance(field.dataType, T.TimestampNTZType):
-            flags[field.name.upper()] = F.expr(f"{name} <> CAST(date({name}) AS timestamp_ntz)")
-    return flags
+
+    def flag(name: str) -> Column:
+        if isinstance(rows.schema[name].dataType, T.TimestampType):
+            return has_time_of_day(quoted(name))
+        return F.expr(f"{quoted(name)} <> CAST(date({quoted(name)}) AS timestamp_ntz)")
+
+    return {name.upper(): flag(name) for name in timestamp_columns(rows)}
 
 
 def count_times_of_day(rows: DataFrame, flags: Mapping[str, Column], *group: str) -> DataFrame:

@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stageloom.operators import parent_model, type_model
 from stageloom.operators.audits import unhandled_affixes
 from stageloom.operators.frames import COLUMN
-from stageloom.operators.name_clashes import resolve_names
-from stageloom.plans.metadata import METADATA_FOLDER, Options, StagingMetadata
+from stageloom.plans.metadata import Options, StagingMetadata
 from stageloom.runtime import materialize
 
 logger = logging.getLogger(__name__)
 
-RESOLVED_NAMES = f"{METADATA_FOLDER}/resolved_names"
 PARENT_ACCURACY = "reports/parent_suggestion_accuracy"
 TYPE_ACCURACY = "reports/type_prediction_accuracy"
 
@@ -26,9 +24,7 @@ _IS_HELD_OUT = "length(table_name) % 5 = 0"
 
 def resolve_name_clashes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Adjust names until no view or column clashes and links follow their parents' keys, and store them."""
-    metadata = StagingMetadata(spark, data_dir, **options)
-    names = "classified_columns", "table_map", "table_keys", "foreign_keys", "collapsed_foreign_keys"
-    return metadata.store.replace(RESOLVED_NAMES, resolve_names(*metadata.tables(*names)))
+    return StagingMetadata(spark, data_dir, **options).stored("resolved_names")
 
 
 def rename_rule_mining(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stageloom.operators import scripts
 from stageloom.operators.frames import TABLE
+from stageloom.operators.name_clashes import under_resolved_names
 from stageloom.plans.metadata import Options, StagingMetadata
 from stageloom.sources.text_files import write_named_files, write_text_in_parts
 
@@ -27,6 +28,13 @@ def view_scripts(spark: SparkSession, data_dir: str, **options: Unpack[Options])
     return StagingMetadata(spark, data_dir, **options).view_scripts
 
 
+def resolved_view_scripts(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """Generate the view scripts under the names of ``resolve_name_clashes``, so that none overwrites another."""
+    metadata = StagingMetadata(spark, data_dir, **options)
+    columns, tables = under_resolved_names(*metadata.store_all(["classified_columns", "resolved_names"]).values())
+    return scripts.build_view_scripts(scripts.with_select_items(columns), tables)
+
+
 def export_view_files(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Write each view script to ``scripts/<schema>/STG_<name>.sql``, and return the manifest.
 

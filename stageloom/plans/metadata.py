@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stageloom.conventions import DEFAULTS, Conventions
 from stageloom.operators import classification, column_plan, constraints, foreign_keys, primary_keys, reconcile, scripts
+from stageloom.operators.name_clashes import resolve_names
 from stageloom.operators.profiling import for_each_table, profile_timestamps
 from stageloom.runtime import concurrently
 from stageloom.sources.index_export import parse_index_lines
@@ -220,6 +221,12 @@ class StagingMetadata:
         """The warehouse script of each staged view."""
         return scripts.build_view_scripts(scripts.with_select_items(self.classified_columns), self.table_map)
 
+    @working_table(LINK_INPUTS, reads_rows=True, always_stored=True)
+    def resolved_names(self) -> DataFrame:
+        """Each staged column with names for its view and itself that are free of clashes."""
+        parts = "classified_columns", "table_map", "table_keys", "foreign_keys", "collapsed_foreign_keys"
+        return resolve_names(*self.tables(*parts))
+
     def _get(self, build: _Build, inputs: Sequence[str], reads_rows: bool, always_stored: bool) -> DataFrame:
         name = build.__name__
         is_stored = always_stored or name in self._wanted

@@ -70,6 +70,12 @@ class TableStore:
         """The folders that hold the table's rows, oldest first."""
         return [self.folder.path(folder) for folder in self._latest(name).folders]
 
+    def unused_locations(self, name: str) -> list[str]:
+        """The folders of replaced states and unfinished writes, which can expire once no job uses them."""
+        used = self._latest(name).folders
+        written = (f"{name}/{folder}" for folder in self.folder.names(f"{name}/commit=*"))
+        return [self.folder.path(folder) for folder in written if not any(path.startswith(folder) for path in used)]
+
     def read(self, name: str) -> DataFrame:
         """The table as of now; later commits do not change the returned rows."""
         return self._scan(name, self._latest(name))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stageloom.functions.conversions import comparable, load_number
 from stageloom.operators.frames import union_all
-from stageloom.operators.profiling import profile_timestamps, time_of_day_flags
+from stageloom.operators.profiling import profile_timestamps, timestamp_columns
 from stageloom.operators.staging import stage
 from stageloom.operators.versions import LOAD_ID
 from stageloom.plans.layouts import APPLICATIONS, EVENTS, JOBS
@@ -55,7 +55,7 @@ def stream_timestamp_profile(spark: SparkSession, data_dir: str, **options: Unpa
     The counts live in the stream's saved state, and each batch replaces the stored profile with them.
     """
     runner = StreamRunner(spark, data_dir, "streams/application_timestamp_profile", **options)
-    timestamps = list(time_of_day_flags(runner.inputs.read(APPLICATIONS.input_name)))
+    timestamps = timestamp_columns(runner.inputs.read(APPLICATIONS.input_name))
     profile = profile_timestamps(runner.read(APPLICATIONS.input_name, timestamps))
     runner.for_each_batch(profile, "complete", lambda rows, _: runner.store.replace(runner.name, rows))
     return runner.store.read(runner.name)

@@ -37,6 +37,13 @@ def test_a_renamed_view_passes_its_key_name_down(awkward):
     }
 
 
+def test_scripts_under_resolved_names_each_have_their_own_file(awkward):
+    scripts = mapping(awkward.run("resolved_view_scripts"), "file_path", "ddl_script")
+    assert len(scripts) == awkward.run("table_map").count()
+    assert "    OWNER_ID AS OWNER_USER_ID,\n" in scripts["LIVEDB_SHOP/STG_ORDERS.sql"]
+    assert "FROM LIVEDB_SHOP.ORDER\n" in scripts["LIVEDB_SHOP/STG_ORDER.sql"]
+
+
 def test_a_fallback_name_that_is_taken_is_changed_again(spark):
     names = ["A", "A", "B", "B_2", "B_2_2"]
     rows = [(place, name, "B", "") for place, name in enumerate(names)]

@@ -18,7 +18,9 @@ def store(spark, tmp_path):
 
 def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_rows(spark, store):
     first = store.replace("numbers", spark.range(3))
+    first_locations = store.locations("numbers")
     store.replace("numbers", first.where("id > 0"))
+    assert store.unused_locations("numbers") == first_locations
     assert (first.count(), store.read("numbers").count()) == (3, 2)
 
 
