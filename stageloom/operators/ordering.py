@@ -18,7 +18,8 @@ def with_running_totals(
 
     ``order`` must identify a row. A running total includes its own row, so that of ``lit(1)`` numbers
     the rows from 1. The rows are split into ranges that are summed up side by side, and each range then
-    starts from the sum of those before it; only those sums, one per partition, are collected.
+    starts from the sum of those before it; only those sums, one per partition, are collected. Finding the
+    ranges reads ``rows`` an extra time, so costly ones should be stored first.
     """
     ranged = materialize(
         rows.withColumns(amounts).repartitionByRange(*order).withColumn("range_id", F.spark_partition_id())

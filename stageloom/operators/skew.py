@@ -17,12 +17,18 @@ from stageloom.operators.estimates import frequent_values
 _HOT_SHARE = 0.001
 # One task handles this many rows of a value without holding up the others.
 _HARMLESS_ROWS = 50_000
+_SAMPLED_SHARE = 0.02
+# Salts are hashed to partitions, so it takes several per partition to fill those evenly.
+_SALTS_PER_PARTITION = 4
 
 
-def find_hot_keys(rows: DataFrame, *keys: Sequence[str], harmless_rows: int = _HARMLESS_ROWS) -> list[list[int]]:
-    """For each key, the hashes of its hot values, null included; one pass over the key columns finds all."""
-    found = rows.agg(*(frequent_values(F.xxhash64(*key), _HOT_SHARE) for key in keys)).first()
-    return [[item for item, count in values if count > harmless_rows] for values in found]
+def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
+    """For each key, the hashes of its hot values, null included; one pass over the key columns finds all.
+
+    They are estimated from a sample. That affects only how a join is spread, never its result.
+    """
+    found = rows.sample(_SAMPLED_SHARE, seed=0).agg(*(frequent_values(F.xxhash64(*key), _HOT_SHARE) for key in keys))
+    return [[item for item, count in values if count > _HARMLESS_ROWS * _SAMPLED_SHARE] for values in found.first()]
 
 
 def salted_join(
@@ -41,7 +47,7 @@ def salted_join(
     """
     if not hot:
         return many.join(one, list(key), how)
-    salts = max(many.sparkSession.sparkContext.defaultParallelism, 2)
+    salts = _SALTS_PER_PARTITION * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hot)})"
     spread = many.withColumn("salt", F.expr(f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)"))
     copied = one.withColumn("salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))

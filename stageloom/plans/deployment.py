@@ -67,7 +67,7 @@ def master_deploy_script(spark: SparkSession, data_dir: str, **options: Unpack[O
     Each run makes a new folder below ``master_script``, whose part files give the script in name order.
     """
     metadata = StagingMetadata(spark, data_dir, **options)
-    pieces = scripts.master_pieces(metadata.view_scripts)
+    pieces = scripts.master_pieces(metadata.stored("view_scripts"))
     folder = write_text_in_parts(pieces, "piece_text", "piece_number", metadata.store.folder.path(MASTER_SCRIPT))
     logger.info("wrote the master script to %s", folder)
     return pieces
@@ -75,7 +75,7 @@ def master_deploy_script(spark: SparkSession, data_dir: str, **options: Unpack[O
 
 def view_inventory(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Number all views in deployment order, with their names, paths and script sizes."""
-    return scripts.inventory(view_scripts(spark, data_dir, **options))
+    return scripts.inventory(StagingMetadata(spark, data_dir, **options).stored("view_scripts"))
 
 
 def schema_statistics(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:

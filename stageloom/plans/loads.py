@@ -64,16 +64,14 @@ def upsert_staged_users(
 ) -> DataFrame:
     """Merge the backfill and then the later loads into a table with each user's current row.
 
-    Batches are recorded under the state of the input, so a restart skips those that are merged, while new
-    files are merged when they have arrived.
+    Merged loads are recorded, so a restart or a later run reads only the others.
     """
     inputs = Inputs(spark, data_dir)
     staged = USERS.staged(inputs)
     state = CurrentState(TableStore(spark, out_dir), CURRENT_USERS, USERS.key, USERS.precedence, max_pending=0)
-    delivery = "-".join(map(str, inputs.signature(USERS.input_name)))
-    is_backfill = _loaded_before(backfill_before)
-    state.merge_once(staged.where(is_backfill), f"{delivery} before {backfill_before}")
-    state.merge_once(staged.where(~is_backfill), f"{delivery} from {backfill_before}")
+    if not state.store.exists(state.ledger_name):
+        state.merge_new_loads(staged.where(_loaded_before(backfill_before)))
+    state.merge_new_loads(staged)
     return state.read()
 
 
@@ -153,5 +151,4 @@ def events_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_before(day: date) -> Column:
-    """Never null, so that its negation keeps the rows whose load id is invalid."""
-    return F.coalesce(F.col(LOAD_TIME).cast("date") < F.lit(day.isoformat()).cast("date"), F.lit(False))
+    return F.col(LOAD_TIME).cast("date") < F.lit(day.isoformat()).cast("date")

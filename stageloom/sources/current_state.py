@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stageloom.operators.new_loads import NewLoads
 from stageloom.operators.versions import current_rows
 from stageloom.sources.store import TableStore
 
-# Merging a batch twice is harmless, so forgetting old batch names costs at most some work.
-_REMEMBERED_BATCHES = 1000
-
 
 @dataclass(frozen=True)
 class CurrentState:
@@ -29,23 +28,30 @@ class CurrentState:
     precedence: Sequence[str]
     max_pending: int = 16
 
-    def merged_batches(self) -> list[str]:
-        """The names of the most recently merged batches, oldest first."""
-        return self.store.notes(self.name).get("batches", [])
-
-    def merge(self, rows: DataFrame, batch: str) -> None:
-        """Insert new keys and update outdated ones. Rows and batch name are committed together or not at all."""
-        merged = self.merged_batches()
-        notes = {"batches": [*merged, batch][-_REMEMBERED_BATCHES:]}
-        if merged and len(self.store.locations(self.name)) > self.max_pending:
-            self.store.replace(self.name, self._current(self.store.read(self.name).unionByName(rows)), notes)
+    def merge(self, rows: DataFrame) -> None:
+        """Insert new keys and update outdated ones, all at once. Merging the same rows again changes nothing."""
+        if self.store.exists(self.name) and len(self.store.locations(self.name)) > self.max_pending:
+            self.store.replace(self.name, self._current(self.store.read(self.name).unionByName(rows)))
         else:
-            self.store.append(self.name, self._current(rows), notes)
-
-    def merge_once(self, rows: DataFrame, batch: str) -> None:
-        """:meth:`merge`, unless a batch of this name is recorded already."""
-        if batch not in self.merged_batches():
-            self.merge(rows, batch)
+            self.store.append(self.name, self._current(rows))
+
+    def merge_new_loads(self, rows: DataFrame) -> None:
+        """Merge, as one batch, the loads that are new or have grown, and then record them in the ledger.
+
+        A stop between the two only means that the batch is merged once more.
+        """
+        batch_number = self.store.notes(self.ledger_name).get("batch_number", 0) + 1
+        merged = self.store.read(self.ledger_name).drop("batch_number") if batch_number > 1 else None
+        loads = NewLoads.among(rows, merged)
+        if loads.load_count or batch_number == 1:
+            self.merge(loads.select(rows).select(*rows.columns))
+            entries = loads.sizes.withColumn("batch_number", F.lit(batch_number))
+            self.store.append(self.ledger_name, entries, {"batch_number": batch_number})
+
+    @property
+    def ledger_name(self) -> str:
+        """The table that lists each merged load with its size and batch."""
+        return f"{self.name}_ledger"
 
     def read(self) -> DataFrame:
         """One row per key."""

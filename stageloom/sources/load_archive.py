@@ -8,12 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stageloom.operators.new_loads import NewLoads
 from stageloom.operators.versions import LOAD_ID, LOAD_TIME
-from stageloom.runtime import materialize
 from stageloom.sources.store import TableStore
 
-_ROWS_PER_FILE = 1_000_000
-
 
 @dataclass(frozen=True)
 class LoadArchive:
@@ -27,30 +25,25 @@ class LoadArchive:
     store: TableStore
     name: str
     figures: Mapping[str, Column]
+    rows_per_file: int = 1_000_000
 
     def append_new_loads(self, staged: DataFrame) -> int:
         """Store the rows of the loads that are not stored yet, and return the number of those loads."""
         self._complete_ledger()
         run_number = self.run_count() + 1
-        new_loads = staged.groupBy(LOAD_ID).agg(F.ceil(F.count("*") / _ROWS_PER_FILE).alias("file_count"))
-        if run_number > 1:
-            new_loads = new_loads.join(self.ledger(), LOAD_ID, "left_anti")
-        new_loads = materialize(new_loads)
-        extent = new_loads.agg(F.count("*"), F.sum("file_count"), F.min(LOAD_ID), F.max(LOAD_ID))
-        load_count, total_files, first, last = extent.first()
+        loads = NewLoads.among(staged, self.ledger().select(LOAD_ID) if run_number > 1 else None)
         dated = staged.withColumn("load_date", F.col(LOAD_TIME).cast("date"))
-        if load_count == 0:
+        if loads.load_count == 0:
             self._record(dated.where("false"), run_number)
             return 0
-        # The range reaches the scan, so files that hold only finished loads are skipped unread.
-        rows = dated.where(F.col(LOAD_ID).between(first, last)).join(new_loads, LOAD_ID)
         # A small load becomes one file, while a large one is spread over as many tasks as it needs.
-        file_number = F.when(F.col("file_count") > 1, F.pmod(F.xxhash64(*staged.columns), "file_count"))
-        tasks = max(min(total_files, self.store.spark.sparkContext.defaultParallelism), total_files - load_count)
-        by_date = rows.repartition(tasks, "load_date", file_number).select(*dated.columns)
+        file_count = F.ceil(F.col("load_rows") / self.rows_per_file)
+        file_number = F.when(file_count > 1, F.pmod(F.xxhash64(*staged.columns), file_count))
+        tasks = self.store.spark.sparkContext.defaultParallelism + loads.row_count // self.rows_per_file
+        by_date = loads.select(dated).repartition(tasks, "load_date", file_number).select(*dated.columns)
         self.store.append(self.name, by_date, {"run_number": run_number}, partition_by=["load_date"])
         self._complete_ledger()
-        return load_count
+        return loads.load_count
 
     def run_count(self) -> int:
         """How many runs have stored their rows, those that found no new load included."""

@@ -45,7 +45,7 @@ def stream_upsert_jobs(spark: SparkSession, data_dir: str, **options: Unpack[Str
     runner = StreamRunner(spark, data_dir, f"current/{JOBS.view_name}", **options)
     state = CurrentState(runner.store, runner.name, JOBS.key, JOBS.precedence)
     staged = stage(runner.read(JOBS.input_name), JOBS.layout)
-    runner.for_each_batch(staged, "append", lambda rows, number: state.merge(rows, f"batch {number}"))
+    runner.for_each_batch(staged, "append", lambda rows, _: state.merge(rows))
     return state.read()
 
 
@@ -89,7 +89,7 @@ def stream_pending_references(spark: SparkSession, data_dir: str, **options: Unp
     state = CurrentState(runner.store, runner.name, pair, ["revision"])
 
     def revise(changed: DataFrame, number: int) -> None:
-        state.merge(changed.withColumn("revision", F.lit(number).cast("bigint")), f"batch {number}")
+        state.merge(changed.withColumn("revision", F.lit(number).cast("bigint")))
 
     runner.for_each_batch(first_loads.dropna(subset="first_event_load"), "update", revise)
     status = """CASE

@@ -40,6 +40,8 @@ class Dataset:
         job = JOBS[job_name]
         if "out_dir" in job_parameters(job):
             options["out_dir"] = str(self.out_dir)
+        if "namespace" in job_parameters(job):
+            options.setdefault("namespace", self.out_dir.name)
         return job(self.spark, str(self.data_dir), **options)
 
     def sql(self, query: str) -> pa.Table:

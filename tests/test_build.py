@@ -44,12 +44,12 @@ def test_build_stops_on_a_missing_column_before_writing(spark, tmp_path):
     assert not dataset.out_dir.exists()
 
 
-def test_the_metadata_gives_the_pinned_layouts(sample):
-    report = sample.run("stage_all_tables")
-    inputs, expected = Inputs(sample.spark, str(sample.data_dir)), set()
+def check_staging_against_pinned_layouts(dataset):
+    report = dataset.run("stage_all_tables")
+    inputs, expected = Inputs(dataset.spark, str(dataset.data_dir)), set()
     for table in REPLICATED_TABLES:
-        pinned, written = table.staged(inputs), sample.store.read(f"LIVEDB_DBO/{table.view_name}")
-        assert written.dtypes == sample.spark.table(table.view_name).dtypes == pinned.dtypes
+        pinned, written = table.staged(inputs), dataset.store.read(f"LIVEDB_DBO/{table.view_name}")
+        assert written.dtypes == dataset.spark.table(table.view_name).dtypes == pinned.dtypes
         rows = pinned.toArrow()
         assert bag(written) == bag(rows)
         expected |= {
@@ -59,13 +59,17 @@ def test_the_metadata_gives_the_pinned_layouts(sample):
     assert set(bag(report)) == expected
 
 
+def test_the_metadata_gives_the_pinned_layouts(sample):
+    check_staging_against_pinned_layouts(sample)
+
+
 def test_staging_refuses_lost_rows_and_resumes_with_the_unfinished_tables(awkward):
     with mock.patch.object(build, "stage", lambda raw, layout: raw.limit(1)), pytest.raises(CheckFailedError):
         awkward.run("stage_all_tables")
     with stopped_before_commit("LIVEDB_DBO/stg_job"):
         awkward.run("stage_all_tables")
     assert not awkward.store.exists("LIVEDB_DBO/stg_job")
-    awkward.run("stage_all_tables")
+    check_staging_against_pinned_layouts(awkward)
     assert {commits(awkward, f"LIVEDB_DBO/{table.view_name}") for table in REPLICATED_TABLES} == {1}
 
 

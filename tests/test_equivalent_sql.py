@@ -1,16 +1,13 @@
-"""Every job that plain SQL can state returns exactly what that SQL does."""
+"""Every job returns exactly what its plain SQL does, and copes with empty tables."""
 
 import pytest
 
 from stageloom.equivalent_sql import equivalent_sql, statement_names
+from stageloom.runtime import concurrently
 from tests.support import JOBS, bag
 
+# Only the sample has the tables that come without a catalog.
 PLAIN_TABLE_JOBS = {"catalog_scan", "declared_key_tests", "stage_orders", "stage_line_items", "stage_tracking_events"}
-STATED_JOBS = sorted(JOBS.keys() & statement_names())
-CASES = [
-    *(("sample", job) for job in STATED_JOBS),
-    *(("tangled", job) for job in STATED_JOBS if job not in PLAIN_TABLE_JOBS),
-]
 
 # Results with a header, or a row per table, column or check, which they keep when the tables are empty.
 ROWS_WITHOUT_INPUT = {
@@ -31,14 +28,25 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize(("dataset_name", "job"), CASES)
-def test_job_matches_its_sql(request, dataset_name, job):
-    dataset = request.getfixturevalue(dataset_name)
+def check_against_sql(dataset, job):
     result, expected = dataset.run(job), dataset.sql(equivalent_sql(job))
     assert result.columns == expected.column_names
-    assert bag(result) == bag(expected)
+    assert bag(result) == bag(expected), f"on {dataset.data_dir}"
 
 
-@pytest.mark.parametrize("job", sorted(JOBS.keys() - PLAIN_TABLE_JOBS))
-def test_job_handles_empty_tables(empty, job):
-    assert len(empty.run(job).collect()) == ROWS_WITHOUT_INPUT.get(job, 0)
+def check_without_rows(dataset, job):
+    assert len(dataset.run(job).collect()) == ROWS_WITHOUT_INPUT.get(job, 0)
+
+
+@pytest.mark.parametrize("job", sorted(JOBS))
+def test_job(spark, sample, tangled, empty, job):
+    checks = {}
+    if job in statement_names():
+        checks = dict.fromkeys([sample] if job in PLAIN_TABLE_JOBS else [sample, tangled], check_against_sql)
+    if job not in PLAIN_TABLE_JOBS:
+        checks[empty] = check_without_rows
+    if job.startswith("stream_"):
+        for dataset, check in checks.items():
+            check(dataset, job)
+    else:
+        concurrently(spark, lambda dataset: checks[dataset](dataset, job), checks)

@@ -19,7 +19,8 @@ def test_upsert_resumes_and_never_lets_a_late_version_win(awkward):
     merged = awkward.store.locations(loads.CURRENT_USERS)
     awkward.run("upsert_staged_users")
     assert awkward.store.locations(loads.CURRENT_USERS) == merged
-    assert len(awkward.store.notes(loads.CURRENT_USERS)["batches"]) == 2
+    batches = mapping(awkward.store.read(f"{loads.CURRENT_USERS}_ledger"), "_dlt_load_id", "batch_number")
+    assert batches == {JANUARY_LOAD: 1, MAY_LOAD: 2, "manual": 2, "": 2}
 
 
 def test_published_and_quarantined_events_are_the_staged_events(awkward):

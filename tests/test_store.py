@@ -7,6 +7,7 @@ import pytest
 from stageloom.errors import CheckFailedError, MissingInputError, StagingError
 from stageloom.runtime import materialize, scratch_folder
 from stageloom.sources.current_state import CurrentState
+from stageloom.sources.load_archive import LoadArchive
 from stageloom.sources.store import TableStore
 from tests.support import bag, mapping
 
@@ -43,14 +44,30 @@ def test_appending_absent_rows_takes_null_for_a_key(spark, store):
 def test_pending_batches_are_visible_and_folded_in(spark, store):
     state = CurrentState(store, "state", ["key"], ["version"], max_pending=2)
     expected, folder_counts = {}, []
-    for number, (key, version) in enumerate([(1, 5), (1, 3), (2, 1), (1, 7), (2, 0)]):
-        state.merge(spark.sql(f"SELECT {key} AS key, {version} AS version"), f"batch {number}")
+    for key, version in [(1, 5), (1, 3), (2, 1), (1, 7), (2, 0)]:
+        state.merge(spark.sql(f"SELECT {key} AS key, {version} AS version"))
         expected[key] = max(version, expected.get(key, 0))
         assert mapping(state.read(), "key", "version") == expected
         folder_counts.append(len(store.locations("state")))
     assert folder_counts == [1, 2, 3, 1, 2]
 
 
+def test_a_load_that_has_grown_is_merged_again(spark, store):
+    state = CurrentState(store, "state", ["id"], [])
+    for size in (2, 2, 3):
+        state.merge_new_loads(spark.range(size).selectExpr("id", "'manual' AS _dlt_load_id"))
+    assert state.read().count() == 3
+    assert mapping(store.read(state.ledger_name), "batch_number", "load_rows") == {1: 2, 2: 3}
+
+
+def test_a_large_load_is_written_by_several_tasks(spark, store):
+    rows = spark.range(1000).selectExpr("id", "'1' AS _dlt_load_id", "TIMESTAMP_NTZ '2025-01-01' AS _dlt_load_id_at")
+    archive = LoadArchive(store, "archive", {}, rows_per_file=100)
+    assert archive.append_new_loads(rows) == 1
+    assert archive.rows().count() == 1000
+    assert len(archive.rows().inputFiles()) > 3
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
