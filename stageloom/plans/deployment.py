@@ -24,8 +24,10 @@ BUNDLE_MANIFEST = "reports/bundle_files"
 
 
 def view_scripts(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Generate the script of every staged view, with its columns in order under category headings."""
-    return StagingMetadata(spark, data_dir, **options).view_scripts
+    """Generate the script of every staged view, and expose the scripts as the view ``view_scripts``."""
+    generated = StagingMetadata(spark, data_dir, **options).view_scripts
+    generated.createOrReplaceTempView("view_scripts")
+    return generated
 
 
 def resolved_view_scripts(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -80,7 +82,7 @@ def view_inventory(spark: SparkSession, data_dir: str, **options: Unpack[Options
 
 def schema_statistics(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Count the views and distinct view names of each schema, with the mean script length."""
-    return scripts.statistics_per_schema(view_scripts(spark, data_dir, **options))
+    return scripts.statistics_per_schema(StagingMetadata(spark, data_dir, **options).view_scripts)
 
 
 def category_breakdown(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:

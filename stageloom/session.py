@@ -15,6 +15,8 @@ _SETTINGS = {
     # Split a skewed join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Catalog files compress so well that even a small one holds enough rows for several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Streams remember every key for good, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

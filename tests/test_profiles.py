@@ -1,12 +1,13 @@
 """Exact profiles against plain Python, and estimates against the exact figures."""
 
+import bisect
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from stageloom.equivalent_sql import equivalent_sql
 from stageloom.operators import containment, estimates, profiling
 from stageloom.operators.key_tests import Key
 from stageloom.sources.inputs import warehouse_name
@@ -83,11 +84,10 @@ def test_hot_keys_are_found_among_more_values_than_the_sketch_holds(spark):
 
 
 def test_lag_quantiles(dataset):
-    lags = dataset.sql(f"""
-        SELECT _dlt_load_id_at::DATE AS day, list_sort(list((epoch_us(_dlt_load_id_at) - epoch_us(occurred_at)) / 1e6))
-        FROM ({equivalent_sql("stage_application_events")})
-        WHERE occurred_at IS NOT NULL AND _dlt_load_id_at IS NOT NULL GROUP BY day""")
-    exact = dict(zip(*lags.to_pydict().values(), strict=True))
+    exact = defaultdict(list)
+    for loaded, occurred in dataset.run("stage_application_events")["_dlt_load_id_at", "occurred_at"].collect():
+        if loaded and occurred:
+            bisect.insort(exact[loaded.date()], (loaded - occurred) // timedelta(microseconds=1) / 1e6)
     found = dataset.run("approx_load_lag").collect()
     assert {row.load_date: row.row_count for row in found} == {day: len(values) for day, values in exact.items()}
     for day, count, *quantiles in found:
