@@ -27,7 +27,7 @@ Job = Callable[..., DataFrame]
 _PARAMETERS = {
     "out_dir": {"help": "folder for what the job stores; give the same one again to resume or reuse"},
     "conventions": {"type": Conventions.from_toml, "help": "TOML file with naming conventions"},
-    "namespace": {"help": "catalog namespace for the metadata views"},
+    "namespace": {"help": "catalog namespace in which the stored tables appear as views"},
     "enforce": {"action": "store_true", "help": "exit with an error if any check fails"},
     "known_before": {"type": datetime.fromisoformat, "help": "a new map starts from tables created before this"},
     "backfill_before": {"type": date.fromisoformat, "help": "loads before this day are stored first"},
@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stageloom", description="Run a staging job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(available_jobs().items()):
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")

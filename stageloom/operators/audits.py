@@ -23,17 +23,16 @@ from stageloom.operators.frames import (
     prefixed,
     union_all,
 )
+from stageloom.operators.skew import join_summary
 
 
 def clashing_table_names(table_map: DataFrame) -> DataFrame:
     """The tables that share their standard name; within one schema, their views would overwrite each other."""
     in_schema = table_map.groupBy("new_table_name", "table_schema").agg(F.count("*").alias("same_schema_count"))
     overall = in_schema.groupBy("new_table_name").agg(F.sum("same_schema_count").alias("name_count"))
-    return (
-        table_map.join(overall.where("name_count > 1"), "new_table_name")
-        .join(in_schema, ["new_table_name", "table_schema"])
-        .select(*TABLE, "new_table_name", "name_count", "same_schema_count")
-    )
+    counts = in_schema.join(overall.where("name_count > 1"), "new_table_name")
+    clashing = join_summary(table_map, counts, ["new_table_name", "table_schema"])
+    return clashing.select(*TABLE, "new_table_name", "name_count", "same_schema_count")
 
 
 def clashing_column_names(column_plan: DataFrame) -> DataFrame:
@@ -171,10 +170,9 @@ def id_like_columns(classified: DataFrame, table_keys: DataFrame, primary_column
     """For each column that ends in ``ID``: how many tables have it as key, and whether no key covers it."""
     key_names = table_keys.groupBy(F.expr("new_primary_key_name AS new_column_name")).count()
     key_parts = primary_columns.selectExpr(*COLUMN, "true AS is_key_part").distinct()
+    id_like = classified.where("new_column_name LIKE '%_ID' AND NOT startswith(new_column_name, '_')")
     return (
-        classified.where("new_column_name LIKE '%_ID' AND NOT startswith(new_column_name, '_')")
-        .join(key_parts, COLUMN, "left")
-        .join(key_names, "new_column_name", "left")
+        join_summary(id_like.join(key_parts, COLUMN, "left"), key_names, ["new_column_name"], "left")
         .selectExpr(
             *TABLE,
             "column_order",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageloom.operators.frames import COLUMN, CONSTRAINT, CONSTRAINT_PART, SOURCE_TABLE, TABLE, prefixed, renamed
+from stageloom.operators.skew import join_summary
 
 REFERENCED = ["unique_constraint_schema", "unique_constraint_name"]
 
@@ -70,4 +71,4 @@ def with_target_index(references: DataFrame, unique_indexes: DataFrame) -> DataF
         F.min("table_name").alias("index_table"),
         F.min("pk_name").alias("pk_name"),
     )
-    return references.join(targets, REFERENCED, "left")
+    return join_summary(references, targets, REFERENCED, "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stageloom.operators import graph
 from stageloom.operators.frames import COLUMN, TABLE, renamed
-from stageloom.runtime import materialize
+from stageloom.operators.skew import join_summary
 
 
 def load_waves(table_map: DataFrame, foreign_keys: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def areas(table_map: DataFrame, foreign_keys: DataFrame, shared_schema: str) ->
     """The groups of linked tables when links into and out of the shared schema do not count."""
     same_side = (F.col("fk_table_schema") == shared_schema) == (F.col("pk_table_schema") == shared_schema)
     members = graph.connected_components(_links(foreign_keys.where(same_side), TABLE), _tables(table_map))
-    return _named_groups(materialize(members), "area")
+    return _named_groups(members, "area")
 
 
 def key_roots(foreign_keys: DataFrame) -> DataFrame:
@@ -78,6 +78,6 @@ def _tables(table_map: DataFrame) -> DataFrame:
 
 def _named_groups(members: DataFrame, noun: str) -> DataFrame:
     groups = members.groupBy("component").agg(F.min("node").alias("head"), F.count("*").alias(f"{noun}_size"))
-    return members.join(groups, "component").selectExpr(
+    return join_summary(members, groups, ["component"]).selectExpr(
         "node.*", f"head.table_schema AS {noun}_schema", f"head.table_name AS {noun}_table", f"{noun}_size"
     )

@@ -15,10 +15,9 @@ from itertools import count
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stageloom.operators.frames import union_all
-from stageloom.operators.skew import find_hot_keys, salted_join
+from stageloom.operators.skew import find_hot_keys, join_summary, salted_join
 from stageloom.runtime import materialize
 
 _STEPS_PER_PASS = 5
@@ -93,7 +92,7 @@ def shortest_distances(links: DataFrame, seeds: DataFrame) -> DataFrame:
         start = reached.selectExpr("node", f"{value('distance', '', '0')} AS value")
         values = graph.propagate(start, value("value.distance + length", "value.", "value.steps + 1"), F.min)
         reached = values.select("node", "value.*").select(*seeds.columns)
-        if _is_settled(values):
+        if _is_settled(values.select("value.steps")):
             return reached
         if passes >= _PASSES_BEFORE_SHORTCUTS:
             graph = graph.with_shortcuts(kept_nodes=reached)
@@ -132,78 +131,86 @@ def transitive_closure(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each ``node`` with a ``component`` that it shares with all nodes linked to it in any direction.
 
-    Nodes join the best-ranked node nearby, and each such cluster becomes one node of the next pass. Ranks
-    are hashes, so the graph shrinks by a steady factor however its nodes are named.
+    Nodes join the lowest-numbered node nearby, and each such cluster becomes one node of the next pass.
     """
-    members = nodes.selectExpr("node", "node AS component")
+    numbers, links = _numbered(nodes, links)
+    members = numbers.withColumnRenamed("label", "component")
     graph = _Links.of(links.selectExpr("stack(2, child, parent, parent, child) AS (child, parent)"))
     while not graph.rows.isEmpty():
         own = graph.rows.selectExpr("child AS node", "child AS label").distinct()
-        clusters = _spread_labels(graph, own).selectExpr("node", "value.label")
+        clusters = _spread_labels(graph, own).drop("steps")
         members = members.join(clusters.withColumnRenamed("node", "component"), "component", "left")
         members = members.selectExpr("node", "coalesce(label, component) AS component")
-        graph = _Links.of(_labelled(graph.rows, clusters).selectExpr("child_label AS child", "parent_label AS parent"))
-    return members
+        graph = _Links.of(_between_labels(graph.rows, clusters))
+    return materialize(members)
 
 
 def strong_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` on a cycle with a ``component`` shared by the nodes that reach each other.
 
-    Every node learns the best-ranked node above it and below it. Where the two are the same, that names
+    Every node learns the lowest-numbered node above it and below it. Where the two are the same, that names
     its component. Other components can only consist of nodes that agree on both, which cuts the graph into
     regions. A region of at most ``links_per_task`` links is finished in one task; larger ones are cut again.
     A node on no cycle may appear alone, or not at all.
     """
+    # Only a node with both parents and children can be on a cycle.
+    numbers, links = _numbered(links.selectExpr("child AS node").intersect(links.select("parent")), links)
     found = []
     while True:
-        ends = _best_ranked_ends(links)
-        found.append(ends.where("above = below").selectExpr("node", "above AS component"))
+        ends = _lowest_ends(links)
+        found.append(ends.where("above = below").selectExpr("node AS label", "above AS component"))
         undecided = ends.where("above <> below").selectExpr("node", "struct(above, below) AS label")
         inner = _labelled(links, undecided).where("child_label = parent_label")
-        inner = inner.selectExpr("child", "parent", "child_label AS region")
-        regions = materialize(inner.join(inner.groupBy("region").count(), "region"))
+        inner = materialize(inner.selectExpr("child", "parent", "child_label AS region"))
+        regions = join_summary(inner, inner.groupBy("region").count(), ["region"])
         is_small = F.col("count") <= links_per_task
-        batches = links.sparkSession.sparkContext.defaultParallelism + regions.count() // links_per_task
+        batches = links.sparkSession.sparkContext.defaultParallelism + inner.count() // links_per_task
         found.append(_components_within_regions(regions.where(is_small), batches))
         links = regions.where(~is_small).select("child", "parent")
         if links.isEmpty():
-            return materialize(union_all(found))
+            return materialize(numbers.join(union_all(found), "label").drop("label"))
 
 
-def _best_ranked_ends(links: DataFrame) -> DataFrame:
-    """For each ``node``, the best-ranked node that it reaches, ``above``, and that reaches it, ``below``."""
-    both_ways = """stack(2,
-        struct(true AS down, child AS id), struct(true AS down, parent AS id),
-        struct(false AS down, parent AS id), struct(false AS down, child AS id)
-    ) AS (child, parent)"""
+def _numbered(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with a number as its ``label``, and the links among these nodes by their numbers.
+
+    Numbers are cheap to compare, and as they follow a hash, the lowest are scattered over the graph
+    however its nodes are named.
+    """
+    shuffled = nodes.select("node").distinct().sortWithinPartitions(F.xxhash64("node"), "node")
+    numbers = materialize(shuffled.withColumn("label", F.monotonically_increasing_id()))
+    return numbers, _between_labels(links, numbers)
+
+
+def _lowest_ends(links: DataFrame) -> DataFrame:
+    """For each ``node``, the lowest node that it reaches, ``above``, and that reaches it, ``below``."""
+    # Each node has an even copy in the graph and an odd one in its reverse, so one run serves both.
+    both_ways = "stack(2, 2 * child, 2 * parent, 2 * parent + 1, 2 * child + 1) AS (child, parent)"
     graph = _Links.of(links.selectExpr(both_ways, "1L AS length"))
     nodes = graph.rows.selectExpr("explode(array(child, parent)) AS node").distinct()
-    labels = nodes.selectExpr("node", "node.id AS label")
+    labels = nodes.selectExpr("node", "node DIV 2 AS label")
     for passes in count(1):
-        values = _spread_labels(graph, labels)
-        labels = values.select("node", "value.label")
-        if _is_settled(values):
-            return labels.groupBy(F.expr("node.id AS node")).agg(
-                F.expr("min(if(node.down, label, NULL)) AS above"), F.expr("min(if(node.down, NULL, label)) AS below")
+        labels = _spread_labels(graph, labels)
+        if _is_settled(labels):
+            ends = labels.groupBy(F.expr("node DIV 2 AS node")).agg(
+                F.min_by("label", "node").alias("above"), F.max_by("label", "node").alias("below")
             )
+            return materialize(ends)
         if passes >= _PASSES_BEFORE_SHORTCUTS:
             graph = graph.with_shortcuts()
 
 
 def _components_within_regions(links: DataFrame, batches: int) -> DataFrame:
     """The strong components of small regions, batch by batch, by Kosaraju's two depth-first searches."""
-    node_type = links.schema["child"].dataType
-    members = StructType().add("node", node_type).add("component", node_type)
 
     # This function is sent to the executors whole, so they need not have this package installed.
     def search(batch: pa.Table) -> pa.Table:
-        children, parents = batch["child_key"].to_pylist(), batch["parent_key"].to_pylist()
         up, down = defaultdict(list), defaultdict(list)
-        for child, parent in zip(children, parents, strict=True):
+        for child, parent in zip(batch["child"].to_pylist(), batch["parent"].to_pylist(), strict=True):
             up[child].append(parent)
             down[parent].append(child)
 
-        def finishing_order(start: str, neighbours: dict[str, list[str]], seen: set[str]) -> Iterator[str]:
+        def finishing_order(start: int, neighbours: dict[int, list[int]], seen: set[int]) -> Iterator[int]:
             path = [] if start in seen else [start]
             seen.add(start)
             while path:
@@ -214,29 +221,31 @@ def _components_within_regions(links: DataFrame, batches: int) -> DataFrame:
                     path.append(following)
 
         visited, assigned = set(), set()
-        order = [node for start in children for node in finishing_order(start, up, visited)]
+        order = [node for start in list(up) for node in finishing_order(start, up, visited)]
         head_of = {node: head for head in reversed(order) for node in finishing_order(head, down, assigned)}
-        row_of = {child: row for row, child in enumerate(children)}
-        rows, head_rows = list(row_of.values()), [row_of[head_of[node]] for node in row_of]
-        return pa.table({"node": batch["child"].take(rows), "component": batch["child"].take(head_rows)})
+        return pa.table({"label": list(head_of), "component": list(head_of.values())})
 
-    keys = (f"to_json(array({end})) AS {end}_key" for end in ("child", "parent"))
-    keyed = links.selectExpr(f"pmod(xxhash64(region), {batches}) AS batch", "child", *keys)
-    return keyed.groupBy("batch").applyInArrow(search, members)
+    batched = links.selectExpr(f"pmod(xxhash64(region), {batches}) AS batch", "child", "parent")
+    return batched.groupBy("batch").applyInArrow(search, "label bigint, component bigint")
 
 
 def _spread_labels(graph: _Links, labels: DataFrame) -> DataFrame:
-    start = labels.selectExpr("node", "struct(xxhash64(label) AS rank, label, 0 AS steps) AS value")
-    passed_on = "struct(value.rank AS rank, value.label AS label, value.steps + 1 AS steps)"
-    return graph.propagate(start, passed_on, F.min)
+    """Give each node the lowest ``label`` within one pass of it, and the ``steps`` that this came."""
+    base = _STEPS_PER_PASS + 1
+    values = graph.propagate(labels.selectExpr("node", f"label * {base} AS value"), "value + 1", F.min)
+    return values.selectExpr("node", f"value DIV {base} AS label", f"value % {base} AS steps")
 
 
 def _is_settled(values: DataFrame) -> bool:
-    """Whether the last step of a pass changed nothing, which it did if some value came all the way."""
-    return values.where(f"value.steps = {_STEPS_PER_PASS}").isEmpty()
+    """Whether the last step of a pass changed nothing: no value has come as many ``steps`` as it had."""
+    return values.where(f"steps = {_STEPS_PER_PASS}").isEmpty()
 
 
 def _labelled(links: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("child", "parent"):
         links = links.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
     return links
+
+
+def _between_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    return _labelled(links, labels).selectExpr("child_label AS child", "parent_label AS parent")

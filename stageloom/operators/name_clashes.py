@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stageloom.operators.dependencies import node_of
 from stageloom.operators.frames import CHILD_TABLE, COLUMN, TABLE, renamed, union_all
 from stageloom.operators.graph import connected_components
+from stageloom.operators.skew import join_summary
 from stageloom.runtime import materialize
 
 _ATTEMPTS_PER_PASS = 3
@@ -129,20 +130,20 @@ def _with_parents(
         .groupBy(*renamed(CHILD_TABLE, TABLE), "made_from")
         .agg(F.min(node_of("pk_", TABLE)).alias("parent"))
     )
-    is_key = "pk_columns <= 2 AND column_name = primary_key_name AND origin IN ('source', 'key')"
-    has_alias = F.expr("bool_or(origin = 'alias')").over(Window.partitionBy(*COLUMN))
-    first_key = F.expr(f"min(if(pk_columns <= 2 AND is_pk = 1, struct(NOT ({is_key}), column_order), NULL))")
+    # Several columns may bear the key's name; the one that is made from the key itself comes first.
+    is_imitation = "column_name <> primary_key_name OR origin NOT IN ('source', 'key')"
+    key_column = F.expr(f"min(if(is_pk = 1 AND pk_columns <= 2, struct({is_imitation}, column_order), NULL))")
+    key_order = key_column.over(Window.partitionBy(*TABLE))["column_order"]
+    roles = {
+        "is_key": key_order.eqNullSafe(F.col("column_order")),
+        "has_alias": F.expr("bool_or(origin = 'alias')").over(Window.partitionBy(*COLUMN)),
+        "made_from": F.coalesce("new_column_expression", "column_name"),
+    }
     # A bit mask keeps its name and leaves the linking to its alias; a companion date never links.
     links = F.expr("is_key OR origin IN ('alias', 'link') OR (origin = 'source' AND NOT has_alias)")
     return (
         classified.join(tables, TABLE)
-        .withColumns(
-            {
-                "is_key": first_key.over(Window.partitionBy(*TABLE))["column_order"].eqNullSafe(F.col("column_order")),
-                "has_alias": has_alias,
-                "made_from": F.coalesce("new_column_expression", "column_name"),
-            }
-        )
+        .withColumns(roles)
         .join(parents, [*TABLE, "made_from"], "left")
         .select(
             *COLUMN,
@@ -168,4 +169,4 @@ def _key_names(columns: DataFrame) -> DataFrame:
     heads = families.groupBy("component").agg(
         F.expr("min(struct((parent <> node) IS TRUE, node, key_name)).key_name AS key_name")
     )
-    return families.select("node", "component").join(heads, "component").drop("component")
+    return join_summary(families.select("node", "component"), heads, ["component"]).drop("component")

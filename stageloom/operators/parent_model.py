@@ -49,9 +49,8 @@ def suggest_parents(training: DataFrame, asked: DataFrame, table_keys: DataFrame
 
 def with_rule_parent(examples: DataFrame, table_keys: DataFrame, shared_schema: str) -> DataFrame:
     """Add the yardstick: the smallest table with the column's name as key, in its own or the shared schema."""
-    owners = table_keys.groupBy("table_schema", F.expr("new_primary_key_name AS new_column_name")).agg(
-        F.min(F.struct(*TABLE)).alias("own")
-    )
+    same_key = table_keys.groupBy("table_schema", F.expr("new_primary_key_name AS new_column_name"))
+    owners = materialize(same_key.agg(F.min(F.struct(*TABLE)).alias("own")))
     shared = owners.where(F.col("table_schema") == shared_schema).selectExpr("new_column_name", "own AS shared")
     return (
         examples.join(owners, ["table_schema", "new_column_name"], "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stageloom.functions.names import standard_key_name
 from stageloom.functions.script_text import surrogate_text
 from stageloom.operators.frames import COLUMN, CONSTRAINT, SOURCE_COLUMN, TABLE
+from stageloom.operators.skew import join_summary
 from stageloom.runtime import materialize
 
 _KEY_NAMES = ["primary_key_name", "new_primary_key_name"]
@@ -64,7 +65,7 @@ def resolve_primary_keys(primary_columns: DataFrame) -> DataFrame:
     # Most tables of a schema can share one key name, so this is an aggregate and not a window.
     same_name = ["table_schema", "column_name"]
     sharing = primary_columns.groupBy(*same_name).agg(F.count_distinct("table_name").alias("pk_tables"))
-    return primary_columns.join(sharing, same_name).select(
+    return join_summary(primary_columns, sharing, same_name).select(
         *TABLE,
         "ordinal_position",
         "constraint_name",
@@ -152,7 +153,7 @@ def link_master_keys(primary_columns: DataFrame) -> DataFrame:
         .agg(F.min("owner").alias("smallest"), F.expr("min(if(place = 2, owner, NULL)) AS runner_up"))
     )
     return (
-        keys.join(owner_counts.join(smallest_two, "new_column_name"), "new_column_name", "left")
+        join_summary(keys, owner_counts.join(smallest_two, "new_column_name"), ["new_column_name"], "left")
         .join(namesakes.drop("owner"), ["new_column_name", "table_name"], "left")
         .withColumn("master_count", F.expr("coalesce(owners, 0) - coalesce(namesakes, 0)"))
         .withColumn("master", F.expr("if(smallest.table_name = table_name, runner_up, smallest)"))

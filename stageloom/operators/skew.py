@@ -1,7 +1,7 @@
 """Joins that stay balanced when a few key values hold much of a table.
 
 Spark splits skewed join partitions by itself only when both sides come straight from a shuffle. A side
-that was just reduced to one row per key does not, so such joins are salted here.
+that was just reduced to one row per key does not, so it is either written first or the join is salted.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageloom.operators.estimates import frequent_values
+from stageloom.runtime import materialize
 
 # A value is hot from this share of the rows on, so there are at most a thousand.
 _HOT_SHARE = 0.001
@@ -22,6 +23,15 @@ _SAMPLED_SHARE = 0.02
 _SALTS_PER_PARTITION = 4
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a much smaller summary with a row per key.
+
+    The summary is written first. If it proves small it is broadcast, and otherwise Spark can split the
+    partitions of hot keys.
+    """
+    return rows.join(materialize(summary), list(key), how)
+
+
 def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
     """For each key, the hashes of its hot values, null included; one pass over the key columns finds all.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple, Unpack
 
@@ -17,6 +18,7 @@ from stageloom.operators.staging import Layout, layout_problem, planned_column,
 from stageloom.plans.metadata import LINK_INPUTS, METADATA_FOLDER, Options, StagingMetadata
 from stageloom.runtime import concurrently
 from stageloom.sources.inputs import warehouse_name
+from stageloom.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -55,25 +57,25 @@ def staging_metadata_build(
     """
     metadata = StagingMetadata(spark, data_dir, **options)
     metadata.inputs.require([*LINK_INPUTS, *metadata.conventions.required_raw_tables])
-    location = metadata.store.folder.path(METADATA_FOLDER)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION :location", {"location": location})
+    _create_namespace(metadata.store, namespace, METADATA_FOLDER)
     tables = metadata.store_all(WORKING_TABLES)
 
     def publish(name: str) -> DataFrame:
-        (folder,) = metadata.store.locations(f"{METADATA_FOLDER}/{name}")
-        query = f"SELECT {', '.join(tables[name].columns)} FROM parquet.{quoted(folder)}"
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace)}.{name} AS {query}")
+        _publish(metadata.store, f"{METADATA_FOLDER}/{name}", namespace, tables[name].columns)
         return tables[name].selectExpr(f"'{name}' AS working_table", "count(*) AS row_count")
 
     return union_all(concurrently(spark, publish, WORKING_TABLES))
 
 
-def stage_all_tables(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+def stage_all_tables(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, **options: Unpack[Options]
+) -> DataFrame:
     """Stage every raw table as the metadata prescribes, and describe each column that was written.
 
-    Each table becomes a session view and a stored table ``<schema>/stg_<name>``. One whose rows and
-    layout are unchanged since it was stored is not written again, so a run that stopped writes only
-    what is unfinished. Tables that cannot be staged are logged and listed in ``reports/skipped_tables``.
+    Each table becomes a session view, a stored table ``<schema>/stg_<name>``, and, given a ``namespace``,
+    a catalog view of that. One whose rows and layout are unchanged since it was stored is not written
+    again, so a run that stopped writes only what is unfinished. Tables that cannot be staged are logged
+    and listed in ``reports/skipped_tables``.
     """
     metadata = StagingMetadata(spark, data_dir, **options)
     targets = _targets(metadata)
@@ -90,7 +92,9 @@ def stage_all_tables(spark: SparkSession, data_dir: str, **options: Unpack[Optio
         else:
             ready.append(target)
     metadata.store.replace(SKIPPED_TABLES, literal_frame(spark, skipped, "table_name string, reason string"))
-    reports = concurrently(spark, lambda target: _describe(target.view_name, _write(metadata, target)), ready)
+    if namespace:
+        _create_namespace(metadata.store, namespace, metadata.conventions.raw_schema)
+    reports = concurrently(spark, lambda target: _stage_table(metadata, target, namespace), ready)
     return union_all(reports or [literal_frame(spark, [], _STAGING_REPORT)])
 
 
@@ -106,7 +110,7 @@ def _targets(metadata: StagingMetadata) -> list[_Target]:
     ]
 
 
-def _write(metadata: StagingMetadata, target: _Target) -> DataFrame:
+def _stage_table(metadata: StagingMetadata, target: _Target, namespace: str | None) -> DataFrame:
     raw = metadata.inputs.as_stored(target.input_name)
     staged = stage(raw, target.layout)
     staged.createOrReplaceTempView(quoted(target.view_name))
@@ -116,12 +120,12 @@ def _write(metadata: StagingMetadata, target: _Target) -> DataFrame:
         if found != expected:
             raise CheckFailedError(f"{target.view_name} has {found} rows, but {target.input_name} has {expected}")
 
-    return metadata.store.refresh(
-        f"{metadata.conventions.raw_schema}/{target.view_name}",
-        lambda: staged,
-        made_from=(target.layout, metadata.inputs.signature(target.input_name)),
-        check=check_row_count,
-    )
+    table = f"{metadata.conventions.raw_schema}/{target.view_name}"
+    made_from = target.layout, metadata.inputs.signature(target.input_name)
+    written = metadata.store.refresh(table, lambda: staged, made_from, check_row_count)
+    if namespace:
+        _publish(metadata.store, table, namespace, written.columns)
+    return _describe(target.view_name, written)
 
 
 def _describe(view_name: str, written: DataFrame) -> DataFrame:
@@ -131,3 +135,16 @@ def _describe(view_name: str, written: DataFrame) -> DataFrame:
         for position, (name, spark_type) in enumerate(written.dtypes, start=1)
     )
     return aggregate_to_rows(written, columns, _STAGING_REPORT)
+
+
+def _create_namespace(store: TableStore, namespace: str, folder: str) -> None:
+    statement = f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION :location"
+    store.spark.sql(statement, {"location": store.folder.path(folder)})
+
+
+def _publish(store: TableStore, table: str, namespace: str, columns: Sequence[str]) -> None:
+    """Point a catalog view of the table's name at its current files."""
+    (location,) = store.locations(table)
+    view = f"{quoted(namespace)}.{quoted(table.rpartition('/')[2])}"
+    query = f"SELECT {', '.join(map(quoted, columns))} FROM parquet.{quoted(location)}"
+    store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")

@@ -37,8 +37,8 @@ class LoadArchive:
             self._record(dated.where("false"), run_number)
             return 0
         # A small load becomes one file, while a large one is spread over as many tasks as it needs.
-        file_count = F.ceil(F.col("load_rows") / self.rows_per_file)
-        file_number = F.when(file_count > 1, F.pmod(F.xxhash64(*staged.columns), file_count))
+        # Going by input split spreads exact copies too, and a retried task reads the same split.
+        file_number = F.pmod(F.spark_partition_id(), F.ceil(F.col("load_rows") / self.rows_per_file))
         tasks = self.store.spark.sparkContext.defaultParallelism + loads.row_count // self.rows_per_file
         by_date = loads.select(dated).repartition(tasks, "load_date", file_number).select(*dated.columns)
         self.store.append(self.name, by_date, {"run_number": run_number}, partition_by=["load_date"])

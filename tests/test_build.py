@@ -45,13 +45,13 @@ def test_build_stops_on_a_missing_column_before_writing(spark, tmp_path):
 
 
 def check_staging_against_pinned_layouts(dataset):
-    report = dataset.run("stage_all_tables")
+    report = dataset.run("stage_all_tables", namespace="staged")
     inputs, expected = Inputs(dataset.spark, str(dataset.data_dir)), set()
     for table in REPLICATED_TABLES:
         pinned, written = table.staged(inputs), dataset.store.read(f"LIVEDB_DBO/{table.view_name}")
         assert written.dtypes == dataset.spark.table(table.view_name).dtypes == pinned.dtypes
         rows = pinned.toArrow()
-        assert bag(written) == bag(rows)
+        assert bag(written) == bag(dataset.spark.table(f"staged.{table.view_name}")) == bag(rows)
         expected |= {
             (table.view_name, position, name, kind, rows.num_rows, rows.num_rows - rows[name].null_count)
             for position, (name, kind) in enumerate(pinned.dtypes, start=1)
