@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from stageloom.sources.inputs import Inputs
 from stageloom.sources.load_archive import LoadArchive
 from stageloom.sources.store import TableStore
 
+logger = logging.getLogger(__name__)
+
 PUBLISHED_EVENTS = f"published/{EVENTS.view_name}"
 QUARANTINED_EVENTS = f"quarantine/{EVENTS.view_name}"
 ARCHIVED_EVENTS = f"archive/{EVENTS.view_name}"
@@ -92,14 +95,18 @@ def incremental_stage_events(
 ) -> DataFrame:
     """Append the event loads that are not staged yet, in folders by load date, and return the ledger.
 
-    A new archive takes the backfill in a run of its own first. Finished loads are never touched, so
-    running this again appends nothing until new loads arrive.
+    A new archive takes the backfill in a run of its own first. Runs then repeat until one finds nothing, which
+    picks up the loads that arrive meanwhile. Finished loads are never touched.
     """
-    staged = EVENTS.staged(Inputs(spark, data_dir))
+
+    def delivered_so_far() -> DataFrame:
+        return EVENTS.staged(Inputs(spark, data_dir))
+
     archive = event_archive(TableStore(spark, out_dir))
     if archive.run_count() == 0:
-        archive.append_new_loads(staged.where(_loaded_before(backfill_before)))
-    archive.append_new_loads(staged)
+        archive.append_new_loads(delivered_so_far().where(_loaded_before(backfill_before)))
+    while load_count := archive.append_new_loads(delivered_so_far()):
+        logger.info("run %d appended %d loads", archive.run_count(), load_count)
     return archive.ledger()
 
 

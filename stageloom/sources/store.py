@@ -18,7 +18,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -83,7 +83,7 @@ class TableStore:
     def read_last_write(self, name: str) -> DataFrame:
         """Only the rows that the last commit wrote."""
         commit = self._latest(name)
-        return self._scan(name, replace(commit, folders=commit.folders[-1:]))
+        return self._scan(name, _Commit(commit.folders[-1:], commit.schema, commit.partition_by))
 
     def replace(self, name: str, rows: DataFrame, notes: Notes | None = None, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return it as read back."""

@@ -32,7 +32,7 @@ class StreamRunner:
     Args:
         name: The output table; progress is saved in ``progress/<name>``.
         out_dir: Where both lie. A job that is started again on the same folder resumes.
-        files_per_batch: The most files in a batch; by default a third of those present at the start.
+        files_per_batch: The most files in a batch. By default, a job without an interval takes a third of them.
         interval: How often to look for new files, such as ``"5 minutes"``. Without it, the job works off
             the files that are there and returns.
     """
@@ -50,7 +50,7 @@ class StreamRunner:
         self.store = TableStore(spark, out_dir)
         self._spark = spark
         self.inputs = Inputs(spark, data_dir)
-        self._files_per_batch = files_per_batch
+        self._files_per_batch = files_per_batch or (_MOST_FILES_PER_BATCH if interval else None)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def read(self, input_name: str, columns: Sequence[str] = ("*",)) -> DataFrame:

@@ -246,7 +246,7 @@ def _add_tangled_rows(db: Database, dice: random.Random) -> None:
     long_text = "ß" * 70
     values = {
         "bigint": [*range(1, 40), 1, 1, 1, 1, 1, 1],
-        "string": ["", "a", "A", "a ", "\U0001f600", "￿", long_text, long_text + "!"],
+        "string": ["", "a", "A", "a ", "\U0001f600", "\uffff", long_text, long_text + "!"],
         "binary": [b"", b"\x01", version(1), version(2), version(2_000_001), version(2**63), b"\x00" * 9],
         "timestamp": [MIDNIGHT, MIDNIGHT, SKIPPED_HOUR, datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=UTC)],
         "boolean": [True, False],

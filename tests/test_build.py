@@ -3,15 +3,17 @@
 from dataclasses import replace
 from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stageloom.conventions import Conventions
 from stageloom.errors import CheckFailedError, MissingInputError
 from stageloom.operators.staging import PlainTable
 from stageloom.plans import build
 from stageloom.plans.layouts import REPLICATED_TABLES
 from stageloom.sources.inputs import Inputs
-from tests.datasets import core_database, write_awkward, write_table
+from tests.datasets import MIDNIGHT, Database, core_database, write_awkward, write_table
 from tests.support import Dataset, bag, mapping, stopped_before_commit, tuples
 
 
@@ -88,6 +90,29 @@ def test_tables_that_cannot_be_staged_are_skipped_with_the_reason(spark, tmp_pat
     }
 
 
+def test_another_database_is_staged_by_its_own_conventions(spark, tmp_path):
+    db = Database()
+    db.source_table("dbo.TblBaskets", ["Shop", "Code", "Net.Price", "FilledOn"])
+    columns = {"SHOP": "NUMBER", "CODE": "TEXT", "NET.PRICE": "FLOAT", "FILLED_ON": "TIMESTAMP_TZ"}
+    db.warehouse_table("SHOP_DBO.TBL_BASKETS", columns)
+    db.constraint("dbo.TblBaskets", "PK", "PRIMARY KEY", ["Shop", "Code"])
+    dataset = Dataset(spark, db.write(tmp_path / "in"), tmp_path / "out")
+    baskets = pa.table({"shop": [1], "code": ["x"], "net.price": [2.5], "filled_on": [MIDNIGHT]})
+    pq.write_table(baskets, dataset.data_dir / "raw_tbl_baskets.parquet")
+    conventions = Conventions(
+        database_prefix="SHOP",
+        raw_schema="SHOP_DBO",
+        required_raw_tables=("raw_tbl_baskets",),
+        table_rules=(("BASKETS", "BASKET"), ("^TBL_", "")),
+    )
+
+    dataset.run("stage_all_tables", conventions=conventions)
+    staged = {"basket_id": None, "filled_date": MIDNIGHT.date(), "code": "x", "net.price": 2.5, "shop": 1}
+    assert list(spark.table("stg_basket").first().asDict().items()) == list(staged.items())
+    tested = dataset.run("primary_key_tests", conventions=conventions)
+    assert tuples(tested, "table_name", "pk_column_names", "passed") == {("TBL_BASKETS", "SHOP,CODE", True)}
+
+
 def test_rows_without_a_surrogate_stay_and_are_reported(awkward, caplog):
     awkward.run("stage_job_applications")
     assert "2 rows of stg_job_application have a key part out of range" in caplog.text

@@ -96,6 +96,13 @@ def test_lag_quantiles(dataset):
             assert exact[day][low - 1] <= estimate <= exact[day][high - 1]
 
 
+def test_containment_estimates_agree_with_the_exact_shares(dataset):
+    pair = "struct(table_name, column_name, parent_table)"
+    exact = mapping(dataset.run("reference_discovery"), pair, "containment")
+    estimated = mapping(dataset.run("approx_reference_overlap"), pair, "approx_containment")
+    assert estimated == pytest.approx(exact, abs=0.05)
+
+
 def test_containment_is_estimated_for_small_and_large_children(spark):
     tables = {
         "PARENT": spark.range(300_000),
@@ -133,9 +140,9 @@ def test_screening_draws_enough_values_of_sparse_columns(spark):
     }
 
 
-def test_screening_agrees_with_the_profile(sample):
-    exact = mapping(sample.run("timestamp_profile"), COLUMN, "has_time_count / greatest(total_rows, 1)")
-    assert mapping(sample.run("sampled_date_only_screen"), COLUMN, "time_share") == pytest.approx(exact, abs=0.03)
+def test_screening_agrees_with_the_profile(dataset):
+    exact = mapping(dataset.run("timestamp_profile"), COLUMN, "has_time_count / greatest(total_rows, 1)")
+    assert mapping(dataset.run("sampled_date_only_screen"), COLUMN, "time_share") == pytest.approx(exact, abs=0.03)
 
 
 def test_a_table_without_timestamps_has_an_empty_profile(spark):
