@@ -7,23 +7,22 @@ is then written to shared scratch space to cut the lineage.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageloom.operators.frames import union_all
-from stageloom.operators.skew import find_hot_keys, join_summary, salted_join
+from stageloom.operators.skew import find_hot_keys, salted_join
 from stageloom.runtime import materialize
 
 _STEPS_PER_PASS = 5
 # Shortcuts cost about as much as a pass, and most graphs are settled before they would pay off.
 _PASSES_BEFORE_SHORTCUTS = 3
-_LINKS_PER_TASK = 100_000
+# Trimming goes on while a step leaves at most this share of the links.
+_WORTH_TRIMMING = 0.8
 # No shortest path is this long; only shortcuts that wind around a cycle grow beyond it.
 _LONGEST_SHORTCUT = 2**48
 
@@ -102,30 +101,38 @@ def longest_chains(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each ``node``, the most links that can be followed from it; null if they lead into a cycle.
 
     After k steps each node knows its depth, or that it is at least k. Depths have no gaps, so once none
-    equals k - 1, the nodes that are still counting will never stop.
+    equals k - 1, the nodes that are still counting will never stop. Only those go into the next pass.
     """
-    graph = _Links.of(links)
-    values = nodes.selectExpr("node", "0 AS value")
+    graph, settled = _Links.of(links), []
+    counting = nodes.selectExpr("node", "0 AS value")
     for steps in count(_STEPS_PER_PASS, _STEPS_PER_PASS):
-        values = graph.propagate(values, "value + 1", F.max)
+        values = graph.propagate(counting, "value + 1", F.max)
         if values.where(f"value = {steps - 1}").isEmpty():
-            return values.selectExpr("node", f"nullif(value, {steps}) AS depth")
+            return union_all([*settled, values]).selectExpr("node", f"nullif(value, {steps}) AS depth")
+        settled.append(values.where(f"value < {steps}"))
+        counting = values.where(f"value = {steps}")
 
 
 def transitive_closure(links: DataFrame) -> DataFrame:
     """Every ``child`` with each other node that it reaches, as ``parent``, and the fewest ``hops`` there.
 
-    Each pass doubles the known path length. It extends only the paths of the greatest length so far,
-    since any longer shortest path starts with one of those.
+    A pass extends only the longest paths so far, link by link, and stores only the pairs that are new. Paths grow at
+    the child's end, so the hubs of every step are the parents with many children, whose links are salted.
     """
-    paths = materialize(links.where("child <> parent").distinct().withColumn("hops", F.lit(1)))
-    for length in (2**power for power in count()):
-        longest = paths.where(f"hops = {length}").selectExpr("child", "parent AS via")
-        if longest.isEmpty():
-            return paths
-        onward = paths.selectExpr("child AS via", "parent", f"hops + {length} AS hops")
-        longer = longest.join(onward, "via").drop("via").where("child <> parent")
-        paths = materialize(paths.unionByName(longer).groupBy("child", "parent").agg(F.min("hops").alias("hops")))
+    graph = _Links.of(links)
+    first_links = graph.rows.withColumnRenamed("parent", "via")
+    found = [graph.rows.withColumn("hops", F.lit(1))]
+    for length in count(1, _STEPS_PER_PASS):
+        paths, longer = found[-1].where(f"hops = {length}"), []
+        if paths.isEmpty():
+            return union_all(found)
+        for hops in range(length + 1, length + 1 + _STEPS_PER_PASS):
+            onward = paths.selectExpr("child AS via", "parent")
+            paths = salted_join(first_links, onward, ["via"], graph.hot_parents, ["child"]).drop("via").distinct()
+            longer.append(paths.withColumn("hops", F.lit(hops)))
+        shortest = union_all(longer).groupBy("child", "parent").agg(F.min("hops").alias("hops"))
+        new = shortest.join(union_all(found), ["child", "parent"], "left_anti")
+        found.append(materialize(new).where("child <> parent"))
 
 
 def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -145,30 +152,40 @@ def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(members)
 
 
-def strong_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+def strong_components(links: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle with a ``component`` shared by the nodes that reach each other.
 
     Every node learns the lowest-numbered node above it and below it. Where the two are the same, that names
     its component. Other components can only consist of nodes that agree on both, which cuts the graph into
-    regions. A region of at most ``links_per_task`` links is finished in one task; larger ones are cut again.
-    A node on no cycle may appear alone, or not at all.
+    regions. These are trimmed and cut again, all at once, until no link is left. A node on no cycle may appear
+    alone, or not at all.
     """
-    # Only a node with both parents and children can be on a cycle.
-    numbers, links = _numbered(links.selectExpr("child AS node").intersect(links.select("parent")), links)
-    found = []
-    while True:
+    numbers, links = _numbered(_passable(links), links)
+    found = [numbers.selectExpr("label", "label AS component").limit(0)]
+    while not (links := _trimmed(links)).isEmpty():
         ends = _lowest_ends(links)
         found.append(ends.where("above = below").selectExpr("node AS label", "above AS component"))
         undecided = ends.where("above <> below").selectExpr("node", "struct(above, below) AS label")
-        inner = _labelled(links, undecided).where("child_label = parent_label")
-        inner = materialize(inner.selectExpr("child", "parent", "child_label AS region"))
-        regions = join_summary(inner, inner.groupBy("region").count(), ["region"])
-        is_small = F.col("count") <= links_per_task
-        batches = links.sparkSession.sparkContext.defaultParallelism + inner.count() // links_per_task
-        found.append(_components_within_regions(regions.where(is_small), batches))
-        links = regions.where(~is_small).select("child", "parent")
-        if links.isEmpty():
-            return materialize(numbers.join(union_all(found), "label").drop("label"))
+        links = _labelled(links, undecided).where("child_label = parent_label").select("child", "parent")
+    return materialize(numbers.join(union_all(found), "label").drop("label"))
+
+
+def _passable(links: DataFrame) -> DataFrame:
+    """The nodes that have both a parent and a child, as any on a cycle must."""
+    ends = links.selectExpr("stack(2, child, 1, parent, 2) AS (node, role)")
+    return ends.groupBy("node").agg(F.bit_or("role").alias("roles")).where("roles = 3").select("node")
+
+
+def _trimmed(links: DataFrame) -> DataFrame:
+    """The links without the dead ends that are quick to find."""
+    links = materialize(links.where("child <> parent"))
+    size = links.count()
+    while size:
+        links = materialize(_between_labels(links, _passable(links).withColumn("label", F.col("node"))))
+        size, earlier_size = links.count(), size
+        if size > _WORTH_TRIMMING * earlier_size:
+            break
+    return links
 
 
 def _numbered(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -200,35 +217,6 @@ def _lowest_ends(links: DataFrame) -> DataFrame:
             graph = graph.with_shortcuts()
 
 
-def _components_within_regions(links: DataFrame, batches: int) -> DataFrame:
-    """The strong components of small regions, batch by batch, by Kosaraju's two depth-first searches."""
-
-    # This function is sent to the executors whole, so they need not have this package installed.
-    def search(batch: pa.Table) -> pa.Table:
-        up, down = defaultdict(list), defaultdict(list)
-        for child, parent in zip(batch["child"].to_pylist(), batch["parent"].to_pylist(), strict=True):
-            up[child].append(parent)
-            down[parent].append(child)
-
-        def finishing_order(start: int, neighbours: dict[int, list[int]], seen: set[int]) -> Iterator[int]:
-            path = [] if start in seen else [start]
-            seen.add(start)
-            while path:
-                if not neighbours[path[-1]]:
-                    yield path.pop()
-                elif (following := neighbours[path[-1]].pop()) not in seen:
-                    seen.add(following)
-                    path.append(following)
-
-        visited, assigned = set(), set()
-        order = [node for start in list(up) for node in finishing_order(start, up, visited)]
-        head_of = {node: head for head in reversed(order) for node in finishing_order(head, down, assigned)}
-        return pa.table({"label": list(head_of), "component": list(head_of.values())})
-
-    batched = links.selectExpr(f"pmod(xxhash64(region), {batches}) AS batch", "child", "parent")
-    return batched.groupBy("batch").applyInArrow(search, "label bigint, component bigint")
-
-
 def _spread_labels(graph: _Links, labels: DataFrame) -> DataFrame:
     """Give each node the lowest ``label`` within one pass of it, and the ``steps`` that this came."""
     base = _STEPS_PER_PASS + 1

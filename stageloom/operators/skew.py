@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stageloom.operators.estimates import frequent_values
 from stageloom.runtime import materialize
 
-# A value is hot from this share of the rows on, so there are at most a thousand.
-_HOT_SHARE = 0.001
+# A value is hot if it would fill half a partition. This bounds their number even for very many partitions.
+_MOST_HOT_VALUES = 50_000
 # One task handles this many rows of a value without holding up the others.
 _HARMLESS_ROWS = 50_000
 _SAMPLED_SHARE = 0.02
@@ -37,7 +37,8 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
 
     They are estimated from a sample. That affects only how a join is spread, never its result.
     """
-    found = rows.sample(_SAMPLED_SHARE, seed=0).agg(*(frequent_values(F.xxhash64(*key), _HOT_SHARE) for key in keys))
+    share = 1 / min(2 * _shuffle_partitions(rows), _MOST_HOT_VALUES)
+    found = rows.sample(_SAMPLED_SHARE, seed=0).agg(*(frequent_values(F.xxhash64(*key), share) for key in keys))
     return [[item for item, count in values if count > _HARMLESS_ROWS * _SAMPLED_SHARE] for values in found.first()]
 
 
@@ -49,7 +50,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Join ``many`` to ``one``, which has a row per key, with the rows of ``hot`` keys spread over all tasks.
+    """Join ``many`` to ``one``, which has few rows per key, with the rows of ``hot`` keys spread over all tasks.
 
     ``spread_by`` names columns that vary within a hot key. The salt is their hash, so a retried task sends
     each row where it went before. Both sides must give the key the same types. Hot rows of ``one`` are
@@ -57,8 +58,12 @@ def salted_join(
     """
     if not hot:
         return many.join(one, list(key), how)
-    salts = _SALTS_PER_PARTITION * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * _shuffle_partitions(many)
     is_hot = f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hot)})"
     spread = many.withColumn("salt", F.expr(f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)"))
     copied = one.withColumn("salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
     return spread.join(copied, [*key, "salt"], how).drop("salt")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

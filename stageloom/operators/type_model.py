@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stageloom.runtime import materialize
+
 # What the model may know about a name, from the most telling clue to none at all.
 _CLUES = (
     "column_name",
@@ -39,16 +41,25 @@ def predict_types(model: DataFrame, columns: DataFrame) -> DataFrame:
 
     ``rule_type`` is the yardstick: the commonest type of the very name, else the commonest of all.
     """
-    whole_or_nothing = f"vagueness IN (0, {len(_CLUES) - 1})"
+    # Every name has the last clue, so its one row stays out of the join. Others, such as a final ID, are common too;
+    # as the model is written first, it is either broadcast or Spark can split their partitions.
+    model, is_last = materialize(model), F.col("vagueness") == len(_CLUES) - 1
+    commonest_type, its_score = map(F.lit, model.where(is_last).select("predicted_type", "score").first() or [None] * 2)
     return (
         _with_clues(columns.select("column_name").distinct())
-        .join(model, _CLUE)
+        .where(~is_last)
+        .join(model, _CLUE, "left")
         .groupBy("column_name")
         .agg(
-            F.expr("min(struct(vagueness, predicted_type, score)) AS best"),
-            F.expr(f"min_by(predicted_type, vagueness) FILTER (WHERE {whole_or_nothing}) AS rule_type"),
+            F.expr("min(struct(vagueness, predicted_type, score)) FILTER (WHERE score IS NOT NULL) AS best"),
+            F.expr("min(predicted_type) FILTER (WHERE vagueness = 0) AS own_type"),
+        )
+        .select(
+            "column_name",
+            F.coalesce("best.predicted_type", commonest_type).alias("predicted_type"),
+            F.coalesce("best.score", its_score).alias("score"),
+            F.coalesce("own_type", commonest_type).alias("rule_type"),
         )
-        .select("column_name", "best.predicted_type", "best.score", "rule_type")
     )
 
 

@@ -84,8 +84,13 @@ def test_connected_components(links, nodes):
     assert groups(graph.connected_components(links, nodes)) == expected
 
 
-@pytest.mark.parametrize("links_per_task", [20, 1000])
-def test_strong_components(links, links_per_task):
+def test_strong_components(links):
     mutual = {frozenset(other for other in REACH[node] if node in REACH[other]) for node in NODES}
-    found = groups(graph.strong_components(links, links_per_task))
+    found = groups(graph.strong_components(links))
     assert {group for group in found if len(group) > 1} == {group for group in mutual if len(group) > 1}
+
+
+def test_cycles_that_hang_on_each_other_stay_apart(spark):
+    rings = [(3 * ring + step, 3 * ring + (step + 1) % 3) for ring in range(12) for step in range(3)]
+    links = spark.createDataFrame(rings + [(3 * ring, 3 * ring + 3) for ring in range(11)], "child int, parent int")
+    assert groups(graph.strong_components(links)) == {frozenset(range(first, first + 3)) for first in range(0, 36, 3)}
