@@ -4,4 +4,4 @@
 writers, ``plans`` the batch jobs that wire them together, and ``streaming`` the continuous jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -27,6 +27,13 @@ Job = Callable[..., DataFrame]
 _PARAMETERS = {
     "out_dir": {"help": "folder for what the job stores; give the same one again to resume or reuse"},
     "conventions": {"type": Conventions.from_toml, "help": "TOML file with naming conventions"},
+    "proposed": {"type": Conventions.from_toml, "help": "TOML file with the conventions to try"},
+    "raw_dirs": {
+        "action": "append",
+        "nargs": 2,
+        "metavar": ("SCHEMA", "FOLDER"),
+        "help": "a warehouse schema and the folder of its raw tables; repeat for each schema",
+    },
     "namespace": {"help": "catalog namespace in which the stored tables appear as views"},
     "enforce": {"action": "store_true", "help": "exit with an error if any check fails"},
     "known_before": {"type": datetime.fromisoformat, "help": "a new map starts from tables created before this"},

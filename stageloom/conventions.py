@@ -51,11 +51,16 @@ class Conventions:
     Attributes:
         database_prefix: What the loader puts before each source schema's name, with an underscore.
         shared_schema: The warehouse schema that all modules refer to.
-        raw_schema: The warehouse schema whose rows lie in the ``raw_`` input tables.
+        raw_schema: The warehouse schema whose rows lie in the input folder, and whose views need no prefix.
         required_raw_tables: The raw inputs without which the metadata must not be built.
         table_rules: Rewrites that give a table its standard name.
         column_rules: Rewrites that give a column its standard name.
         column_renames: Whole names that are replaced after ``column_rules``.
+        date_word: A column with this in its name is a date, whatever its type or profile says.
+        unaliased_tables: Names of warehouse tables whose bit masks get no alias.
+        viewless_tables: Names of warehouse tables that keep their metadata but get no view.
+        raw_database: The database in which the view scripts look for the raw tables; empty means their own.
+        view_database: The database in which they create the views; empty means the current one.
         scrap_prefixes: Source tables that start with one of these have their indexes ignored.
         schemas: The warehouse schemas to stage; empty means all that bear the prefix.
         excluded_tables: Warehouse tables never to stage, each as schema and name.
@@ -74,6 +79,11 @@ class Conventions:
     table_rules: Rules = TABLE_RULES
     column_rules: Rules = COLUMN_RULES
     column_renames: Rules = COLUMN_RENAMES
+    date_word: str = "BIRTH"
+    unaliased_tables: tuple[str, ...] = ()
+    viewless_tables: tuple[str, ...] = ()
+    raw_database: str = ""
+    view_database: str = ""
     scrap_prefixes: tuple[str, ...] = ("_", "zKill", "sys")
     schemas: tuple[str, ...] = ()
     excluded_tables: tuple[tuple[str, str], ...] = ()

@@ -11,3 +11,7 @@ class MissingInputError(StagingError):
 
 class CheckFailedError(StagingError):
     """A result broke a rule that must hold before it is published."""
+
+
+class ConcurrentWriteError(StagingError):
+    """Another writer changed a table while this one was working on it."""

@@ -6,9 +6,11 @@ becomes null instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, VariantType
 
 from stageloom.functions.names import quoted
 
@@ -79,3 +81,13 @@ def comparable(field: StructField) -> Column:
         return value
     digest = F.sha2(value, 256).cast(field.dataType)
     return F.when(F.octet_length(value) >= _DIGEST_LENGTH, digest).otherwise(value)
+
+
+def row_hash(fields: Iterable[StructField], seed: int = 0) -> Column:
+    """A 64-bit hash of some columns. Unlike Spark's own, it tells which of them are null and takes any type."""
+    parts = [str(seed)]
+    for field in fields:
+        name = quoted(field.name)
+        is_plain = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+        parts += [f"{name} IS NULL", name if is_plain else f"to_json({name})"]
+    return F.expr(f"xxhash64({', '.join(parts)})")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stageloom.conventions import Rules
+from stageloom.conventions import Conventions, Rules
 from stageloom.functions.names import replace_all
 from stageloom.functions.script_text import LOAD_NUMBER_TYPE, LOAD_TIME_TYPE, version_number_text
 from stageloom.operators.frames import CHILD_TABLE, COLUMN, CONSTRAINT, STAGED_NAME, TABLE, union_all
@@ -32,7 +32,6 @@ _TEMPORAL_WORDS: Rules = (
 )
 
 _HAS_TEMPORAL_TYPE = "data_type IN ('DATE', 'TIMESTAMP_TZ')"
-_IS_TEMPORAL = f"({_HAS_TEMPORAL_TYPE} OR contains(column_name, 'BIRTH'))"
 _NO_TEXT = "string(NULL)"
 
 
@@ -47,15 +46,13 @@ class _Form(NamedTuple):
     expression: str = _NO_TEXT
 
 
-_TEMPORAL = _Form("source", _IS_TEMPORAL, "temporal_name", new_type="temporal_type")
+_TEMPORAL = _Form("source", "is_temporal", "temporal_name", new_type="temporal_type")
 _COMPANION_DATE = _Form("date", "temporal_type = 'TIMESTAMP_NTZ'", "base_column_name || '_DATE'", new_type="'DATE'")
 _ROW_VERSION = _Form("source", "version_name IS NOT NULL", "version_name")
 _VERSION_NUMBER = _Form(
     "version", _ROW_VERSION.condition, "version_name || '_NUM'", "'NUMBER'", expression="version_expression"
 )
-_BITMASK_ALIAS = _Form(
-    "alias", "endswith(column_name, '_BW') AND NOT pk_columns <=> 2", "replace(column_name, '_BW', '_ID')"
-)
+_BITMASK_ALIAS = _Form("alias", "takes_alias", "replace(column_name, '_BW', '_ID')")
 _LOAD_ID_FORMS = (
     _Form("load", "true", "column_name", new_type="data_type"),
     _Form("load", "true", "column_name || '_NUM'", "'TEXT'", f"'{LOAD_NUMBER_TYPE}'"),
@@ -64,20 +61,20 @@ _LOAD_ID_FORMS = (
 _SOURCE = _Form(
     "source",
     "true",
-    f"""CASE
+    """CASE
         WHEN column_name = primary_key_name THEN new_primary_key_name
-        ELSE coalesce(version_name, temporal_name, if({_IS_TEMPORAL}, column_name, new_column_name))
+        ELSE coalesce(version_name, temporal_name, if(is_temporal, column_name, new_column_name))
     END""",
     new_type="if(coalesce(version_name, temporal_name) IS NULL, NULL, temporal_type)",
 )
 
 
-def plan_temporal_columns(column_map: DataFrame, profile: DataFrame) -> DataFrame:
+def plan_temporal_columns(column_map: DataFrame, profile: DataFrame, conventions: Conventions) -> DataFrame:
     """The type and name of each temporal column, and a companion date for each true timestamp.
 
-    A column that merely has ``BIRTH`` in its name, such as a birthplace, gets no name here.
+    A column that merely has the word that forces a date in its name, such as a birthplace, gets no name here.
     """
-    columns = _with_temporal_choice(column_map.where(_IS_TEMPORAL), profile)
+    columns = _with_temporal_choice(column_map, profile, conventions).where("is_temporal")
     planned = _in_forms(columns, [_TEMPORAL, _COMPANION_DATE], "base_column_name")
     return planned.select(*COLUMN, "origin", "base_column_name", "new_column_type", "new_column_name")
 
@@ -97,9 +94,9 @@ def plan_row_version_columns(column_map: DataFrame) -> DataFrame:
     return _in_forms(_with_version_choice(column_map), [_ROW_VERSION, _VERSION_NUMBER]).drop("new_column_type")
 
 
-def plan_bitmask_aliases(column_map: DataFrame, table_keys: DataFrame) -> DataFrame:
-    """An alias ending in ``_ID`` for each bit mask, except in tables with a two-column key."""
-    aliases = _in_forms(column_map.join(table_keys, TABLE, "left"), [_BITMASK_ALIAS])
+def plan_bitmask_aliases(column_map: DataFrame, table_keys: DataFrame, conventions: Conventions) -> DataFrame:
+    """An alias ending in ``_ID`` for each bit mask, except in tables with a two-column key or listed as unaliased."""
+    aliases = _in_forms(_with_alias_choice(column_map, table_keys, conventions), [_BITMASK_ALIAS])
     base_name = "replace(column_name, '_BW') AS base_column_name"
     return aliases.selectExpr(*COLUMN, base_name, "new_column_name", "data_type")
 
@@ -110,13 +107,15 @@ def plan_columns(
     table_keys: DataFrame,
     load_id_columns: DataFrame,
     collapsed_links: DataFrame,
+    conventions: Conventions,
 ) -> DataFrame:
     """Every staged column.
 
     Aliases, surrogate keys and surrogate links are conveniences: in this order, each is added only if
     its name is still free. Clashes among the other columns stay, so that the audits can show them.
     """
-    columns = _with_version_choice(_with_temporal_choice(column_map, profile)).join(table_keys, TABLE, "left")
+    columns = _with_version_choice(_with_temporal_choice(column_map, profile, conventions))
+    columns = _with_alias_choice(columns, table_keys, conventions)
     candidates = [
         _in_forms(columns, [_SOURCE, _COMPANION_DATE, _VERSION_NUMBER, _BITMASK_ALIAS]),
         load_id_columns.withColumn("origin", F.lit("load")),
@@ -143,11 +142,11 @@ def _in_forms(columns: DataFrame, forms: Sequence[_Form], *carried: str) -> Data
     return stacked.where("applies").drop("applies")
 
 
-def _with_temporal_choice(columns: DataFrame, profile: DataFrame) -> DataFrame:
+def _with_temporal_choice(columns: DataFrame, profile: DataFrame, conventions: Conventions) -> DataFrame:
     """Add ``base_column_name``, ``temporal_type`` and ``temporal_name``, which are null for other columns."""
     base_name = replace_all(F.expr("'^_' || new_column_name || '_$'"), _TEMPORAL_WORDS)
     temporal_type = """CASE
-        WHEN contains(column_name, 'BIRTH') OR is_date_only THEN 'DATE'
+        WHEN has_date_word OR is_date_only THEN 'DATE'
         WHEN data_type = 'TIMESTAMP_TZ' THEN 'TIMESTAMP_NTZ'
     END"""
     temporal_name = r"""base_column_name || CASE
@@ -157,12 +156,21 @@ def _with_temporal_choice(columns: DataFrame, profile: DataFrame) -> DataFrame:
     END"""
     return (
         columns.join(profile.select(*COLUMN, "is_date_only"), COLUMN, "left")
+        .withColumn("has_date_word", F.col("column_name").contains(conventions.date_word) & bool(conventions.date_word))
+        .withColumn("is_temporal", F.expr(f"{_HAS_TEMPORAL_TYPE} OR has_date_word"))
         .withColumn("base_column_name", F.when(F.expr(_HAS_TEMPORAL_TYPE), base_name))
-        .withColumn("temporal_type", F.expr(f"if({_IS_TEMPORAL}, {temporal_type}, NULL)"))
+        .withColumn("temporal_type", F.expr(f"if(is_temporal, {temporal_type}, NULL)"))
         .withColumn("temporal_name", F.expr(temporal_name))
     )
 
 
+def _with_alias_choice(columns: DataFrame, table_keys: DataFrame, conventions: Conventions) -> DataFrame:
+    """Add the facts on each table's key, and whether the column ``takes_alias``."""
+    is_exempt = F.expr("pk_columns <=> 2") | F.col("table_name").isin(list(conventions.unaliased_tables))
+    takes_alias = F.col("column_name").endswith("_BW") & ~is_exempt
+    return columns.join(table_keys, TABLE, "left").withColumn("takes_alias", takes_alias)
+
+
 def _with_version_choice(columns: DataFrame) -> DataFrame:
     """Add ``version_name`` and ``version_expression``, which are null unless the column is a row version."""
     has_version_name = F.expr("column_name = 'TIME_STAMP' OR endswith(column_name, 'ROW_ITERATION')")

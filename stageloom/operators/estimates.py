@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageloom.functions.names import quoted
@@ -70,20 +70,24 @@ def estimate_lag(rows: DataFrame, happened_at: str, loaded_at: str) -> DataFrame
 def screen_timestamps(rows: DataFrame, sample_values: int = _SAMPLE_VALUES, seed: int = 0) -> DataFrame:
     """Estimate from a sample which share of each timestamp column has a time of day.
 
-    Every row is drawn with the same chance. A column that is mostly null shows too few values at that
-    rate, so it is drawn again at a higher one, up to all its rows.
+    One scan draws nested samples: each row is in those down to a random depth, and each is a quarter of the one
+    before. A column goes by the smallest that shows enough of its values, which for a sparse one is all its rows.
     """
-    pending = time_of_day_flags(rows)
-    fraction = 2 * sample_values / max(rows.count(), 1)
-    screened = []
-    while pending:
-        sample = rows.sample(fraction, seed) if fraction < 1 else rows
-        most_values = 1
-        for name, values, with_time in count_times_of_day(sample, pending).collect():
-            if values >= sample_values or fraction >= 1:
-                screened.append((name, with_time / max(values, 1), with_time == 0))
-                del pending[name]
-            else:
-                most_values = max(most_values, values)
-        fraction *= 2 * sample_values / most_values
-    return literal_frame(rows.sparkSession, screened, "column_name string, time_share double, needs_full_scan boolean")
+    flags = time_of_day_flags(rows)
+    drawn = rows.withColumn("sample_depth", F.floor(-F.log(4.0, 1 - F.rand(seed))))
+    counts = count_times_of_day(drawn, flags, "sample_depth")
+    no_values = literal_frame(rows.sparkSession, [(0, name, 0, 0) for name in flags], counts.schema.toDDL())
+    nested = Window.partitionBy("column_name").orderBy(F.desc("sample_depth"))
+    sample = F.struct(*(F.sum(name).over(nested).alias(name) for name in ("total_rows", "has_time_count")))
+    return (
+        counts.union(no_values)
+        .withColumn("sample", sample)
+        .where(f"sample.total_rows >= {sample_values} OR sample_depth = 0")
+        .groupBy("column_name")
+        .agg(F.min("sample").alias("sample"))
+        .selectExpr(
+            "column_name",
+            "sample.has_time_count / greatest(sample.total_rows, 1) AS time_share",
+            "sample.has_time_count = 0 AS needs_full_scan",
+        )
+    )

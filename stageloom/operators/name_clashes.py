@@ -54,7 +54,8 @@ def resolve_names(
        of the key that it is inherited from, through any number of tables.
     3. A link takes the name of its parent's key. If that would lose its role, because it has one already
        or the table links to that key twice, the role stays as a prefix: ``OWNER_ID`` becomes
-       ``OWNER_USER_ID``. A column with several parents follows the smallest.
+       ``OWNER_USER_ID``. A column with several parents follows the smallest. ``foreign_keys`` must be those that
+       name a primary key: a link to another unique index holds other values, and keeps its own name.
     4. Any other column that clashes falls back to its raw name and origin. Keys never give way.
     """
     views = make_unique(

@@ -75,6 +75,7 @@ def resolve_primary_keys(primary_columns: DataFrame) -> DataFrame:
         "pk_column_names",
         "pk_columns",
         "pk_tables",
+        *SOURCE_COLUMN,
     )
 
 
@@ -127,6 +128,12 @@ def surrogate_entries(primary_columns: DataFrame) -> DataFrame:
     )
 
 
+def surrogates_as_key_rows(surrogates: DataFrame, primary_keys: DataFrame) -> DataFrame:
+    """Surrogate entries with what the first row of their key says about the key as a whole."""
+    whole_keys = primary_keys.where("ordinal_position = 1").select(*TABLE, "pk_column_names", "pk_columns", "pk_tables")
+    return surrogates.join(whole_keys, TABLE).withColumn("new_column_name", F.col("column_name"))
+
+
 def link_master_keys(primary_columns: DataFrame) -> DataFrame:
     """For each key column, the differently named tables that own its name.
 

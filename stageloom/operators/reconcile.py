@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageloom.conventions import Conventions, Rules
+from stageloom.functions.conversions import row_hash
 from stageloom.functions.names import apply_rules, source_match_key, standard_column_name, warehouse_match_key
 from stageloom.operators.frames import COLUMN, SOURCE_TABLE, TABLE, prefixed
 
+CATALOG_CHECKSUM = "catalog_checksum"
+"""In a merged column map, what the catalogs and conventions said about each row's table when it was matched."""
+
 _COLUMN_DETAILS = [
     "data_type",
     "character_maximum_length",
@@ -109,18 +113,39 @@ def with_likely_renames(unmatched: DataFrame) -> DataFrame:
     )
 
 
+def with_catalog_checksums(
+    table_map: DataFrame, warehouse: DataFrame, source: DataFrame, conventions: Conventions
+) -> DataFrame:
+    """Give each pair of tables a checksum of everything that :func:`match_columns` would go by."""
+
+    def per_table(columns: DataFrame, names: Sequence[str], total: str) -> DataFrame:
+        hashes = row_hash(columns.drop("_dlt_load_id").schema).cast("decimal(19,0)")
+        return columns.groupBy(*TABLE).agg(F.sum(hashes)).toDF(*names, total)
+
+    sums = table_map.join(per_table(warehouse, TABLE, "warehouse"), TABLE, "left")
+    sums = sums.join(per_table(source, SOURCE_TABLE, "source"), SOURCE_TABLE, "left")
+    checksum = F.xxhash64(F.lit(repr(conventions)), row_hash(sums.schema))
+    return sums.select(*table_map.columns, checksum.alias(CATALOG_CHECKSUM))
+
+
 def merge_column_map(
-    stored: DataFrame, table_map: DataFrame, warehouse: DataFrame, source: DataFrame, conventions: Conventions
+    stored: DataFrame | None, pairs: DataFrame, warehouse: DataFrame, source: DataFrame, conventions: Conventions
 ) -> DataFrame:
-    """Bring a stored column map up to a newer table map.
+    """Bring a stored column map up to newer ``pairs`` from :func:`with_catalog_checksums`.
 
-    Pairs that still hold keep their rows untouched, pairs that no longer hold lose them, and only the
-    columns of new pairs are matched.
+    Pairs whose checksum is the same keep their rows untouched, pairs that no longer hold lose them, and only the
+    columns of new and changed pairs are matched. Where the stored map has no checksums, those are all.
     """
-    pair = [*TABLE, *SOURCE_TABLE]
-    kept = stored.join(table_map, pair, "left_semi")
-    new_pairs = table_map.join(stored.select(*pair).distinct(), pair, "left_anti")
-    return match_columns(new_pairs, warehouse, source, conventions).unionByName(kept)
+    pair = [*TABLE, CATALOG_CHECKSUM]
+
+    def matched(chosen: DataFrame) -> DataFrame:
+        return match_columns(chosen, warehouse, source, conventions).join(chosen.select(*pair), TABLE)
+
+    if stored is None or CATALOG_CHECKSUM not in stored.columns:
+        return matched(pairs)
+    changed = pairs.join(stored.select(*pair).distinct(), pair, "left_anti")
+    warehouse = warehouse.join(changed, TABLE, "left_semi")
+    return matched(changed).unionByName(stored.join(pairs, pair, "left_semi"))
 
 
 def column_map_changes(before: DataFrame, after: DataFrame) -> DataFrame:

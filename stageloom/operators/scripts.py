@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stageloom.conventions import Conventions
 from stageloom.operators.classification import VIEW_ORDER, category_name
 from stageloom.operators.frames import TABLE, literal_frame
 from stageloom.operators.ordering import with_running_totals
@@ -39,15 +40,16 @@ _MASTER_HEADER = f"""{_RULE}
 _MASTER_PIECE = "-- Schema: %s | Table: %s\n%s"
 
 
-def with_select_items(classified: DataFrame) -> DataFrame:
-    """Add each column's category label and the text that renames, casts or derives it."""
+def view_columns(classified: DataFrame, conventions: Conventions) -> DataFrame:
+    """The columns of the tables that get a view, each with its category label and the text that produces it."""
     value = "concat_ws('::', coalesce(new_column_expression, column_name), new_column_type)"
     item = F.expr(f"if({value} = new_column_name, new_column_name, {value} || ' AS ' || new_column_name)")
-    return classified.withColumns({"category_name": category_name(), "select_item": item})
+    shown = classified.where(~F.col("table_name").isin(list(conventions.viewless_tables)))
+    return shown.withColumns({"category_name": category_name(), "select_item": item})
 
 
-def build_view_scripts(select_items: DataFrame, table_map: DataFrame) -> DataFrame:
-    """One script per table, with a heading before the first column of each category."""
+def build_views(select_items: DataFrame, table_map: DataFrame, conventions: Conventions) -> DataFrame:
+    """Each table's script, with a heading before the first column of each category, and the ``items`` in it."""
 
     def column_lines(item: Column, place: Column) -> Column:
         continues = F.get("items", place - 1)["column_category"].eqNullSafe(item["column_category"])
@@ -55,7 +57,8 @@ def build_view_scripts(select_items: DataFrame, table_map: DataFrame) -> DataFra
         return F.concat(F.when(continues, "").otherwise(heading), F.lit("    "), item["select_item"])
 
     body = F.array_join(F.transform("items", column_lines), ",\n")
-    script = F.format_string(_VIEW_SCRIPT, _full_view_name(), F.concat_ws(".", *TABLE), body)
+    source = F.concat_ws(".", F.lit(conventions.raw_database or None), *TABLE)
+    script = F.format_string(_VIEW_SCRIPT, _full_view_name(conventions), source, body)
     return (
         select_items.groupBy(*TABLE)
         .agg(F.sort_array(F.collect_list(F.struct(*VIEW_ORDER, "select_item"))).alias("items"))
@@ -65,6 +68,7 @@ def build_view_scripts(select_items: DataFrame, table_map: DataFrame) -> DataFra
             "new_table_name",
             F.expr("table_schema || '/STG_' || new_table_name || '.sql' AS file_path"),
             script.alias("ddl_script"),
+            "items",
         )
     )
 
@@ -122,7 +126,7 @@ def master_pieces(scripts: DataFrame) -> DataFrame:
     return literal_frame(scripts.sparkSession, [(0, 0, header)], schema).union(views)
 
 
-def inventory(scripts: DataFrame) -> DataFrame:
+def inventory(scripts: DataFrame, conventions: Conventions) -> DataFrame:
     """All views numbered in deployment order, with their names, paths and script sizes."""
     sized = scripts.selectExpr(*DEPLOYMENT_ORDER, "file_path", "bigint(length(ddl_script)) AS script_length")
     numbered, _ = with_running_totals(sized, DEPLOYMENT_ORDER, view_number=F.lit(1))
@@ -131,7 +135,7 @@ def inventory(scripts: DataFrame) -> DataFrame:
         "table_schema",
         F.expr("table_name AS source_table"),
         F.expr("new_table_name AS view_name"),
-        _full_view_name().alias("full_view_name"),
+        _full_view_name(conventions).alias("full_view_name"),
         "file_path",
         "script_length",
     )
@@ -153,8 +157,9 @@ def columns_per_category(classified: DataFrame) -> DataFrame:
     )
 
 
-def _full_view_name() -> Column:
-    return F.expr("table_schema || '.STG_' || new_table_name")
+def _full_view_name(conventions: Conventions) -> Column:
+    database = F.lit(conventions.view_database or None)
+    return F.concat_ws(".", database, "table_schema", F.expr("'STG_' || new_table_name"))
 
 
 def _bundle_header() -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
@@ -20,7 +20,7 @@ from stageloom.functions import conversions, script_text
 from stageloom.functions.logical_types import logical_type
 from stageloom.functions.names import quoted, rewrite
 from stageloom.operators.classification import Category
-from stageloom.operators.frames import aggregate_to_rows
+from stageloom.operators.frames import TABLE, aggregate_to_rows
 from stageloom.operators.profiling import time_of_day_flags
 
 
@@ -121,6 +121,14 @@ def layout_problem(layout: Layout, raw_columns: Sequence[str]) -> str | None:
     return f"raw rows lack columns: {', '.join(missing)}" if missing else None
 
 
+def layouts_by_table(plan: DataFrame) -> DataFrame:
+    """A row per table with its ``view_name``, its planned ``columns`` in order, and how many tables claim that name."""
+    details = "column_order", "column_name", "origin", "new_column_name", "new_column_type", "new_column_expression"
+    tables = plan.groupBy(*TABLE, F.expr("'stg_' || lower(new_table_name) AS view_name"))
+    layouts = tables.agg(F.sort_array(F.collect_list(F.struct(*details))).alias("columns"))
+    return layouts.withColumn("namesakes", F.count("*").over(Window.partitionBy("table_schema", "view_name")))
+
+
 def planned_column(plan_row: Row) -> StagedColumn:
     """The staged column that a row of the column plan describes, with all names in lower case."""
     sources = (plan_row.column_name,)

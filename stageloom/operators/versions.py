@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-from stageloom.functions.conversions import comparable, load_time
+from stageloom.functions.conversions import comparable, load_time, row_hash
 from stageloom.runtime import materialize
 
 LOAD_ID = "_dlt_load_id"
@@ -24,7 +26,41 @@ def current_rows(rows: DataFrame, key: Sequence[str], precedence: Sequence[str])
     This is a maximum, so each task reduces a key to one row before the shuffle, and neither order nor
     repeats nor batch boundaries affect the result.
     """
-    return rows.groupBy(*key).agg(_current(rows, key, precedence)).select(*key, "current.*").select(*rows.columns)
+    others = [name for name in rows.columns if name not in key and name not in precedence]
+    current = F.max(F.struct(*precedence, *others)).alias("current")
+    return rows.groupBy(*key).agg(current).select(*key, "current.*").select(*rows.columns)
+
+
+def current_values(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], wanted: Sequence[str], **figures: Column
+) -> DataFrame:
+    """The ``wanted`` columns of the rows that :func:`current_rows` picks, and ``figures`` on all rows of each key.
+
+    Texts can be long, so those that are not wanted are neither read nor shuffled at first. Only where a key's best
+    rows are tied up to such a text, and differ in a wanted column after it, does a second pass compare them in full.
+    """
+    others = [name for name in rows.columns if name not in key and name not in precedence]
+    deciding = others[: max(map(others.index, wanted)) + 1]
+    texts = {field.name for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))}
+    leading = [*precedence, *takewhile(lambda name: name in wanted or name not in texts, deciding)]
+    trailing = [name for name in wanted if name not in leading]
+    # Among the best rows, the greatest and the least hash are the same exactly if they agree in the trailing columns.
+    outcome = row_hash(rows.schema[name] for name in trailing)
+    best = F.max(F.struct(*leading, outcome.alias("outcome"), *trailing))
+    least_outcome = F.bitwise_not(F.max(F.struct(*leading, F.bitwise_not(outcome).alias("outcome")))["outcome"])
+    reduced = materialize(
+        rows.groupBy(*key).agg(
+            *(figure.alias(name) for name, figure in figures.items()),
+            *(best[name].alias(name) for name in wanted),
+            (best["outcome"] != least_outcome).alias("is_tied"),
+        )
+    )
+    decided = reduced.where("NOT is_tied").drop("is_tied")
+    if not trailing:
+        return decided
+    tied = materialize(reduced.where("is_tied").select(F.struct(*key).alias("tied_key"), *figures))
+    contenders = rows.join(tied, F.struct(*key) == F.col("tied_key")).select(*key, *figures, *precedence, *deciding)
+    return decided.union(current_rows(contenders, [*key, *figures], precedence).select(*decided.columns))
 
 
 def version_history(
@@ -32,17 +68,9 @@ def version_history(
 ) -> DataFrame:
     """One row per key and version: its rank, its successor, its deliveries and its ``tracked`` values."""
     identity = [*key, version]
-    versions = materialize(
-        staged.groupBy(*identity)
-        .agg(
-            F.min(LOAD_TIME).alias("first_loaded_at"),
-            F.count("*").alias("deliveries"),
-            _current(staged, identity, [LOAD_NUMBER]),
-        )
-        .dropna(subset=version)
-        .select(*identity, "first_loaded_at", "deliveries", *(f"current.{name}" for name in tracked))
-        .withColumn("stretch", F.expr(f"{version} - {version} % {stretch}"))
-    )
+    figures = {"first_loaded_at": F.min(LOAD_TIME), "deliveries": F.count("*")}
+    versions = current_values(staged.dropna(subset=version), identity, [LOAD_NUMBER], tracked, **figures)
+    versions = materialize(versions.withColumn("stretch", F.expr(f"{version} - {version} % {stretch}")))
     across = Window.partitionBy(*key).orderBy("stretch")
     stretches = (
         versions.groupBy(*key, "stretch")
@@ -116,8 +144,3 @@ def count_changes(staged: DataFrame, key: Sequence[str], version: str) -> DataFr
             F.expr("count_if(delivered < known) AS late_keys"),
         )
     )
-
-
-def _current(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> Column:
-    others = [name for name in rows.columns if name not in key and name not in precedence]
-    return F.max(F.struct(*precedence, *others)).alias("current")

@@ -3,21 +3,34 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import replace
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stageloom.conventions import DEFAULTS, Conventions
 from stageloom.operators import parent_model, type_model
 from stageloom.operators.audits import unhandled_affixes
 from stageloom.operators.frames import COLUMN
+from stageloom.operators.view_changes import changed_views
 from stageloom.plans.metadata import Options, StagingMetadata
-from stageloom.runtime import materialize
+from stageloom.runtime import concurrently, materialize
 
 logger = logging.getLogger(__name__)
 
 PARENT_ACCURACY = "reports/parent_suggestion_accuracy"
 TYPE_ACCURACY = "reports/type_prediction_accuracy"
 
+PROPOSED = replace(
+    DEFAULTS,
+    table_rules=(("LICENCE", "LICENSE"), *DEFAULTS.table_rules),
+    date_word="EXPIRY",
+    unaliased_tables=("USERS", "RECRUITER"),
+    viewless_tables=("TARIFF_GRID",),
+)
+"""The settings that ``rule_change_impact`` tries unless it is given others."""
+
 # Whole tables are held out, so that a model is judged on tables of which it has seen nothing.
 _IS_HELD_OUT = "length(table_name) % 5 = 0"
 
@@ -27,6 +40,21 @@ def resolve_name_clashes(spark: SparkSession, data_dir: str, **options: Unpack[O
     return StagingMetadata(spark, data_dir, **options).stored("resolved_names")
 
 
+def rule_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    proposed: Conventions = PROPOSED,
+    conventions: Conventions = DEFAULTS,
+    raw_dirs: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Try other conventions on the whole catalog: tell which views would change, how, and whether readers would break.
+
+    Both versions are built in scratch space, so the stored metadata, scripts and views in use are not touched.
+    """
+    present = StagingMetadata(spark, data_dir, None, conventions, raw_dirs)
+    return changed_views(*concurrently(spark, lambda metadata: metadata.views, [present, present.under(proposed)]))
+
+
 def rename_rule_mining(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Propose table rename rules from the prefixes and suffixes that set table names apart from their keys."""
     return unhandled_affixes(StagingMetadata(spark, data_dir, **options).primary_key_columns)

@@ -1,26 +1,19 @@
-"""The two entry points of a nightly run: build the metadata, then stage every table by it."""
+"""The entry points of a nightly run: build the metadata, then stage every table by it."""
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
-from collections.abc import Sequence
-from itertools import groupby
-from typing import NamedTuple, Unpack
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageloom.errors import CheckFailedError
-from stageloom.functions.names import quoted
-from stageloom.operators.frames import TABLE, aggregate_to_rows, literal_frame, union_all
-from stageloom.operators.staging import Layout, layout_problem, planned_column, stage
+from stageloom.errors import MissingInputError
+from stageloom.operators.frames import TABLE, literal_frame, union_all
 from stageloom.plans.metadata import LINK_INPUTS, METADATA_FOLDER, Options, StagingMetadata
+from stageloom.plans.staged_tables import StagedTable, descriptions, write_staged_tables
 from stageloom.runtime import concurrently
+from stageloom.sources.catalog_views import create_namespace, publish
 from stageloom.sources.inputs import warehouse_name
-from stageloom.sources.store import TableStore
-
-logger = logging.getLogger(__name__)
 
 WORKING_TABLES = (
     "table_map",
@@ -35,16 +28,9 @@ WORKING_TABLES = (
     "column_plan",
     "column_classification",
 )
-SKIPPED_TABLES = "reports/skipped_tables"
-
-_STAGING_REPORT = """staged_table string, position int, column_name string, spark_type string,
-    row_count bigint, filled_count bigint"""
-
 
-class _Target(NamedTuple):
-    input_name: str
-    view_name: str
-    layout: Layout
+_STAGED_COLUMN = ["staged_table", "position", "column_name", "spark_type", "row_count", "filled_count"]
+_OUTCOME = "table_schema string, staged_table string, action string, rows_written bigint"
 
 
 def staging_metadata_build(
@@ -56,15 +42,16 @@ def staging_metadata_build(
     anything is written; a later run rebuilds only what is missing or out of date.
     """
     metadata = StagingMetadata(spark, data_dir, **options)
-    metadata.inputs.require([*LINK_INPUTS, *metadata.conventions.required_raw_tables])
-    _create_namespace(metadata.store, namespace, METADATA_FOLDER)
+    metadata.inputs.require(LINK_INPUTS)
+    _require_raw_tables(metadata)
+    create_namespace(metadata.store, namespace, METADATA_FOLDER)
     tables = metadata.store_all(WORKING_TABLES)
 
-    def publish(name: str) -> DataFrame:
-        _publish(metadata.store, f"{METADATA_FOLDER}/{name}", namespace, tables[name].columns)
+    def expose(name: str) -> DataFrame:
+        publish(metadata.store, f"{METADATA_FOLDER}/{name}", namespace, name, tables[name].columns)
         return tables[name].selectExpr(f"'{name}' AS working_table", "count(*) AS row_count")
 
-    return union_all(concurrently(spark, publish, WORKING_TABLES))
+    return union_all(concurrently(spark, expose, WORKING_TABLES))
 
 
 def stage_all_tables(
@@ -78,73 +65,48 @@ def stage_all_tables(
     and listed in ``reports/skipped_tables``.
     """
     metadata = StagingMetadata(spark, data_dir, **options)
-    targets = _targets(metadata)
-    claims = Counter(target.view_name for target in targets)
-    ready, skipped = [], []
-    for target in targets:
-        if claims[target.view_name] > 1:
-            problem = f"another table is also staged as {target.view_name}"
-        else:
-            problem = layout_problem(target.layout, metadata.inputs.as_stored(target.input_name).columns)
-        if problem:
-            logger.warning("skipping %s: %s", target.input_name, problem)
-            skipped.append((warehouse_name(target.input_name), problem))
-        else:
-            ready.append(target)
-    metadata.store.replace(SKIPPED_TABLES, literal_frame(spark, skipped, "table_name string, reason string"))
-    if namespace:
-        _create_namespace(metadata.store, namespace, metadata.conventions.raw_schema)
-    reports = concurrently(spark, lambda target: _stage_table(metadata, target, namespace), ready)
-    return union_all(reports or [literal_frame(spark, [], _STAGING_REPORT)])
-
-
-def _targets(metadata: StagingMetadata) -> list[_Target]:
-    """The layouts of the tables that have raw rows. Only their plans are collected: a row per column."""
-    input_names = {warehouse_name(name): name for name in metadata.inputs.raw_names}
-    has_rows = (F.col("table_schema") == metadata.conventions.raw_schema) & F.col("table_name").isin(*input_names)
-    plan = metadata.classified_columns.join(metadata.table_map, TABLE).where(has_rows).collect()
-    plan.sort(key=lambda row: (row.table_name, row.column_order))
-    return [
-        _Target(input_names[table_name], f"stg_{new_name.lower()}", [planned_column(row) for row in rows])
-        for (table_name, new_name), rows in groupby(plan, lambda row: (row.table_name, row.new_table_name))
-    ]
-
-
-def _stage_table(metadata: StagingMetadata, target: _Target, namespace: str | None) -> DataFrame:
-    raw = metadata.inputs.as_stored(target.input_name)
-    staged = stage(raw, target.layout)
-    staged.createOrReplaceTempView(quoted(target.view_name))
-
-    def check_row_count(written: DataFrame) -> None:
-        expected, found = raw.count(), written.count()
-        if found != expected:
-            raise CheckFailedError(f"{target.view_name} has {found} rows, but {target.input_name} has {expected}")
-
-    table = f"{metadata.conventions.raw_schema}/{target.view_name}"
-    made_from = target.layout, metadata.inputs.signature(target.input_name)
-    written = metadata.store.refresh(table, lambda: staged, made_from, check_row_count)
-    if namespace:
-        _publish(metadata.store, table, namespace, written.columns)
-    return _describe(target.view_name, written)
-
-
-def _describe(view_name: str, written: DataFrame) -> DataFrame:
-    table, row_count = F.lit(view_name), F.count("*")
-    columns = (
-        F.struct(table, F.lit(position), F.lit(name), F.lit(spark_type), row_count, F.count(quoted(name)))
-        for position, (name, spark_type) in enumerate(written.dtypes, start=1)
-    )
-    return aggregate_to_rows(written, columns, _STAGING_REPORT)
+    outcomes = write_staged_tables(metadata, StagedTable.restage, namespace)
+    return descriptions(metadata.store, outcomes).select(*_STAGED_COLUMN)
 
 
-def _create_namespace(store: TableStore, namespace: str, folder: str) -> None:
-    statement = f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION :location"
-    store.spark.sql(statement, {"location": store.folder.path(folder)})
+def stage_schemas(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, **options: Unpack[Options]
+) -> DataFrame:
+    """Profile and stage the raw tables of all schemas in ``raw_dirs``, keeping equally named tables apart.
+
+    Each table is profiled on its own rows, so namesakes can get different columns. Views outside the conventions'
+    ``raw_schema`` are called ``<schema>_stg_<name>``. The result is that of ``stage_all_tables`` with each column's
+    schema, and with the number of times of day that the profile found in the raw column behind it.
+    """
+    metadata = StagingMetadata(spark, data_dir, **options)
+    columns = descriptions(metadata.store, write_staged_tables(metadata, StagedTable.restage, namespace))
+    profile = metadata.timestamp_profile.withColumnRenamed("column_name", "raw_column")
+    profiled = columns.join(profile, [*TABLE, "raw_column"], "left")
+    return profiled.selectExpr("upper(table_schema) AS table_schema", *_STAGED_COLUMN, "has_time_count")
+
+
+def refresh_staged_tables(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, **options: Unpack[Options]
+) -> DataFrame:
+    """Bring the stored staged tables up to the raw rows, writing as little as possible, and tell what was done.
+
+    The tables end up as ``stage_all_tables`` would write them. Missing rows are ``appended``, also where a load has
+    grown. A table is ``rebuilt`` only if the new profile or catalog changes its columns, or if raw rows were changed
+    or removed. A stop leaves each table in its old or new state, and the next run finishes the work.
+    """
+    metadata = StagingMetadata(spark, data_dir, **options)
+    outcomes, table = write_staged_tables(metadata, StagedTable.catch_up, namespace), ["table_schema", "staged_table"]
+    contents = descriptions(metadata.store, outcomes).groupBy(*table).agg(
+        F.max("row_count").alias("row_count"),
+        F.sum("filled_count").alias("filled_values"),
+        F.expr("listagg(column_name, ',') WITHIN GROUP (ORDER BY position) AS column_names"),
+    )
+    return literal_frame(spark, outcomes, _OUTCOME).join(contents, table)
 
 
-def _publish(store: TableStore, table: str, namespace: str, columns: Sequence[str]) -> None:
-    """Point a catalog view of the table's name at its current files."""
-    (location,) = store.locations(table)
-    view = f"{quoted(namespace)}.{quoted(table.rpartition('/')[2])}"
-    query = f"SELECT {', '.join(map(quoted, columns))} FROM parquet.{quoted(location)}"
-    store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+def _require_raw_tables(metadata: StagingMetadata) -> None:
+    for name in metadata.conventions.required_raw_tables:
+        table = metadata.raw_tables.get((metadata.conventions.raw_schema, warehouse_name(name)))
+        if not table:
+            raise MissingInputError(f"input table {name} of {metadata.conventions.raw_schema} is missing")
+        table.inputs.read(name)

@@ -19,9 +19,9 @@ from stageloom.runtime import concurrently, materialize
 from stageloom.sources import source_database
 from stageloom.sources.file_catalog import catalog_of
 from stageloom.sources.inputs import Inputs, warehouse_name
-from stageloom.sources.store import TableStore
+from stageloom.sources.store import TableStore, origin_notes
 
-MERGED_COLUMN_MAP = f"{METADATA_FOLDER}/merged_column_map"
+COLUMN_MAP = f"{METADATA_FOLDER}/column_map"
 FIRST_MERGE = datetime(2025, 4, 1, tzinfo=UTC)
 
 
@@ -57,22 +57,26 @@ def unmatched_columns(spark: SparkSession, data_dir: str, **options: Unpack[Opti
 def metadata_incremental_merge(
     spark: SparkSession, data_dir: str, known_before: datetime = FIRST_MERGE, **options: Unpack[Options]
 ) -> DataFrame:
-    """Merge newly replicated tables into a stored column map, and tell what that did to each table.
+    """Merge new and changed tables into the stored column map, and tell what that did to each table.
 
     A map that does not exist yet starts from the tables created before ``known_before``. Inserts and
-    deletes are one commit, so a stop leaves the old state or the new.
+    deletes are one commit, so a stop leaves the old state or the new. Later jobs use the merged map.
     """
     metadata = StagingMetadata(spark, data_dir, **options)
     inputs, store, conventions = metadata.inputs, metadata.store, metadata.conventions
     inputs.require(COLUMN_INPUTS)
     catalogs = inputs.read("wh_columns"), inputs.read("src_columns")
-    if not store.exists(MERGED_COLUMN_MAP):
+
+    def merged(stored: DataFrame | None, tables: DataFrame) -> DataFrame:
+        pairs = materialize(reconcile.with_catalog_checksums(tables, *catalogs, conventions))
+        return reconcile.merge_column_map(stored, pairs, *catalogs, conventions)
+
+    if not store.exists(COLUMN_MAP):
         early = inputs.read("wh_tables").where(F.col("created") < known_before)
-        early_pairs = reconcile.match_tables(early, inputs.read("src_tables"), conventions)
-        store.replace(MERGED_COLUMN_MAP, reconcile.match_columns(early_pairs, *catalogs, conventions))
-    before = store.read(MERGED_COLUMN_MAP)
-    merged = reconcile.merge_column_map(before, metadata.table_map, *catalogs, conventions)
-    return reconcile.column_map_changes(before, store.replace(MERGED_COLUMN_MAP, merged))
+        store.replace(COLUMN_MAP, merged(None, reconcile.match_tables(early, inputs.read("src_tables"), conventions)))
+    before = store.read(COLUMN_MAP)
+    after = store.replace(COLUMN_MAP, merged(before, metadata.table_map), origin_notes(metadata.origin("column_map")))
+    return reconcile.column_map_changes(before, after)
 
 
 def catalog_scan(spark: SparkSession, data_dir: str, plain_tables: Sequence[str] = PLAIN_TABLE_NAMES) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from stageloom.operators.column_plan import PLAN_COLUMNS, PLAN_KEY, plan_row_version_columns
 from stageloom.operators.frames import COLUMN, TABLE
-from stageloom.operators.scripts import with_select_items
 from stageloom.plans.metadata import METADATA_FOLDER, Options, StagingMetadata
 
 PLANNED_COLUMNS = f"{METADATA_FOLDER}/planned_columns"
@@ -63,15 +62,14 @@ def column_classification(spark: SparkSession, data_dir: str, **options: Unpack[
 
 def view_select_items(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """List each view's columns in order, with their category and the text that produces them."""
-    items = with_select_items(StagingMetadata(spark, data_dir, **options).classified_columns)
+    items = StagingMetadata(spark, data_dir, **options).view_columns
     return items.select(*TABLE, "column_order", "new_column_name", "category_name", "select_item")
 
 
 def view_column_details(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """A data dictionary: each view's columns in order, with the raw column, types and text behind them."""
-    classified, table_map = StagingMetadata(spark, data_dir, **options).tables("classified_columns", "table_map")
-    details = with_select_items(classified).join(table_map, TABLE)
-    return details.selectExpr(
+    columns, table_map = StagingMetadata(spark, data_dir, **options).tables("view_columns", "table_map")
+    return columns.join(table_map, TABLE).selectExpr(
         *TABLE,
         "'STG_' || new_table_name AS view_name",
         "column_order",

@@ -33,8 +33,9 @@ def view_scripts(spark: SparkSession, data_dir: str, **options: Unpack[Options])
 def resolved_view_scripts(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Generate the view scripts under the names of ``resolve_name_clashes``, so that none overwrites another."""
     metadata = StagingMetadata(spark, data_dir, **options)
+    conventions = metadata.conventions
     columns, tables = under_resolved_names(*metadata.store_all(["classified_columns", "resolved_names"]).values())
-    return scripts.build_view_scripts(scripts.with_select_items(columns), tables)
+    return scripts.build_views(scripts.view_columns(columns, conventions), tables, conventions).drop("items")
 
 
 def export_view_files(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -77,7 +78,8 @@ def master_deploy_script(spark: SparkSession, data_dir: str, **options: Unpack[O
 
 def view_inventory(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Number all views in deployment order, with their names, paths and script sizes."""
-    return scripts.inventory(StagingMetadata(spark, data_dir, **options).stored("view_scripts"))
+    metadata = StagingMetadata(spark, data_dir, **options)
+    return scripts.inventory(metadata.stored("view_scripts"), metadata.conventions)
 
 
 def schema_statistics(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -87,4 +89,4 @@ def schema_statistics(spark: SparkSession, data_dir: str, **options: Unpack[Opti
 
 def category_breakdown(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Count the staged columns of each category over the whole catalog."""
-    return scripts.columns_per_category(StagingMetadata(spark, data_dir, **options).classified_columns)
+    return scripts.columns_per_category(StagingMetadata(spark, data_dir, **options).view_columns)

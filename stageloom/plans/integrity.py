@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Unpack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageloom.operators import key_tests
-from stageloom.operators.frames import CONSTRAINT, literal_frame, union_all, union_by_table
+from stageloom.operators.frames import (
+    CHILD_TABLE,
+    CONSTRAINT,
+    PARENT_TABLE,
+    TABLE,
+    literal_frame,
+    union_all,
+    union_by_table,
+)
 from stageloom.operators.key_tests import Key, Reference
 from stageloom.operators.skew import find_hot_keys, salted_join
 from stageloom.operators.versions import conflicting_versions
@@ -26,7 +34,7 @@ from stageloom.plans.layouts import (
 )
 from stageloom.plans.metadata import Options, StagingMetadata
 from stageloom.runtime import materialize
-from stageloom.sources.inputs import Inputs
+from stageloom.sources.inputs import Inputs, RawTable
 
 logger = logging.getLogger(__name__)
 
@@ -38,18 +46,21 @@ _FOREIGN_KEY_REPORT = """constraint_schema string, constraint_name string, fk_ta
 
 
 def primary_key_tests(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Test each resolved primary key of a table with raw rows for nulls and repeats."""
+    """Test each resolved primary key of a table with raw rows for nulls and repeats.
+
+    Tables outside the conventions' ``raw_schema`` are reported as ``<schema>.<table>``.
+    """
     metadata = StagingMetadata(spark, data_dir, **options)
-    tables = metadata.inputs.raw_tables()
+    tables = metadata.raw_tables
     resolved = (
-        metadata.primary_key_columns.where(_has_rows(metadata, tables))
-        .groupBy("table_name", "pk_column_names")
+        metadata.primary_key_columns.where(metadata.has_rows())
+        .groupBy(F.struct(*TABLE), "pk_column_names")
         .agg(F.collect_list("column_name"))
     )
     report = literal_frame(spark, [], _PRIMARY_KEY_REPORT)
     tests = [
-        key_tests.key_statistics(tables[table], columns).select(
-            F.lit(table),
+        key_tests.key_statistics(tables[table].rows(), columns).select(
+            F.lit(tables[table].label),
             F.lit(column_names),
             "row_count",
             "null_rows",
@@ -59,27 +70,27 @@ def primary_key_tests(spark: SparkSession, data_dir: str, **options: Unpack[Opti
             F.expr("null_rows = 0 AND repeated_keys = 0"),
         )
         for table, column_names, columns in resolved.collect()
-        if _is_testable(tables, Key(table, columns))
+        if _is_testable(tables[table], columns)
     ]
     return union_all([test.toDF(*report.columns) for test in tests] or [report])
 
 
 def foreign_key_tests(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Test each resolved foreign key between tables with raw rows for orphans."""
+    """Test each resolved foreign key between tables with raw rows for orphans, also across schemas."""
     metadata = StagingMetadata(spark, data_dir, **options)
-    tables = metadata.inputs.raw_tables()
     resolved = (
-        metadata.foreign_keys.where(_has_rows(metadata, tables, "fk_") & _has_rows(metadata, tables, "pk_"))
-        .groupBy(*CONSTRAINT, "fk_table_name", "pk_table_name")
+        metadata.foreign_keys.where(metadata.has_rows("fk_") & metadata.has_rows("pk_"))
+        .groupBy(*CONSTRAINT, F.struct(*CHILD_TABLE), F.struct(*PARENT_TABLE))
         .agg(F.collect_list(F.struct("fk_column_name", "pk_column_name")))
     )
     report = literal_frame(spark, [], _FOREIGN_KEY_REPORT)
     tests = []
-    for schema, name, child, parent, column_pairs in resolved.collect():
+    for schema, name, *ends, column_pairs in resolved.collect():
+        child, parent = (metadata.raw_tables[end] for end in ends)
         child_columns, parent_columns = zip(*column_pairs, strict=True)
-        if _is_testable(tables, Key(child, child_columns)) and _is_testable(tables, Key(parent, parent_columns)):
-            figures = key_tests.reference_statistics(tables[child], child_columns, tables[parent], parent_columns)
-            names = map(F.lit, (schema, name, child, parent))
+        if _is_testable(child, child_columns) and _is_testable(parent, parent_columns):
+            figures = key_tests.reference_statistics(child.rows(), child_columns, parent.rows(), parent_columns)
+            names = map(F.lit, (schema, name, child.label, parent.label))
             passed = F.expr("orphan_rows = 0")
             tests.append(figures.select(*names, "row_count", "null_rows", "orphan_rows", "orphan_keys", passed))
     return union_all([test.toDF(*report.columns) for test in tests] or [report])
@@ -132,7 +143,7 @@ def two_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     hot_keys = find_hot_keys(orphans, JOBS.key, USERS.key)
     for parent, hot, flag in zip((JOBS, USERS), hot_keys, ("job_known", "user_known"), strict=True):
         known = inputs.read(parent.input_name).select(*parent.raw_key.columns).toDF(*parent.key).distinct()
-        orphans = salted_join(orphans, known.withColumn(flag, F.lit(True)), parent.key, hot, pair)
+        orphans = salted_join(orphans, materialize(known).withColumn(flag, F.lit(True)), parent.key, hot, pair)
     return orphans.fillna(False).select(*pair, "event_rows", "event_count", "job_known", "user_known")
 
 
@@ -157,14 +168,8 @@ def orphan_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_tests.held_back_keys(Inputs(spark, data_dir).raw_tables(), keys, REPLICATED_REFERENCES)
 
 
-def _has_rows(metadata: StagingMetadata, tables: Mapping[str, DataFrame], side: str = "") -> Column:
-    """Keeps the keys of the given raw tables, so what is collected to define the tests is a row per key."""
-    in_schema = F.col(f"{side}table_schema") == metadata.conventions.raw_schema
-    return in_schema & F.col(f"{side}table_name").isin(*tables)
-
-
-def _is_testable(tables: Mapping[str, DataFrame], key: Key) -> bool:
-    missing = {name.lower() for name in key.columns} - {name.lower() for name in tables[key.table].columns}
+def _is_testable(table: RawTable, columns: Sequence[str]) -> bool:
+    missing = {name.lower() for name in columns} - {name.lower() for name in table.rows().columns}
     if missing:
-        logger.warning("skipping a key of %s, whose rows lack %s", key.table, ", ".join(sorted(missing)))
+        logger.warning("skipping a key of %s, whose rows lack %s", table.label, ", ".join(sorted(missing)))
     return not missing

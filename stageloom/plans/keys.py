@@ -5,21 +5,16 @@ from __future__ import annotations
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stageloom.errors import CheckFailedError
 from stageloom.operators.foreign_keys import LINK_COLUMNS, collapsed_as_entries, replace_two_key_links, two_key_links
-from stageloom.operators.frames import COLUMN, CONSTRAINT, CONSTRAINT_PART, SOURCE_COLUMN, TABLE, union_all
-from stageloom.operators.primary_keys import link_master_keys
+from stageloom.operators.frames import CONSTRAINT, CONSTRAINT_PART, TABLE
+from stageloom.operators.primary_keys import link_master_keys, surrogates_as_key_rows
 from stageloom.plans.metadata import METADATA_FOLDER, Options, StagingMetadata
-from stageloom.runtime import concurrently
 from stageloom.sources.index_export import INDEX_FIELDS
 from stageloom.sources.store import TableStore
 
-INDEXES = f"{METADATA_FOLDER}/indexes"
 INDEX_QUARANTINE = "quarantine/index_lines"
-PRIMARY_KEY_ENTRIES = f"{METADATA_FOLDER}/primary_key_entries"
-FOREIGN_KEY_ENTRIES = f"{METADATA_FOLDER}/foreign_key_entries"
 LINKS = f"{METADATA_FOLDER}/links"
 TWO_KEY_TESTS = f"{METADATA_FOLDER}/two_key_tests"
 
@@ -42,16 +37,12 @@ def table_key_summary(spark: SparkSession, data_dir: str, **options: Unpack[Opti
 def surrogate_key_rows(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Give each two-column primary key a surrogate entry, and say whether its parts are numbers.
 
-    The stored ``primary_key_entries`` hold the declared key columns with their source names, and these
-    entries without. A table that has an entry at position 0 gets no second one.
+    The entries are appended to the stored ``primary_keys`` at position 0, without source names, unless their table has
+    one. They go when those are next resolved, so none outlives its key.
     """
     metadata = StagingMetadata(spark, data_dir, **options)
     surrogates = metadata.stored("surrogate_key_rows")
-    declared = metadata.primary_key_columns.select(
-        *COLUMN, "ordinal_position", "constraint_name", "new_column_name", "key_part_1", "key_part_2", *SOURCE_COLUMN
-    )
-    entries = union_all([declared, surrogates.withColumn("new_column_name", F.col("column_name"))])
-    metadata.store.append_absent(PRIMARY_KEY_ENTRIES, entries, [*TABLE, "ordinal_position"])
+    metadata.extend("primary_keys", lambda keys: surrogates_as_key_rows(surrogates, keys), [*TABLE, "ordinal_position"])
     return surrogates
 
 
@@ -59,11 +50,8 @@ def index_csv_ingest(spark: SparkSession, data_dir: str, **options: Unpack[Optio
     """Read the index export into a typed table, quarantine its bad lines, and give each line's status."""
     metadata = StagingMetadata(spark, data_dir, **options)
     lines = metadata.stored("index_lines")
-    outputs = {
-        INDEXES: lines.where("status = 'ok'").select("line_id", *INDEX_FIELDS),
-        INDEX_QUARANTINE: lines.where("status <> 'ok'").select("line_id", "file_name", "line", "status"),
-    }
-    concurrently(spark, lambda name: metadata.store.replace(name, outputs[name]), outputs)
+    metadata.stored("indexes")
+    metadata.store.replace(INDEX_QUARANTINE, lines.where("status <> 'ok'").drop(*INDEX_FIELDS))
     return lines.select("line_id", "status", *INDEX_FIELDS)
 
 
@@ -85,12 +73,12 @@ def direct_foreign_keys(spark: SparkSession, data_dir: str, **options: Unpack[Op
 def collapsed_foreign_keys(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Turn each two-column foreign key into one link on its parent's surrogate.
 
-    The stored ``foreign_key_entries`` hold the resolved key columns and, at position 0, these links.
+    The links are appended to the stored ``foreign_keys`` at position 0, unless present. They go when those are next
+    resolved, so none outlives its key.
     """
     metadata = StagingMetadata(spark, data_dir, **options)
     collapsed = metadata.stored("collapsed_foreign_keys")
-    entries = metadata.stored("foreign_keys").unionByName(collapsed_as_entries(collapsed))
-    metadata.store.append_absent(FOREIGN_KEY_ENTRIES, entries, CONSTRAINT_PART)
+    metadata.extend("foreign_keys", lambda _: collapsed_as_entries(collapsed), CONSTRAINT_PART)
     return collapsed
 
 

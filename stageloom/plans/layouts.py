@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from stageloom.operators.key_tests import Key, Reference
 from stageloom.operators.staging import Conversion, Layout, PlainTable, StagedColumn, stage
-from stageloom.operators.versions import LOAD_ID, LOAD_NUMBER, LOAD_TIME, current_rows
+from stageloom.operators.versions import LOAD_ID, LOAD_NUMBER, LOAD_TIME, current_rows, current_values
 from stageloom.sources.inputs import Inputs, warehouse_name
 
 
@@ -54,10 +54,7 @@ class ReplicatedTable:
         rows = self.staged(inputs)
         if not wanted:
             return current_rows(rows, self.key, self.precedence)
-        # Ties are broken column by column, so those after the last wanted one cannot change the result.
-        deciding = rows.columns[: max(map(rows.columns.index, wanted)) + 1]
-        narrow = rows.select(*dict.fromkeys([*self.key, *deciding, *self.precedence]))
-        return current_rows(narrow, self.key, self.precedence).select(*self.key, *wanted)
+        return current_values(rows, self.key, self.precedence, wanted)
 
 
 def _column(name: str, *sources: str, by: Conversion = Conversion.COPY) -> StagedColumn:

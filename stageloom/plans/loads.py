@@ -15,6 +15,7 @@ from stageloom.operators.key_tests import key_statistics, with_orphan_flag
 from stageloom.operators.skew import find_hot_keys, salted_join
 from stageloom.operators.versions import LOAD_ID, LOAD_TIME
 from stageloom.plans.layouts import APPLICATIONS, EVENTS, JOBS, REPLICATED_TABLES, USERS
+from stageloom.runtime import concurrently
 from stageloom.sources.current_state import CurrentState
 from stageloom.sources.inputs import Inputs
 from stageloom.sources.load_archive import LoadArchive
@@ -22,6 +23,7 @@ from stageloom.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
+VALIDATED_EVENTS = f"validated/{EVENTS.view_name}"
 PUBLISHED_EVENTS = f"published/{EVENTS.view_name}"
 QUARANTINED_EVENTS = f"quarantine/{EVENTS.view_name}"
 ARCHIVED_EVENTS = f"archive/{EVENTS.view_name}"
@@ -58,7 +60,7 @@ def publish_events_with_quarantine(spark: SparkSession, data_dir: str, out_dir:
             raise CheckFailedError(f"{found} events were published or quarantined, but {expected} were staged")
 
     store = TableStore(spark, out_dir)
-    store.replace_split(PUBLISHED_EVENTS, QUARANTINED_EVENTS, judged, "reason", check_totals)
+    store.replace_split(VALIDATED_EVENTS, PUBLISHED_EVENTS, QUARANTINED_EVENTS, judged, "reason", check_totals)
     return store.read(QUARANTINED_EVENTS).select(*EVENTS.key, *APPLICATIONS.key, LOAD_ID, "reason")
 
 
@@ -67,11 +69,12 @@ def upsert_staged_users(
 ) -> DataFrame:
     """Merge the backfill and then the later loads into a table with each user's current row.
 
-    Merged loads are recorded, so a restart or a later run reads only the others.
+    Merged loads are recorded, so a restart or a later run reads only the others. A batch is stored beside the
+    table, which is rewritten only once many have gathered.
     """
     inputs = Inputs(spark, data_dir)
     staged = USERS.staged(inputs)
-    state = CurrentState(TableStore(spark, out_dir), CURRENT_USERS, USERS.key, USERS.precedence, max_pending=0)
+    state = CurrentState(TableStore(spark, out_dir), CURRENT_USERS, USERS.key, USERS.precedence)
     if not state.store.exists(state.ledger_name):
         state.merge_new_loads(staged.where(_loaded_before(backfill_before)))
     state.merge_new_loads(staged)
@@ -96,7 +99,8 @@ def incremental_stage_events(
     """Append the event loads that are not staged yet, in folders by load date, and return the ledger.
 
     A new archive takes the backfill in a run of its own first. Runs then repeat until one finds nothing, which
-    picks up the loads that arrive meanwhile. Finished loads are never touched.
+    picks up the loads that arrive meanwhile. Stored rows are never touched: of a load that has grown since it was
+    stored, only the missing rows are appended.
     """
 
     def delivered_so_far() -> DataFrame:
@@ -105,8 +109,8 @@ def incremental_stage_events(
     archive = event_archive(TableStore(spark, out_dir))
     if archive.run_count() == 0:
         archive.append_new_loads(delivered_so_far().where(_loaded_before(backfill_before)))
-    while load_count := archive.append_new_loads(delivered_so_far()):
-        logger.info("run %d appended %d loads", archive.run_count(), load_count)
+    while row_count := archive.append_new_loads(delivered_so_far()):
+        logger.info("run %d appended %d rows", archive.run_count(), row_count)
     return archive.ledger()
 
 
@@ -143,14 +147,16 @@ def events_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each current event to its current application, advert and user, however popular those are."""
     inputs = Inputs(spark, data_dir)
     inputs.require(table.input_name for table in REPLICATED_TABLES)
-    applications = APPLICATIONS.current(inputs, "job_application_id", "status", "applied_date")
-    parents = {
-        "job_application_id": applications.drop(*APPLICATIONS.key),
-        "job_id": JOBS.current(inputs, "title", "recruiter_user_id"),
-        "user_id": USERS.current(inputs, "contact_channel_id"),
-    }
-    hot_keys = find_hot_keys(EVENTS.staged(inputs), *([link] for link in parents))
-    events = EVENTS.current(inputs, *parents, "occurred_date", "event_type")
+    links = "job_application_id", "job_id", "user_id"
+    steps = (
+        lambda: find_hot_keys(EVENTS.staged(inputs), *([link] for link in links)),
+        lambda: EVENTS.current(inputs, *links, "occurred_date", "event_type"),
+        lambda: APPLICATIONS.current(inputs, "job_application_id", "status", "applied_date").drop(*APPLICATIONS.key),
+        lambda: JOBS.current(inputs, "title", "recruiter_user_id"),
+        lambda: USERS.current(inputs, "contact_channel_id"),
+    )
+    hot_keys, events, *reduced = concurrently(spark, lambda step: step(), steps)
+    parents = dict(zip(links, reduced, strict=True))
     for (link, parent), hot in zip(parents.items(), hot_keys, strict=True):
         events = salted_join(events, parent, [link], hot, EVENTS.key)
     parent_columns = (name for link, parent in parents.items() for name in parent.columns if name != link)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,22 +12,27 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stageloom.errors import StagingError
+from stageloom.sources.folder import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_ITEMS_AHEAD = 256
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path below ``spark.checkpoint.dir``, which every executor can reach."""
+    """A new path below ``spark.checkpoint.dir``, which every executor can reach.
+
+    Where that is unset, it becomes Hadoop's working folder on the default file system, unless that is a local disk
+    which the executors do not share.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        shared = Folder(spark, context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")).uri
+        if shared.startswith("file:") and context.master.partition("[")[0] != "local":
             raise StagingError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stageloom-"))
-        shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/stageloom-{context.applicationId}/{uuid.uuid4().hex}"
 
 
@@ -44,7 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``action`` to independent items from several threads, so that small jobs share the cluster."""
+    """Apply ``action`` to independent items from several threads, so that small jobs share the cluster.
+
+    Items are drawn only a little ahead of the work, so they can come from a long stream.
+    """
+    results, running = [], deque()
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        for item in items:
+            running.append(pool.submit(inheritable_thread_target(spark)(action), item))
+            if len(running) > _ITEMS_AHEAD:
+                results.append(running.popleft().result())
+        return results + [future.result() for future in running]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import errno
+import os
 import uuid
 from typing import NamedTuple
 
@@ -9,19 +11,18 @@ from pyspark.sql import SparkSession
 
 
 class Signature(NamedTuple):
-    """The size and age of a file or folder."""
+    """The number of a table's files, and a checksum of each one's path, length and modification time."""
 
-    byte_count: int
     file_count: int
-    modified: int
+    checksum: str
 
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. Paths are given relative to it."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(location))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(root).toString().rstrip("/")
@@ -40,12 +41,16 @@ class Folder:
         return sorted(status.getPath().getName() for status in found)
 
     def signature(self, relative: str) -> Signature:
-        """What an entry holds, in a form that changes when files are added or rewritten."""
-        content = self._files.getContentSummary(self._entry(relative))
-        # Object stores keep no time for folders, so that of Spark's success marker stands in.
-        dated = relative if self.is_file(relative) else f"{relative}/_SUCCESS"
-        modified = self._files.getFileStatus(self._entry(dated)).getModificationTime() if self.exists(dated) else 0
-        return Signature(content.getLength(), content.getFileCount(), modified)
+        """What an entry holds, in a form that changes when a file is added, removed or rewritten.
+
+        A folder can hold millions of files, so Spark lists them and sums them up. No content is read.
+        """
+        status = self._files.getFileStatus(self._entry(relative))
+        if status.isFile():
+            return Signature(1, f"{self.path(relative)} {status.getLen()} {status.getModificationTime()}")
+        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path(relative))
+        checksum = "string(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+        return Signature(*files.selectExpr("count(*)", checksum).first())
 
     def is_file(self, relative: str) -> bool:
         """Whether an existing entry is a file rather than a folder."""
@@ -60,15 +65,28 @@ class Folder:
             stream.close()
 
     def create_text(self, relative: str, text: str) -> None:
-        """Create a small UTF-8 file that readers see either whole or not at all."""
-        draft = self._entry(f"{relative}.{uuid.uuid4().hex}.draft")
+        """Create a small UTF-8 file that readers see either whole or not at all. Of two writers, only one succeeds."""
+        draft, target = self._entry(f"{relative}.{uuid.uuid4().hex}.draft"), self._entry(relative)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.exists(relative) or not self._files.rename(draft, self._entry(relative)):
+        if self.uri.startswith("file:") and _hard_link(draft.toUri().getPath(), target.toUri().getPath()):
+            self._files.delete(draft, False)
+        elif self.exists(relative) or not self._files.rename(draft, target):
             raise FileExistsError(self.path(relative))
 
     def _entry(self, relative: str):
         return self._path_class(self.path(relative))
+
+
+def _hard_link(existing: str, new: str) -> bool:
+    """Unlike a local rename, a link fails if its name is taken. Returns False on a file system without links."""
+    try:
+        os.link(existing, new)
+    except OSError as error:
+        if error.errno == errno.EEXIST:
+            raise
+        return False
+    return True

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import cached_property
 from threading import Lock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stageloom.errors import MissingInputError
@@ -37,17 +39,16 @@ class Inputs:
         self._entries: dict[str, str] = {}
         self._stored: dict[str, DataFrame] = {}
         self._declared: dict[str, DataFrame] = {}
-        self._signatures: dict[str, Signature] = {}
 
     def path(self, name: str) -> str:
         """Where a table lies."""
         return self._folder.path(self._entry(name))
 
     def as_stored(self, name: str) -> DataFrame:
-        """A table under the schema that its files have."""
+        """A table under the schema that its files have, or under its declared one while it has no files."""
         with self._locks.setdefault(name, Lock()):
             if name not in self._stored:
-                self._stored[name] = self.spark.read.parquet(self.path(name))
+                self._stored[name] = self._open(name)
         return self._stored[name]
 
     def all_as_stored(self, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -90,9 +91,15 @@ class Inputs:
 
     def signature(self, name: str) -> Signature:
         """A value that differs between two runs if the table's files do."""
-        if name not in self._signatures:
-            self._signatures[name] = self._folder.signature(self._entry(name))
-        return self._signatures[name]
+        return self._folder.signature(self._entry(name))
+
+    def _open(self, name: str) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or name not in DECLARED_SCHEMAS:
+                raise
+            return self.spark.read.schema(DECLARED_SCHEMAS[name]).parquet(self.path(name))
 
     def _entry(self, name: str) -> str:
         if name not in self._entries:
@@ -104,3 +111,56 @@ class Inputs:
             else:
                 raise MissingInputError(f"input table {name} is missing from {self._folder.uri}")
         return self._entries[name]
+
+
+class SignedInputs(Inputs):
+    """Inputs for results that are reused. Each table is signed once, and before it is read.
+
+    A file that arrives in between thus makes the result look outdated. In the other order it would be missed for good.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        super().__init__(spark, data_dir)
+        self._signatures: dict[str, Signature] = {}
+
+    def signature(self, name: str) -> Signature:
+        if name not in self._signatures:
+            self._signatures.setdefault(name, super().signature(name))
+        return self._signatures[name]
+
+    def _open(self, name: str) -> DataFrame:
+        self.signature(name)
+        return super()._open(name)
+
+
+@dataclass(frozen=True)
+class RawTable:
+    """The copied rows of a table of some warehouse schema. Those of the home schema go by their bare names."""
+
+    inputs: SignedInputs
+    input_name: str
+    schema: str
+    is_home: bool
+
+    @property
+    def name(self) -> str:
+        """The table's name in the warehouse."""
+        return warehouse_name(self.input_name)
+
+    @property
+    def label(self) -> str:
+        """What reports call the table."""
+        return self.name if self.is_home else f"{self.schema}.{self.name}"
+
+    @cached_property
+    def row_count(self) -> int:
+        """The number of its rows."""
+        return self.rows().count()
+
+    def rows(self) -> DataFrame:
+        """The rows under the schema of their files."""
+        return self.inputs.as_stored(self.input_name)
+
+    def signature(self) -> Signature:
+        """A value that differs between two runs if the table's files do."""
+        return self.inputs.signature(self.input_name)

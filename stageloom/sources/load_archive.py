@@ -8,18 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stageloom.operators.differences import compare_rows
 from stageloom.operators.new_loads import NewLoads
-from stageloom.operators.versions import LOAD_ID, LOAD_TIME
+from stageloom.operators.versions import LOAD_ID, LOAD_TIME, current_rows
 from stageloom.sources.store import TableStore
 
 
 @dataclass(frozen=True)
 class LoadArchive:
-    """Staged rows, and a ledger with one row per finished load that also holds the given ``figures``.
+    """Staged rows, and a ledger with one row per load that also holds the given ``figures``.
 
     A run commits its rows first and their ledger entries second. If it stops before the first commit,
     its files are never read and its loads are staged again; if it stops between the two, the next run
-    writes the missing entries. A load must be complete in the input when a run first sees it.
+    writes the missing entries. A load whose size differs from its entry, because it was caught half written or its id
+    recurs, is compared row by row. The input is taken to be append-only: rows that leave it stay in the archive.
     """
 
     store: TableStore
@@ -28,22 +30,26 @@ class LoadArchive:
     rows_per_file: int = 1_000_000
 
     def append_new_loads(self, staged: DataFrame) -> int:
-        """Store the rows of the loads that are not stored yet, and return the number of those loads."""
+        """Store the rows that are not stored yet, and return their number."""
         self._complete_ledger()
         run_number = self.run_count() + 1
-        loads = NewLoads.among(staged, self.ledger().select(LOAD_ID) if run_number > 1 else None)
+        known = self.ledger().selectExpr(LOAD_ID, "row_count AS load_rows") if run_number > 1 else None
+        loads = NewLoads.among(staged, known)
         dated = staged.withColumn("load_date", F.col(LOAD_TIME).cast("date"))
-        if loads.load_count == 0:
+        missing, row_count = loads.select(dated).select(*dated.columns), loads.row_count
+        if row_count and known is not None and not known.join(loads.sizes, LOAD_ID).isEmpty():
+            missing, row_count, _ = compare_rows(missing, loads.select(self.rows()))
+        if not row_count:
             self._record(dated.where("false"), run_number)
             return 0
         # A small load becomes one file, while a large one is spread over as many tasks as it needs.
         # Going by input split spreads exact copies too, and a retried task reads the same split.
         file_number = F.pmod(F.spark_partition_id(), F.ceil(F.col("load_rows") / self.rows_per_file))
-        tasks = self.store.spark.sparkContext.defaultParallelism + loads.row_count // self.rows_per_file
-        by_date = loads.select(dated).repartition(tasks, "load_date", file_number).select(*dated.columns)
+        tasks = self.store.spark.sparkContext.defaultParallelism + row_count // self.rows_per_file
+        by_date = loads.select(missing).repartition(tasks, "load_date", file_number).select(*dated.columns)
         self.store.append(self.name, by_date, {"run_number": run_number}, partition_by=["load_date"])
         self._complete_ledger()
-        return loads.load_count
+        return row_count
 
     def run_count(self) -> int:
         """How many runs have stored their rows, those that found no new load included."""
@@ -54,8 +60,8 @@ class LoadArchive:
         return self.store.read(self.name)
 
     def ledger(self) -> DataFrame:
-        """One row per stored load, counted from the rows as they were read back."""
-        return self.store.read(self._ledger_name)
+        """One row per stored load, counted from the rows as they were read back, with the last run that added to it."""
+        return current_rows(self.store.read(self._ledger_name), [LOAD_ID], ["run_number"])
 
     @property
     def _ledger_name(self) -> str:
@@ -67,7 +73,8 @@ class LoadArchive:
     def _complete_ledger(self) -> None:
         run_number = self._last_run(self.name)
         if run_number > self._last_run(self._ledger_name):
-            self._record(self.store.read_last_write(self.name), run_number)
+            touched = NewLoads.among(self.store.read_last_write(self.name), None)
+            self._record(touched.select(self.rows()), run_number)
 
     def _record(self, written: DataFrame, run_number: int) -> None:
         entries = written.groupBy(LOAD_ID, "load_date").agg(

@@ -7,7 +7,7 @@ folder, and only then does a small commit file name the folders that make up the
     <table>/_commits/000002.json
 
 So a job that stops leaves the old state, a table can be rewritten from itself, and nothing is ever
-deleted. Each table takes one writer at a time.
+deleted. Of two writers that start from the same state, the later to commit fails.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stageloom import __version__
-from stageloom.errors import MissingInputError
+from stageloom.errors import ConcurrentWriteError, MissingInputError
 from stageloom.functions.names import quoted
 from stageloom.operators.frames import absent_from
 from stageloom.runtime import scratch_folder
@@ -41,6 +41,11 @@ Notes = Mapping[str, Any]
 """What a writer wants to remember with a commit, such as the batch that it holds."""
 
 
+def origin_notes(made_from: object) -> dict[str, str]:
+    """Notes that tell what a table was made from: anything whose ``repr`` changes whenever its rows could."""
+    return {"fingerprint": hashlib.sha256(repr((__version__, made_from)).encode("utf-8")).hexdigest()}
+
+
 @dataclass(frozen=True)
 class _Commit:
     """A state of a table. Its folders are given relative to the store."""
@@ -80,46 +85,60 @@ class TableStore:
         """The table as of now; later commits do not change the returned rows."""
         return self._scan(name, self._latest(name))
 
+    def read_first_write(self, name: str) -> DataFrame:
+        """The table without the rows that were appended since it was last replaced."""
+        commit = self._latest(name)
+        return self._scan(name, replace(commit, folders=commit.folders[:1]))
+
     def read_last_write(self, name: str) -> DataFrame:
-        """Only the rows that the last commit wrote."""
+        """Only the rows that were written last."""
         commit = self._latest(name)
-        return self._scan(name, _Commit(commit.folders[-1:], commit.schema, commit.partition_by))
+        return self._scan(name, replace(commit, folders=commit.folders[-1:]))
 
     def replace(self, name: str, rows: DataFrame, notes: Notes | None = None, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return it as read back."""
-        commit = _Commit([self._write(name, rows.write)], rows.schema.jsonValue(), notes=notes or {})
+        number = self._commit_count(name) + 1
+        commit = _Commit([self._write(name, number, rows.write)], rows.schema.jsonValue(), notes=notes or {})
         written = self._scan(name, commit)
         if check:
             check(written)
-        self._commit(name, commit)
+        self._commit(name, number, commit)
         return written
 
-    def refresh(
-        self, name: str, build: Callable[[], DataFrame], made_from: object, check: Check | None = None
-    ) -> DataFrame:
+    def refresh(self, name: str, build: Callable[[], DataFrame], made_from: object) -> DataFrame:
         """Replace the table with what ``build`` returns, unless it was last made from the same things.
 
-        ``made_from`` is anything whose ``repr`` changes whenever the result could.
+        Either way the built rows are returned, without any that were appended to them.
         """
-        fingerprint = hashlib.sha256(repr((__version__, made_from)).encode("utf-8")).hexdigest()
-        if self.notes(name).get("fingerprint") == fingerprint:
+        notes = origin_notes(made_from)
+        if self.notes(name) == notes:
             logger.info("%s is up to date", name)
-            return self.read(name)
-        return self.replace(name, build(), {"fingerprint": fingerprint}, check)
+            return self.read_first_write(name)
+        return self.replace(name, build(), notes)
 
     def replace_split(
-        self, accepted: str, rejected: str, rows: DataFrame, reason: str, check: Callable[[DataFrame, DataFrame], None]
+        self,
+        name: str,
+        accepted: str,
+        rejected: str,
+        rows: DataFrame,
+        reason: str,
+        check: Callable[[DataFrame, DataFrame], None],
     ) -> None:
-        """Replace two tables in one pass: rows with a ``reason`` are rejected, the others accepted without it."""
+        """Replace two tables in one pass: rows with a ``reason`` are rejected, the others accepted without it.
+
+        The files belong to a third table, ``name``, so that the folder of neither holds rows of the other.
+        """
+        numbers = {table: self._commit_count(table) + 1 for table in (rejected, accepted, name)}
         outcome = F.when(F.col(reason).isNull(), "accepted").otherwise("rejected")
-        folder = self._write(accepted, rows.withColumn("outcome", outcome).write.partitionBy("outcome"))
-        commits = {}
-        for name, side, shape in ((rejected, "rejected", rows), (accepted, "accepted", rows.drop(reason))):
+        folder = self._write(name, numbers[name], rows.withColumn("outcome", outcome).write.partitionBy("outcome"))
+        commits = {name: _Commit([folder], rows.schema.jsonValue())}
+        for table, side, shape in ((rejected, "rejected", rows), (accepted, "accepted", rows.drop(reason))):
             part = f"{folder}/outcome={side}"
-            commits[name] = _Commit([part] if self.folder.exists(part) else [], shape.schema.jsonValue())
-        check(*(self._scan(name, commits[name]) for name in (accepted, rejected)))
-        for name, commit in commits.items():
-            self._commit(name, commit)
+            commits[table] = _Commit([part] if self.folder.exists(part) else [], shape.schema.jsonValue())
+        check(*(self._scan(table, commits[table]) for table in (accepted, rejected)))
+        for table, number in numbers.items():
+            self._commit(table, number, commits[table])
 
     def append(
         self,
@@ -127,27 +146,43 @@ class TableStore:
         rows: DataFrame,
         notes: Notes | None = None,
         partition_by: Sequence[str] = (),
-        rows_per_file: int | None = None,
+        check: Check | None = None,
     ) -> None:
-        """Add ``rows``, creating the table if need be."""
-        writer = rows.write.partitionBy(*partition_by)
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        kept = self._latest(name).folders if self.exists(name) else []
-        folders = [*kept, self._write(name, writer)]
-        self._commit(name, _Commit(folders, rows.schema.jsonValue(), partition_by, notes or {}))
+        """Add ``rows``, creating the table if need be. The check sees the whole table as it would then be."""
+        number = self._commit_count(name) + 1
+        kept = self._numbered(name, number - 1).folders if number > 1 else []
+        folders = [*kept, self._write(name, number, rows.write.partitionBy(*partition_by))]
+        commit = _Commit(folders, rows.schema.jsonValue(), partition_by, notes or {})
+        if check:
+            check(self._scan(name, commit))
+        self._commit(name, number, commit)
 
     def append_absent(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Like :meth:`append`, but only for the rows whose key the table still lacks."""
-        self.append(name, absent_from(rows, self.read(name), key) if self.exists(name) else rows)
+        """Like :meth:`append`, but only for the rows whose key the table still lacks. Its notes stay."""
+        self.append(name, absent_from(rows, self.read(name), key) if self.exists(name) else rows, self.notes(name))
+
+    def undo_appends(self, name: str) -> None:
+        """Take the table back to the rows that it was last replaced with."""
+        number = self._commit_count(name)
+        commit = self._numbered(name, number)
+        if len(commit.folders) > 1:
+            self._commit(name, number + 1, replace(commit, folders=commit.folders[:1]))
 
-    def _write(self, name: str, writer: DataFrameWriter) -> str:
-        folder = f"{name}/commit={self._commit_count(name) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    def annotate(self, name: str, notes: Notes) -> None:
+        """Give the table other notes, and leave its rows as they are."""
+        number = self._commit_count(name)
+        self._commit(name, number + 1, replace(self._numbered(name, number), notes=notes))
+
+    def _write(self, name: str, number: int, writer: DataFrameWriter) -> str:
+        folder = f"{name}/commit={number:06d}-{uuid.uuid4().hex[:8]}"
         writer.parquet(self.folder.path(folder))
         return folder
 
-    def _commit(self, name: str, commit: _Commit) -> None:
-        self.folder.create_text(_commit_file(name, self._commit_count(name) + 1), json.dumps(asdict(commit)))
+    def _commit(self, name: str, number: int, commit: _Commit) -> None:
+        try:
+            self.folder.create_text(_commit_file(name, number), json.dumps(asdict(commit)))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"another job has written {self.folder.path(name)} meanwhile") from error
         logger.info("stored %s", self.folder.path(name))
 
     def _scan(self, name: str, commit: _Commit) -> DataFrame:
@@ -159,7 +194,9 @@ class TableStore:
         return reader.option("basePath", self.folder.path(name)).parquet(*paths).select(*map(quoted, schema.names))
 
     def _latest(self, name: str) -> _Commit:
-        number = self._commit_count(name)
+        return self._numbered(name, self._commit_count(name))
+
+    def _numbered(self, name: str, number: int) -> _Commit:
         if number == 0:
             raise MissingInputError(f"table {name} has not been stored in {self.folder.uri}")
         return _Commit(**json.loads(self.folder.read_text(_commit_file(name, number))))

@@ -55,8 +55,10 @@ def stream_timestamp_profile(spark: SparkSession, data_dir: str, **options: Unpa
     The counts live in the stream's saved state, and each batch replaces the stored profile with them.
     """
     runner = StreamRunner(spark, data_dir, "streams/application_timestamp_profile", **options)
-    timestamps = timestamp_columns(runner.inputs.read(APPLICATIONS.input_name))
-    profile = profile_timestamps(runner.read(APPLICATIONS.input_name, timestamps))
+    applications = runner.inputs.read(APPLICATIONS.input_name)
+    if not runner.store.exists(runner.name):
+        runner.store.replace(runner.name, profile_timestamps(applications.limit(0)))
+    profile = profile_timestamps(runner.read(APPLICATIONS.input_name, timestamp_columns(applications)))
     runner.for_each_batch(profile, "complete", lambda rows, _: runner.store.replace(runner.name, rows))
     return runner.store.read(runner.name)
 

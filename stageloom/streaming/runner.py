@@ -9,6 +9,9 @@ from typing import TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from stageloom.errors import CheckFailedError
+from stageloom.operators.differences import compare_rows
+from stageloom.operators.frames import literal_frame
 from stageloom.sources.inputs import Inputs
 from stageloom.sources.store import TableStore
 
@@ -56,15 +59,15 @@ class StreamRunner:
     def read(self, input_name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Columns of a raw table as a stream under its declared schema.
 
-        A folder is followed in place. A table that is a single file is replayed from a copy in smaller
-        files, because a batch cannot be less than a file.
+        A folder is followed in place, and may be empty at first. A table that is a single file is replayed from a
+        copy in smaller files, because a batch cannot be less than a file; each start brings that copy up to date.
         """
         table = self.inputs.read(input_name).select(*columns)
-        folder = self.inputs.path(input_name)
         if self.inputs.is_single_file(input_name):
-            folder = self._replay_folder(input_name, table)
-        present = self._spark.read.schema(table.schema).parquet(folder).inputFiles()
-        share = min(math.ceil(len(present) / _BACKLOG_BATCHES), _MOST_FILES_PER_BATCH)
+            folder, file_count = self._replay(input_name, table)
+        else:
+            folder, file_count = self.inputs.path(input_name), self.inputs.signature(input_name).file_count
+        share = min(math.ceil(file_count / _BACKLOG_BATCHES), _MOST_FILES_PER_BATCH) or _MOST_FILES_PER_BATCH
         reader = self._spark.readStream.schema(table.schema)
         return reader.option("maxFilesPerTrigger", self._files_per_batch or share).parquet(folder)
 
@@ -75,18 +78,36 @@ class StreamRunner:
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def for_each_batch(self, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], object]) -> None:
-        """Pass each batch and its number to ``write``, which may see the last one again after a restart."""
+        """Pass each batch and its number to ``write``, which may see the last one again after a restart.
+
+        If no file has ever arrived, ``write`` gets an empty batch, from which to create the output table.
+        """
         self._run(rows.writeStream.outputMode(mode).foreachBatch(write))
+        if not self.store.exists(self.name):
+            write(literal_frame(self._spark, [], rows.schema.toDDL()), -1)
 
-    def _replay_folder(self, input_name: str, table: DataFrame) -> str:
-        """Copy the table once, into enough files to keep the cluster busy in every batch."""
+    def _replay(self, input_name: str, table: DataFrame) -> tuple[str, int]:
+        """Copy the rows that the replay folder lacks, and return it with the number of new files.
+
+        The folder itself is the record of what was copied, so a copy that stopped halfway is completed.
+        """
         replay = f"replay/{self.name}/{input_name}"
-        if not self.store.exists(replay):
-            batch_rows = math.ceil(table.count() / _BACKLOG_BATCHES)
-            files = min(batch_rows // _LEAST_ROWS_PER_FILE + 1, self._spark.sparkContext.defaultParallelism)
-            self.store.append(replay, table, rows_per_file=math.ceil(batch_rows / files))
-        (folder,) = self.store.locations(replay)
-        return folder
+        folder = self.store.folder.path(replay)
+        if self.store.folder.exists(replay):
+            missing, row_count, withdrawn = compare_rows(table, self._spark.read.schema(table.schema).parquet(folder))
+            if withdrawn:
+                raise CheckFailedError(
+                    f"{withdrawn} rows of {input_name} were changed or removed after they had been streamed; "
+                    "start again in a new output folder"
+                )
+        else:
+            missing, row_count = table, table.count()
+        if not row_count:
+            return folder, 0
+        batch_rows = math.ceil(row_count / _BACKLOG_BATCHES)
+        files = min(batch_rows // _LEAST_ROWS_PER_FILE + 1, self._spark.sparkContext.defaultParallelism)
+        missing.write.mode("append").option("maxRecordsPerFile", math.ceil(batch_rows / files)).parquet(folder)
+        return folder, files * _BACKLOG_BATCHES
 
     def _run(self, writer: DataStreamWriter) -> None:
         progress = self.store.folder.path(f"progress/{self.name}")

@@ -18,6 +18,7 @@ from tests.support import Dataset
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving time, on which no result may depend."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -35,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dataset:
     """A generated database of realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", tmp_path_factory.mktemp("out"))
 
 

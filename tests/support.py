@@ -58,6 +58,11 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
     return Counter(zip(*columns, strict=True))
 
 
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """All rows as tuples in ascending order, null coming first."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
 def tuples(rows: DataFrame, *columns: str) -> set[tuple]:
     """The distinct values of some columns."""
     return {tuple(row) for row in rows.select(*columns).collect()}

@@ -31,12 +31,16 @@ def test_a_renamed_view_passes_its_key_name_down(awkward):
         ("ORDERS", "ORDER_ID", "ORDERS_ID", "follows_table"),
         ("INVOICE", "ORDER_ID", "ORDERS_ID", "follows_parent"),
         ("REFUND", "ORDER_ID", "ORDERS_ID", "follows_parent"),
-        ("PARCEL", "ORDER_CODE", "ORDER_ID", "follows_parent"),
         ("ORDERS", "OWNER_ID", "OWNER_USER_ID", "follows_parent"),
         ("ORDERS", "CREATED_DATE", "CREATED_ON_DATE", "clash"),
     }
 
 
+def test_a_link_to_another_unique_index_keeps_its_name(awkward):
+    link = awkward.run("resolve_name_clashes").where("table_name = 'PARCEL' AND column_name = 'ORDER_CODE'")
+    assert tuples(link, "resolved_column_name", "parent_table") == {("ORDER_CODE", None)}
+
+
 def test_scripts_under_resolved_names_each_have_their_own_file(awkward):
     scripts = mapping(awkward.run("resolved_view_scripts"), "file_path", "ddl_script")
     assert len(scripts) == awkward.run("table_map").count()

@@ -10,7 +10,7 @@ import pytest
 from stageloom.conventions import Conventions
 from stageloom.errors import CheckFailedError, MissingInputError
 from stageloom.operators.staging import PlainTable
-from stageloom.plans import build
+from stageloom.plans import build, staged_tables
 from stageloom.plans.layouts import REPLICATED_TABLES
 from stageloom.sources.inputs import Inputs
 from tests.datasets import MIDNIGHT, Database, core_database, write_awkward, write_table
@@ -66,7 +66,7 @@ def test_the_metadata_gives_the_pinned_layouts(sample):
 
 
 def test_staging_refuses_lost_rows_and_resumes_with_the_unfinished_tables(awkward):
-    with mock.patch.object(build, "stage", lambda raw, layout: raw.limit(1)), pytest.raises(CheckFailedError):
+    with mock.patch.object(staged_tables, "stage", lambda raw, layout: raw.limit(1)), pytest.raises(CheckFailedError):
         awkward.run("stage_all_tables")
     with stopped_before_commit("LIVEDB_DBO/stg_job"):
         awkward.run("stage_all_tables")
@@ -84,7 +84,7 @@ def test_tables_that_cannot_be_staged_are_skipped_with_the_reason(spark, tmp_pat
     dataset = Dataset(spark, db.write(tmp_path / "in"), tmp_path / "out")
     staged = tuples(dataset.run("stage_all_tables"), "staged_table")
     assert staged == {("stg_job_application",), ("stg_application_event",)}
-    assert mapping(dataset.store.read(build.SKIPPED_TABLES), "table_name", "reason") == {
+    assert mapping(dataset.store.read(staged_tables.SKIPPED_TABLES), "table_name", "reason") == {
         "USERS": "raw rows lack columns: nickname",
         "JOBS": "staged names clash: starts_date",
     }

@@ -1,12 +1,15 @@
 """Reconciling the two catalogs, and reading the index export."""
 
 from dataclasses import replace
+from unittest import mock
 
 from stageloom.conventions import DEFAULTS
-from stageloom.plans.catalog import MERGED_COLUMN_MAP
-from stageloom.plans.keys import INDEX_QUARANTINE, INDEXES
+from stageloom.operators import reconcile
+from stageloom.plans.catalog import COLUMN_MAP
+from stageloom.plans.keys import INDEX_QUARANTINE
 from stageloom.sources.index_export import INDEX_FIELDS, index_line, parse_index_lines
-from tests.support import bag, mapping, stopped_before_commit, tuples
+from tests.datasets import core_database
+from tests.support import Dataset, bag, mapping, stopped_before_commit, tuples
 
 
 def test_tables_pair_across_spellings(awkward):
@@ -55,9 +58,9 @@ def test_conventions_choose_rules_schemas_and_exclusions(awkward, tmp_path):
 
 def test_incremental_merge_survives_a_stop_and_ends_as_a_full_build(awkward, tmp_path):
     dataset = awkward.writing_to(tmp_path)
-    with stopped_before_commit(MERGED_COLUMN_MAP, after=1):
+    with stopped_before_commit(COLUMN_MAP, after=1):
         dataset.run("metadata_incremental_merge")
-    assert ("PRICE_LIST",) in tuples(dataset.store.read(MERGED_COLUMN_MAP), "table_name")
+    assert ("PRICE_LIST",) in tuples(dataset.store.read(COLUMN_MAP), "table_name")
 
     changes = dataset.run("metadata_incremental_merge").where("action <> 'kept'")
     assert tuples(changes, "table_name", "action", "columns_before", "columns_after") == {
@@ -66,7 +69,21 @@ def test_incremental_merge_survives_a_stop_and_ends_as_a_full_build(awkward, tmp
     }
     assert tuples(dataset.run("metadata_incremental_merge"), "action") == {("kept",)}
     full = awkward.run("column_map")
-    assert bag(dataset.store.read(MERGED_COLUMN_MAP).select(full.columns)) == bag(full)
+    assert bag(dataset.store.read(COLUMN_MAP).select(full.columns)) == bag(full)
+
+
+def test_a_merge_matches_only_changed_tables_and_later_jobs_use_its_map(spark, tmp_path):
+    db = core_database()
+    dataset = Dataset(spark, db.write(tmp_path / "in"), tmp_path / "out")
+    dataset.run("metadata_incremental_merge")
+    db.source_table("dbo.Jobs", ["Rank"])
+    db.add("wh_columns", table_schema="LIVEDB_DBO", table_name="JOBS", column_name="RANK", data_type="NUMBER")
+    db.write(dataset.data_dir)
+    with mock.patch.object(reconcile, "match_columns", wraps=reconcile.match_columns) as match_columns:
+        dataset.run("metadata_incremental_merge")
+        assert dataset.run("column_plan").where("column_name = 'RANK'").count() == 1
+    (call,) = match_columns.call_args_list
+    assert tuples(call.args[0], "table_name") == {("JOBS",)}
 
 
 def test_index_lines_follow_a_strict_grammar(spark):
@@ -101,4 +118,4 @@ def test_bad_index_lines_are_quarantined_with_their_text(awkward):
     lines = awkward.run("index_csv_ingest")
     quarantined = tuples(awkward.store.read(INDEX_QUARANTINE), "file_name", "line", "status")
     assert quarantined == {("export.csv", "(21 rows affected)", "malformed")}
-    assert awkward.store.read(INDEXES).count() == lines.count() - 1
+    assert awkward.store.read("metadata/indexes").count() == lines.count() - 1

@@ -1,8 +1,9 @@
 """Resolving primary and foreign keys."""
 
-from stageloom.plans.keys import FOREIGN_KEY_ENTRIES, LINKS, PRIMARY_KEY_ENTRIES, TWO_KEY_TESTS, merge_two_key_links
+from stageloom.plans.keys import LINKS, TWO_KEY_TESTS, merge_two_key_links
 from stageloom.plans.metadata import StagingMetadata
-from tests.support import bag, mapping, stopped_before_commit, tuples
+from tests.datasets import core_database
+from tests.support import Dataset, bag, mapping, stopped_before_commit, tuples
 
 
 def test_keys_are_named_after_their_table_where_their_own_name_says_nothing(awkward):
@@ -34,7 +35,7 @@ def test_surrogate_entries_are_appended_once_without_source_names(awkward):
     awkward.run("surrogate_key_rows")
     surrogates = awkward.run("surrogate_key_rows")
     assert mapping(surrogates, "table_name", "numeric_parts") == {"JOB_APPLICATIONS": True, "WORDING": False}
-    entries = awkward.store.read(PRIMARY_KEY_ENTRIES).where("table_name = 'WORDING'")
+    entries = awkward.store.read("metadata/primary_keys").where("table_name = 'WORDING'")
     assert mapping(entries, "ordinal_position", "ms_column_name") == {0: None, 1: "TextId", 2: "Language"}
 
 
@@ -52,11 +53,33 @@ def test_collapsed_links_are_appended_once(awkward):
         "FK_Application--NEW": True,
         "FK_Swapped--NEW": False,
     }
-    assert awkward.store.read(FOREIGN_KEY_ENTRIES).where("ordinal_position = 0").count() == 2
+    assert awkward.store.read("metadata/foreign_keys").where("ordinal_position = 0").count() == 2
     reviewed = mapping(awkward.run("collapsed_link_review"), "constraint_name", "part_names")
     assert reviewed == {"FK_Application": "same", "FK_Swapped": "swapped"}
 
 
+def test_appended_key_rows_change_no_result_and_do_not_outlive_their_key(spark, tmp_path):
+    db = core_database()
+    dataset = Dataset(spark, db.write(tmp_path / "in"), tmp_path / "out")
+
+    def stored_rows(*jobs):
+        for job in jobs:
+            dataset.run(job)
+        return [dataset.store.read(f"metadata/{kind}_keys").count() for kind in ("primary", "foreign")]
+
+    built = bag(dataset.run("staging_metadata_build"))
+    assert stored_rows("surrogate_key_rows", "collapsed_foreign_keys") == [6 + 1, 8 + 1]
+    assert dataset.run("key_totals").first().fk_rows == 8
+    assert stored_rows() == [6 + 1, 8 + 1]
+    assert bag(dataset.run("staging_metadata_build")) == built
+    assert stored_rows() == [6, 8]
+
+    stored_rows("surrogate_key_rows", "collapsed_foreign_keys")
+    db.rows["src_key_columns"] = [row for row in db.rows["src_key_columns"] if row["ordinal_position"] == 1]
+    db.write(dataset.data_dir)
+    assert stored_rows("surrogate_key_rows", "collapsed_foreign_keys") == [5, 7]
+
+
 def test_two_key_merge_loses_no_link_when_stopped_and_can_be_repeated(awkward):
     with stopped_before_commit(LINKS, after=1):
         awkward.run("two_key_link_merge")

@@ -17,6 +17,7 @@ def test_upsert_resumes_and_never_lets_a_late_version_win(awkward):
     # User 1's newest version has no email. User 2's rows tie on version and load, so the greater inviter wins.
     assert emails == {1: None, 2: "a", 3: None, 4: None, 5: None}
     merged = awkward.store.locations(loads.CURRENT_USERS)
+    assert [awkward.spark.read.parquet(batch).count() for batch in merged] == [4, 2]
     awkward.run("upsert_staged_users")
     assert awkward.store.locations(loads.CURRENT_USERS) == merged
     batches = mapping(awkward.store.read(f"{loads.CURRENT_USERS}_ledger"), "_dlt_load_id", "batch_number")
@@ -35,6 +36,8 @@ def test_published_and_quarantined_events_are_the_staged_events(awkward):
     }
     published, quarantined = map(awkward.store.read, (loads.PUBLISHED_EVENTS, loads.QUARANTINED_EVENTS))
     assert bag(published) + bag(quarantined.drop("reason")) == bag(awkward.run("stage_application_events"))
+    assert not any("/published/" in path for path in quarantined.inputFiles())
+    assert len(awkward.store.unused_locations(loads.VALIDATED_EVENTS)) == 1
 
 
 def test_incremental_staging_doubles_nothing_wherever_it_stops(awkward):

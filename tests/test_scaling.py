@@ -1,8 +1,11 @@
 """The shapes of plans, and the code paths that only large or skewed tables take."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from stageloom.operators import versions
 from stageloom.operators.ordering import with_running_totals
 from stageloom.operators.reconcile import with_likely_renames
 from stageloom.operators.skew import find_hot_keys, salted_join
@@ -27,6 +30,20 @@ def test_filters_and_pruning_reach_the_files_through_a_staged_view(sample, capsy
     assert "ReadSchema: struct<id:bigint,title:string>" in plan
 
 
+@pytest.mark.parametrize("job", ["events_with_parents", "job_version_history"])
+def test_the_pass_over_all_versions_reads_no_long_text(sample, capsys, job):
+    with mock.patch.object(versions, "materialize", wraps=versions.materialize) as materialize:
+        sample.run(job)
+    written = (call.args[0] for call in materialize.call_args_list)
+    main_passes = [plan_of(rows, capsys) for rows in written if "is_tied" in rows.columns]
+    assert main_passes
+    assert not any(text in plan for plan in main_passes for text in ("detail", "cover_note", "description"))
+
+
+def test_the_screen_scans_each_table_once(sample, capsys):
+    assert plan_of(sample.run("sampled_date_only_screen"), capsys).count("ReadSchema") == 4
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_salted_join_spreads_hot_and_null_keys_and_keeps_the_result(spark):
     many = spark.range(180_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key")

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from stageloom.errors import CheckFailedError, MissingInputError, StagingError
+from stageloom.errors import CheckFailedError, ConcurrentWriteError, MissingInputError, StagingError
 from stageloom.runtime import materialize, scratch_folder
 from stageloom.sources.current_state import CurrentState
 from stageloom.sources.load_archive import LoadArchive
@@ -35,6 +35,13 @@ def test_a_failed_check_leaves_the_table_as_it_was(spark, store):
         store.read("numbers")
 
 
+def test_of_two_writers_the_later_fails_and_loses_nothing_of_the_other(spark, store):
+    store.append("numbers", spark.range(1))
+    with pytest.raises(ConcurrentWriteError):
+        store.append("numbers", spark.range(10), check=lambda _: store.append("numbers", spark.range(100)))
+    assert store.read("numbers").count() == 101
+
+
 def test_appending_absent_rows_takes_null_for_a_key(spark, store):
     store.append_absent("keys", spark.sql("VALUES (1), (NULL)"), ["col1"])
     store.append_absent("keys", spark.sql("VALUES (1), (2), (NULL)"), ["col1"])
@@ -63,7 +70,7 @@ def test_a_load_that_has_grown_is_merged_again(spark, store):
 def test_a_large_load_is_written_by_several_tasks(spark, store):
     rows = spark.range(1000).selectExpr("id", "'1' AS _dlt_load_id", "TIMESTAMP_NTZ '2025-01-01' AS _dlt_load_id_at")
     archive = LoadArchive(store, "archive", {}, rows_per_file=100)
-    assert archive.append_new_loads(rows) == 1
+    assert archive.append_new_loads(rows) == 1000
     assert archive.rows().count() == 1000
     assert len(archive.rows().inputFiles()) > 3
 
@@ -73,7 +80,7 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_never_falls_back_to_a_local_folder(spark):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, _jsc=spark._jsc)
     with pytest.raises(StagingError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc))
