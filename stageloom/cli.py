@@ -7,8 +7,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -45,11 +46,16 @@ _PARAMETERS = {
 
 
 def available_jobs() -> dict[str, Job]:
-    """All public functions of the job modules that take a session and an input folder, by name."""
+    """The batch and streaming jobs of the staging layer, by name."""
     names = (module.name for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    return jobs_of([*map(importlib.import_module, names), streaming_jobs])
+
+
+def jobs_of(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """All public functions of some modules that take a session and an input folder, by name."""
     return {
         name: function
-        for module in (*map(importlib.import_module, names), streaming_jobs)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
@@ -62,12 +68,12 @@ def job_parameters(job: Job) -> set[str]:
     return {*hints, *(name for declared in options for name in declared.__annotations__)}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job, show the start of its result, and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        options = vars(_parser().parse_args(arguments))
+        options = vars(_parser(jobs or available_jobs()).parse_args(arguments))
         job, shown_rows, result_dir = options.pop("job"), options.pop("show"), options.pop("result_dir")
         result = job(build_session(), **options)
         if result_dir:
@@ -80,10 +86,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stageloom", description="Run a staging job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(available_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
