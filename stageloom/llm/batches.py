@@ -41,16 +41,6 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
-def whole_text() -> Column:
-    """The ``text`` of a document, in which null counts as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
-
-
-def document_key() -> Column:
-    """What tells documents apart even where ``doc_id`` is null or repeated. It sorts by id, nulls last."""
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
-
-
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stageloom.llm.batches import chunks, document_key, owners_of, whole_text
+from stageloom.llm.batches import chunks, owners_of
+from stageloom.llm.documents import document_key, whole_text
 from stageloom.llm.words import Words, scramble
 from stageloom.runtime import materialize
 

@@ -41,6 +41,13 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def read_documents(inputs: Inputs) -> DataFrame:
+    """All documents. A single file is dealt out to all cores, as it may be one row group that only one task reads."""
+    docs = inputs.read("documents")
+    cores = inputs.spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if inputs.is_single_file("documents") else docs
+
+
 def is_held_out(folds: int) -> Column:
     """Whether a document is in the fold that models do not learn from. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
@@ -48,7 +55,7 @@ def is_held_out(folds: int) -> Column:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licenses that each document declares, so that those that forbid training can be left out."""
-    return scan_licenses(Inputs(spark, data_dir).read("documents"))
+    return scan_licenses(read_documents(Inputs(spark, data_dir)))
 
 
 def url_verdicts(
@@ -61,7 +68,7 @@ def url_verdicts(
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how typical each document is of the corpus, by an n-gram model that four fifths of it train."""
-    docs = Inputs(spark, data_dir).read("documents").select("doc_id", "text", is_held_out(5).alias("held_out"))
+    docs = read_documents(Inputs(spark, data_dir)).select("doc_id", "text", is_held_out(5).alias("held_out"))
     model = fit_language_model(docs.where("NOT held_out"))
     return with_model_scores(docs, model).selectExpr(
         "doc_id", "held_out", "n_tokens", "n_known", f"{model.train_tokens}L AS train_tokens", "base_score", "score"
@@ -70,13 +77,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash and the smallest id in its group of copies and near copies."""
-    return near_duplicate_groups(Inputs(spark, data_dir).read("documents"))
+    return near_duplicate_groups(read_documents(Inputs(spark, data_dir)))
 
 
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document with SentencePiece, and give digests by which two runs can be compared."""
     model = read_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return with_pieces(Inputs(spark, data_dir).read("documents"), model).selectExpr(
+    return with_pieces(read_documents(Inputs(spark, data_dir)), model).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
@@ -87,7 +94,7 @@ def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of each document. A third of the labels is held out, so that the scores can be judged."""
     inputs = Inputs(spark, data_dir)
-    docs = inputs.read("documents")
+    docs = read_documents(inputs)
     model = fit_quality_model(docs, inputs.read("labels").where(~is_held_out(3)))
     return with_quality(docs, model).select("doc_id", is_held_out(3).alias("held_out"), "score", "predicted")
 
@@ -95,4 +102,4 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it holds a passage of the benchmark, even one with some words replaced."""
     inputs = Inputs(spark, data_dir)
-    return contamination_report(inputs.read("documents"), inputs.read("benchmark"))
+    return contamination_report(read_documents(inputs), inputs.read("benchmark"))

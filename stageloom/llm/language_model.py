@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.llm.batches import chunks, map_chunks, offsets_of, whole_text, with_fields
+from stageloom.llm.batches import chunks, map_chunks, offsets_of, with_fields
+from stageloom.llm.documents import whole_text
 from stageloom.llm.frequency_filter import FrequencyFilter, block_of, build_block
 from stageloom.llm.words import Words, extend
 from stageloom.runtime import materialize

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.llm.batches import document_key, whole_text
+from stageloom.llm.documents import document_key, whole_text
 from stageloom.llm.license_templates import STANDARD_NOTICES
 from stageloom.operators.frames import literal_frame
 from stageloom.runtime import materialize

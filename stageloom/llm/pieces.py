@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.llm.batches import map_chunks, offsets_of, whole_text, with_fields
+from stageloom.llm.batches import map_chunks, offsets_of, with_fields
+from stageloom.llm.documents import whole_text
 from stageloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
 
 _REMEMBERED = 400_000

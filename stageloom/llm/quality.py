@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.llm.batches import chunks, map_chunks, owners_of, whole_text
+from stageloom.llm.batches import chunks, map_chunks, owners_of
+from stageloom.llm.documents import whole_text
 from stageloom.llm.words import Words, extend, hash_strings, scramble
 from stageloom.runtime import materialize
 

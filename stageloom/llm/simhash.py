@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stageloom.llm.batches import document_key, map_chunks
+from stageloom.llm.batches import map_chunks
+from stageloom.llm.documents import document_key
 from stageloom.llm.vantage_tree import hamming_links
 from stageloom.operators.graph import connected_components
 from stageloom.operators.skew import join_summary

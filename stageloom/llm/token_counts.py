@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from stageloom.llm.batches import map_chunks, whole_text, with_fields
+from stageloom.llm.batches import map_chunks, with_fields
 from stageloom.llm.count_tree import CountTree, PreTokenCounts
+from stageloom.llm.documents import whole_text
 
 _EDITS = "array<struct<start: bigint, end: bigint, replacement: string>>"
 _COUNTED = "n_tokens bigint, count_tree struct<chars: array<int>, tokens: array<int>, text_hash: bigint>"
