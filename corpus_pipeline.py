@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageloom.llm.batches import whole_text
 from stageloom.llm.decontamination import drop_contaminated
-from stageloom.llm.jobs import PIECE_MODEL, is_held_out, tokenizer_file
+from stageloom.llm.documents import whole_text
+from stageloom.llm.jobs import PIECE_MODEL, is_held_out, read_documents, tokenizer_file
 from stageloom.llm.piece_model import read_piece_model
 from stageloom.llm.pieces import with_pieces
 from stageloom.llm.quality import drop_low_quality, fit_quality_model
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, storing the result of each as ``corpus/<stage>`` for the next to read."""
-    store, docs = TableStore(spark, out_dir), Inputs(spark, sf_dir).read("documents")
+    store, docs = TableStore(spark, out_dir), read_documents(Inputs(spark, sf_dir))
     for name, stage in STAGES:
         docs = store.replace(f"corpus/{name}", stage(spark, docs, sf_dir))
     return docs
