@@ -39,7 +39,10 @@ def check_without_rows(dataset, job):
 
 
 @pytest.mark.parametrize("job", sorted(JOBS))
-def test_job(spark, sample, tangled, empty, job):
+def test_job(spark, sample, tangled, empty, tmp_path, job):
+    if job == "metadata_incremental_merge":
+        # Its SQL describes a first merge, whereas in the shared folders other jobs have stored the whole map already.
+        sample, tangled = sample.writing_to(tmp_path / "sample"), tangled.writing_to(tmp_path / "tangled")
     checks = {}
     if job in statement_names():
         checks = dict.fromkeys([sample] if job in PLAIN_TABLE_JOBS else [sample, tangled], check_against_sql)
