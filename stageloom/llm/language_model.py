@@ -30,6 +30,8 @@ ORDER = 2
 PRIOR_WEIGHT = 300.0
 MAX_BROADCAST_BYTES = 256 << 20
 
+_BLOCK = """block bigint, cells binary, tokens binary, token_counts binary,
+    cell_count bigint, distinct_tokens bigint, token_total bigint"""
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _END = np.uint64(0x9E3779B97F4A7C15)
 _NO_GRAM = 0
@@ -69,9 +71,8 @@ def fit_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
             yield _tallies(grams[:, 1:], False, block_count)
 
     tallies = texts.mapInArrow(count_grams, "block bigint, is_single boolean, keys binary, counts binary")
-    built = "block bigint, cells binary, tokens binary, token_counts binary, token_total bigint"
-    blocks = materialize(tallies.groupBy("block").applyInArrow(_build, built))
-    sums = ("length(cells) + length(tokens) + length(token_counts)", "token_total", "length(tokens) DIV 8")
+    blocks = materialize(tallies.groupBy("block").applyInArrow(_build, _BLOCK))
+    sums = ("8 * cell_count + 16 * distinct_tokens", "token_total", "distinct_tokens")
     byte_count, train_tokens, distinct_tokens = blocks.selectExpr(*(f"coalesce(sum({x}), 0)" for x in sums)).first()
     return LanguageModel(blocks, block_count, byte_count, order, train_tokens, distinct_tokens)
 
@@ -97,12 +98,7 @@ def with_model_scores(
 
 
 def _score_by_broadcast(docs: DataFrame, model: LanguageModel, smoothing: _Smoothing) -> DataFrame:
-    stored = model.blocks.toArrow().sort_by("block")
-    cells = [_EMPTY_BLOCK] * model.block_count
-    for number, block in enumerate(stored["block"].to_pylist()):
-        cells[block] = _unpacked(stored["cells"][number : number + 1])
-    arrays = (*FrequencyFilter.of(cells), _unpacked(stored["tokens"]), _unpacked(stored["token_counts"]))
-    shared = docs.sparkSession.sparkContext.broadcast(arrays)
+    shared = docs.sparkSession.sparkContext.broadcast(_as_arrays(model))
 
     def score(texts: pa.Array) -> pa.Array:
         *filter_arrays, tokens, token_counts = shared.value
@@ -116,6 +112,20 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel, smoothing: _Smoot
     return with_fields(docs, map_chunks(score, _SCORES, whole_text()))
 
 
+def _as_arrays(model: LanguageModel) -> tuple[np.ndarray, ...]:
+    """The filter's cells and offsets, the tokens and their counts. Blocks are streamed in, so only one copy is held."""
+    cell_counts, token_counts = np.ones(model.block_count, np.int64), np.zeros(model.block_count, np.int64)
+    for block, *sizes in model.blocks.select("block", "cell_count", "distinct_tokens").collect():
+        cell_counts[block], token_counts[block] = sizes
+    starts = {"cells": offsets_of(cell_counts), **dict.fromkeys(["tokens", "token_counts"], offsets_of(token_counts))}
+    arrays = {name: np.zeros(offsets[-1], np.uint64) for name, offsets in starts.items()}
+    for row in model.blocks.toLocalIterator(prefetchPartitions=True):
+        for name, array in arrays.items():
+            part = np.frombuffer(row[name], np.uint64)
+            array[starts[name][row.block] :][: len(part)] = part
+    return arrays["cells"], starts["cells"], arrays["tokens"], arrays["token_counts"]
+
+
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel, smoothing: _Smoothing) -> DataFrame:
     """Look up the distinct n-grams of the corpus block by block, and hand each distinct text the answers to its own."""
     block_count = model.block_count
@@ -221,12 +231,15 @@ def _tallies(grams: np.ndarray, is_single: bool, block_count: int) -> pa.RecordB
 
 def _build(tallies: pa.Table) -> pa.Table:
     tokens, token_counts = _summed(tallies.filter(tallies["is_single"]))
+    cells = build_block(*_summed(tallies))
     return pa.table(
         {
             "block": tallies["block"][:1],
-            "cells": [build_block(*_summed(tallies)).tobytes()],
+            "cells": [cells.tobytes()],
             "tokens": [tokens.tobytes()],
             "token_counts": [token_counts.tobytes()],
+            "cell_count": [len(cells)],
+            "distinct_tokens": [len(tokens)],
             "token_total": [int(token_counts.sum())],
         }
     )
