@@ -11,7 +11,6 @@ The filter is made of blocks that are built independently, each sized for its ow
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +18,9 @@ import numpy as np
 from stageloom.llm.batches import offsets_of
 from stageloom.llm.words import scramble
 
+LEVEL_COUNTS = np.array([0, *(0.75 * 2**level - 0.5 for level in range(1, 65))])
+"""For each level, the middle of the counts that it stands for."""
+
 # About one probe in a hundred is a false positive.
 _BITS_PER_ENTRY = 12
 _BITS_SET = 5
@@ -50,17 +52,18 @@ class FrequencyFilter(NamedTuple):
         """Join blocks. Given only one, it answers for the keys of that block."""
         return cls(np.concatenate(blocks), offsets_of([len(cells) for cells in blocks]))
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """For each key, the middle of the counts that its level stands for; 0 if it is absent."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, how many levels in a row hold it; 0 if it is absent."""
         blocks = block_of(keys, len(self.offsets) - 1)
         starts, sizes = self.offsets[blocks], np.diff(self.offsets).view(np.uint64)[blocks]
-        estimates, climbing = np.zeros(len(keys)), np.arange(len(keys))
-        for level in count(1):
+        levels, climbing = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+        for level in range(1, len(LEVEL_COUNTS)):
             places, bits = _entries(keys[climbing], level, sizes[climbing])
             climbing = climbing[self.cells[starts[climbing] + places] & bits == bits]
-            if not len(climbing) or level > 64:
-                return estimates
-            estimates[climbing] = 0.75 * 2**level - 0.5
+            if not len(climbing):
+                break
+            levels[climbing] = level
+        return levels
 
 
 def _entries(keys: np.ndarray, level: int, cell_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,8 +9,9 @@ Beside the filter, each block keeps the exact counts of its single tokens, for a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,10 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from stageloom.llm.batches import chunks, map_chunks, offsets_of, with_fields
 from stageloom.llm.documents import whole_text
-from stageloom.llm.frequency_filter import FrequencyFilter, block_of, build_block
+from stageloom.llm.frequency_filter import LEVEL_COUNTS, FrequencyFilter, block_of, build_block
 from stageloom.llm.words import Words, extend
 from stageloom.runtime import materialize
 
@@ -36,9 +38,12 @@ _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _END = np.uint64(0x9E3779B97F4A7C15)
 _NO_GRAM = 0
 _EMPTY_BLOCK = np.zeros(1, np.uint64)
-_TEXT_BYTES_PER_BLOCK = 8 << 20
+_TEXT_BYTES_PER_TASK = 8 << 20
+_ROW_BYTES = 100
 _GRAMS_AT_ONCE = 4_000_000
 
+_Lookup = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
@@ -62,7 +67,7 @@ def fit_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     """Count the n-grams of up to ``order`` tokens in the ``text`` of all rows. Null is empty, and repeats count."""
     texts = docs.select(whole_text().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block_count = docs.sparkSession.sparkContext.defaultParallelism + order * text_bytes // _TEXT_BYTES_PER_BLOCK
+    block_count = docs.sparkSession.sparkContext.defaultParallelism + order * text_bytes // _TEXT_BYTES_PER_TASK
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (_grams(batch["text"][rows], order)[0] for batch in batches for rows in chunks(batch["text"]))
@@ -101,13 +106,9 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel, smoothing: _Smoot
     shared = docs.sparkSession.sparkContext.broadcast(_as_arrays(model))
 
     def score(texts: pa.Array) -> pa.Array:
-        *filter_arrays, tokens, token_counts = shared.value
-        grams, offsets = _grams(texts, smoothing.order)
-        distinct = [pa.array(column).dictionary_encode() for column in grams.T]
-        asked = [(column.dictionary.to_numpy(), column.indices.to_numpy()) for column in distinct]
-        estimates = np.column_stack([FrequencyFilter(*filter_arrays).counts(keys)[codes] for keys, codes in asked])
-        keys, codes = asked[0]
-        return _scores(grams, offsets, estimates, _exact_counts(tokens, token_counts, keys)[codes], smoothing)
+        cells, offsets, tokens, token_counts = shared.value
+        levels_of = FrequencyFilter(cells, offsets).levels
+        return _scores(texts, levels_of, lambda keys: _values_at(tokens, token_counts, keys), smoothing)
 
     return with_fields(docs, map_chunks(score, _SCORES, whole_text()))
 
@@ -127,39 +128,47 @@ def _as_arrays(model: LanguageModel) -> tuple[np.ndarray, ...]:
 
 
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel, smoothing: _Smoothing) -> DataFrame:
-    """Look up the distinct n-grams of the corpus block by block, and hand each distinct text the answers to its own."""
-    block_count = model.block_count
+    """Send the distinct n-grams of each parcel of documents to their blocks, and score it when the answers are back.
+
+    Blocks are ranges of keys, so a parcel's answers in block order line up with its sorted keys and need not name them.
+    """
+    block_count, scores = model.block_count, StructField("scores", StructType.fromDDL(_SCORES))
 
-    def ask(texts: pa.Array) -> pa.Array:
-        grams, offsets = _grams(texts, smoothing.order)
-        keys = grams.ravel()
-        asked = pa.StructArray.from_arrays([block_of(keys, block_count), keys.view(np.int64)], ["block", "key"])
-        return pa.ListArray.from_arrays(offsets * smoothing.order, asked)
+    def texts_and_keys(parcel: pa.Table) -> tuple[list[pa.Array], np.ndarray]:
+        texts = pc.struct_field(parcel["document"], "text").fill_null("").combine_chunks()
+        parts = [texts[rows] for rows in chunks(texts)]
+        keys, _ = np.unique(np.concatenate([_grams(part, smoothing.order)[0] for part in parts]), return_counts=True)
+        return parts, keys
+
+    def ask(parcel: pa.Table) -> pa.Table:
+        _, keys = texts_and_keys(parcel)
+        blocks, sizes = np.unique(block_of(keys, block_count), return_counts=True)
+        senders = np.full(len(blocks), parcel["parcel"][0].as_py())
+        return pa.table({"parcel": senders, "block": blocks, "keys": _packed(keys, sizes)})
 
     def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
-        keys = asked["key"].to_numpy().view(np.uint64)
-        estimates = FrequencyFilter.of([_unpacked(block["cells"]) if len(block) else _EMPTY_BLOCK]).counts(keys)
-        exact = _exact_counts(_unpacked(block["tokens"]), _unpacked(block["token_counts"]), keys)
-        return pa.table({"key": asked["key"], "estimate": estimates, "exact": exact}).filter(estimates > 0)
-
-    def score(texts: pa.Array, answers: pa.Array) -> pa.Array:
-        grams, offsets = _grams(texts, smoothing.order)
-        known = answers.flatten()
-        places = pc.index_in(grams.ravel().view(np.int64), known.field("key"))
-        estimates, exact = (known.field(name).take(places).fill_null(0).to_numpy() for name in ("estimate", "exact"))
-        return _scores(grams, offsets, estimates.reshape(grams.shape), exact[:: smoothing.order], smoothing)
-
-    digest = F.unhex(F.md5(whole_text())).alias("digest")
-    texts = materialize(docs.select(digest, whole_text().alias("text")).dropDuplicates(["digest"]))
-    own_grams = map_chunks(ask, "array<struct<block: bigint, key: bigint>>", F.col("text"))
-    asked = texts.select("digest", F.inline(own_grams))
-    by_block = asked.select("block", "key").distinct().groupBy("block").cogroup(model.blocks.groupBy("block"))
-    answers = materialize(by_block.applyInArrow(answer, "key bigint, estimate double, exact double"))
-    own = asked.join(answers, "key").groupBy("digest").agg(F.collect_list(F.struct(answers.columns)).alias("answers"))
-    scores = map_chunks(score, _SCORES, F.col("text"), F.col("answers"))
-    scored = materialize(texts.join(own, "digest", "left").select("digest", scores.alias("scores")))
-    packed = docs.drop(*scored.select("scores.*").columns).select(digest, F.struct("*").alias("document"))
-    return packed.join(scored, "digest").select("document.*", "scores.*")
+        keys, sizes = _unpacked(asked["keys"]), pc.binary_length(asked["keys"]).to_numpy() // 8
+        levels = FrequencyFilter.of([_unpacked(block["cells"]) if len(block) else _EMPTY_BLOCK]).levels(keys)
+        exact = _values_at(_unpacked(block["tokens"]), _unpacked(block["token_counts"]), keys)
+        packs = {"levels": _packed(levels, sizes), "exact": _packed(exact, sizes)}
+        return pa.table({"parcel": asked["parcel"], "block": asked["block"], **packs})
+
+    def score(parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        (parts, keys), answers = texts_and_keys(parcel), answers.sort_by("block")
+        levels_of = partial(_values_at, keys, _unpacked(answers["levels"], np.uint8))
+        exact_of = partial(_values_at, keys, _unpacked(answers["exact"]))
+        scored = pa.concat_arrays([_scores(part, levels_of, exact_of, smoothing) for part in parts])
+        return parcel.append_column("scores", scored)
+
+    mean_bytes = docs.agg(F.avg(F.octet_length(whole_text()))).first()[0] or 0
+    number = f"monotonically_increasing_id() DIV {1 + int(_TEXT_BYTES_PER_TASK / (mean_bytes + _ROW_BYTES))} AS parcel"
+    stored = materialize(docs.drop(*scores.dataType.names).selectExpr(number, "struct(*) AS document"))
+    parcels = stored.groupBy("parcel")
+    questions = parcels.applyInArrow(ask, "parcel bigint, block bigint, keys binary").groupBy("block")
+    answered = "parcel bigint, block bigint, levels binary, exact binary"
+    answers = questions.cogroup(model.blocks.groupBy("block")).applyInArrow(answer, answered)
+    scored = parcels.cogroup(answers.groupBy("parcel")).applyInArrow(score, StructType([*stored.schema, scores]))
+    return scored.select("document.*", "scores.*")
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,15 +184,18 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(columns), offsets
 
 
-def _scores(
-    grams: np.ndarray, offsets: np.ndarray, estimates: np.ndarray, exact: np.ndarray, smoothing: _Smoothing
-) -> pa.Array:
-    counts = estimates[:, 0]
+def _scores(texts: pa.Array, levels_of: _Lookup, exact_of: _Lookup, smoothing: _Smoothing) -> pa.Array:
+    grams, offsets = _grams(texts, smoothing.order)
+    distinct = [pa.array(column).dictionary_encode() for column in grams.T]
+    asked = [(column.dictionary.to_numpy(), column.indices.to_numpy()) for column in distinct]
+    estimates = [LEVEL_COUNTS[levels_of(keys)][codes] for keys, codes in asked]
+    tokens, token_codes = asked[0]
+    exact, counts = exact_of(tokens)[token_codes], estimates[0]
     probabilities = np.minimum((counts + 0.5) / smoothing.mass, 1)
     for context_size in range(1, smoothing.order):
         # An n-gram is no more frequent than either of its parts, which cancels most false positives.
         context_counts = np.roll(counts, 1)
-        counts = np.minimum(estimates[:, context_size], np.minimum(counts, context_counts))
+        counts = np.minimum(estimates[context_size], np.minimum(counts, context_counts))
         refined = (counts + smoothing.prior_weight * probabilities) / (context_counts + smoothing.prior_weight)
         probabilities = np.where(grams[:, context_size] == _NO_GRAM, probabilities, refined)
     per_token = {
@@ -195,12 +207,13 @@ def _scores(
     return pa.StructArray.from_arrays([np.add.reduceat(x, offsets[:-1]) for x in per_token.values()], list(per_token))
 
 
-def _exact_counts(tokens: np.ndarray, token_counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    counts, in_order = np.zeros(len(keys)), np.argsort(keys)
-    if len(tokens):
-        places = np.minimum(tokens.searchsorted(keys[in_order]), len(tokens) - 1)
-        counts[in_order] = token_counts[places] * (tokens[places] == keys[in_order])
-    return counts
+def _values_at(sorted_keys: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The value of each key, or 0. Searching for them in order keeps the probes close together in memory."""
+    found, in_order = np.zeros(len(keys), values.dtype), np.argsort(keys)
+    if len(sorted_keys):
+        places = np.minimum(sorted_keys.searchsorted(keys[in_order]), len(sorted_keys) - 1)
+        found[in_order] = values[places] * (sorted_keys[places] == keys[in_order])
+    return found
 
 
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -218,13 +231,12 @@ def _tallies(grams: np.ndarray, is_single: bool, block_count: int) -> pa.RecordB
     """The distinct keys and their counts, packed into one row for each block."""
     keys, counts = np.unique(grams[grams != _NO_GRAM], return_counts=True)
     blocks, sizes = np.unique(block_of(keys, block_count), return_counts=True)
-    spans = [slice(*ends) for ends in pairwise(offsets_of(sizes))]
     return pa.record_batch(
         {
             "block": blocks,
             "is_single": np.full(len(blocks), is_single),
-            "keys": pa.array([keys[span].tobytes() for span in spans], pa.binary()),
-            "counts": pa.array([counts[span].astype(np.uint32).tobytes() for span in spans], pa.binary()),
+            "keys": _packed(keys, sizes),
+            "counts": _packed(counts.astype(np.uint32), sizes),
         }
     )
 
@@ -250,5 +262,9 @@ def _summed(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.bincount(codes, _unpacked(tallies["counts"], np.uint32)).astype(np.uint64)
 
 
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.array([values[start:end].tobytes() for start, end in pairwise(offsets_of(sizes))], pa.binary())
+
+
 def _unpacked(packs: pa.ChunkedArray, dtype: type = np.uint64) -> np.ndarray:
     return np.frombuffer(b"".join(pack.as_buffer() for pack in packs), dtype)

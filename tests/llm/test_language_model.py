@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stageloom.llm.frequency_filter import FrequencyFilter, block_of, build_block
+from stageloom.llm import language_model
+from stageloom.llm.frequency_filter import LEVEL_COUNTS, FrequencyFilter, block_of, build_block
 from stageloom.llm.language_model import PRIOR_WEIGHT, fit_language_model, with_model_scores
 from tests.llm.corpus import ODD_TEXTS, documents, frame, physical_plan, prose, text, with_clashes
 
@@ -58,23 +59,24 @@ def test_the_filter_never_reads_too_low_and_seldom_too_high():
     blocks = block_of(keys, 7)
     stored = FrequencyFilter.of([build_block(keys[blocks == block], counts[blocks == block]) for block in range(7)])
     quantised = np.array([0.75 * 2 ** int(count).bit_length() - 0.5 for count in counts])
-    assert (stored.counts(keys) >= quantised).all()
-    assert (stored.counts(keys) > quantised).mean() < 0.015
-    assert (stored.counts(absent) > 0).mean() < 0.015
+    assert (LEVEL_COUNTS[stored.levels(keys)] >= quantised).all()
+    assert (LEVEL_COUNTS[stored.levels(keys)] > quantised).mean() < 0.015
+    assert (stored.levels(absent) > 0).mean() < 0.015
     assert stored.cells.nbytes < 3 * len(keys)
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_of_odd_long_and_repeated_rows_with_and_without_a_broadcast(spark, order):
+def test_scores_of_odd_long_and_repeated_rows_with_and_without_a_broadcast(spark, monkeypatch, order):
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_TASK", 50_000)
     training = [*ODD_TEXTS[:9], "one", *(" ".join(phrased(seed)) for seed in range(100))]
     rows = [*enumerate([*ODD_TEXTS, " ".join(phrased(500)), text(0, 30_000)]), (4, "one"), (None, "no id")]
     model = fit_language_model(documents(spark, training), order)
     total, expected = plain_scores(training, order)
-    docs, columns = with_clashes(frame(spark, rows), "score", "digest"), ["n_tokens", "n_known", "base_score", "score"]
-    found = with_model_scores(docs, model).select("doc_id", "text", "digest", *columns)
+    docs, columns = with_clashes(frame(spark, rows), "score", "parcel"), ["n_tokens", "n_known", "base_score", "score"]
+    found = with_model_scores(docs, model).select("doc_id", "text", "parcel", *columns)
     assert model.train_tokens == total
     assert "Exchange" not in physical_plan(found)
-    assert found.collect() == [(*row, "own digest", *expected(row[1])) for row in rows]
+    assert found.collect() == [(*row, "own parcel", *expected(row[1])) for row in rows]
     shuffled = with_model_scores(docs, model, max_broadcast_bytes=0).select(found.columns)
     assert sorted(shuffled.collect(), key=str) == sorted(found.collect(), key=str)
 
