@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stageloom.functions.conversions import load_time
 from stageloom.operators.differences import compare_rows
 from stageloom.operators.new_loads import NewLoads
 from stageloom.operators.versions import LOAD_ID, LOAD_TIME, current_rows
@@ -38,7 +39,7 @@ class LoadArchive:
         dated = staged.withColumn("load_date", F.col(LOAD_TIME).cast("date"))
         missing, row_count = loads.select(dated).select(*dated.columns), loads.row_count
         if row_count and known is not None and not known.join(loads.sizes, LOAD_ID).isEmpty():
-            missing, row_count, _ = compare_rows(missing, loads.select(self.rows()))
+            missing, row_count, _ = compare_rows(missing, self._stored_rows(loads))
         if not row_count:
             self._record(dated.where("false"), run_number)
             return 0
@@ -70,11 +71,17 @@ class LoadArchive:
     def _last_run(self, table: str) -> int:
         return self.store.notes(table).get("run_number", 0)
 
+    def _stored_rows(self, loads: NewLoads) -> DataFrame:
+        """The rows of some loads, read only from the folders of their days."""
+        days = loads.sizes.agg(F.collect_set(load_time(F.col(LOAD_ID)).cast("date").cast("string"))).first()[0]
+        day = F.col("load_date").cast("string")
+        return loads.select(self.rows().where(day.isin(days) | day.isNull()))
+
     def _complete_ledger(self) -> None:
         run_number = self._last_run(self.name)
         if run_number > self._last_run(self._ledger_name):
             touched = NewLoads.among(self.store.read_last_write(self.name), None)
-            self._record(touched.select(self.rows()), run_number)
+            self._record(self._stored_rows(touched), run_number)
 
     def _record(self, written: DataFrame, run_number: int) -> None:
         entries = written.groupBy(LOAD_ID, "load_date").agg(

@@ -100,10 +100,10 @@ class StreamRunner:
                     f"{withdrawn} rows of {input_name} were changed or removed after they had been streamed; "
                     "start again in a new output folder"
                 )
+            if not row_count:
+                return folder, 0
         else:
             missing, row_count = table, table.count()
-        if not row_count:
-            return folder, 0
         batch_rows = math.ceil(row_count / _BACKLOG_BATCHES)
         files = min(batch_rows // _LEAST_ROWS_PER_FILE + 1, self._spark.sparkContext.defaultParallelism)
         missing.write.mode("append").option("maxRecordsPerFile", math.ceil(batch_rows / files)).parquet(folder)
