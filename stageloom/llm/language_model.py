@@ -29,7 +29,8 @@ from stageloom.llm.words import Words, extend
 from stageloom.runtime import materialize
 
 ORDER = 2
-PRIOR_WEIGHT = 300.0
+PRIOR_WEIGHT = 10.0
+CONTEXT_SHARE = 0.5
 MAX_BROADCAST_BYTES = 256 << 20
 
 _BLOCK = """block bigint, cells binary, tokens binary, token_counts binary,
@@ -61,6 +62,7 @@ class _Smoothing(NamedTuple):
     order: int
     mass: float
     prior_weight: float
+    context_share: float
 
 
 def fit_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
@@ -86,18 +88,21 @@ def with_model_scores(
     docs: DataFrame,
     model: LanguageModel,
     prior_weight: float = PRIOR_WEIGHT,
+    context_share: float = CONTEXT_SHARE,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add to each row the ``n_tokens`` of its ``text``, the ``n_known`` of them, and two log10 probabilities.
 
     ``base_score`` takes each token alone, at its exact count plus a half. ``score`` takes its counts from the filter,
-    and refines that probability with each longer context: ``(count + prior_weight * p) / (context count +
-    prior_weight)``. A null or empty text is just the end token. A model without training tokens scores every text 0.
+    and each longer context moves that probability ``p`` by ``context_share`` of the way to ``(count + prior_weight *
+    p) / (context count + prior_weight)``. A null or empty text is just the end token. A model without training tokens
+    scores every text 0.
 
     A model of up to ``max_broadcast_bytes`` is broadcast. A larger one stays where it is and the n-grams are sent to
     its blocks, which takes shuffles but gives the same result.
     """
-    smoothing = _Smoothing(model.order, model.train_tokens + 0.5 * (model.distinct_tokens + 1), prior_weight)
+    mass = model.train_tokens + 0.5 * (model.distinct_tokens + 1)
+    smoothing = _Smoothing(model.order, mass, prior_weight, context_share)
     score = _score_by_broadcast if model.byte_count <= max_broadcast_bytes else _score_by_shuffle
     return score(docs, model, smoothing)
 
@@ -197,7 +202,7 @@ def _scores(texts: pa.Array, levels_of: _Lookup, exact_of: _Lookup, smoothing: _
         context_counts = np.roll(counts, 1)
         counts = np.minimum(estimates[context_size], np.minimum(counts, context_counts))
         refined = (counts + smoothing.prior_weight * probabilities) / (context_counts + smoothing.prior_weight)
-        probabilities = np.where(grams[:, context_size] == _NO_GRAM, probabilities, refined)
+        probabilities += (grams[:, context_size] != _NO_GRAM) * smoothing.context_share * (refined - probabilities)
     per_token = {
         "n_tokens": np.ones(len(grams), np.int64),
         "n_known": (exact > 0).astype(np.int64),

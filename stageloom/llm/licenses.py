@@ -28,7 +28,8 @@ class Scan:
     """A passage matches a template if it contains the share ``containment`` of its distinct shingles.
 
     A window of ``window_shingles`` starts every ``stride`` words of a document. There are as many bands of
-    ``band_rows`` hashes as it takes to retrieve a matching passage with the probability ``recall``.
+    ``band_rows`` hashes as it takes to retrieve a matching passage with the probability ``recall``, whichever of the
+    template's words are replaced in it.
     """
 
     containment: float = 0.8

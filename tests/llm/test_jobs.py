@@ -1,14 +1,19 @@
 """The corpus jobs on the sample tables."""
 
 import hashlib
+import subprocess
+import sys
 import zlib
 
 import pytest
 import sentencepiece
+from pyspark import cloudpickle
 
+from stageloom import cli
 from stageloom.llm import jobs
 from stageloom.llm.equivalent_sql import BASE_SCORES_SQL, URL_VERDICTS_SQL
 from stageloom.llm.license_templates import STANDARD_NOTICES
+from stageloom.llm.words import Words
 from tests.llm.corpus import by_id
 from tests.support import bag, tuples
 
@@ -26,8 +31,10 @@ def test_url_verdicts_equal_their_sql(sample):
     assert bag(run(jobs.url_verdicts, sample)) == bag(sample.sql(URL_VERDICTS_SQL))
 
 
-def test_base_scores_equal_their_sql(sample):
-    found = by_id(run(jobs.language_model_scores, sample).drop("score"))
+def test_base_scores_equal_their_sql_and_the_model_beats_them_on_held_out_texts(sample):
+    scores = run(jobs.language_model_scores, sample)
+    assert scores.where("held_out").selectExpr("avg(int(score > base_score))").first()[0] > 0.8
+    found = by_id(scores.drop("score"))
     expected = {row["doc_id"]: pytest.approx(row) for row in sample.sql(BASE_SCORES_SQL).to_pylist()}
     assert {doc_id: row.asDict() for doc_id, row in found.items()} == expected
 
@@ -64,3 +71,15 @@ def test_documents_that_quote_the_benchmark_are_contaminated(sample, texts):
     quoting = {doc_id for doc_id, text in plain.items() if any(item in text for item in items)}
     found = by_id(run(jobs.benchmark_contamination, sample))
     assert {doc_id for doc_id in texts if found[doc_id].contaminated} == quoting != set()
+
+
+def test_a_job_runs_from_the_command_line(sample, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: sample.spark)
+    assert cli.main(["url_verdicts", str(sample.data_dir)], cli.jobs_of([jobs])) == 0
+    assert "verdict" in capsys.readouterr().out
+
+
+def test_task_code_runs_where_the_package_is_not_installed():
+    script = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer).of(pyarrow.array(['a b a'])).codes)"
+    worker = subprocess.run([sys.executable, "-I", "-c", script], input=cloudpickle.dumps(Words), capture_output=True)
+    assert worker.stdout == b"[0 1 0]\n", worker.stderr

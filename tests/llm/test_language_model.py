@@ -9,7 +9,7 @@ import pytest
 
 from stageloom.llm import language_model
 from stageloom.llm.frequency_filter import LEVEL_COUNTS, FrequencyFilter, block_of, build_block
-from stageloom.llm.language_model import PRIOR_WEIGHT, fit_language_model, with_model_scores
+from stageloom.llm.language_model import CONTEXT_SHARE, PRIOR_WEIGHT, fit_language_model, with_model_scores
 from tests.llm.corpus import ODD_TEXTS, documents, frame, physical_plan, prose, text, with_clashes
 
 PHRASES = [prose(seed, 4) for seed in range(40)]
@@ -39,7 +39,9 @@ def plain_scores(training, order):
     def probability(gram):
         if len(gram) == 1:
             return (quantised(gram) + 0.5) / mass
-        return (quantised(gram) + PRIOR_WEIGHT * probability(gram[1:])) / (quantised(gram[:-1]) + PRIOR_WEIGHT)
+        shorter = probability(gram[1:])
+        refined = (quantised(gram) + PRIOR_WEIGHT * shorter) / (quantised(gram[:-1]) + PRIOR_WEIGHT)
+        return CONTEXT_SHARE * refined + (1 - CONTEXT_SHARE) * shorter
 
     def scores(content):
         tokens = padded(content)

@@ -1,12 +1,15 @@
 """License scans on notices that are planted whole, damaged or scattered. The surrounding texts are made up."""
 
 import random
+import re
+from unittest import mock
 
 import pytest
 
+from stageloom.llm import licenses
 from stageloom.llm.license_templates import STANDARD_NOTICES
 from stageloom.llm.licenses import Scan, scan_licenses
-from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, text, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, frame, physical_plan, prose, text, with_clashes
 
 
 def test_each_standard_notice_is_found_in_its_place_and_taken_for_no_other(spark):
@@ -58,6 +61,13 @@ def test_odd_long_and_repeated_rows(spark):
     ]
 
 
+def test_no_step_runs_python_or_shuffles_windows(spark):
+    with mock.patch.object(licenses, "materialize", wraps=licenses.materialize) as materialize:
+        found = scan_licenses(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"))
+    for step in (found, *(call.args[0] for call in materialize.call_args_list)):
+        assert not re.search(r"Python|Arrow|Pandas|RDD|hashpartitioning\(band_key", physical_plan(step))
+
+
 def test_without_documents_or_templates_nothing_is_found(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     assert scan_licenses(documents(spark, ["All rights reserved."]), []).collect() == []
