@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def whole_text() -> Column:
-    """The ``text`` of a document, in which null counts as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+def whole_text(text: Column | str = "text") -> Column:
+    """A text as all operators read it: null is empty, and bytes that are not valid UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def document_key() -> Column:

@@ -30,7 +30,7 @@ _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 def encode_pieces(text: Column, model: PieceModel) -> Column:
     """The ids of a whole text, without begin and end ids. A null or empty text has none."""
-    return map_chunks(PieceEncoder(model).encode, "array<int>", F.coalesce(text, F.lit("")))
+    return map_chunks(PieceEncoder(model).encode, "array<int>", whole_text(text))
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:

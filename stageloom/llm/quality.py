@@ -67,7 +67,7 @@ class QualityModel:
             indices, values, offsets = _features(texts, self.training)
             return pa.array(_sigmoid(np.bincount(owners_of(offsets), self.weights[indices] * values, len(texts))))
 
-        return map_chunks(scores, "double", F.coalesce(text, F.lit("")))
+        return map_chunks(scores, "double", whole_text(text))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:

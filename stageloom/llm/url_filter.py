@@ -1,15 +1,15 @@
 """Allowing or blocking URLs by host and path, against rule lists of any length.
 
-Spark sorts the rules by the 64-bit xxHash of their key and writes them as Arrow files. Every executor fetches these
-once and maps them into memory, so its workers share one copy, of which only the probed pages are ever loaded. A URL
-is expanded into the keys that could fit it; their digests are found by binary search, a batch at a time, and each find
-is confirmed against the stored key. The URLs are never shuffled.
+Spark sorts the rules by the 64-bit xxHash of their key and writes them as Arrow files. Workers map these into memory,
+so those of one machine share one copy, of which only the probed pages are ever loaded. A URL is expanded into the keys
+that could fit it; their digests are found by binary search, a batch at a time, and each find is confirmed against the
+stored key. The URLs are never shuffled.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageloom.llm.batches import map_chunks, offsets_of, owners_of, with_fields
+from stageloom.llm.documents import whole_text
 from stageloom.llm.task_files import write_file
 from stageloom.runtime import scratch_folder
 from stageloom.sources.folder import Folder
@@ -29,6 +30,7 @@ VERDICTS = ("allow", "block")
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _RULES_PER_FILE = 1_000_000
+_MOUNTED = "file:"
 
 
 @dataclass(frozen=True)
@@ -91,13 +93,19 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
-    for uri in index.files.values():
+    # A mounted folder is mapped in place. From any other store, each executor fetches the files once.
+    fetched = {uri for uri in index.files.values() if not uri.startswith(_MOUNTED)}
+    for uri in fetched:
         pages.sparkSession.sparkContext.addFile(uri)
 
+    def local_path(uri: str) -> str:
+        return SparkFiles.get(uri.rpartition("/")[2]) if uri in fetched else uri.removeprefix(_MOUNTED)
+
     def decide(keys: pa.Array, digests: pa.Array) -> pa.Array:
-        return _decide(keys, digests, index, default)
+        at_hand = replace(index, files={number: local_path(uri) for number, uri in index.files.items()})
+        return _decide(keys, digests, at_hand, default)
 
-    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
     parted = pages.withColumns({"host": _lower_ascii(host), "path": path})
     keys = _possible_keys(F.col("host"), F.col("path"), index)
     digests = F.transform(keys, lambda key: _digest(key, index.digest_bits))
@@ -139,10 +147,10 @@ def _decide(keys: pa.ListArray, digests: pa.ListArray, index: RuleIndex, default
     return pa.StructArray.from_arrays([rules, pa.array(VERDICTS).take(outcomes)], ["rule", "verdict"])
 
 
-def _probe(uri: str, keys: pa.Array, digests: np.ndarray) -> np.ndarray:
+def _probe(path: str, keys: pa.Array, digests: np.ndarray) -> np.ndarray:
     """For each key, its verdict's place in ``VERDICTS``, or -1 if the file does not hold it."""
     verdicts = np.full(len(keys), -1)
-    with pa.memory_map(SparkFiles.get(uri.rpartition("/")[2])) as mapped:
+    with pa.memory_map(path) as mapped:
         stored = pa.ipc.open_file(mapped).get_batch(0)
         array = stored["digest"].to_numpy()
         starts, ends = array.searchsorted(digests, "left"), array.searchsorted(digests, "right")

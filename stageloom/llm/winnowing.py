@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stageloom.llm.documents import whole_text
+
 GRAM_WORDS = 5
 WINDOW = 8
 
@@ -30,7 +32,7 @@ def winnow(text: Column, gram_words: int = GRAM_WORDS, window: int = WINDOW) ->
     """
     if gram_words < 1 or window < 1:
         raise ValueError("gram_words and window must be positive")
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S+"), 0)
+    words = F.regexp_extract_all(F.lower(whole_text(text)), F.lit(r"\S+"), 0)
     grams = _let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: _gram_hashes(hashes, gram_words))
     return _let(grams, lambda hashes: _window_minima(hashes, window))
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from stageloom.llm import url_filter
 from stageloom.llm.task_files import open_file
 from stageloom.llm.url_filter import build_rule_index, judge_urls
 from tests.llm.corpus import frame, physical_plan, with_clashes
@@ -65,6 +66,11 @@ def test_the_stored_array_is_sorted_by_the_xxhash_of_its_keys(spark, tmp_path):
         assert digest % 2**64 == xxhash.xxh64_intdigest(key.encode(), 42)
 
 
+def test_an_index_outside_a_mounted_folder_is_fetched(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "_MOUNTED", "nothing:")
+    assert judged(spark, ["http://a.test/"], [("block", "test", "/")]) == [("a.test", "/", "test/", "block")]
+
+
 def test_empty_tables(spark):
     assert judged(spark, ["http://a.test/"], []) == [("a.test", "/", None, "allow")]
     assert judged(spark, [], [("block", "test", "/")]) == []
