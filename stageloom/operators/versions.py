@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,29 +35,34 @@ def current_values(
 ) -> DataFrame:
     """The ``wanted`` columns of the rows that :func:`current_rows` picks, and ``figures`` on all rows of each key.
 
-    Texts can be long, so those that are not wanted are neither read nor shuffled at first. Only where a key's best
-    rows are tied up to such a text, and differ in a wanted column after it, does a second pass compare them in full.
+    Texts can be long, so those that are not wanted are shuffled only as a hash. They can decide the result only where
+    the rows of the highest precedence differ both in them and in a wanted column. A second pass compares those in full.
     """
     others = [name for name in rows.columns if name not in key and name not in precedence]
     deciding = others[: max(map(others.index, wanted)) + 1]
-    texts = {field.name for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))}
-    leading = [*precedence, *takewhile(lambda name: name in wanted or name not in texts, deciding)]
-    trailing = [name for name in wanted if name not in leading]
-    # Among the best rows, the greatest and the least hash are the same exactly if they agree in the trailing columns.
-    outcome = row_hash(rows.schema[name] for name in trailing)
-    best = F.max(F.struct(*leading, outcome.alias("outcome"), *trailing))
-    least_outcome = F.bitwise_not(F.max(F.struct(*leading, F.bitwise_not(outcome).alias("outcome")))["outcome"])
+    texts = [x for x in deciding if x not in wanted and isinstance(rows.schema[x].dataType, (StringType, BinaryType))]
+    ranking = [*precedence, *(name for name in deciding if name not in texts)]
+
+    def top_rows_differ(in_hash: str) -> Column:
+        greatest = F.max(F.struct(*precedence, F.col(in_hash).alias("value")))["value"]
+        least = F.bitwise_not(F.max(F.struct(*precedence, F.bitwise_not(in_hash).alias("value")))["value"])
+        return greatest != least
+
+    hashes = {"texts_hash": row_hash(rows.select(texts).schema), "wanted_hash": row_hash(rows.select(*wanted).schema)}
+    is_tied = top_rows_differ("texts_hash") & top_rows_differ("wanted_hash") if texts else F.lit(False)
     reduced = materialize(
-        rows.groupBy(*key).agg(
+        rows.withColumns(hashes)
+        .groupBy(*key)
+        .agg(
             *(figure.alias(name) for name, figure in figures.items()),
-            *(best[name].alias(name) for name in wanted),
-            (best["outcome"] != least_outcome).alias("is_tied"),
+            *(F.max(F.struct(*ranking))[name].alias(name) for name in wanted),
+            is_tied.alias("is_tied"),
         )
     )
-    decided = reduced.where("NOT is_tied").drop("is_tied")
-    if not trailing:
+    decided, tied = reduced.where("NOT is_tied").drop("is_tied"), reduced.where("is_tied")
+    if not texts or tied.isEmpty():
         return decided
-    tied = materialize(reduced.where("is_tied").select(F.struct(*key).alias("tied_key"), *figures))
+    tied = materialize(tied.select(F.struct(*key).alias("tied_key"), *figures))
     contenders = rows.join(tied, F.struct(*key) == F.col("tied_key")).select(*key, *figures, *precedence, *deciding)
     return decided.union(current_rows(contenders, [*key, *figures], precedence).select(*decided.columns))
 

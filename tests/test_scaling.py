@@ -1,5 +1,6 @@
 """The shapes of plans, and the code paths that only large or skewed tables take."""
 
+import re
 from unittest import mock
 
 import pytest
@@ -31,13 +32,14 @@ def test_filters_and_pruning_reach_the_files_through_a_staged_view(sample, capsy
 
 
 @pytest.mark.parametrize("job", ["events_with_parents", "job_version_history"])
-def test_the_pass_over_all_versions_reads_no_long_text(sample, capsys, job):
+def test_the_pass_over_all_versions_neither_sorts_nor_shuffles_a_long_text(sample, capsys, job):
     with mock.patch.object(versions, "materialize", wraps=versions.materialize) as materialize:
         sample.run(job)
     written = (call.args[0] for call in materialize.call_args_list)
-    main_passes = [plan_of(rows, capsys) for rows in written if "is_tied" in rows.columns]
-    assert main_passes
-    assert not any(text in plan for plan in main_passes for text in ("detail", "cover_note", "description"))
+    main_passes = "".join(plan_of(rows, capsys) for rows in written if "is_tied" in rows.columns)
+    moved = re.findall(r"\) (?:Exchange|Sort)\nInput.*", main_passes)
+    assert moved
+    assert not re.search("detail|cover_note|description", "".join(moved))
 
 
 def test_the_screen_scans_each_table_once(sample, capsys):
