@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from stageloom.llm.batches import map_chunks, offsets_of, with_fields
 from stageloom.llm.documents import whole_text

@@ -2,7 +2,6 @@
 
 import random
 import re
-from itertools import combinations
 
 import numpy as np
 import pytest
