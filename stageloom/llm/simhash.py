@@ -70,11 +70,26 @@ def drop_near_duplicates(
 def _grouped(docs: DataFrame, member: Column, shingle_words: int, max_distance: int) -> DataFrame:
     """Each ``member`` with its ``fingerprint`` and a ``group``. Copies enter the search as one fingerprint."""
     signed = materialize(docs.select(member, simhash(F.col("text"), shingle_words)).toDF("member", "fingerprint"))
-    links = hamming_links(signed, max_distance)
-    components = connected_components(links, links.selectExpr("explode(array(child, parent)) AS node"))
-    placed = signed.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    group = "struct(component IS NULL AS is_alone, coalesce(component, fingerprint) AS label) AS group"
-    return materialize(placed.selectExpr("member", "fingerprint", group))
+    placed = signed.join(_heads(hamming_links(signed, max_distance)), "fingerprint", "left")
+    return materialize(placed.selectExpr("member", "fingerprint", "coalesce(head, fingerprint) AS group"))
+
+
+def _heads(links: DataFrame) -> DataFrame:
+    """For linked fingerprints, one ``head`` that stands for their group. A head itself need not be listed.
+
+    Nearly all groups are stars, or a few that overlap. So each fingerprint first merges into the smallest that it is
+    linked to, and only the few links left between those centres go through the iterative search for components.
+    """
+    centres = materialize(links.groupBy(F.expr("child AS node")).agg(F.min("parent").alias("centre")))
+    for end in ("child", "parent"):
+        merged = links.join(centres.withColumnRenamed("node", end), end, "left")
+        links = merged.withColumn(end, F.coalesce("centre", end)).drop("centre")
+    bridges = materialize(links.where("child <> parent").distinct())
+    components = connected_components(bridges, bridges.selectExpr("explode(array(child, parent)) AS node"))
+    heads = join_summary(components, components.groupBy("component").agg(F.min("node").alias("head")), ["component"])
+    unmerged = components.join(centres, "node", "left_anti").selectExpr("node", "node AS centre")
+    placed = centres.union(unmerged).join(heads.selectExpr("node AS centre", "head"), "centre", "left")
+    return materialize(placed.selectExpr("node AS fingerprint", "coalesce(head, centre) AS head"))
 
 
 def _fingerprint(content: bytes, shingle_words: int) -> int:
