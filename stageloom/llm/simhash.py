@@ -62,9 +62,12 @@ def drop_near_duplicates(
     It is the one with the smallest id, a null id coming last. Of rows that repeat an id and a text, one stays.
     """
     members = _grouped(docs, document_key(), shingle_words, max_distance)
-    kept = materialize(members.groupBy("group").agg(F.min("member").alias("member")).select("member"))
+    winners = members.groupBy("group").agg(F.min("member").alias("member")).selectExpr("member", "true AS stays")
     packed = docs.select(document_key().alias("member"), F.struct("*").alias("document"))
-    return packed.join(kept, "member", "left_semi").dropDuplicates(["member"]).select("document.*")
+    # Stacking and grouping selects the winners and merges their repeats in one shuffle of the texts.
+    stacked = packed.unionByName(winners, allowMissingColumns=True).groupBy("member")
+    chosen = stacked.agg(F.expr("any_value(document, true) AS document"), F.expr("bool_or(stays) AS stays"))
+    return chosen.where("stays").select("document.*")
 
 
 def _grouped(docs: DataFrame, member: Column, shingle_words: int, max_distance: int) -> DataFrame:
