@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageloom.llm.batches import map_chunks
-from stageloom.llm.documents import document_key
+from stageloom.llm.documents import document_key, whole_text
 from stageloom.llm.vantage_tree import hamming_links
 from stageloom.operators.graph import connected_components
 from stageloom.operators.skew import join_summary
@@ -32,10 +32,10 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        values = [_fingerprint(content or b"", shingle_words) for content in texts.cast(pa.binary()).to_pylist()]
+        values = [_fingerprint(content, shingle_words) for content in texts.cast(pa.binary()).to_pylist()]
         return pa.array(np.array(values, np.uint64).view(np.int64))
 
-    return map_chunks(fingerprints, "bigint", text)
+    return map_chunks(fingerprints, "bigint", whole_text(text))
 
 
 def near_duplicate_groups(
