@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql.types import StructField, StructType
 from stageloom.llm.batches import chunks, map_chunks, offsets_of, with_fields
 from stageloom.llm.documents import whole_text
 from stageloom.llm.frequency_filter import LEVEL_COUNTS, FrequencyFilter, block_of, build_block
+from stageloom.llm.packs import pack, pack_keys, pack_sizes, unpack, unpack_keys
 from stageloom.llm.words import Words, extend
 from stageloom.runtime import materialize
 
@@ -149,19 +149,19 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, smoothing: _Smoothi
         _, keys = texts_and_keys(parcel)
         blocks, sizes = np.unique(block_of(keys, block_count), return_counts=True)
         senders = np.full(len(blocks), parcel["parcel"][0].as_py())
-        return pa.table({"parcel": senders, "block": blocks, "keys": _packed(keys, sizes)})
+        return pa.table({"parcel": senders, "block": blocks, "keys": pack_keys(keys, sizes)})
 
     def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
-        keys, sizes = _unpacked(asked["keys"]), pc.binary_length(asked["keys"]).to_numpy() // 8
-        levels = FrequencyFilter.of([_unpacked(block["cells"]) if len(block) else _EMPTY_BLOCK]).levels(keys)
-        exact = _values_at(_unpacked(block["tokens"]), _unpacked(block["token_counts"]), keys)
-        packs = {"levels": _packed(levels, sizes), "exact": _packed(exact, sizes)}
+        keys, sizes = unpack_keys(asked["keys"]), pack_sizes(asked["keys"])
+        levels = FrequencyFilter.of([_stored(block["cells"]) if len(block) else _EMPTY_BLOCK]).levels(keys)
+        exact = _values_at(_stored(block["tokens"]), _stored(block["token_counts"]), keys)
+        packs = {"levels": pack(levels, sizes), "exact": pack(exact, sizes)}
         return pa.table({"parcel": asked["parcel"], "block": asked["block"], **packs})
 
     def score(parcel: pa.Table, answers: pa.Table) -> pa.Table:
         (parts, keys), answers = texts_and_keys(parcel), answers.sort_by("block")
-        levels_of = partial(_values_at, keys, _unpacked(answers["levels"], np.uint8))
-        exact_of = partial(_values_at, keys, _unpacked(answers["exact"]))
+        levels_of = partial(_values_at, keys, unpack(answers["levels"], np.uint8))
+        exact_of = partial(_values_at, keys, unpack(answers["exact"]))
         scored = pa.concat_arrays([_scores(part, levels_of, exact_of, smoothing) for part in parts])
         return parcel.append_column("scores", scored)
 
@@ -240,8 +240,8 @@ def _tallies(grams: np.ndarray, is_single: bool, block_count: int) -> pa.RecordB
         {
             "block": blocks,
             "is_single": np.full(len(blocks), is_single),
-            "keys": _packed(keys, sizes),
-            "counts": _packed(counts.astype(np.uint32), sizes),
+            "keys": pack_keys(keys, sizes),
+            "counts": pack(counts.astype(np.uint32), sizes),
         }
     )
 
@@ -263,13 +263,9 @@ def _build(tallies: pa.Table) -> pa.Table:
 
 
 def _summed(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, codes = np.unique(_unpacked(tallies["keys"]), return_inverse=True)
-    return keys, np.bincount(codes, _unpacked(tallies["counts"], np.uint32)).astype(np.uint64)
+    keys, codes = np.unique(unpack_keys(tallies["keys"]), return_inverse=True)
+    return keys, np.bincount(codes, unpack(tallies["counts"], np.uint32)).astype(np.uint64)
 
 
-def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.array([values[start:end].tobytes() for start, end in pairwise(offsets_of(sizes))], pa.binary())
-
-
-def _unpacked(packs: pa.ChunkedArray, dtype: type = np.uint64) -> np.ndarray:
-    return np.frombuffer(b"".join(pack.as_buffer() for pack in packs), dtype)
+def _stored(arrays: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(array.as_buffer() for array in arrays), np.uint64)
