@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from stageloom.llm.documents import document_key, whole_text
 from stageloom.llm.license_templates import STANDARD_NOTICES
-from stageloom.operators.frames import literal_frame
+from stageloom.operators.frames import literal_frame, union_all
 from stageloom.runtime import materialize
 
-# The index of the templates is broadcast. This many rows take about 150 MB.
+# The index of the templates is broadcast in parts of about this many rows at most, which take some 150 MB.
 _MAX_INDEX_ROWS = 1_500_000
 
 
@@ -74,20 +74,31 @@ def scan_licenses(
     template lines up with it; ties go to the first. Words are runs of letters and digits in lower case. A passage that
     matches several templates counts only for those that it fits best, so that "version 3" is not also taken for
     "version 2". Null and empty texts declare nothing, repeated rows count once, and other columns are ignored.
+
+    Templates whose index is too large for one broadcast take a pass over the documents for each part of it.
     """
     wordings = _wordings(docs, templates, scan)
     sizes = [size for (size,) in wordings.select("n_shingles").distinct().collect()]
     bands = scan.bands(sizes)
     index = materialize(_index(wordings, sizes, scan, bands))
-    if index.count() > _MAX_INDEX_ROWS:
-        raise ValueError("the templates are too long to be broadcast; scan for them in several parts")
+    part_count = 1 + index.count() // _MAX_INDEX_ROWS
+    part = F.pmod(F.xxhash64("band_key", "template", "offset"), F.lit(part_count))
+    # The wordings are smaller than their index, so they are known to be small if that is.
+    wordings = F.broadcast(wordings) if part_count == 1 else materialize(wordings)
 
     texts = docs.select(document_key().alias("document"), _words(whole_text()).alias("words"))
-    hits = _banded_windows(texts, scan, scan.stride, bands).join(F.broadcast(index), "band_key")
+    windows = _banded_windows(texts, scan, scan.stride, bands)
+    passes = (_matches(windows, index.where(part == number), wordings, scan) for number in range(part_count))
+    return _best_matches(union_all(map(materialize, passes)))
+
+
+def _matches(windows: DataFrame, index: DataFrame, wordings: DataFrame, scan: Scan) -> DataFrame:
+    """The passages that a part of the index retrieves, and that contain enough of their template."""
+    passages = _passages(windows.join(F.broadcast(index), "band_key"), scan)
     contained = F.size(F.array_intersect("shingles", _shingles("passage", scan))) / F.size("shingles")
-    measured = _passages(hits, scan).join(F.broadcast(wordings), "template").withColumn("containment", contained)
+    measured = passages.join(wordings, "template").withColumn("containment", contained)
     matches = measured.where(F.col("containment") >= scan.containment)
-    return _best_matches(materialize(matches.select("document", "license_id", "start_word", "n_words", "containment")))
+    return matches.select("document", "license_id", "start_word", "n_words", "containment")
 
 
 def _words(text: Column) -> Column:

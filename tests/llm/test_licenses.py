@@ -61,6 +61,16 @@ def test_odd_long_and_repeated_rows(spark):
     ]
 
 
+def test_an_index_too_large_for_one_broadcast_gives_the_same_matches_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "_MAX_INDEX_ROWS", 6000)
+    docs = documents(spark, (f"{text(i, 9)} {notice}" for i, (_, notice) in enumerate(STANDARD_NOTICES)))
+    with mock.patch.object(licenses, "_matches", wraps=licenses._matches) as matches:
+        found = sorted(map(tuple, scan_licenses(docs).collect()))
+    assert found == [(i, name, 1.0, 9) for i, (name, _) in enumerate(STANDARD_NOTICES)]
+    assert matches.call_count > 1
+    assert max(call.args[1].count() for call in matches.call_args_list) < 6600
+
+
 def test_no_step_runs_python_or_shuffles_windows(spark):
     with mock.patch.object(licenses, "materialize", wraps=licenses.materialize) as materialize:
         found = scan_licenses(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"))
