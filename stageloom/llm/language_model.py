@@ -19,8 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, NumericType, StringType, StructField, StructType
 
+from stageloom.functions.names import quoted
 from stageloom.llm.batches import chunks, map_chunks, offsets_of, with_fields
 from stageloom.llm.documents import whole_text
 from stageloom.llm.frequency_filter import LEVEL_COUNTS, FrequencyFilter, block_of, build_block
@@ -140,7 +141,7 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, smoothing: _Smoothi
     block_count, scores = model.block_count, StructField("scores", StructType.fromDDL(_SCORES))
 
     def texts_and_keys(parcel: pa.Table) -> tuple[list[pa.Array], np.ndarray]:
-        texts = pc.struct_field(parcel["document"], "text").fill_null("").combine_chunks()
+        texts = pc.coalesce(parcel["repaired"], pc.struct_field(parcel["document"], "text")).combine_chunks()
         parts = [texts[rows] for rows in chunks(texts)]
         keys, _ = np.unique(np.concatenate([_grams(part, smoothing.order)[0] for part in parts]), return_counts=True)
         return parts, keys
@@ -160,22 +161,40 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, smoothing: _Smoothi
 
     def score(parcel: pa.Table, answers: pa.Table) -> pa.Table:
         (parts, keys), answers = texts_and_keys(parcel), answers.sort_by("block")
-        levels_of = partial(_values_at, keys, unpack(answers["levels"], np.uint8))
-        exact_of = partial(_values_at, keys, unpack(answers["exact"]))
+        levels, exact = unpack(answers["levels"], np.uint8), unpack(answers["exact"])
+        if len(levels) != len(keys):
+            raise ValueError("the documents changed between two readings; store them before scoring")
+        levels_of, exact_of = partial(_values_at, keys, levels), partial(_values_at, keys, exact)
         scored = pa.concat_arrays([_scores(part, levels_of, exact_of, smoothing) for part in parts])
         return parcel.append_column("scores", scored)
 
-    mean_bytes = docs.agg(F.avg(F.octet_length(whole_text()))).first()[0] or 0
-    number = f"monotonically_increasing_id() DIV {1 + int(_TEXT_BYTES_PER_TASK / (mean_bytes + _ROW_BYTES))} AS parcel"
-    stored = materialize(docs.drop(*scores.dataType.names).selectExpr(number, "struct(*) AS document"))
-    parcels = stored.groupBy("parcel")
+    dealt = _in_parcels(docs.drop(*scores.dataType.names))
+    parcels = dealt.groupBy("parcel")
     questions = parcels.applyInArrow(ask, "parcel bigint, block bigint, keys binary").groupBy("block")
     answered = "parcel bigint, block bigint, levels binary, exact binary"
     answers = questions.cogroup(model.blocks.groupBy("block")).applyInArrow(answer, answered)
-    scored = parcels.cogroup(answers.groupBy("parcel")).applyInArrow(score, StructType([*stored.schema, scores]))
+    scored = parcels.cogroup(answers.groupBy("parcel")).applyInArrow(score, StructType([*dealt.schema, scores]))
     return scored.select("document.*", "scores.*")
 
 
+def _in_parcels(docs: DataFrame) -> DataFrame:
+    """Each row as a ``document`` in a ``parcel``, with its text ``repaired`` if that is null or not valid UTF-8.
+
+    Every partition is dealt into parcels of its own by a hash of the row, so copies of one text are spread out. This
+    does not depend on the order of the rows: a retried task deals them alike, and they need not be stored first.
+    """
+    partitions = docs.select(F.spark_partition_id().alias("number"), F.octet_length("text").alias("size"))
+    sizes = partitions.groupBy("number").agg(F.expr(f"sum(bigint(coalesce(size, 0)) + {_ROW_BYTES}) AS size"))
+    per_partition = 1 + (sizes.agg(F.max("size")).first()[0] or 0) // _TEXT_BYTES_PER_TASK
+    plain = [field.name for field in docs.schema if isinstance(field.dataType, StringType | NumericType | BinaryType)]
+    share = F.pmod(F.xxhash64(*map(quoted, plain)), F.lit(per_partition))
+    return docs.select(
+        (F.spark_partition_id().cast("bigint") * per_partition + share).alias("parcel"),
+        F.struct("*").alias("document"),
+        F.when(~F.is_valid_utf8("text").eqNullSafe(True), whole_text()).alias("repaired"),
+    )
+
+
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """A row for each token with the keys of the n-grams that end in it, shortest first, and where each text starts."""
     words = Words.of(pc.ascii_lower(texts))

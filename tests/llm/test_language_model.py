@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -83,6 +84,26 @@ def test_scores_of_odd_long_and_repeated_rows_with_and_without_a_broadcast(spark
     assert sorted(shuffled.collect(), key=str) == sorted(found.collect(), key=str)
 
 
+def test_without_a_broadcast_the_texts_are_shuffled_once_and_never_stored(spark, tmp_path):
+    # The stray byte is made up for the test, to stand for a text that is not valid UTF-8.
+    damaged = "string(binary('ka lo ' || id % 7) || if(id % 3 = 0, x'FF', x'')) AS text"
+    spark.range(50).selectExpr("id AS doc_id", damaged, "map(id, id) AS extra").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    model, columns = fit_language_model(docs), ["doc_id", "extra", "n_known", "base_score", "score"]
+    with mock.patch.object(language_model, "materialize", side_effect=AssertionError):
+        shuffled = with_model_scores(docs, model, max_broadcast_bytes=0).select(columns)
+    assert sorted(shuffled.collect()) == sorted(with_model_scores(docs, model).select(columns).collect())
+    assert physical_plan(shuffled).partition("== Initial Plan ==")[0].count("FileScan parquet [doc_id") == 1
+
+
+def test_copies_of_one_text_are_spread_over_parcels(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_TASK", 20_000)
+    docs = spark.range(0, 6000, 1, 3).selectExpr("id AS doc_id", "if(id % 3 = 0, 'the same', string(id)) AS text")
+    sizes = [row["count"] for row in language_model._in_parcels(docs).groupBy("parcel").count().collect()]
+    assert sum(sizes) == 6000
+    assert max(sizes) < 300
+
+
 def test_word_order_counts_on_held_out_texts(spark):
     model = fit_language_model(documents(spark, (" ".join(phrased(seed)) for seed in range(300))))
     words = phrased(999)
