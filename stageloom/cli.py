@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from stageloom import plans
 from stageloom.conventions import Conventions
 from stageloom.errors import StagingError
+from stageloom.runtime import scratch_scope
 from stageloom.session import build_session
 from stageloom.streaming import jobs as streaming_jobs
 
@@ -69,17 +70,19 @@ def job_parameters(job: Job) -> set[str]:
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
-    """Run one job, show the start of its result, and return the exit status."""
+    """Run one job, show the start of its result, remove its intermediate results, and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
         options = vars(_parser(jobs or available_jobs()).parse_args(arguments))
         job, shown_rows, result_dir = options.pop("job"), options.pop("show"), options.pop("result_dir")
-        result = job(build_session(), **options)
-        if result_dir:
-            result.write.parquet(result_dir)
-            result = result.sparkSession.read.parquet(result_dir)
-        result.show(shown_rows, truncate=60)
+        spark = build_session()
+        with scratch_scope(spark):
+            result = job(spark, **options)
+            if result_dir:
+                result.write.parquet(result_dir)
+                result = spark.read.parquet(result_dir)
+            result.show(shown_rows, truncate=60)
     except StagingError as error:
         logger.error("%s", error)
         return 1

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ Result = TypeVar("Result")
 _CONCURRENT_JOBS = 8
 _ITEMS_AHEAD = 256
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path below ``spark.checkpoint.dir``, which every executor can reach.
@@ -45,9 +49,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path)
+    _written_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that :func:`materialize` has made within, and nothing else.
+
+    Frames that were built in the scope may read those folders, so store or collect their rows before it ends.
+    """
+    written: list[str] = []
+    outer = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), written):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to independent items from several threads, so that small jobs share the cluster.
 
@@ -56,7 +77,7 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     results, running = [], deque()
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         for item in items:
-            running.append(pool.submit(inheritable_thread_target(spark)(action), item))
+            running.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item))
             if len(running) > _ITEMS_AHEAD:
                 results.append(running.popleft().result())
         return results + [future.result() for future in running]
