@@ -16,6 +16,7 @@ from stageloom.llm.piece_model import read_piece_model
 from stageloom.llm.pieces import with_pieces
 from stageloom.llm.quality import drop_low_quality, fit_quality_model
 from stageloom.llm.simhash import drop_near_duplicates
+from stageloom.runtime import scratch_scope
 from stageloom.sources.inputs import Inputs
 from stageloom.sources.store import TableStore
 
@@ -52,8 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, storing the result of each as ``corpus/<stage>`` for the next to read."""
+    """Apply all stages to ``documents``, storing the result of each as ``corpus/<stage>`` for the next to read.
+
+    A stage's intermediate results are removed as soon as it is stored.
+    """
     store, docs = TableStore(spark, out_dir), read_documents(Inputs(spark, sf_dir))
     for name, stage in STAGES:
-        docs = store.replace(f"corpus/{name}", stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = store.replace(f"corpus/{name}", stage(spark, docs, sf_dir))
     return docs
