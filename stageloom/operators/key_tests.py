@@ -12,7 +12,7 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from stageloom.functions.conversions import fits_surrogate, unchecked_surrogate
 from stageloom.functions.names import quoted
@@ -66,6 +66,15 @@ def reference_statistics(
     )
 
 
+def compared_types(
+    child: DataFrame, child_columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str]
+) -> list[DataType]:
+    """The type in which each part of a reference meets its parent's: the wider of two numbers, or text if unlike."""
+    ours, theirs = _parts(child, child_columns), _parts(parent, parent_columns)
+    schema = ours.schema if ours.dtypes == theirs.dtypes else _key_presence(ours, theirs).schema
+    return [schema[part].dataType for part in ours.columns]
+
+
 def orphan_keys(child: DataFrame, parent: DataFrame) -> DataFrame:
     """The distinct complete keys of ``child`` that ``parent`` lacks; both hold just their key columns."""
     keys = _key_presence(_parts(child, child.columns).dropna(), _parts(parent, parent.columns))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageloom.operators import key_tests
+from stageloom.operators.declared_keys import declared_key_report
 from stageloom.operators.frames import (
     CHILD_TABLE,
     CONSTRAINT,
@@ -105,27 +106,7 @@ def declared_key_tests(
     """Test keys and references that are declared by hand, for tables without a constraint catalog."""
     involved = [*keys, *(side for reference in references for side in (reference.child, reference.parent))]
     tables = Inputs(spark, data_dir).all_as_stored({key.table for key in involved})
-
-    def report(key: Key, kind: str, figures: DataFrame, bad_rows: str) -> DataFrame:
-        return figures.select(
-            F.lit(key.table).alias("table_name"),
-            F.lit(kind).alias("kind"),
-            F.lit(",".join(key.columns)).alias("key_columns"),
-            "row_count",
-            "null_rows",
-            "distinct_keys",
-            F.col(bad_rows).alias("bad_rows"),
-        )
-
-    def test_key(key: Key) -> DataFrame:
-        return report(key, "primary", key_tests.key_statistics(tables[key.table], key.columns), "repeated_rows")
-
-    def test_reference(child: Key, parent: Key) -> DataFrame:
-        child_rows, parent_rows = tables[child.table], tables[parent.table]
-        figures = key_tests.reference_statistics(child_rows, child.columns, parent_rows, parent.columns)
-        return report(child, "foreign", figures, "orphan_rows")
-
-    return union_all([*map(test_key, keys), *(test_reference(ref.child, ref.parent) for ref in references)])
+    return declared_key_report(tables, keys, references)
 
 
 def two_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,12 @@ def test_the_pass_over_all_versions_neither_sorts_nor_shuffles_a_long_text(sampl
     assert not re.search("detail|cover_note|description", "".join(moved))
 
 
+def test_each_declared_key_is_read_once_and_all_share_one_shuffle(sample, capsys):
+    plan = plan_of(sample.run("declared_key_tests"), capsys)
+    assert plan.count("ReadSchema") == 16
+    assert len(re.findall(r"hashpartitioning\(.*slot_", plan)) == 1
+
+
 def test_the_screen_scans_each_table_once(sample, capsys):
     assert plan_of(sample.run("sampled_date_only_screen"), capsys).count("ReadSchema") == 4
 
