@@ -181,8 +181,9 @@ def _best_matches(matches: DataFrame) -> DataFrame:
     """Drop the matches whose middle word lies in a better one, and keep the best of each document and license."""
     covered = matches.withColumn("word", F.expr("explode(sequence(start_word, start_word + n_words - 1))"))
     best_at_word = covered.groupBy("document", "word").agg(F.max("containment").alias("containment"))
+    # Spark would size these rows by the matches, of which they are a multiple, and might broadcast them.
     unbeaten = matches.withColumn("word", F.expr("int(start_word + n_words DIV 2)")).join(
-        best_at_word, ["document", "word", "containment"], "left_semi"
+        best_at_word.hint("merge"), ["document", "word", "containment"], "left_semi"
     )
     best = unbeaten.groupBy("document", "license_id").agg(
         F.expr("max(struct(containment, -start_word AS earliness)) AS best")

@@ -71,11 +71,12 @@ def test_an_index_too_large_for_one_broadcast_gives_the_same_matches_in_several_
     assert max(call.args[1].count() for call in matches.call_args_list) < 6600
 
 
-def test_no_step_runs_python_or_shuffles_windows(spark):
+def test_no_step_runs_python_shuffles_windows_or_broadcasts_matches(spark):
     with mock.patch.object(licenses, "materialize", wraps=licenses.materialize) as materialize:
         found = scan_licenses(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"))
     for step in (found, *(call.args[0] for call in materialize.call_args_list)):
         assert not re.search(r"Python|Arrow|Pandas|RDD|hashpartitioning\(band_key", physical_plan(step))
+    assert "Broadcast" not in physical_plan(found)
 
 
 def test_without_documents_or_templates_nothing_is_found(spark):
