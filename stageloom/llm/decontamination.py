@@ -3,6 +3,9 @@
 A seed is the hash of the words under the ones of a mask, so words under its zeros may differ. The seeds of the corpus
 are joined to those of the benchmark, and the words around each hit are then compared. A bitmap of fixed size holds
 back the corpus seeds that cannot have a partner, so the corpus is read once and only its hits are shuffled.
+
+Benchmark items often share a prompt or a stock phrase. So equal passages are compared once for all their items, and a
+seed that many different passages hold is joined together with one more word, chosen so that no overlap is lost.
 """
 
 from __future__ import annotations
@@ -15,18 +18,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stageloom.llm.batches import chunks, owners_of
 from stageloom.llm.documents import document_key, whole_text
 from stageloom.llm.words import Words, scramble
+from stageloom.operators.skew import join_summary
 from stageloom.runtime import materialize
 
 _SEED_COLUMNS = "seed bigint, position int, n_words int, context array<int>"
+_REFINED_KEYS = "transform(context, (word, place) -> if(word = 0, NULL, xxhash64(seed, place, word)))"
 _BITMAP_BITS = 27
 _SEEDS_PER_BATCH = 50_000
+# A seed is crowded if more passages than this hold it.
+_CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -63,20 +70,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching
     the end of its last. Words are compared in lower case, by their letters and digits only. Null and empty texts
     overlap nothing, repeated rows count once, and other columns are ignored.
     """
-    wanted = materialize(_seeds(benchmark, "item_id", matching))
-    hits = _seeds(docs, "doc_id", matching, docs.sparkSession.sparkContext.broadcast(_bitmap(wanted)))
-    items = wanted.selectExpr("item_id", "seed", "position AS item_position", "n_words", "context AS item_context")
-    compared = hits.drop("n_words").join(items, "seed").withColumn("agreement", _agreement(matching))
-    verified = compared.select(
-        "doc_id",
-        "item_id",
-        F.expr("position - item_position AS shift"),
-        F.expr(f"item_position - {matching.margin} AS origin"),
-        F.expr(f"least(n_words, {matching.window}) AS width"),
-        F.explode(_verified_windows(matching)).alias("window"),
-    )
-    spans = verified.groupBy("doc_id", "item_id", "shift").agg(
-        F.expr("min(origin + window) AS item_word"), F.expr("max(origin + window + width) AS item_end")
+    wanted = _benchmark_seeds(benchmark, matching)
+    hits, passages = _keyed_sides(docs, wanted, matching)
+    windows = f"explode(filter(array({_verified_windows(matching)}), found -> size(found) > 0)) AS windows"
+    verified = hits.join(passages, "key").selectExpr("doc_id", "position", "passage", windows)
+    items = wanted.selectExpr("passage", "item_id", "position AS item_position", "width")
+    aligned = verified.join(items, "passage").withColumn("shift", F.expr("position - item_position"))
+    spans = aligned.groupBy("doc_id", "item_id", "shift").agg(
+        F.expr(f"min(item_position + array_min(windows)) - {matching.margin} AS item_word"),
+        F.expr(f"max(item_position + array_max(windows) + width) - {matching.margin} AS item_end"),
     )
     return spans.selectExpr(
         "doc_id", "item_id", "item_word + shift AS doc_word", "item_word", "item_end - item_word AS overlap_words"
@@ -106,9 +108,48 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, unchanged and with their repeats, whose own text overlaps no benchmark item."""
-    overlaps = benchmark_overlaps(docs.select(document_key().alias("doc_id"), "text"), benchmark, matching)
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    hits, passages = _keyed_sides(keyed, _benchmark_seeds(benchmark, matching), matching)
+    # A semi join leaves a hit at its first overlap, however many items it has others with.
+    overlaps = F.expr(f"key = item_key AND size({_verified_windows(matching)}) > 0")
+    leaks = hits.join(passages.withColumnRenamed("key", "item_key"), overlaps, "left_semi")
     packed = docs.select(document_key().alias("doc_id"), F.struct("*").alias("document"))
-    return packed.join(materialize(overlaps.select("doc_id").distinct()), "doc_id", "left_anti").select("document.*")
+    return packed.join(materialize(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select("document.*")
+
+
+def _benchmark_seeds(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The seeds of all items, with the ``width`` of their windows. Those amid the same words are one ``passage``."""
+    seeds = _seeds(benchmark, "item_id", matching).withColumn("width", F.least("n_words", F.lit(matching.window)))
+    return materialize(seeds.withColumn("passage", F.xxhash64("seed", "width", "context")).drop("n_words"))
+
+
+def _keyed_sides(docs: DataFrame, wanted: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The hits in the documents and the distinct passages, such that any two that overlap have a ``key`` in common.
+
+    The key is the seed, and if that is crowded also one word around it and its place. A hit tries all its words.
+    """
+    passages = wanted.select("passage", "seed", "width", "context").distinct()
+    sizes = wanted.groupBy("seed").agg(F.expr(f"count(DISTINCT passage) > {_CROWD} AS is_crowded"))
+    crowded = materialize(sizes.where("is_crowded"))
+    plain = passages.join(crowded, "seed", "left_anti").withColumn("key", F.col("seed"))
+    rarest = _with_rarest_keys(passages.join(crowded, "seed", "left_semi"), matching)
+    index = plain.union(rarest.select(*plain.columns)).selectExpr("key", "passage", "width", "context AS item_context")
+
+    seeds = _seeds(docs, "doc_id", matching, docs.sparkSession.sparkContext.broadcast(_bitmap(wanted)))
+    key = f"explode(if(is_crowded, array_compact({_REFINED_KEYS}), array(seed))) AS key"
+    return seeds.join(crowded, "seed", "left").selectExpr(key, "doc_id", "position", "context"), materialize(index)
+
+
+def _with_rarest_keys(passages: DataFrame, matching: Matching) -> DataFrame:
+    """A row for each word of a passage but its commonest: one fewer are left out than must agree, so one is shared.
+
+    Of equally common words, those nearest to the seed are left out first, as a chance hit is likeliest to have them.
+    """
+    keyed = passages.selectExpr("*", f"posexplode({_REFINED_KEYS}) AS (place, key)").dropna(subset="key")
+    counted = join_summary(keyed, keyed.groupBy("key").agg(F.count("*").alias("holders")), ["key"])
+    remoteness = F.abs(2 * F.col("place") + 1 - matching.margin - matching.window)
+    commonest = Window.partitionBy("passage").orderBy(F.desc("holders"), remoteness, "place")
+    return counted.withColumn("rank", F.row_number().over(commonest)).where(f"rank >= {_needed_words(matching)}")
 
 
 def _seeds(rows: DataFrame, id_column: str, matching: Matching, bitmap: Broadcast | None = None) -> DataFrame:
@@ -163,16 +204,15 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _agreement(matching: Matching) -> Column:
-    """A bit for each place around a hit at which both texts have the same word."""
-    places = range(matching.margin + matching.window)
-    return F.expr(" + ".join(f"if(context[{i}] = item_context[{i}], {1 << i}L, 0L)" for i in places))
+def _needed_words(matching: Matching) -> str:
+    return f"if(width < {matching.window}, width, {matching.window - matching.substitutions})"
 
 
-def _verified_windows(matching: Matching) -> Column:
+def _verified_windows(matching: Matching) -> str:
     """The places around a hit at which a window starts that lies within both texts and agrees well enough."""
-    width = f"least(n_words, {matching.window})"
-    needed = f"if(n_words < {matching.window}, n_words, {matching.window - matching.substitutions})"
-    inside = (f"{side}[{place}] <> 0" for side in ("context", "item_context") for place in ("i", f"i + {width} - 1"))
-    agrees = f"bit_count(shiftright(agreement, i) & (shiftleft(1L, {width}) - 1)) >= {needed}"
-    return F.expr(f"filter(sequence(0, {matching.margin}), i -> {' AND '.join([agrees, *inside])})")
+    places = range(matching.margin + matching.window)
+    agreement = " + ".join(f"if(context[{i}] = item_context[{i}], {1 << i}L, 0L)" for i in places)
+    inside = (f"{side}[{place}] <> 0" for side in ("context", "item_context") for place in ("i", "i + width - 1"))
+    agrees = f"bit_count(shiftright(agreement, i) & (shiftleft(1L, width) - 1)) >= {_needed_words(matching)}"
+    windows = f"filter(sequence(0, {matching.margin}), i -> {' AND '.join([agrees, *inside])})"
+    return f"transform(array({agreement}), agreement -> {windows})[0]"

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from stageloom.llm import decontamination
 from stageloom.llm.decontamination import Matching, benchmark_overlaps, contamination_report, drop_contaminated
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, text, with_clashes
 
@@ -23,7 +24,9 @@ def plain_overlaps(docs, items):
     return found
 
 
-def test_every_overlap_is_found_and_no_other(spark):
+@pytest.mark.parametrize("crowd", [decontamination._CROWD, 0])
+def test_every_overlap_is_found_and_no_other(spark, monkeypatch, crowd):
+    monkeypatch.setattr(decontamination, "_CROWD", crowd)
     rng = random.Random(0)
     items = [prose(seed, length) for seed, length in enumerate([4, 5, 9, 12, 13, 14, 25, 40])] + [["la", "le"] * 9]
     docs = []
@@ -36,6 +39,33 @@ def test_every_overlap_is_found_and_no_other(spark):
     expected = plain_overlaps(docs, items)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert 40 < len({overlap[0] for overlap in expected}) < 120
+    kept = by_id(drop_contaminated(documents(spark, map(" ".join, docs)), benchmark))
+    assert kept.keys() == set(range(len(docs))) - {overlap[0] for overlap in expected}
+
+
+def test_a_phrase_in_every_item_and_document_does_not_pair_them_all(spark):
+    phrase = prose(0, 8)
+
+    def around(own):
+        return [f"{own}x{place}" for place in range(9)] + phrase + [f"{own}y{place}" for place in range(9)]
+
+    items = [around(f"item{number}") for number in range(60)]
+    docs = [*(around(f"doc{number}") for number in range(60)), items[7]]
+    corpus, benchmark = documents(spark, map(" ".join, docs)), frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    wanted = decontamination._benchmark_seeds(benchmark, Matching())
+    hits, passages = decontamination._keyed_sides(corpus, wanted, Matching())
+    assert {row.doc_id for row in hits.join(passages, "key").collect()} == {60}
+    assert benchmark_overlaps(corpus, benchmark).collect() == [(60, 7, 0, 0, 26)]
+
+
+def test_a_long_prompt_is_an_overlap_with_every_item_that_has_it(spark):
+    prompt = prose(0, 24)
+    items = [prompt + prose(1 + number, 10) for number in range(40)]
+    docs = [["before"] * 5 + prompt[-length:] + ["after"] * 5 for length in (6, 9, 10, 24)] + [items[3][17:]]
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = benchmark_overlaps(documents(spark, map(" ".join, docs)), benchmark).collect()
+    assert sorted(map(tuple, found)) == sorted(plain_overlaps(docs, items))
+    assert [sum(row.doc_id == number for row in found) for number in range(5)] == [0, 0, 40, 40, 1]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
