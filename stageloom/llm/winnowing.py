@@ -55,8 +55,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 def shared_marks(first: Column, second: Column) -> Column:
     """The entries of the first fingerprint whose hash the second has too; each marks where a common passage lies."""
-    common = F.array_intersect(first["hash"], second["hash"])
-    return _let(common, lambda hashes: F.filter(first, lambda mark: F.array_contains(hashes, mark["hash"])))
+    return _let(F.sort_array(second["hash"]), lambda hashes: F.filter(first, lambda mark: _holds(hashes, mark["hash"])))
 
 
 def fingerprint_digest(fingerprint: Column) -> Column:
@@ -69,6 +68,16 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _holds(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array holds a value, by binary search, so that long texts do not take quadratic time."""
+
+    def advance(smaller: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, smaller + step - 1) < value, smaller + step).otherwise(smaller)
+
+    steps = F.lit([1 << power for power in reversed(range(_POSITION_BITS))])
+    return F.get(ordered, F.aggregate(steps, F.lit(0), advance)) == value
+
+
 def _starts(values: Column, width: int) -> Column:
     """As many of the first values as runs of ``width`` start at, but at least one."""
     return F.slice(values, 1, F.greatest(F.size(values) - (width - 1), F.lit(1)))

@@ -51,6 +51,14 @@ def test_long_passages_always_match_and_short_ones_never(spark, shared_words, is
         assert all(0 < mark.position - seed % 23 <= shared_words - 4 for mark in marks)
 
 
+def test_shared_marks_of_long_repetitive_and_empty_texts(spark):
+    pairs = [(text(1, 60_000), text(1, 30_000)), ("same " * 30, "same " * 5), (None, "one"), ("one", None)]
+    found = frame(spark, pairs, "a string, b string").select(shared_marks(winnow(F.col("a")), winnow(F.col("b"))))
+    for (first, second), (marks,) in zip(pairs, found.collect(), strict=True):
+        hashes = {value for value, _ in plain_winnow(second, 5, 8)}
+        assert list(map(tuple, marks)) == [mark for mark in plain_winnow(first, 5, 8) if mark[0] in hashes]
+
+
 def test_likeness_and_digests(spark):
     whole = text(1, 900)
     pairs = [(whole, whole.upper()), (None, " "), (whole, text(2, 900)), (whole, ""), (whole, text(1, 450))]
