@@ -1,7 +1,7 @@
 """Jobs that plan and classify the staged columns.
 
-``column_plan`` plans everything anew. The four single steps serve to grow a plan piece by piece: each
-adds to the stored ``planned_columns`` those of its rows that are absent, and leaves the others alone.
+``column_plan`` plans everything anew and replaces the stored plan. The four single steps grow that same table
+piece by piece: each adds those of its rows that are absent, and leaves the others alone.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageloom.operators.column_plan import PLAN_COLUMNS, PLAN_KEY, plan_row_version_columns
-from stageloom.operators.frames import COLUMN, TABLE
+from stageloom.operators.frames import COLUMN, STAGED_NAME, TABLE
 from stageloom.plans.metadata import METADATA_FOLDER, Options, StagingMetadata
 
-PLANNED_COLUMNS = f"{METADATA_FOLDER}/planned_columns"
+COLUMN_PLAN = f"{METADATA_FOLDER}/column_plan"
 
 
 def temporal_column_plan(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -42,9 +42,12 @@ def row_version_column_plan(spark: SparkSession, data_dir: str, **options: Unpac
 
 
 def bitmask_alias_plan(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Give each bit-mask column an alias ending in ``_ID``, so that it joins like any other key."""
+    """Give each bit-mask column an alias ending in ``_ID``, so that it joins like any other key.
+
+    All aliases are returned. The stored plan takes only those whose name is still free in their table.
+    """
     metadata = StagingMetadata(spark, data_dir, **options)
-    _add_absent(metadata, metadata.bitmask_aliases.withColumn("origin", F.lit("alias")))
+    _add_absent(metadata, metadata.bitmask_aliases.withColumn("origin", F.lit("alias")), STAGED_NAME)
     return metadata.bitmask_aliases
 
 
@@ -85,4 +88,4 @@ def view_column_details(spark: SparkSession, data_dir: str, **options: Unpack[Op
 
 def _add_absent(metadata: StagingMetadata, rows: DataFrame, key: Sequence[str] = (*COLUMN, "origin")) -> None:
     shaped = rows.selectExpr(*(name if name in rows.columns else f"string(NULL) AS {name}" for name in PLAN_COLUMNS))
-    metadata.store.append_absent(PLANNED_COLUMNS, shaped, key)
+    metadata.store.append_absent(COLUMN_PLAN, shaped, key)

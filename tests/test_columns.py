@@ -4,8 +4,16 @@ import pytest
 
 from stageloom.errors import CheckFailedError
 from stageloom.plans.audits import OFFENDERS
-from stageloom.plans.columns import PLANNED_COLUMNS
-from tests.support import bag, mapping, tuples
+from stageloom.plans.columns import COLUMN_PLAN
+from tests.datasets import write_awkward
+from tests.support import Dataset, bag, mapping, tuples
+
+STEPS = ["temporal_column_plan", "load_id_column_plan", "row_version_column_plan", "bitmask_alias_plan"]
+
+
+@pytest.fixture
+def unplanned(spark, tmp_path_factory):
+    return Dataset(spark, write_awkward(tmp_path_factory.mktemp("awkward")), tmp_path_factory.mktemp("out"))
 
 
 def test_temporal_names_and_types(awkward):
@@ -22,15 +30,22 @@ def test_temporal_names_and_types(awkward):
     assert ("DELETED_ON", "date", "DELETED_DATE", "DATE") not in plan
 
 
-@pytest.mark.parametrize(
-    "step", ["temporal_column_plan", "load_id_column_plan", "row_version_column_plan", "bitmask_alias_plan"]
-)
-def test_a_planning_step_adds_its_rows_once(awkward, step):
+@pytest.mark.parametrize("step", STEPS)
+def test_a_planning_step_adds_its_rows_once(unplanned, step):
     named = "table_name", "column_name", "new_column_name"
-    assert tuples(awkward.run(step), *named) <= tuples(awkward.store.read(PLANNED_COLUMNS), *named)
-    before = bag(awkward.store.read(PLANNED_COLUMNS))
-    awkward.run(step)
-    assert bag(awkward.store.read(PLANNED_COLUMNS)) == before
+    assert tuples(unplanned.run(step), *named) == tuples(unplanned.store.read(COLUMN_PLAN), *named)
+    before = bag(unplanned.store.read(COLUMN_PLAN))
+    unplanned.run(step)
+    assert bag(unplanned.store.read(COLUMN_PLAN)) == before
+
+
+def test_the_whole_plan_replaces_the_steps_and_leaves_them_nothing_to_add(unplanned):
+    unplanned.run("temporal_column_plan")
+    whole = bag(unplanned.run("column_plan"))
+    for step in STEPS:
+        unplanned.run(step)
+    assert bag(unplanned.store.read(COLUMN_PLAN)) == whole
+    assert unplanned.store.read(COLUMN_PLAN).where("new_column_name IS NULL").isEmpty()
 
 
 def test_an_alias_gives_way_to_a_key_of_the_same_name_and_to_a_surrogate(awkward):
