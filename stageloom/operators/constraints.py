@@ -7,7 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stageloom.operators.frames import COLUMN, CONSTRAINT, CONSTRAINT_PART, SOURCE_TABLE, TABLE, prefixed, renamed
+from stageloom.operators.frames import (
+    COLUMN,
+    CONSTRAINT,
+    CONSTRAINT_PART,
+    SOURCE_TABLE,
+    TABLE,
+    prefixed,
+    renamed,
+    union_all,
+)
 from stageloom.operators.skew import join_summary
 
 REFERENCED = ["unique_constraint_schema", "unique_constraint_name"]
@@ -25,11 +34,18 @@ def declared_parts(constraints: DataFrame, key_columns: DataFrame) -> DataFrame:
     """
     identity = F.struct(*CONSTRAINT)
     primary = F.min(F.when(F.expr("constraint_type = 'PRIMARY KEY'"), identity))
+    kinds = constraints.select(*TABLE, *CONSTRAINT, F.struct("constraint_type").alias("kind"))
+    parts = key_columns.select(*TABLE, *CONSTRAINT, F.struct("ordinal_position", "column_name").alias("part"))
+    # Stacked, both extracts need one shuffle by table to lose their repeats, be paired and have the key chosen.
     return (
-        constraints.select(*CONSTRAINT, *TABLE, "constraint_type")
-        .distinct()
+        union_all([kinds, parts])
+        .repartition(*TABLE)
+        .groupBy(*TABLE, *CONSTRAINT)
+        .agg(F.collect_set("kind").alias("kinds"), F.collect_set("part").alias("parts"))
+        .select(*TABLE, *CONSTRAINT, "parts", F.inline("kinds"))
         .withColumn("is_primary", identity.eqNullSafe(primary.over(Window.partitionBy(*TABLE))))
-        .join(key_columns.select(*CONSTRAINT_PART, *COLUMN).distinct(), [*CONSTRAINT, *TABLE])
+        .dropna(subset=[*TABLE, *CONSTRAINT])
+        .select("*", F.inline("parts"))
         .select(*CONSTRAINT_PART, "constraint_type", "is_primary", *prefixed("ms_", COLUMN))
     )
 

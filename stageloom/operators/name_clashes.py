@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageloom.operators.dependencies import node_of
-from stageloom.operators.frames import CHILD_TABLE, COLUMN, TABLE, renamed, union_all
+from stageloom.operators.frames import CHILD_TABLE, COLUMN, TABLE, prefixed, renamed, union_all
 from stageloom.operators.graph import connected_components
 from stageloom.operators.skew import join_summary
 from stageloom.runtime import materialize
 
-_ATTEMPTS_PER_PASS = 3
+# A key without a parent stands for its own table, so that such keys do not all meet in the task that takes null.
+_FOLLOWED_TABLE = "coalesce(parent, struct(table_schema, table_name))"
 
 
 def make_unique(rows: DataFrame, scope: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -23,21 +24,27 @@ def make_unique(rows: DataFrame, scope: Sequence[str], precedence: Sequence[str]
     ``precedence`` expressions, which must tell all rows apart. The others move to ``stem`` plus ``tail``,
     and if that is taken too, a number is added to the stem. Since a new name can clash again, this
     repeats until no row moves.
+
+    A row that has kept a name never loses it, as later rivals have moved more. So only the first pass sorts
+    all rows; each later one ranks those that have just moved against the holders of their new names.
     """
-    claims = Window.partitionBy(*scope, "name").orderBy("moves", *map(F.expr, precedence))
-    stem = "if(claim > 1 AND name = stem || tail, concat_ws('_', nullif(stem, ''), claim), stem)"
-    move = {
-        "stem": F.expr(stem),
-        "name": F.expr(f"if(claim > 1, {stem} || tail, name)"),
-        "moves": F.expr("moves + if(claim > 1, 1, 0)"),
-    }
-    rows = rows.withColumn("moves", F.lit(0))
+    scoped_name = [*scope, "name"]
+    claims = Window.partitionBy(*scoped_name).orderBy("moves", *map(F.expr, precedence))
+    stem = "if(name = stem || tail, concat_ws('_', nullif(stem, ''), claim), stem)"
+    move = {"stem": F.expr(stem), "name": F.expr(f"{stem} || tail"), "moves": F.expr("moves + 1")}
+    is_wanted = [F.expr(f"{part} <=> wanted_{part}") for part in scoped_name]
+    rivals, settled = rows.withColumn("moves", F.lit(0)), []
     while True:
-        for _ in range(_ATTEMPTS_PER_PASS):
-            rows = rows.withColumn("claim", F.row_number().over(claims)).withColumns(move)
-        rows = materialize(rows)
-        if rows.where("claim > 1").isEmpty():
-            return rows.drop("claim", "stem", "tail")
+        ranked = materialize(rivals.withColumn("claim", F.row_number().over(claims)).where(f"moves = {len(settled)}"))
+        settled.append(ranked.where("claim = 1").drop("claim", "stem", "tail"))
+        moved = ranked.where("claim > 1").withColumns(move)
+        if moved.isEmpty():
+            return union_all(settled)
+        if len(settled) == 1:
+            # Apart from the settled rows, their true size is known, and the holders are found without a shuffle.
+            moved = materialize(moved)
+        holders = union_all(settled).join(moved.select(*prefixed("wanted_", scoped_name)), is_wanted, "left_semi")
+        rivals = union_all([moved, holders.select(*scoped_name, "moves")])
 
 
 def resolve_names(
@@ -77,17 +84,21 @@ def resolve_names(
         ELSE stem || tail
     END"""
     plain_stem = "if(origin = 'source', column_name, column_name || '_' || upper(origin))"
-    proposed = (
-        columns.join(key_names.selectExpr("node AS parent", "key_name AS parent_key"), "parent", "left")
+    # Most columns are neither key nor link, and are spared the joins and the sort that count the links.
+    follows_key = F.expr("is_key OR parent IS NOT NULL")
+    keys_and_links = (
+        columns.where(follows_key)
+        .join(key_names.selectExpr("node AS followed", "key_name"), F.expr(f"followed = {_FOLLOWED_TABLE}"), "left")
+        .withColumn("parent_key", F.expr("if(parent IS NULL, NULL, key_name)"))
+        .drop("followed", "key_name")
         .join(key_names.selectExpr("node.*", "key_name AS own_key"), TABLE, "left")
+        .withColumn("links_to_key", F.count("*").over(Window.partitionBy(*TABLE, "parent_key")))
+    )
+    proposed = (
+        union_all([keys_and_links, columns.where(~follows_key)])
         .repartition(*TABLE)
-        .withColumns(
-            {
-                "links_to_key": F.count("*").over(Window.partitionBy(*TABLE, "parent_key")),
-                "stem": F.expr(f"if(parent_key IS NULL, {plain_stem}, {role})"),
-                "tail": F.expr("coalesce('_' || parent_key, '')"),
-            }
-        )
+        .withColumn("stem", F.expr(f"if(parent_key IS NULL, {plain_stem}, {role})"))
+        .withColumn("tail", F.expr("coalesce('_' || parent_key, '')"))
         .withColumn("name", F.expr(wanted))
     )
     change = """CASE
@@ -128,24 +139,32 @@ def _with_parents(
     single = to_named_key.withColumnRenamed("fk_column_name", "made_from")
     parents = (
         union_all([single, collapsed_links.withColumnRenamed("fk_expression", "made_from")])
+        .dropna(subset="made_from")
+        .repartition(*CHILD_TABLE)
         .groupBy(*renamed(CHILD_TABLE, TABLE), "made_from")
         .agg(F.min(node_of("pk_", TABLE)).alias("parent"))
+        .groupBy(*TABLE)
+        .agg(F.map_from_entries(F.collect_list(F.struct("made_from", "parent"))).alias("parents"))
     )
     # Several columns may bear the key's name; the one that is made from the key itself comes first.
     is_imitation = "column_name <> primary_key_name OR origin NOT IN ('source', 'key')"
     key_column = F.expr(f"min(if(is_pk = 1 AND pk_columns <= 2, struct({is_imitation}, column_order), NULL))")
     key_order = key_column.over(Window.partitionBy(*TABLE))["column_order"]
+    aliased = F.expr("collect_set(if(origin = 'alias', struct(column_name), NULL))").over(Window.partitionBy(*TABLE))
     roles = {
         "is_key": key_order.eqNullSafe(F.col("column_order")),
-        "has_alias": F.expr("bool_or(origin = 'alias')").over(Window.partitionBy(*COLUMN)),
-        "made_from": F.coalesce("new_column_expression", "column_name"),
+        "has_alias": F.array_contains(aliased, F.struct("column_name")),
     }
     # A bit mask keeps its name and leaves the linking to its alias; a companion date never links.
     links = F.expr("is_key OR origin IN ('alias', 'link') OR (origin = 'source' AND NOT has_alias)")
+    # One sort by table serves the joins and the windows. Stored columns compress so well that, without the hints,
+    # Spark would broadcast them.
     return (
-        classified.join(tables, TABLE)
+        classified.join(tables.hint("merge"), TABLE)
+        .join(parents.hint("merge"), TABLE, "left")
+        .withColumn("parent", F.expr("parents[coalesce(new_column_expression, column_name)]"))
+        .drop("parents")
         .withColumns(roles)
-        .join(parents, [*TABLE, "made_from"], "left")
         .select(
             *COLUMN,
             "new_table_name",
