@@ -125,10 +125,12 @@ def resolve_names(
 
 def under_resolved_names(classified: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The classified columns and their tables, with the results of :func:`resolve_names` as new names."""
-    place = [*TABLE, "column_order"]
-    names = resolved.selectExpr(*place, "resolved_column_name AS new_column_name")
+    # With one row of names per table, the columns are shuffled once, by table, as the scripts need them.
+    by_order = F.map_from_entries(F.collect_list(F.struct("column_order", "resolved_column_name")))
+    names = resolved.groupBy(*TABLE).agg(by_order.alias("names")).hint("merge")
+    columns = classified.join(names, TABLE).withColumn("new_column_name", F.expr("names[column_order]"))
     tables = resolved.where("column_order = 1").selectExpr(*TABLE, "resolved_table_name AS new_table_name")
-    return classified.drop("new_column_name").join(names, place), tables
+    return columns.drop("names"), tables
 
 
 def _with_parents(
