@@ -19,6 +19,7 @@ from stageloom.operators.frames import (
     PARENT_TABLE,
     SOURCE_TABLE,
     TABLE,
+    join_within,
     prefixed,
     renamed,
     union_all,
@@ -62,10 +63,9 @@ def resolve_through_index(key_columns: DataFrame, indexed_references: DataFrame)
         "fk_key_part_2": F.max_by("fk_column_name", "ordinal_position").over(constraint),
     }
     link_name = "if(fk_columns = 1 AND endswith(fk_column_name, '_BW'), pk_new_column_name, fk_new_column_name)"
+    targets = indexed_references.where("index_count = 1").select(*CONSTRAINT, *index_table).join(parents, index_table)
     return (
-        _children(key_columns)
-        .join(indexed_references.where("index_count = 1"), CONSTRAINT)
-        .join(parents, [*index_table, "ordinal_position"])
+        join_within(targets, _children(key_columns), CONSTRAINT, "ordinal_position")
         .withColumns(whole_key)
         .withColumn("fk_new_column_name", F.expr(link_name))
         .select(*CONSTRAINT_PART, *_CHILD, "fk_columns", *_PARENT, "pk_columns", *WHOLE_KEY_COLUMNS)

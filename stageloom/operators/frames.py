@@ -56,6 +56,20 @@ def absent_from(rows: DataFrame, existing: DataFrame, key: Sequence[str]) -> Dat
     return rows.join(known, [F.expr(f"{name} <=> known_{name}") for name in key], "left_anti")
 
 
+def join_within(rows: DataFrame, others: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """The inner join on ``group`` and ``member``, for groups as small as the columns of a table or a constraint.
+
+    Both sides are shuffled by ``group`` alone. The names that a group's rows repeat thus stay together and compress,
+    and a window over the group needs no further shuffle.
+    """
+    carried = [name for name in others.columns if name not in (*group, member)]
+    # Spark takes a list to be as small as one item, and would broadcast far too much.
+    lists = others.groupBy(*group).agg(F.collect_list(F.struct(member, *carried)).alias("others")).hint("merge")
+    matches = f"explode(filter(others, item -> item.{member} = {member})) AS other"
+    joined = rows.join(lists, list(group)).selectExpr(*rows.columns, matches)
+    return joined.select(*rows.columns, *(f"other.{name}" for name in carried))
+
+
 def literal_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few values taken from schemas or settings, evaluated without Python workers."""
     row_type = StructType.fromDDL(schema)

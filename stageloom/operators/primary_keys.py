@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stageloom.functions.names import standard_key_name
 from stageloom.functions.script_text import surrogate_text
-from stageloom.operators.frames import COLUMN, CONSTRAINT, SOURCE_COLUMN, TABLE
+from stageloom.operators.frames import COLUMN, CONSTRAINT, SOURCE_COLUMN, SOURCE_TABLE, TABLE, join_within
 from stageloom.operators.skew import join_summary
 from stageloom.runtime import materialize
 
@@ -22,7 +22,8 @@ def map_key_columns(parts: DataFrame, column_map: DataFrame) -> DataFrame:
     ``ID`` and a bit mask that is the whole key are named after their table: that is their ``key_name``.
     The key as a whole goes by its column at position 1, or by its surrogate if it has two columns.
     """
-    by_position = Window.partitionBy(*TABLE).orderBy("ordinal_position", *CONSTRAINT)
+    # A table has one source table, so naming both changes nothing but lets the window use the join's partitions.
+    by_position = Window.partitionBy(*SOURCE_TABLE, *TABLE).orderBy("ordinal_position", *CONSTRAINT)
     whole_table = by_position.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     takes_table_name = F.expr("column_name = 'ID' OR (endswith(column_name, '_BW') AND size(names) = 1)")
     key_facts = {
@@ -46,7 +47,8 @@ def map_key_columns(parts: DataFrame, column_map: DataFrame) -> DataFrame:
         "data_type = 'NUMBER' AND numeric_scale <=> 0 AS is_whole_number",
     )
     return (
-        parts.join(columns, SOURCE_COLUMN)
+        join_within(columns, parts, SOURCE_TABLE, "ms_column_name")
+        .select(*dict.fromkeys([*SOURCE_COLUMN, *parts.columns, *columns.columns]))
         .withColumn("names", F.expr("collect_list(if(is_primary, column_name, NULL))").over(whole_table))
         .withColumns(key_facts)
         .withColumns(whole_key_names)

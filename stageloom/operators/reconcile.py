@@ -1,7 +1,8 @@
 """Pairing the warehouse's tables and columns with the source's, whose names are spelled differently.
 
 Both sides are stacked and grouped by a match key. One shuffle thus removes repeated extract rows,
-settles names that share a key in favour of the smallest, and pairs the two sides.
+settles names that share a key in favour of the smallest, and pairs the two sides. Columns, which are far
+more, are paired as one list per table, so that a table's names are not shuffled again with each of them.
 """
 
 from __future__ import annotations
@@ -51,17 +52,26 @@ def match_tables(warehouse: DataFrame, source: DataFrame, conventions: Conventio
 
 def match_columns(table_map: DataFrame, warehouse: DataFrame, source: DataFrame, conventions: Conventions) -> DataFrame:
     """One row per column that both sides of a paired table have, with its type and standard name."""
+    staged = warehouse.where(~_is_listed(COLUMN, conventions.excluded_columns))
+    copies = _sorted_per_table(staged, F.struct("column_name", *_COLUMN_DETAILS)).toDF(*TABLE, "copies")
+    originals = _sorted_per_table(source, F.col("column_name")).toDF(*SOURCE_TABLE, "originals")
+    keys = {
+        "copy_keys": F.transform("copies.column_name", warehouse_match_key),
+        "original_keys": F.transform("originals", source_match_key),
+    }
+    # Of the names that share a key, the smallest is the first to be found in its list.
     return (
-        _columns_of_both_sides(table_map, warehouse, source, conventions)
-        .groupBy(*TABLE, "match_key")
-        .agg(*(F.min(side).alias(side) for side in _SIDES))
-        .dropna(subset=_SIDES)
-        .join(table_map, TABLE)
+        copies.join(originals.join(table_map, SOURCE_TABLE), TABLE)
+        .withColumns(keys)
+        .selectExpr("*", "posexplode(copies) AS (place, warehouse)")
+        .where("array_position(copy_keys, copy_keys[place]) = place + 1")
+        .withColumn("source_place", F.expr("int(array_position(original_keys, copy_keys[place]))"))
+        .where("source_place > 0")
         .selectExpr(
             *TABLE,
             "warehouse.column_name",
             *SOURCE_TABLE,
-            "source AS ms_column_name",
+            "get(originals, source_place - 1) AS ms_column_name",
             *(f"warehouse.{detail}" for detail in _COLUMN_DETAILS),
             "new_table_name",
         )
@@ -197,6 +207,12 @@ def _columns_of_both_sides(
     return copies.union(originals).toDF(*TABLE, "match_key", *_SIDES)
 
 
+def _sorted_per_table(columns: DataFrame, value: Column) -> DataFrame:
+    """Each table with the distinct values of its columns, in ascending order."""
+    # Spark takes a list to be as small as one item, and would broadcast far too much.
+    return columns.dropna(subset=TABLE).groupBy(*TABLE).agg(F.sort_array(F.collect_set(value))).hint("merge")
+
+
 def _dropped(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
     """The candidates that are not paired. Without repeats, a key has only the spellings of one name."""
     same_key = Window.partitionBy(*key)
